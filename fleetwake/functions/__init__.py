@@ -1 +1 @@
-"""Column expressions for times, places and JSON. All of them run inside the JVM."""
+"""Column expressions for times, places and JSON, and the small Python steps that tasks run."""

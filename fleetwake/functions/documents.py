@@ -6,31 +6,13 @@ numbers and objects into strings. A variant keeps the JSON type of every value,
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructType
+from pyspark.sql.types import StringType, StructType
 
-# JSON types, by the first two letters of the name that Spark gives to a variant's type.
-_JSON_TYPES = {
-    "OB": "object",
-    "AR": "array",
-    "ST": "string",
-    "BI": "number",
-    "DE": "number",
-    "DO": "number",
-    "BO": "boolean",
-    "VO": "null",
-}
-_DECLARED_TYPES = {StructType: "object", StringType: "string", DoubleType: "number"}
-
-
-def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so that later filters read it instead of computing it again."""
-    return rows.select("*", F.explode_outer(F.array(value)).alias(name))
+from fleetwake.operators.frames import with_column_once
 
 
 def with_document(lines: DataFrame) -> DataFrame:
@@ -49,29 +31,38 @@ def with_document(lines: DataFrame) -> DataFrame:
     return with_column_once(lines.withColumn("pair", pair), "document", document).drop("pair")
 
 
-def json_type(value: Column) -> Column:
-    """One of object, array, string, number, boolean and null; SQL null for an absent value."""
-    names = F.create_map(*[F.lit(text) for entry in _JSON_TYPES.items() for text in entry])
-    return names[F.substring(F.schema_of_variant(value), 1, 2)]
-
-
-def fits_schema(document: Column, schema: StructType, path: str = "$") -> Column:
-    """Whether every field of ``schema`` is absent, null or of its declared type. Other fields may occur."""
-    checks = []
+def _type_checks(document: str, schema: StructType, path: str) -> Iterator[str]:
     for field in schema:
         inner = f"{path}.{field.name}"
-        found = F.coalesce(json_type(F.try_variant_get(document, inner, "variant")), F.lit("null"))
-        checks.append(found.isin("null", _DECLARED_TYPES[type(field.dataType)]))
+        value = f"try_variant_get({document}, '{inner}')"
         if isinstance(field.dataType, StructType):
-            checks.append(fits_schema(document, field.dataType, inner))
-    return reduce(operator.and_, checks)
+            is_object = f"try_variant_get({document}, '{inner}', 'struct<>') IS NOT NULL"
+            yield f"({is_object} OR {value} IS NULL OR is_variant_null({value}))"
+            yield from _type_checks(document, field.dataType, inner)
+        else:
+            names = "'STRING'" if isinstance(field.dataType, StringType) else "'BIGINT', 'DECIMAL', 'DOUBLE'"
+            yield f"coalesce(substring_index(schema_of_variant({value}), '(', 1), 'VOID') IN ('VOID', {names})"
+
+
+def fits_schema(document: str, schema: StructType) -> Column:
+    """Whether every string, number and struct of ``schema`` is absent, null or of that JSON type in a column.
+
+    Other fields may occur.
+    """
+    return F.expr(" AND ".join(_type_checks(document, schema, "$")))
 
 
-def members(value: Column) -> Column:
-    """An object's members as a map of variants; null for any other value."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+def is_object(value: Column) -> Column:
+    """Whether a variant is a JSON object. Never null."""
+    return F.try_variant_get(value, "$", "struct<>").isNotNull()
 
 
-def member_at(value: Column, keys: Sequence[str]) -> Column:
-    """The variant reached by following ``keys``, which may hold any characters."""
-    return reduce(lambda parent, key: members(parent)[key], keys, value)
+def member_at(column: str, keys: Sequence[str]) -> Column:
+    """The variant reached from a column by following ``keys``, which may hold any characters."""
+    value = F.col(column)
+    for key in keys:
+        if key.isascii() and key.isidentifier():
+            value = F.try_variant_get(value, f"$.{key}", "variant")
+        else:
+            value = F.try_variant_get(value, "$", "map<string, variant>")[key]
+    return value

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_METERS = 6_371_000.0
+METERS_PER_DEGREE = 111_195.0
 
 
 def haversine_meters(lat_a: Column, long_a: Column, lat_b: Column, long_b: Column) -> Column:
@@ -36,6 +37,11 @@ def is_on_map() -> Column:
     return lat.between(-90.0, 90.0) & long.between(-180.0, 180.0) & ((lat != 0.0) | (long != 0.0))
 
 
+def latest_position() -> Column:
+    """The aggregate that picks ``updated_at``, ``lat`` and ``long`` of the latest row; on a tie, the smallest."""
+    return F.max_by(F.struct("updated_at", "lat", "long"), F.struct("updated_at", -F.col("lat"), -F.col("long")))
+
+
 def map_cell(cells_per_degree: Column | int) -> list[Column]:
     """``cell_row`` and ``cell_col`` of the grid cell that holds ``lat`` and ``long``."""
     return [

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ZONE = r"(Z|[+-]\d\d:\d\d)"
-_ISO_TIME = rf"\A(?!0000)\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?{_ZONE}?\z"
+_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?\z"
 _ORIGIN = "TIMESTAMP_NTZ '0000-01-01 00:00:00'"
 
 
@@ -28,14 +27,11 @@ def seconds(amount: Column | float) -> Column:
 def parse_time(text: Column | str) -> Column:
     """The UTC time written as ``yyyy-mm-ddThh:mm:ss`` with optional fraction and zone, else null."""
     text = _column(text)
-    zoned = F.when(text.rlike(rf"\A.{{19}}[.\d]*{_ZONE}"), text).otherwise(F.concat(text, F.lit("Z")))
-    micros = F.unix_micros(F.when(text.rlike(_ISO_TIME), zoned.try_cast("timestamp_ltz")))
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL '0.000001' SECOND") * micros
-
-
-def is_unreadable(text: Column | str) -> Column:
-    """Whether a time is given but is no real instant. A missing time is not unreadable."""
-    return _column(text).isNotNull() & parse_time(text).isNull()
+    # The cast checks the calendar and the offset, but then ignores the offset.
+    local = text.try_cast("timestamp_ntz")
+    has_offset = F.substring(text, -6, 1).isin("+", "-")
+    offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
+    return F.when(text.rlike(_ISO_TIME), F.when(has_offset, local - offset).otherwise(local))
 
 
 def second_number(time: Column | str) -> Column:
@@ -43,16 +39,31 @@ def second_number(time: Column | str) -> Column:
     return (_column(time) - F.expr(_ORIGIN)).cast("interval second").cast("bigint")
 
 
+def minute_number(time: Column | str) -> Column:
+    """The number of whole minutes since the same midnight."""
+    return F.floor(second_number(time) / 60)
+
+
 def time_of_second(number: Column | int) -> Column:
     """The inverse of :func:`second_number`."""
     return F.expr(_ORIGIN) + seconds(number)
 
 
-def floor_time(time: Column | str, step_seconds: int = 1) -> Column:
-    """The time cut down to a multiple of ``step_seconds``; by default, to whole seconds."""
+def floor_time(time: Column | str, step_seconds: int) -> Column:
+    """The time cut down to a multiple of ``step_seconds``."""
     return time_of_second(F.floor(second_number(time) / step_seconds) * step_seconds)
 
 
+def whole_second(time: Column | str) -> Column:
+    """The time without its fraction of a second."""
+    return time_of_second(second_number(time))
+
+
+def whole_seconds(rows: DataFrame) -> DataFrame:
+    """The rows with every time column cut to whole seconds, as the warehouse stores them."""
+    return rows.withColumns({name: whole_second(name) for name, kind in rows.dtypes if kind == "timestamp_ntz"})
+
+
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """Elapsed seconds, fractions included."""
     return (_column(later) - _column(earlier)).cast("interval second").cast("decimal(18,6)").cast("double")

@@ -1,4 +1,4 @@
-"""Matching instants with the intervals that contain them, as an equi-join on time buckets."""
+"""Matching instants and spans with the intervals that they meet, as equi-joins on time buckets."""
 
 from __future__ import annotations
 
@@ -7,11 +7,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.functions.times import second_number
+from fleetwake.functions.times import second_number, time_of_second
+from fleetwake.operators.frames import union_all
 from fleetwake.operators.skew import lookup_join, row_bytes
 
 # Bucket widths in seconds: about an hour, twelve days and eight years.
 _WIDTHS = (2**12, 2**20, 2**28)
+_PLACE = ("_width", "_bucket")
+
+
+def _file_intervals(intervals: DataFrame, start: str, finish: str) -> DataFrame:
+    """Each interval under every bucket that it touches, at the finest width at which these are few."""
+    first, last = second_number(start), second_number(finish)
+    fine, medium, coarse = _WIDTHS
+    width = F.when(last - first < medium, fine).when(last - first < coarse, medium).otherwise(coarse)
+    buckets = F.sequence(F.floor(first / F.col("_width")), F.floor(last / F.col("_width")))
+    proper = intervals.where(F.col(start) <= F.col(finish))
+    return proper.withColumn("_width", width).withColumn("_bucket", F.explode(buckets))
+
+
+def _place(width: int, extent: tuple[int, int] | None) -> list[Column]:
+    """The bucket of ``_second`` at one width; null outside the ``extent`` of that width's intervals."""
+    bucket = F.floor(F.col("_second") / width)
+    if extent:
+        bucket = F.when(F.col("_second").between(*extent), bucket)
+    return [F.lit(width).alias("_width"), bucket.alias("_bucket")]
+
+
+def _file_instants(points: DataFrame, at: str, extents: dict[int, tuple[int, int] | None]) -> DataFrame:
+    """Each point under its one bucket per width."""
+    places = F.array(*[F.struct(*_place(width, extent)) for width, extent in extents.items()])
+    timed = points.withColumn("_second", second_number(at))
+    return timed.select(*points.columns, F.inline(places)).where(F.col("_bucket").isNotNull())
 
 
 class IntervalIndex:
@@ -22,53 +49,53 @@ class IntervalIndex:
     width and an interval has one width, so no match is found twice. Intervals with a null or
     inverted bound contain nothing, and null keys match nothing.
 
-    Creating the index runs a pass over ``intervals`` that measures their size and their extent.
+    Creating the index runs a pass over ``intervals`` that measures their extent and their size.
+    They are broadcast only if that size is small.
     """
 
     def __init__(self, intervals: DataFrame, start: str, finish: str, keys: Sequence[str] = ()):
-        self._start, self._finish = F.col(start), F.col(finish)
-        self._keys = [*keys, "_width", "_bucket"]
-        first, last = second_number(start), second_number(finish)
-        fine, medium, coarse = _WIDTHS
-        width = F.when(last - first < medium, fine).when(last - first < coarse, medium).otherwise(coarse)
-        buckets = F.sequence(F.floor(first / F.col("_width")), F.floor(last / F.col("_width")))
-        self._filed = (
-            intervals.where(self._start <= self._finish)
-            .withColumn("_width", width)
-            .withColumn("_bucket", F.explode(buckets))
-        )
-        measures = [F.min("_bucket"), F.max("_bucket"), F.sum(row_bytes(self._filed.schema))]
+        self._intervals = intervals.where(F.col(start) <= F.col(finish))
+        self._start, self._finish = start, finish
+        self._keys = [*keys, *_PLACE]
+        self._filed = _file_intervals(intervals, start, finish)
+        measures = [F.min(second_number(start)), F.max(second_number(finish)), F.sum(row_bytes(self._filed.schema))]
         measured = self._filed.groupBy("_width").agg(*measures).collect()
-        self._extents = {width: (lowest, highest) for width, lowest, highest, _ in measured} or {fine: (0, -1)}
+        self._extents = {width: (first, last) for width, first, last, _ in measured} or {_WIDTHS[0]: (1, 0)}
         self._bytes = sum(size for *_, size in measured)
 
     @property
-    def second_range(self) -> tuple[int, int]:
-        """The first and the last second number that an interval may contain."""
-        return (
-            min(lowest * width for width, (lowest, _) in self._extents.items()),
-            max((highest + 1) * width - 1 for width, (_, highest) in self._extents.items()),
-        )
+    def lower_bound(self) -> Column:
+        """A constant time at or just before the earliest start."""
+        return time_of_second(min(first for first, _ in self._extents.values()))
+
+    @property
+    def upper_bound(self) -> Column:
+        """A constant time just after the latest finish."""
+        return time_of_second(max(last for _, last in self._extents.values()) + 1)
 
     def join(self, points: DataFrame, at: str) -> DataFrame:
         """One row per point and interval with equal keys that contains its time ``at``."""
-        timed = points.withColumn("_second", second_number(at))
-        places = [F.struct(F.lit(width).alias("_width"), self._bucket(width)) for width in self._extents]
-        probes = timed.select(*points.columns, F.inline(F.array(*places))).where(F.col("_bucket").isNotNull())
-        return self._match(probes, at, "inner")
+        return self._match(_file_instants(points, at, self._extents), at, "inner")
 
     def outside(self, points: DataFrame, at: str) -> DataFrame:
         """The points whose time ``at`` lies in no interval with equal keys."""
         remaining = points.withColumn("_second", second_number(at))
-        for width in self._extents:
-            probes = remaining.select("*", F.lit(width).alias("_width"), self._bucket(width))
-            remaining = self._match(probes, at, "left_anti")
+        for width, extent in self._extents.items():
+            remaining = self._match(remaining.select("*", *_place(width, extent)), at, "left_anti")
         return remaining.select(*points.columns)
 
-    def _bucket(self, width: int) -> Column:
-        bucket = F.floor(F.col("_second") / width)
-        return F.when(bucket.between(*self._extents[width]), bucket).alias("_bucket")
+    def overlapping(self, spans: DataFrame, begin: str, end: str) -> DataFrame:
+        """One row per span and interval with equal keys that have an instant in common.
+
+        Either the span begins in the interval, or the interval starts later, within the span.
+        A span whose ``end`` is null never ends.
+        """
+        start = F.col(self._start)
+        starts = _file_instants(self._intervals, self._start, dict.fromkeys(_WIDTHS))
+        filed = _file_intervals(spans.withColumn("_end", F.least(end, self.upper_bound)), begin, "_end")
+        later = lookup_join(filed, starts, self._keys, where=(start > F.col(begin)) & (start <= F.col("_end")))
+        return union_all([self.join(spans, begin), later.drop("_end", *_PLACE)])
 
     def _match(self, probes: DataFrame, at: str, how: str) -> DataFrame:
-        contained = F.col(at).between(self._start, self._finish)
-        return lookup_join(probes, self._filed, self._keys, how, contained, self._bytes).drop("_width", "_bucket")
+        contained = F.col(at).between(F.col(self._start), F.col(self._finish))
+        return lookup_join(probes, self._filed, self._keys, how, contained, self._bytes).drop(*_PLACE)

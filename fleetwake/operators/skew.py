@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
+from fleetwake.operators.frames import local_rows
 from fleetwake.session import broadcast_bytes, hot_key_rows, shuffle_partitions
-from fleetwake.sources.tables import local_rows
 
+SALT = "_salt"
 MAX_HOT_KEYS = 10_000
 MAX_PIECES = 16_384
 
@@ -27,14 +28,23 @@ class HotKeys:
 
     columns: tuple[str, ...]
     counts: dict[int, int]
-    rows_per_piece: int
+    threshold: int
 
     @classmethod
-    def find(cls, rows: DataFrame, columns: Sequence[str], rows_per_piece: int | None = None) -> HotKeys:
-        """Count the keys in one pass that shuffles only partial counts."""
-        limit = rows_per_piece or hot_key_rows(rows.sparkSession)
-        counts = rows.groupBy(F.xxhash64(*columns)).count().where(F.col("count") > limit)
-        return cls(tuple(columns), dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()), limit)
+    def find(cls, rows: DataFrame, *columns: str, threshold: int | None = None) -> HotKeys:
+        """Count the keys in one pass that reads only their columns and shuffles only partial counts."""
+        threshold = threshold or hot_key_rows(rows.sparkSession)
+        counts = rows.groupBy(F.xxhash64(*columns)).count().where(F.col("count") > threshold)
+        return cls(columns, dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()), threshold)
+
+    @classmethod
+    def for_pairing(cls, rows: DataFrame, *columns: str) -> HotKeys:
+        """The hot keys of a join in which both sides can have many rows per key.
+
+        Its work is the product of the two, which adaptive execution cannot see in the shuffle sizes,
+        so keys count as hot at a much smaller size than elsewhere.
+        """
+        return cls.find(rows, *columns, threshold=2 * math.isqrt(hot_key_rows(rows.sparkSession)))
 
     def __bool__(self) -> bool:
         return bool(self.counts)
@@ -45,11 +55,30 @@ class HotKeys:
 
     def matches(self) -> Column:
         """Whether a row's key is hot. Never null."""
-        return F.xxhash64(*self.columns).isin(list(self.counts)) if self.counts else F.lit(False)
+        return F.xxhash64(*self.columns).isin(list(self.counts)) if self else F.lit(False)
 
     def pieces(self, row_count: int) -> int:
-        """Into how many pieces this many rows are split."""
-        return min(math.ceil(row_count / self.rows_per_piece), MAX_PIECES)
+        """Into how many pieces this many rows are split, so that each stays well below the threshold."""
+        return min(math.ceil(4 * row_count / self.threshold), MAX_PIECES)
+
+    def deal_out(self, rows: DataFrame) -> DataFrame:
+        """Add a salt that divides the rows of each hot key between its pieces, and is 0 for other keys.
+
+        The salt is a hash of the row, so a task that is run again deals its rows out in the same way.
+        """
+        return self._with_salt(rows, lambda pieces: F.pmod(F.hash(*rows.columns), pieces))
+
+    def copy_out(self, rows: DataFrame) -> DataFrame:
+        """Repeat the rows of each hot key once for every salt that :meth:`deal_out` can give."""
+        return self._with_salt(rows, lambda pieces: F.explode(F.sequence(F.lit(0), pieces - 1)))
+
+    def _with_salt(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        if not self:
+            return rows.withColumn(SALT, F.lit(0))
+        listed = [(key, self.pieces(count)) for key, count in self.counts.items()]
+        splits = F.broadcast(local_rows(rows.sparkSession, listed, "_key bigint, _pieces int"))
+        matched = rows.join(splits, F.xxhash64(*self.columns) == F.col("_key"), "left")
+        return matched.select(*rows.columns, salt(F.coalesce("_pieces", F.lit(1))).alias(SALT))
 
 
 def join_where(
@@ -69,33 +98,12 @@ def salted_join(
     """Join on the columns of ``hot``, dealing the left rows of each hot key out over several tasks.
 
     The key's right rows are sent to each of those tasks, which suits inner, left, semi and anti joins.
-    The salt is a hash of the row, so a task that is run again deals its rows out in the same way.
     """
     if not hot:
         return join_where(left, right, hot.columns, how, where)
-    spark = left.sparkSession
-    listed = [(key, hot.pieces(count)) for key, count in hot.counts.items()]
-    splits = F.broadcast(local_rows(spark, listed, "_key bigint, _pieces int"))
-    pieces = F.coalesce("_pieces", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        matched = side.join(splits, F.xxhash64(*hot.columns) == F.col("_key"), "left")
-        return matched.select(*side.columns, salt.alias("_salt"))
-
-    keys = [*hot.columns, "_salt"]
-    dealt = salted(left, F.pmod(F.hash(*left.columns), pieces)).repartition(shuffle_partitions(spark), *keys)
-    repeated = salted(right, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return join_where(dealt, repeated, keys, how, where).drop("_salt")
-
-
-def pairing_join(left: DataFrame, right: DataFrame, keys: Sequence[str], where: Column | None = None) -> DataFrame:
-    """An inner join in which both sides can have many rows per key.
-
-    Its work is the product of the two, which adaptive execution cannot see in the shuffle sizes,
-    so keys are split at a much smaller row count than elsewhere.
-    """
-    rows_per_piece = 2 * math.isqrt(hot_key_rows(left.sparkSession))
-    return salted_join(left, right, HotKeys.find(left, keys, rows_per_piece), where=where)
+    keys = [*hot.columns, SALT]
+    dealt = hot.deal_out(left).repartition(shuffle_partitions(left.sparkSession), *keys)
+    return join_where(dealt, hot.copy_out(right), keys, how, where).drop(SALT)
 
 
 def row_bytes(schema: StructType) -> Column:
@@ -107,6 +115,11 @@ def row_bytes(schema: StructType) -> Column:
     return size
 
 
+def measure_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` in memory, from a pass over them."""
+    return rows.agg(F.sum(row_bytes(rows.schema))).first()[0] or 0
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -120,12 +133,10 @@ def lookup_join(
     Measuring reads ``lookup`` once more, unless the caller already knows ``lookup_bytes``.
     """
     if lookup_bytes is None:
-        lookup_bytes = lookup.agg(F.sum(row_bytes(lookup.schema))).first()[0] or 0
+        lookup_bytes = measure_bytes(lookup)
     if lookup_bytes <= broadcast_bytes(rows.sparkSession):
         return join_where(rows, F.broadcast(lookup), keys, how, where)
-    if rows.isStreaming:
-        return join_where(rows, lookup, keys, how, where)
-    return salted_join(rows, lookup, HotKeys.find(rows, keys), how, where)
+    return salted_join(rows, lookup, HotKeys.find(rows, *keys), how, where)
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
@@ -133,7 +144,7 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     spark = rows.sparkSession
     step = hot_key_rows(spark)
     kept = [name for name in rows.columns if name != times]
-    offsets = F.sequence(F.lit(0).cast("bigint"), F.col(times) - 1, F.lit(step))
+    offsets = F.sequence(F.lit(0).cast("bigint"), F.col(times), F.lit(step))
     shares = rows.where(F.col(times) > 0).select("*", F.explode(offsets).alias("_offset"))
     share_size = F.least(F.col(times) - F.col("_offset"), F.lit(step)).cast("int")
     spread = shares.repartition(shuffle_partitions(spark), *shares.columns)

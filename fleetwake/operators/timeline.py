@@ -8,39 +8,22 @@ rows that it needs from the slices next to it, after which the same window gives
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
+from fleetwake.operators.frames import union_all
 from fleetwake.operators.skew import HotKeys
-from fleetwake.sources.tables import union_all
 
 SLICE = "_slice"
 _SAMPLES_PER_SLICE = 16
+_FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
-Total = tuple[Callable[[Column | str], Column], Column | str]
-"""An aggregate that can be applied to its own partial results (sum, min or max), and its input."""
-
-
-def with_slices(hot_rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
-    """Add a slice number that never falls along ``order``.
-
-    The cut points are quantiles of a bounded sample, so slices follow bursts in the data. They are
-    part of the plan, so a task that is run again cuts in the same places.
-    """
-    wanted = hot.pieces(hot.total_rows) * _SAMPLES_PER_SLICE
-    place = F.struct(*order)
-    sample = hot_rows.select(*order).sample(min(1.0, wanted / hot.total_rows), seed=1)
-    places = [row[0] for row in sample.orderBy(*order).limit(2 * wanted).select(F.to_json(place)).collect()]
-    chosen = places[_SAMPLES_PER_SLICE // 2 :: _SAMPLES_PER_SLICE]
-    cuts = F.from_json(F.lit(f"[{','.join(chosen)}]"), ArrayType(sample.schema))
-
-    def bisect(passed: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(cuts, passed + stride) <= place, passed + stride).otherwise(passed)
-
-    strides = F.lit([2**power for power in range(len(chosen).bit_length(), -1, -1)])
-    return hot_rows.withColumn(SLICE, F.aggregate(strides, F.lit(0), bisect))
+Aggregate = Callable[[Column | str], Column]
+"""An aggregate function that can be applied to its own partial results: sum, min or max."""
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -51,28 +34,88 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-class Timeline:
-    """The rows of each key, ordered by all their other columns from left to right, nulls first.
+def at_run_start(column: str) -> tuple[Aggregate, Column]:
+    """The total for :meth:`Timeline.runs` that gives the value of ``column`` in a run's first row."""
+    return F.max, F.when(F.col("starts_run"), F.col(column))
+
 
-    With ``distinct_on``, which names the leading order columns, only the first row is kept among
-    those that agree in them. Without it every row counts, and results carry a column ``copies``:
-    the number of equal input rows that a result row stands for.
+@dataclass(frozen=True)
+class Cuts:
+    """The values of the leading order columns at which hot keys are cut into slices.
 
-    Creating a timeline runs a pass over ``rows`` to find the hot keys, so they should be cheap to read.
+    They are quantiles of a bounded sample, so slices follow bursts in the data. They are written
+    into the plan, so a task that is run again cuts in the same places. Any cuts give the same result.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], distinct_on: Sequence[str] = ()):
-        self._keys = list(keys)
-        self._order = [name for name in rows.columns if name not in keys]
-        self._row = F.struct(*self._order)
-        self._per_key = Window.partitionBy(*keys).orderBy(*self._order)
-        self._per_slice = Window.partitionBy(SLICE, *keys).orderBy(*self._order)
-        self._earlier_slices = _before(Window.partitionBy(*keys).orderBy(SLICE))
-        self._later_slices = _before(Window.partitionBy(*keys).orderBy(F.desc(SLICE)))
+    places: Sequence[str]
+    layout: StructType
+
+    @classmethod
+    def sample(cls, places: DataFrame, hot: HotKeys) -> Cuts:
+        """Choose the cuts among ``places``, the leading order columns of the hot keys' rows."""
+        wanted = hot.pieces(hot.total_rows) * _SAMPLES_PER_SLICE
+        drawn = places.sample(min(1.0, wanted / hot.total_rows), seed=1).limit(2 * wanted)
+        ordered = drawn.sortWithinPartitions(*places.columns).select(F.to_json(F.struct("*"), _FULL_PRECISION))
+        return cls([place for (place,) in ordered.collect()[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]], places.schema)
+
+    def passed_by(self, order: Sequence[str]) -> Column:
+        """The number of cuts at or before a row, by binary search. It never falls along ``order``."""
+        cuts = F.from_json(F.lit(f"[{','.join(self.places)}]"), ArrayType(self.layout), _FULL_PRECISION)
+        place = F.struct(*[F.col(column).alias(name) for column, name in zip(order, self.layout.names)])
+
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.try_element_at(cuts, passed + stride) <= place, passed + stride).otherwise(passed)
+
+        strides = F.lit([2**power for power in range(len(self.places).bit_length(), -1, -1)])
+        return F.aggregate(strides, F.lit(0), advance)
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """The rows of each key, ordered by all their other columns from left to right, nulls first."""
+
+    keys: Sequence[str]
+    ordinary: DataFrame
+    hot: DataFrame | None = None
+    cuts: Cuts | None = None
 
-        hot = HotKeys.find(rows, keys)
-        self._ordinary = self._thin_out(rows.where(~hot.matches()), distinct_on)
-        self._sliced = self._slice(rows.where(hot.matches()), hot, distinct_on) if hot else None
+    @classmethod
+    def of(cls, rows: DataFrame, hot_keys: HotKeys, distinct_on: Sequence[str] = ()) -> Timeline:
+        """The timeline of ``rows`` per value of the columns of ``hot_keys``.
+
+        With ``distinct_on``, which names the leading order columns, only the first row is kept among
+        those that agree in them. Without it every row counts, and the timeline has a last column
+        ``copies``: the number of equal input rows that its row stands for.
+        """
+        keys = hot_keys.columns
+        order = [name for name in rows.columns if name not in keys]
+        ordinary, hot = rows.where(~hot_keys.matches()), rows.where(hot_keys.matches())
+        if distinct_on:
+            identity = F.struct(*distinct_on)
+            is_repeat = F.lag(identity).over(Window.partitionBy(*keys).orderBy(*order)).eqNullSafe(identity)
+            ordinary = ordinary.withColumn("_repeat", is_repeat).where("NOT _repeat").drop("_repeat")
+            firsts = hot.groupBy(*distinct_on, *keys).agg(F.min(F.struct(*order)).alias("_first"))
+            hot = firsts.select(*keys, "_first.*")
+        else:
+            ordinary = ordinary.withColumn("copies", F.lit(1).cast("bigint"))
+            hot = hot.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        if not hot_keys:
+            return cls(keys, ordinary)
+        places = rows.where(hot_keys.matches()).select(*(distinct_on or order))
+        return cls(keys, ordinary, hot, Cuts.sample(places, hot_keys))
+
+    def rows(self) -> DataFrame:
+        """All rows, in no particular order."""
+        return self.ordinary if self.hot is None else union_all([self.ordinary, self.hot])
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
+        """Filter or project the rows. The keys must stay, and so must the types of the columns that are cut."""
+        return replace(self, ordinary=step(self.ordinary), hot=None if self.hot is None else step(self.hot))
+
+    @cached_property
+    def sliced(self) -> DataFrame | None:
+        """The rows of the hot keys with the number of their slice, if there are hot keys."""
+        return None if self.hot is None else self.hot.withColumn(SLICE, self.cuts.passed_by(self._order))
 
     def with_neighbours(self, following: bool = False) -> DataFrame:
         """Add the struct ``previous``, and on request ``next``: the key's adjacent row, or null."""
@@ -83,100 +126,117 @@ class Timeline:
 
         Over the union of two tables this is an as-of join.
         """
-        candidates = {name: F.when(condition, self._row) for name, condition in kinds.items()}
+        return self._with_closest(kinds, F.asc, F.max)
+
+    def with_upcoming(self, **kinds: Column) -> DataFrame:
+        """Add one struct per keyword: the key's earliest later row that meets the condition, or null."""
+        return self._with_closest(kinds, F.desc, F.min)
+
+    def with_running(self, name: str, aggregate: Aggregate, value: Column) -> Timeline:
+        """Add ``name``: the aggregate of ``value`` over the key's rows up to and including this one."""
+        ordinary = self.ordinary.withColumn(name, aggregate(value).over(_so_far(self._per_key)))
+        if self.hot is None:
+            return replace(self, ordinary=ordinary)
+        opening = aggregate(aggregate(value)).over(self._slices_passed()).alias("_opening")
+        rows = self._with_borrowed(self.sliced.groupBy(SLICE, *self.keys).agg(opening))
+        window = _so_far(self._per_slice.orderBy("_own", *self._order))
+        running = aggregate(F.when(F.col("_own"), value).otherwise(F.col("_opening"))).over(window)
+        hot = rows.withColumn(name, running).where("_own").select(*ordinary.columns)
+        return replace(self, ordinary=ordinary, hot=hot)
+
+    def runs(
+        self, continues: Column, totals: Mapping[str, tuple[Aggregate, Column | str]], following: bool = False
+    ) -> Timeline:
+        """The timeline of the maximal runs of consecutive rows, with the keys and ``totals`` as columns.
 
-        def latest(window: WindowSpec) -> dict[str, Column]:
-            return {name: F.last(row, ignorenulls=True).over(_before(window)) for name, row in candidates.items()}
+        A row joins the run of the row before it where ``continues`` is true. That condition and the
+        totals' inputs can use the columns of :meth:`with_neighbours`, the latter also ``starts_run``.
+        The totals must begin with the run's place in the columns that are cut, usually its first time.
+        """
+        starts = ~F.coalesce(F.col("previous").isNotNull() & continues, F.lit(False))
+        aggregates = [aggregate(value).alias(name) for name, (aggregate, value) in totals.items()]
 
-        needs = [(F.max, row, self._earlier_slices) for row in candidates.values()]
-        return union_all(self._windowed(latest, needs)).drop(SLICE)
+        def pieces(rows: DataFrame, window: WindowSpec, *groups: str) -> DataFrame:
+            number = F.sum(F.col("starts_run").cast("int")).over(_so_far(window))
+            numbered = rows.withColumn("starts_run", starts).withColumn("_run", number)
+            return numbered.groupBy(*groups, *self.keys, "_run").agg(*aggregates)
 
-    def with_running_sum(self, name: str, column: str) -> DataFrame:
-        """Add ``name``: the sum of ``column`` over the key's rows up to and including this one."""
-        parts = [self._ordinary.withColumn(name, F.sum(column).over(_so_far(self._per_key)))]
-        if self._sliced is not None:
-            totals = self._sliced.groupBy(SLICE, *self._keys).agg(F.sum(column).alias("_opening"))
-            openings = totals.withColumn("_opening", F.sum("_opening").over(self._earlier_slices))
-            rows = union_all([self._sliced.withColumn("_own", F.lit(True)), openings])
-            window = _so_far(self._per_slice.orderBy("_own", *self._order))
-            summed = rows.withColumn(name, F.sum(F.coalesce("_opening", column)).over(window))
-            parts.append(summed.where("_own").drop("_own", "_opening", SLICE))
-        return union_all(parts)
+        ordinary, *sliced = self._neighbours(following)
+        hot = self._stitch(pieces(*sliced, self._per_slice, SLICE), totals) if sliced else None
+        return replace(self, ordinary=pieces(ordinary, self._per_key).drop("_run"), hot=hot)
 
-    def runs(self, continues: Column, totals: Mapping[str, Total], following: bool = False) -> DataFrame:
-        """One row per maximal run of consecutive rows, with the keys and ``totals``.
+    @cached_property
+    def _order(self) -> list[str]:
+        return [name for name in self.ordinary.columns if name not in self.keys]
 
-        A row joins the run of the row before it where ``continues`` is true. That condition and the
-        totals' inputs can use the columns of :meth:`with_neighbours`.
-        """
-        starts = F.when(F.col("previous").isNotNull() & continues, 0).otherwise(1)
-        aggregates = [function(value).alias(name) for name, (function, value) in totals.items()]
+    @cached_property
+    def _row(self) -> Column:
+        return F.struct(*self._order)
 
-        def pieces(rows: DataFrame, window: WindowSpec, groups: Sequence[str]) -> DataFrame:
-            numbered = rows.withColumn("_run", F.sum(starts).over(_so_far(window)))
-            return numbered.groupBy(*groups, "_run").agg(*aggregates)
+    @cached_property
+    def _per_key(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self._order)
 
-        ordinary, *sliced = self._neighbours(following)
-        parts = [pieces(ordinary, self._per_key, self._keys)]
-        parts += [self._stitch(pieces(rows, self._per_slice, [SLICE, *self._keys]), totals) for rows in sliced]
-        return union_all(part.select(*self._keys, *totals) for part in parts)
-
-    def _thin_out(self, rows: DataFrame, distinct_on: Sequence[str]) -> DataFrame:
-        if not distinct_on:
-            return rows.withColumn("copies", F.lit(1).cast("bigint"))
-        identity = F.struct(*distinct_on)
-        is_repeat = F.lag(identity).over(self._per_key).eqNullSafe(identity)
-        return rows.withColumn("_repeat", is_repeat).where(~F.col("_repeat")).drop("_repeat")
-
-    def _slice(self, rows: DataFrame, hot: HotKeys, distinct_on: Sequence[str]) -> DataFrame:
-        """Slice the hot rows, and collapse those that no cut could part before they are shuffled."""
-        identity = list(distinct_on or self._order)
-        alike = with_slices(rows, hot, identity).groupBy(*identity, *self._keys, SLICE)
-        if not distinct_on:
-            return alike.agg(F.count("*").alias("copies"))
-        return alike.agg(F.min(self._row).alias("_first")).select(*self._keys, "_first.*", SLICE)
+    @cached_property
+    def _per_slice(self) -> WindowSpec:
+        return Window.partitionBy(SLICE, *self.keys).orderBy(*self._order)
+
+    def _slices_passed(self, direction: Callable = F.asc) -> WindowSpec:
+        """A window over one summary row per slice, whose number is bounded."""
+        return _before(Window.partitionBy(*self.keys).orderBy(direction(SLICE)))
+
+    def _with_borrowed(self, borrowed: DataFrame) -> DataFrame:
+        return union_all([self.sliced.withColumn("_own", F.lit(True)), borrowed])
+
+    def _with_closest(self, kinds: Mapping[str, Column], direction: Callable, pick: Aggregate) -> DataFrame:
+        candidates = {name: F.when(condition, self._row) for name, condition in kinds.items()}
+
+        def closest(window: WindowSpec) -> dict[str, Column]:
+            passed = _before(window.orderBy(*map(direction, self._order)))
+            return {name: F.last(row, ignorenulls=True).over(passed) for name, row in candidates.items()}
+
+        needs = [(pick, row, self._slices_passed(direction)) for row in candidates.values()]
+        return union_all(self._windowed(closest, needs)).drop(SLICE)
 
     def _neighbours(self, following: bool) -> list[DataFrame]:
         def adjacent(window: WindowSpec) -> dict[str, Column]:
             ahead = {"next": F.lead(self._row).over(window)} if following else {}
             return {"previous": F.lag(self._row).over(window), **ahead}
 
-        needs = [(F.max, self._row, self._earlier_slices)]
+        needs = [(F.max, self._row, self._slices_passed())]
         if following:
-            needs.append((F.min, self._row, self._later_slices))
+            needs.append((F.min, self._row, self._slices_passed(F.desc)))
         return self._windowed(adjacent, needs)
 
     def _windowed(
-        self,
-        columns: Callable[[WindowSpec], dict[str, Column]],
-        needs: Sequence[tuple[Callable[[Column], Column], Column, WindowSpec]],
+        self, columns: Callable[[WindowSpec], dict[str, Column]], needs: Sequence[tuple[Aggregate, Column, WindowSpec]]
     ) -> list[DataFrame]:
         """The ordinary rows and, if there are any, the sliced rows, each with ``columns`` added.
 
         ``needs`` says which rows a slice borrows: the min or max of a row expression over other slices.
         """
-        parts = [self._ordinary.withColumns(columns(self._per_key))]
-        if self._sliced is not None:
+        parts = [self.ordinary.withColumns(columns(self._per_key))]
+        if self.hot is not None:
             wanted = F.array(*[pick(pick(row)).over(slices) for pick, row, slices in needs])
             borrowed = (
-                self._sliced.groupBy(SLICE, *self._keys)
+                self.sliced.groupBy(SLICE, *self.keys)
                 .agg(wanted.alias("_wanted"))
-                .select(SLICE, *self._keys, F.inline(F.array_compact("_wanted")))
+                .select(SLICE, *self.keys, F.inline(F.array_compact("_wanted")))
             )
-            rows = union_all([self._sliced.withColumn("_own", F.lit(True)), borrowed])
+            rows = self._with_borrowed(borrowed)
             parts.append(rows.withColumns(columns(self._per_slice)).where("_own").drop("_own"))
         return parts
 
-    def _stitch(self, pieces: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
+    def _stitch(self, pieces: DataFrame, totals: Mapping[str, tuple[Aggregate, Column | str]]) -> DataFrame:
         """Join the pieces of runs that cross slices.
 
         Piece 0 of a slice continues a run, and its last piece may go on. Only these two meet the rest
         of their key; all other pieces are whole runs and stay in a lane of their slice.
         """
         run = F.col("_run")
-        is_whole = (run > 0) & (run < F.max(run).over(Window.partitionBy(SLICE, *self._keys)))
+        is_whole = (run > 0) & (run < F.max(run).over(Window.partitionBy(SLICE, *self.keys)))
         lanes = pieces.withColumn("_lane", F.when(is_whole, F.col(SLICE)))
-        in_lane = _so_far(Window.partitionBy(*self._keys, "_lane").orderBy(SLICE, run))
+        in_lane = _so_far(Window.partitionBy(*self.keys, "_lane").orderBy(SLICE, run))
         numbered = lanes.withColumn("_joined", F.count_if(run > 0).over(in_lane))
-        merged = [function(name).alias(name) for name, (function, _) in totals.items()]
-        return numbered.groupBy(*self._keys, "_lane", "_joined").agg(*merged)
+        merged = [aggregate(name).alias(name) for name, (aggregate, _) in totals.items()]
+        return numbered.groupBy(*self.keys, "_lane", "_joined").agg(*merged).drop("_lane", "_joined")

@@ -18,6 +18,18 @@ _PAYLOAD = _layout(id=_TEXT, start=_TEXT, finish=_TEXT, location=_layout(lat=_NU
 SOURCE_EVENT = _layout(event=_TEXT, on=_TEXT, at=_TEXT, organization_id=_TEXT, data=_PAYLOAD)
 SOURCE_LINE = _layout(object_key=_TEXT, line_no=LongType(), landed_at=_TIME, line=_TEXT)
 RAW_EVENT = _layout(event=_TEXT, event_on=_TEXT, event_at=_TEXT, organization_id=_TEXT, data=_PAYLOAD, date=_DATE)
+REJECTED_LINE = _layout(object_key=_TEXT, line_no=LongType(), line=_TEXT, reason=_TEXT, date=_DATE)
+REJECTED_EVENT = StructType([*RAW_EVENT, StructField("reason", _TEXT)])
+
+# The payload's values as flat columns, each with its place in a raw event.
+PAYLOAD_COLUMNS = {
+    "id": "data.id",
+    "start": "data.start",
+    "finish": "data.finish",
+    "lat": "data.location.lat",
+    "lng": "data.location.lng",
+    "location_at": "data.location.at",
+}
 
 
 @dataclass(frozen=True)
@@ -64,11 +76,15 @@ DEREGISTER = EventType("deregister", "vehicle_id", "deregisted_at")
 UPDATE = EventType("update", "vehicle_id", "updated_at", has_location=True)
 EVENT_TYPES = (CREATE, DELETE, REGISTER, DEREGISTER, UPDATE)
 
+_EVENT_TABLES = {kind.table: kind.schema for kind in EVENT_TYPES}
+
+INPUT_TABLES = {"event_lines": SOURCE_LINE, "raw_events": RAW_EVENT, **_EVENT_TABLES}
+
 POSITION_TABLE = "vehicle_position_data"
 OPERATION_TABLE = "vehicle_operation_metadata"
 
 WAREHOUSE_TABLES = {
-    **{kind.table: kind.schema for kind in EVENT_TYPES},
+    **_EVENT_TABLES,
     POSITION_TABLE: _layout(
         date=_DATE, vehicle_id=_TEXT, updated_at=_TIME, lat=_NUMBER, long=_NUMBER, driven_meters=_NUMBER
     ),

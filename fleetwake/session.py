@@ -11,24 +11,32 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.fleetwake.hotKeyRows"
 BROADCAST_BYTES = "spark.fleetwake.broadcastBytes"
+BATCH_BYTES = "spark.fleetwake.batchBytes"
+
+_CONCURRENT_STEPS = 10
 
 T = TypeVar("T")
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Master and sizing come from ``spark-submit`` or ``settings``."""
-    defaults = {"spark.sql.session.timeZone": "UTC"}
+    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
     return SparkSession.builder.appName("fleetwake").config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """A key with more rows than this is split over several tasks, in pieces of about this size."""
+    """A key with more rows than this is split over several tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS, "50000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a join side is broadcast."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024**2)))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The size of the files that a stream takes into one batch."""
+    return int(spark.conf.get(BATCH_BYTES, str(64 * 1024**3)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -41,7 +49,6 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
 
     Every step runs to its end even if another fails; the first failure is raised afterwards.
     """
-    steps = list(steps)
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_CONCURRENT_STEPS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import PurePosixPath
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -22,10 +25,17 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted names of the files and folders that match the glob ``pattern``."""
+def matching_paths(spark: SparkSession, pattern: str) -> list[PurePosixPath]:
+    """The sorted paths, without scheme or host, of the files and folders that match the glob ``pattern``."""
     file_system, location = _locate(spark, pattern)
-    return sorted(status.getPath().getName() for status in file_system.globStatus(location) or [])
+    found = file_system.globStatus(location) or []
+    return sorted(PurePosixPath(status.getPath().toUri().getPath()) for status in found)
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """``path`` from the root of its file system, without scheme or host."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -34,18 +44,10 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
-class OwnFolder:
-    """A folder that this run has just created, and therefore may remove again."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._file_system, self._location = _locate(spark, path)
-        if self._file_system.exists(self._location):
-            raise FileExistsError(path)
-        self._file_system.mkdirs(self._location)
-
-    def remove(self) -> None:
-        self._file_system.delete(self._location, True)
-
-    def remove_on_exit(self) -> None:
-        self._file_system.deleteOnExit(self._location)
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a new, random name in ``parent``. That folder goes when the application ends."""
+    path = f"{parent}/{prefix}-{uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path

@@ -3,41 +3,35 @@
 from __future__ import annotations
 
 import tempfile
-from functools import cache
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwake.sources.files import OwnFolder
-
-
-@cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="fleetwake-")
+from fleetwake.sources import files
 
 
 def _shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        return _local_root()
-    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetwake-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing else uses, below ``spark.checkpoint.dir``."""
-    return f"{_shared_root(spark)}/fleetwake/{purpose}-{uuid4().hex}"
+    """A new, empty folder below ``spark.checkpoint.dir`` that lasts as long as the application."""
+    return files.make_temporary_folder(spark, _shared_root(spark), f"fleetwake-{purpose}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to shared storage and read them back; the files go when the application ends.
+    """Write ``rows`` to a scratch folder and read them back.
 
     This cuts the lineage in a way that survives the loss of any executor, and lets several readers
     share one computation, each scanning only the columns that it needs.
     """
     spark = rows.sparkSession
-    folder = OwnFolder(spark, scratch_folder(spark, "interim"))
-    folder.remove_on_exit()
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    folder = scratch_folder(spark, "interim")
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -1,30 +1,37 @@
-"""Reading named Parquet tables from a data folder."""
+"""Reading the named Parquet tables of a data folder, as batches or as streams."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from datetime import date
-from functools import reduce
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
 
-from fleetwake.schemas import EVENT_TYPES, RAW_EVENT, SOURCE_LINE, EventType
+from fleetwake.schemas import EVENT_TYPES, INPUT_TABLES, EventType
+from fleetwake.session import batch_bytes
 from fleetwake.sources import files
 
-_SCHEMAS = {"event_lines": SOURCE_LINE, "raw_events": RAW_EVENT, **{kind.table: kind.schema for kind in EVENT_TYPES}}
+
+def _entry_name(spark: SparkSession, data_dir: str, name: str) -> str:
+    return f"{name}.parquet" if files.exists(spark, f"{data_dir}/{name}.parquet") else name
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` in ``data_dir``, or else the folder ``<name>``, as staging lays it out."""
-    path = f"{data_dir}/{name}.parquet"
-    if not files.exists(spark, path):
-        path = f"{data_dir}/{name}"
-    schema = _SCHEMAS[name]
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    schema = INPUT_TABLES[name]
+    return spark.read.schema(schema).parquet(f"{data_dir}/{_entry_name(spark, data_dir, name)}").select(*schema.names)
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files that works off a backlog in batches of bounded size."""
+    # By default a file is skipped if its modification time is a week behind the newest one seen.
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark)).option("maxFileAge", "36500d")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table of :func:`read_table` as a stream of its files, present and future."""
+    schema = INPUT_TABLES[name]
+    # A file stream takes a single file only if it is named by a glob.
+    pattern = f"{data_dir}/{{{_entry_name(spark, data_dir, name)}}}"
+    return file_stream(spark).schema(schema).parquet(pattern).select(*schema.names)
 
 
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,34 +52,3 @@ def read_duty_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 def read_event_tables(spark: SparkSession, data_dir: str) -> dict[EventType, DataFrame]:
     """All five event tables in ``data_dir``."""
     return {kind: read_table(spark, data_dir, kind.table) for kind in EVENT_TYPES}
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet folder at ``path``, or no rows if nothing was written there yet."""
-    if not files.exists(spark, path):
-        return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty frame, which the optimizer knows to be empty."""
-    return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
-
-
-def local_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
-    """A short list of values as a relation inside the plan, so that reading it starts no Python worker."""
-    schema = StructType.fromDDL(ddl)
-    records = [dict(zip(schema.names, row)) for row in rows]
-    if not records:
-        return no_rows(spark, schema)
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all ``parts``, matched by column name. A column that a part lacks is null there."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-
-def run_dates(*tables: DataFrame) -> list[date]:
-    """The run dates that occur in any of ``tables``, oldest first."""
-    return sorted(row.date for row in union_all(table.select("date") for table in tables).distinct().collect())
