@@ -9,7 +9,7 @@ from fleetwake.analytics.movement import is_moving, legs, valid_reports
 from fleetwake.functions.geo import map_cell
 from fleetwake.functions.times import day_of
 from fleetwake.sources.folders import DatedFolder
-from fleetwake.sources.scratch import materialize, scratch_folder
+from fleetwake.sources.scratch import materialize_with, scratch_folder
 from fleetwake.sources.tables import read_updates
 
 # HyperLogLog sketches of 2^14 registers: at most 16 KB each, with a standard error of 0.8%.
@@ -74,6 +74,5 @@ def approx_busiest_cells(spark: SparkSession, data_dir: str, one_in: int = 1000)
     Tasks count their own cells before the shuffle, which is as cheap as a sketch here, so the counts are exact.
     """
     cells = valid_reports(read_updates(spark, data_dir)).groupBy(*map_cell(100))
-    counts = materialize(cells.agg(F.count("*").alias("fixes")))
-    with_total = counts.withColumn("total_fixes", counts.agg(F.sum("fixes")).scalar())
-    return with_total.where(F.col("fixes") * one_in >= F.col("total_fixes"))
+    counts, total = materialize_with(cells.agg(F.count("*").alias("fixes")), F.sum("fixes"))
+    return counts.withColumn("total_fixes", F.lit(total).cast("bigint")).where(F.col("fixes") * one_in >= total)

@@ -39,10 +39,11 @@ def fixes(updates: DataFrame) -> DataFrame:
     return valid_reports(updates).groupBy("updated_at", "vehicle_id").agg(smallest).select("*", "fix.*").drop("fix")
 
 
-def fix_timeline(updates: DataFrame) -> Timeline:
-    """Each vehicle's fixes in time order."""
-    reports = valid_reports(updates).select("vehicle_id", "updated_at", "lat", "long")
-    return Timeline.of(reports, HotKeys.find(updates, "vehicle_id"), distinct_on=["updated_at"])
+def fix_timeline(updates: DataFrame, hot: HotKeys | None = None) -> Timeline:
+    """Each vehicle's fixes in time order; given ``hot``, per value of its columns."""
+    hot = HotKeys.find(updates, "vehicle_id") if hot is None else hot
+    reports = valid_reports(updates).select(*hot.columns, "updated_at", "lat", "long")
+    return Timeline.of(reports, hot, distinct_on=["updated_at"])
 
 
 def leg_seconds() -> Column:

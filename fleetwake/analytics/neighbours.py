@@ -2,45 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.analytics.movement import valid_reports
 from fleetwake.functions.geo import latest_position
-from fleetwake.functions.times import day_of, floor_time, minute_number, seconds, time_of_second
+from fleetwake.functions.times import day_of
 from fleetwake.operators.proximity import near_pairs, nearest_neighbours
 from fleetwake.sources.tables import read_updates
 
-SNAPSHOT_SECONDS = 900
-FRESH_SECONDS = 300
 
-
-def _last_position_per(reports: DataFrame, name: str, slot: Column) -> DataFrame:
-    latest = reports.groupBy(slot.alias(name), "vehicle_id").agg(latest_position().alias("fix"))
-    return latest.select(name, "vehicle_id", "fix.lat", "fix.long")
+def _last_positions(reports: DataFrame, slot: str) -> DataFrame:
+    latest = reports.groupBy(slot, "vehicle_id").agg(latest_position().alias("fix"))
+    return latest.select(slot, "vehicle_id", "fix.lat", "fix.long")
 
 
 def vehicle_encounters(spark: SparkSession, data_dir: str, meters: float = 100.0) -> DataFrame:
-    """Per UTC day, the pairs of vehicles that ended a minute close together: bunching, or one vehicle's two trackers."""
-    reports = valid_reports(read_updates(spark, data_dir))
-    positions = _last_position_per(reports, "minute", minute_number("updated_at"))
-    meetings = near_pairs(positions, ["minute"], "vehicle_id", meters).select(
-        F.col("vehicle_id").alias("vehicle_a"),
-        F.col("other.vehicle_id").alias("vehicle_b"),
-        time_of_second(F.col("minute") * 60).alias("minute_at"),
-        "meters",
-    )
-    return meetings.groupBy("vehicle_a", "vehicle_b", day_of("minute_at").alias("event_day")).agg(
-        F.count("*").alias("minutes"), F.min("minute_at").alias("first_minute"), F.min("meters").alias("closest_meters")
+    """Per UTC day, the pairs of vehicles that ended a minute close together: bunching, or duplicate trackers."""
+    reports = valid_reports(read_updates(spark, data_dir)).withColumn("minute", F.window("updated_at", "1 minute").start)
+    meetings = near_pairs(_last_positions(reports, "minute"), ["minute"], "vehicle_id", meters)
+    pair = [F.col("vehicle_id").alias("vehicle_a"), F.col("other.vehicle_id").alias("vehicle_b")]
+    return meetings.groupBy(*pair, day_of("minute").alias("event_day")).agg(
+        F.count("*").alias("minutes"), F.min("minute").alias("first_minute"), F.min("meters").alias("closest_meters")
     )
 
 
 def nearest_backup_vehicles(spark: SparkSession, data_dir: str, count: int = 3, meters: float = 5000.0) -> DataFrame:
-    """At every quarter hour, each vehicle's nearest other vehicles among those that reported in the last five minutes."""
-    updated_at = F.col("updated_at")
-    next_snapshot = floor_time(updated_at - seconds(1e-6), SNAPSHOT_SECONDS) + seconds(SNAPSHOT_SECONDS)
-    fresh = valid_reports(read_updates(spark, data_dir)).where(updated_at > next_snapshot - seconds(FRESH_SECONDS))
-    positions = _last_position_per(fresh, "snapshot_at", next_snapshot)
+    """At every quarter hour, each vehicle's nearest others among those that reported in the last five minutes."""
+    # Stepping back by a microsecond gives a report on the quarter hour to that snapshot, not to the next.
+    quarter = F.window(F.expr("updated_at - INTERVAL 1 MICROSECOND"), "15 minutes")
+    reports = valid_reports(read_updates(spark, data_dir)).withColumn("snapshot_at", quarter.end)
+    positions = _last_positions(reports.where("updated_at > snapshot_at - INTERVAL 5 MINUTES"), "snapshot_at")
     return nearest_neighbours(positions, ["snapshot_at"], "vehicle_id", count, meters).select(
         "snapshot_at", "vehicle_id", "place", F.col("other.vehicle_id").alias("neighbor_id"), "meters"
     )

@@ -11,7 +11,7 @@ from fleetwake.analytics.duty import duty_sessions
 from fleetwake.functions.times import seconds_between, whole_second, whole_seconds
 from fleetwake.operators.frames import sum_or_zero, union_all
 from fleetwake.operators.intervals import IntervalIndex
-from fleetwake.plans.operations import EventTables, announced_periods, duty_times, never_deleted
+from fleetwake.plans.operations import EventTables, announced_periods, as_seen_by_runs, duty_times, never_deleted
 from fleetwake.plans.positions import last_positions, measured_positions
 from fleetwake.schemas import CREATE, DEREGISTER, REGISTER, UPDATE
 from fleetwake.sources.scratch import materialize
@@ -40,16 +40,12 @@ def operation_spans(tables: EventTables, run_date: date) -> DataFrame:
 
     They follow from each vehicle's latest deregisters, so the table's rows are not produced.
     """
+    seen = as_seen_by_runs(tables, [run_date])
+    events = duty_times(seen)
     # A deregister without a time lets an operation run to its period's finish, as one at the end of time would.
-    ended_at = F.coalesce("deregisted_at", F.expr("TIMESTAMP_NTZ '+200000-01-01 00:00:00'"))
-    events = union_all(
-        [
-            duty_times(tables, REGISTER).select("vehicle_id", F.col("registed_at").alias("event_at")),
-            duty_times(tables, DEREGISTER).withColumns({"event_at": F.col("deregisted_at"), "ended_at": ended_at}),
-        ]
-    )
-    facts = F.struct(F.bool_or(F.col("ended_at").isNull()).alias("registered"), F.max("ended_at").alias("last_end"))
-    inside = announced_periods(tables, run_date).join(events, "event_at")
+    ended_at = F.expr("if(is_register, NULL, coalesce(event_at, TIMESTAMP_NTZ '+200000-01-01'))")
+    facts = F.struct(F.bool_or("is_register").alias("registered"), F.max(ended_at).alias("last_end"))
+    inside = announced_periods(seen, [run_date]).join(events, "event_at").dropna(subset="operating_period_id")
     matches = inside.groupBy("vehicle_id", "operating_period_id", "start", "finish").agg(facts.alias("inside"))
     vehicles = events.groupBy("vehicle_id").agg(facts.alias("ever"))
     paired = matches.join(vehicles.where("ever.registered AND ever.last_end IS NOT NULL"), "vehicle_id")
@@ -76,7 +72,7 @@ def operating_period_distance(spark: SparkSession, data_dir: str, run_date: date
 
 def average_distance_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far an organization's vehicles drove during each of its live periods, in all and per vehicle."""
-    periods = materialize(whole_seconds(live_periods(*read_period_events(spark, data_dir))))
+    periods = whole_seconds(live_periods(*read_period_events(spark, data_dir)))
     positions = whole_seconds(measured_positions(read_updates(spark, data_dir), "organization_id"))
     driven = by_organization(periods).join(positions, "updated_at")
     totals = union_all([periods, driven]).groupBy("operating_period_id", "organization_id")
@@ -90,22 +86,22 @@ def session_period_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unlike the operations table this counts sessions that enclose a period, and those still open.
     """
-    periods = by_organization(materialize(live_periods(*read_period_events(spark, data_dir))))
+    periods = by_organization(live_periods(*read_period_events(spark, data_dir)))
     sessions = materialize(duty_sessions(*read_duty_events(spark, data_dir)))
-    on, off = F.greatest("started_at", "start"), F.least("ended_at", "finish")
-    overlaps = periods.overlapping(sessions, "started_at", "ended_at").where(on < off)
+    bounds = {"came_on": F.greatest("started_at", "start"), "went_off": F.least("ended_at", "finish")}
+    overlaps = periods.overlapping(sessions, "started_at", "ended_at").withColumns(bounds).where("came_on < went_off")
     return overlaps.groupBy("operating_period_id", "vehicle_id").agg(
         F.count("*").alias("sessions"),
-        F.sum(seconds_between(on, off)).alias("duty_seconds"),
-        F.min(on).alias("first_on"),
-        F.max(off).alias("last_off"),
+        F.sum(seconds_between("came_on", "went_off")).alias("duty_seconds"),
+        F.min("came_on").alias("first_on"),
+        F.max("went_off").alias("last_off"),
     )
 
 
 def positions_outside_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per organization and run date, the reports and vehicles that none of its undeleted periods covers."""
     periods = never_deleted(*read_period_events(spark, data_dir)).select("organization_id", "start", "finish")
-    index = by_organization(materialize(whole_seconds(periods).distinct()))
+    index = by_organization(whole_seconds(periods).distinct())
     usable = read_updates(spark, data_dir).dropna(subset=["organization_id", "updated_at"])
     reports = usable.select("organization_id", "date", "vehicle_id", whole_second("updated_at").alias("updated_at"))
     keys = ["organization_id", "date"]

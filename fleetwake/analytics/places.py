@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwake.analytics.movement import SILENCE_SECONDS, fix_timeline, fixes, stop_timeline
 from fleetwake.functions.geo import map_cell
 from fleetwake.functions.times import day_of, seconds_between
+from fleetwake.operators.frames import local_rows
 from fleetwake.operators.graphs import grid_coordinates, grid_node, shortest_distances, with_component
 from fleetwake.operators.proximity import with_cluster
 from fleetwake.operators.skew import HotKeys, salted_join
@@ -110,41 +113,53 @@ def travel_time_from_depots(spark: SparkSession, data_dir: str) -> DataFrame:
     return reached.select(*grid_coordinates("node", "cell_row", "cell_col"), F.col("distance").alias("seconds"))
 
 
-def _fullest_cells(located: DataFrame, numbers: range) -> DataFrame:
-    """Per region with enough fixes, the mean positions in its fullest cells, as ``lat_1``, ``long_1`` and so on."""
-    cells = located.groupBy(*_REGION, *map_cell(100)).agg(
-        F.count("*").alias("fixes"), F.avg("lat").alias("lat"), F.avg("long").alias("long")
-    )
-    # A region is 100 by 100 cells, which bounds this window.
-    rank = F.row_number().over(Window.partitionBy(*_REGION).orderBy(F.desc("fixes"), "cell_row", "cell_col"))
-    starts = [
-        F.max(F.when(F.col("rank") == number, F.col(axis))).alias(f"{axis}_{number}")
-        for number in numbers
-        for axis in ("lat", "long")
+def _fullest_cells(located: DataFrame, points: int) -> DataFrame:
+    """The mean positions in the fullest cells of each region that has enough fixes, numbered by ``point_no``."""
+    # A region is 100 by 100 cells, which bounds these windows.
+    region = Window.partitionBy(*_REGION)
+    point_no = F.row_number().over(region.orderBy(F.desc("fixes"), "cell_row", "cell_col"))
+    cells = _mean_positions(located, *map_cell(100))
+    ranked = cells.withColumns({"point_no": point_no, "region_fixes": F.sum("fixes").over(region)})
+    return ranked.where((F.col("point_no") <= points) & (F.col("region_fixes") >= MIN_REGION_FIXES))
+
+
+def _mean_positions(located: DataFrame, *groups: Column) -> DataFrame:
+    means = [F.avg("lat").alias("lat"), F.avg("long").alias("long"), F.count("*").alias("fixes")]
+    return located.groupBy(*_REGION, *groups).agg(*means)
+
+
+def _move_points(located: DataFrame, centres: dict[tuple[int, int, int], Row], points: int) -> DataFrame:
+    """One k-means step: the mean position of the fixes nearest to each point that has any."""
+    numbers = range(1, points + 1)
+    places = {key: (centre.lat, centre.long) for key, centre in centres.items()}
+    regions = [
+        (lat, long, math.cos(math.radians(lat + 0.5)), *(places.get((lat, long, number)) for number in numbers))
+        for lat, long, point_no in centres
+        if point_no == 1
     ]
-    regions = cells.withColumn("rank", rank).groupBy(*_REGION).agg(F.sum("fixes").alias("fixes"), *starts)
-    return regions.where(F.col("fixes") >= MIN_REGION_FIXES).drop("fixes")
+    columns = ", ".join(f"point{number} struct<lat: double, long: double>" for number in numbers)
+    known = local_rows(located.sparkSession, regions, f"region_lat int, region_long int, width double, {columns}")
+    gaps = {
+        f"gap{number}": F.expr(f"pow(lat - point{number}.lat, 2) + pow((long - point{number}.long) * width, 2)")
+        for number in numbers
+    }
+    nearest = F.array_position(F.array(*gaps), F.array_min(F.array(*gaps))).alias("point_no")
+    return _mean_positions(located.join(F.broadcast(known), _REGION).withColumns(gaps), nearest)
 
 
 def standby_points(spark: SparkSession, data_dir: str, points: int = 4, iterations: int = 10) -> DataFrame:
-    """Waiting points close to where vehicles operate: k-means on the fixes of each one-degree region."""
-    located = materialize(fixes(read_updates(spark, data_dir)).select("lat", "long"))
-    located = located.withColumns({"region_lat": F.floor("lat").cast("int"), "region_long": F.floor("long").cast("int")})
-    numbers = range(1, points + 1)
-    distances = [F.expr(f"pow(lat - lat_{number}, 2) + pow((long - long_{number}) * width, 2)") for number in numbers]
-    moved = []
-    for number in numbers:
-        has_joined = F.col("nearest") == number
-        moved.append(F.count_if(has_joined).alias(f"fixes_{number}"))
-        for axis in ("lat", "long"):
-            name = f"{axis}_{number}"
-            moved.append(F.coalesce(F.avg(F.when(has_joined, F.col(axis))), F.max(name)).alias(name))
-    width, nearest = F.cos(F.radians(F.col("region_lat") + 0.5)), F.array_position(F.array(*distances), F.array_min(F.array(*distances)))
-
-    centres = _fullest_cells(located, numbers)
+    """Waiting points close to where vehicles operate: k-means on the fixes of each one-degree region.
+
+    Only the points are gathered and broadcast between the steps; the globe has at most 181 by 361 regions.
+    """
+    positions = materialize(fixes(read_updates(spark, data_dir)).select("lat", "long"))
+    located = positions.selectExpr("int(floor(lat)) AS region_lat", "int(floor(long)) AS region_long", "*")
+
+    def by_point(rows: DataFrame) -> dict[tuple[int, int, int], Row]:
+        return {row[:3]: row for row in rows.select(*_REGION, "point_no", "lat", "long", "fixes").collect()}
+
+    centres = by_point(_fullest_cells(located, points))
     for _ in range(iterations):
-        # One row per region, and the globe has no more than 181 by 361 of them.
-        assigned = located.join(F.broadcast(centres.withColumn("width", width)), _REGION).withColumn("nearest", nearest)
-        centres = assigned.groupBy(*_REGION).agg(*moved)
-    values = [F.expr(value) for n in numbers for value in (str(n), f"lat_{n}", f"long_{n}", f"fixes_{n}")]
-    return centres.select(*_REGION, F.stack(F.lit(points), *values).alias("point_no", "lat", "long", "fixes")).dropna()
+        centres |= by_point(_move_points(located, centres, points))
+    columns = "region_lat int, region_long int, point_no int, lat double, long double, fixes bigint"
+    return local_rows(spark, centres.values(), columns)

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwake.analytics.movement import MAX_PLAUSIBLE_MPS, fix_timeline, leg_seconds, valid_reports
-from fleetwake.functions.geo import METERS_PER_DEGREE, haversine_meters
+from fleetwake.functions.geo import METERS_PER_DEGREE, haversine_sql
 from fleetwake.functions.kernels import shape_points
-from fleetwake.functions.times import day_of, minute_number, seconds_between, time_of_second
+from fleetwake.functions.times import day_of, second_number, seconds_between, seconds_between_sql, time_of_second
 from fleetwake.operators.frames import union_all
+from fleetwake.operators.skew import HotKeys
 from fleetwake.operators.timeline import SLICE, Timeline
-from fleetwake.sources.scratch import materialize, scratch_folder
+from fleetwake.session import hot_key_rows
+from fleetwake.sources.scratch import materialize, materialize_with, scratch_folder
 from fleetwake.sources.tables import read_updates
 
 MAX_BRIDGED_SECONDS = 300
@@ -24,19 +26,19 @@ _FIX = ("updated_at", "lat", "long")
 def resample_tracks_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's position at every whole minute, interpolated between fixes at most five minutes apart."""
     linked = fix_timeline(read_updates(spark, data_dir)).with_neighbours().withColumn("seconds", leg_seconds())
-    is_bridged, last = F.col("seconds") <= MAX_BRIDGED_SECONDS, minute_number("updated_at")
-    first = F.least(F.when(is_bridged, minute_number("previous.updated_at") + 1), last)
+    is_bridged, last = F.col("seconds") <= MAX_BRIDGED_SECONDS, F.floor(second_number("updated_at") / 60)
+    first = F.least(F.when(is_bridged, F.floor(second_number("previous.updated_at") / 60) + 1), last)
     minutes = linked.withColumn("minute", F.explode(F.sequence(first, last)))
     minute_at = F.col("minute_at")
     is_fix = minute_at == F.col("updated_at")
-    share = seconds_between("previous.updated_at", minute_at) / F.col("seconds")
+    share = seconds_between("previous.updated_at", "minute_at") / F.col("seconds")
 
     def coordinate(name: str) -> Column:
         before, after = F.col(f"previous.{name}"), F.col(name)
         return F.when(is_fix, after).otherwise(before + (after - before) * F.col("share")).alias(name)
 
     return (
-        minutes.withColumn("minute_at", time_of_second(F.col("minute") * 60))
+        minutes.withColumn("minute_at", time_of_second("minute * 60"))
         .where(is_fix | (is_bridged & (minute_at > F.col("previous.updated_at"))))
         .withColumn("share", share)
         .select("vehicle_id", "minute_at", coordinate("lat"), coordinate("long"), (~is_fix).alias("interpolated"))
@@ -48,8 +50,9 @@ def export_daily_tracks(spark: SparkSession, data_dir: str, output: str | None =
 
     A track has the first fix of each minute, so at most 1440 points. It needs two to be a line.
     """
-    minutes = valid_reports(read_updates(spark, data_dir)).groupBy(minute_number("updated_at"), "vehicle_id")
-    tracks = _gather(minutes.agg(F.min(F.struct(*_FIX)).alias("fix")).select("vehicle_id", "fix.*"))
+    reports = valid_reports(read_updates(spark, data_dir)).withColumn("minute", F.window("updated_at", "1 minute").start)
+    points = reports.groupBy("minute", "vehicle_id").agg(F.min(F.struct(*_FIX)).alias("fix"))
+    tracks = _gather(points.select("vehicle_id", day_of("minute").alias("event_day"), "fix.*"))
     line = F.transform("fixes", lambda fix: F.array(fix["long"], fix["lat"]))
     properties = F.struct(
         "vehicle_id",
@@ -73,13 +76,18 @@ def export_daily_tracks(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def _gather(fixes: DataFrame, *groups: str) -> DataFrame:
-    """The ``fixes`` of each vehicle, UTC day and group as a sorted array. The caller bounds their number."""
-    tracks = fixes.groupBy("vehicle_id", day_of("updated_at").alias("event_day"), *groups)
-    return tracks.agg(F.sort_array(F.collect_list(F.struct(*_FIX))).alias("fixes"))
+    """The ``fixes`` of each track and group as a sorted array. The caller bounds their number."""
+    return fixes.groupBy(*_TRACK, *groups).agg(F.sort_array(F.collect_list(F.struct(*_FIX))).alias("fixes"))
+
+
+def _track_timeline(updates: DataFrame) -> Timeline:
+    """The fixes of each vehicle and UTC day. Every track that is too long for one array counts as hot."""
+    dated = updates.withColumn("event_day", day_of("updated_at"))
+    return fix_timeline(dated, HotKeys.above(hot_key_rows(updates.sparkSession), dated, *_TRACK))
 
 
 def _hot_pieces(timeline: Timeline) -> DataFrame:
-    """The daily tracks of the hot vehicles, one piece per slice, each with the ``first_fix`` of its whole track."""
+    """The hot tracks, one piece per slice, each with the ``first_fix`` of its whole track."""
     pieces = materialize(_gather(timeline.sliced, SLICE).withColumn("own_first", F.col("fixes")[0]))
     firsts = pieces.select(*_PIECE, F.min("own_first").over(Window.partitionBy(*_TRACK)).alias("first_fix"))
     return pieces.join(firsts, _PIECE)
@@ -88,10 +96,10 @@ def _hot_pieces(timeline: Timeline) -> DataFrame:
 def simplify_daily_tracks(spark: SparkSession, data_dir: str, tolerance_meters: float = 25.0) -> DataFrame:
     """The fixes that give each vehicle's daily track its shape; all others lie within the tolerance of that line.
 
-    The method is Douglas-Peucker, in a plane at the track's first fix. A hot vehicle's track is simplified
+    The method is Douglas-Peucker, in a plane at the track's first fix. A very long track is simplified
     piece by piece, which keeps two more fixes per piece.
     """
-    timeline = fix_timeline(read_updates(spark, data_dir))
+    timeline = _track_timeline(read_updates(spark, data_dir))
     pieces = [_gather(timeline.ordinary).withColumn("first_fix", F.col("fixes")[0])]
     if timeline.hot is not None:
         pieces.append(_hot_pieces(timeline))
@@ -107,18 +115,15 @@ def simplify_daily_tracks(spark: SparkSession, data_dir: str, tolerance_meters:
 
 def _with_gate_outcome(pieces: DataFrame) -> DataFrame:
     """Walk through ``fixes``, coming from the accepted fix ``entry`` or from none, and add what was accepted."""
-
-    def tally(last: Column, accepted: Column, meters: Column) -> Column:
-        return F.struct(last.alias("last"), accepted.alias("accepted"), meters.alias("driven_meters"))
-
-    def judge(so_far: Column, fix: Column) -> Column:
-        last = so_far["last"]
-        meters = F.coalesce(haversine_meters(last["lat"], last["long"], fix["lat"], fix["long"]), F.lit(0.0))
-        is_jump = meters > MAX_PLAUSIBLE_MPS * seconds_between(last["updated_at"], fix["updated_at"])
-        return F.when(is_jump, so_far).otherwise(tally(fix, so_far["accepted"] + 1, so_far["driven_meters"] + meters))
-
-    outcome = F.aggregate("fixes", tally(F.col("entry"), F.lit(0).cast("bigint"), F.lit(0.0)), judge)
-    judged = pieces.select("*", F.inline(F.array(outcome)))
+    meters = haversine_sql("so_far.last.lat", "so_far.last.long", "fix.lat", "fix.long")
+    outcome = f"""
+        aggregate(fixes, struct(entry AS last, 0L AS accepted, 0D AS driven_meters), (so_far, fix) -> if(
+            {meters} > {MAX_PLAUSIBLE_MPS} * {seconds_between_sql("so_far.last.updated_at", "fix.updated_at")},
+            so_far,
+            struct(fix AS last, so_far.accepted + 1 AS accepted,
+                so_far.driven_meters + coalesce({meters}, 0) AS driven_meters)))
+    """
+    judged = pieces.selectExpr("*", f"inline(array({outcome}))")
     return judged.withColumn("rejected", F.size("fixes") - F.col("accepted")).drop("fixes")
 
 
@@ -135,16 +140,17 @@ def _gate_in_parallel(pieces: DataFrame) -> DataFrame:
     guess = F.when(F.col("first_fix") != F.col("own_first"), F.col("first_fix"))
     pending, settled = pieces.select(*_PIECE, "fixes", guess.alias("entry")), []
     while True:
-        outcomes = materialize(union_all([_with_gate_outcome(pending), *settled]).withColumn("handed_on", handed_on))
-        corrected = outcomes.where(~was_right).select(*_PIECE, F.col("handed_on").alias("entry"))
-        if corrected.isEmpty():
+        outcomes = union_all([_with_gate_outcome(pending), *settled]).withColumn("handed_on", handed_on)
+        outcomes, wrong_guesses = materialize_with(outcomes, F.count_if(~was_right))
+        if not wrong_guesses:
             return outcomes
+        corrected = outcomes.where(~was_right).select(*_PIECE, F.col("handed_on").alias("entry"))
         pending, settled = pieces.select(*_PIECE, "fixes").join(corrected, _PIECE), [outcomes.where(was_right)]
 
 
 def speed_gated_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's distance per UTC day, leaving out fixes that it could not have reached from the last good one."""
-    timeline = fix_timeline(read_updates(spark, data_dir))
+    timeline = _track_timeline(read_updates(spark, data_dir))
     no_fix = F.lit(None).cast("struct<updated_at: timestamp_ntz, lat: double, long: double>")
     outcomes = [_with_gate_outcome(_gather(timeline.ordinary).withColumn("entry", no_fix))]
     totals = ("accepted", "rejected", "driven_meters")

@@ -1,4 +1,4 @@
-"""Strict reading of JSON text into ``variant`` values.
+"""Strict reading of JSON text through ``variant`` values.
 
 ``from_json`` is too forgiving to validate a feed: it ignores text after the first value and turns
 numbers and objects into strings. A variant keeps the JSON type of every value, so it can be checked.
@@ -10,46 +10,60 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
 from fleetwake.operators.frames import with_column_once
 
+# The parser stops after one value. Inside [line, checksum] it has to read on to the end of the line,
+# and the checksum is the second element only if the line held one value and nothing else.
+_PAIR = "try_parse_json(concat('[', line, ',', xxhash64(line), ']'))"
+_HAS_ONE_VALUE = "try_variant_get(_pair, '$[1]', 'bigint') = xxhash64(line)"
+_DOCUMENT = "variant_get(_pair, '$[0]') AS document"
 
-def with_document(lines: DataFrame) -> DataFrame:
-    """Add ``document``: the ``line`` as a variant if it is exactly one standard JSON object, else null.
 
-    Of a key repeated in one object the last counts, for which the session is told to allow repeats.
-    """
+def _with_pair(lines: DataFrame) -> DataFrame:
+    """Of a key repeated in one object the last counts, for which the session is told to allow repeats."""
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    line = F.col("line")
-    # The parser stops after one value. Inside [line, checksum] it has to read on to the end of the line,
-    # and the checksum is the second element only if the line held one value and nothing else.
-    checksum = F.xxhash64(line)
-    pair = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), checksum.cast("string"), F.lit("]")))
-    is_one_object = line.rlike(r"\A[ \t\r\n]*\{") & (F.try_variant_get("pair", "$[1]", "bigint") == checksum)
-    document = F.when(is_one_object, F.try_variant_get("pair", "$[0]", "variant"))
-    return with_column_once(lines.withColumn("pair", pair), "document", document).drop("pair")
-
-
-def _type_checks(document: str, schema: StructType, path: str) -> Iterator[str]:
-    for field in schema:
-        inner = f"{path}.{field.name}"
-        value = f"try_variant_get({document}, '{inner}')"
-        if isinstance(field.dataType, StructType):
-            is_object = f"try_variant_get({document}, '{inner}', 'struct<>') IS NOT NULL"
-            yield f"({is_object} OR {value} IS NULL OR is_variant_null({value}))"
-            yield from _type_checks(document, field.dataType, inner)
-        else:
-            names = "'STRING'" if isinstance(field.dataType, StringType) else "'BIGINT', 'DECIMAL', 'DOUBLE'"
-            yield f"coalesce(substring_index(schema_of_variant({value}), '(', 1), 'VOID') IN ('VOID', {names})"
+    return with_column_once(lines, "_pair", F.expr(_PAIR))
+
+
+def json_objects(lines: DataFrame) -> DataFrame:
+    """The rows whose ``line`` is exactly one standard JSON object, with that as the variant ``document``."""
+    objects = _with_pair(lines).where(f"{_HAS_ONE_VALUE} AND try_variant_get(_pair, '$[0]', 'struct<>') IS NOT NULL")
+    return objects.select(*lines.columns, F.expr(_DOCUMENT))
+
+
+def _with_variant_leaves(kind: DataType) -> DataType:
+    if not isinstance(kind, StructType):
+        return VariantType()
+    return StructType([StructField(field.name, _with_variant_leaves(field.dataType)) for field in kind])
+
+
+def _type_checks(kind: DataType, path: str = "") -> Iterator[str]:
+    if isinstance(kind, StructType):
+        # The cast to a struct gives null for anything but an object. That is fine only where there was no value.
+        yield f"(_leaves{path} IS NOT NULL OR try_variant_get(_pair, '$[0]{path}', 'string') IS NULL)"
+        for field in kind:
+            yield from _type_checks(field.dataType, f"{path}.{field.name}")
+    else:
+        # The first letters of VOID, and of STRING or of BIGINT, DECIMAL and DOUBLE.
+        allowed = "'VO', 'ST'" if isinstance(kind, StringType) else "'VO', 'BI', 'DE', 'DO'"
+        yield f"(left(schema_of_variant(_leaves{path}), 2) IN ({allowed})) IS NOT FALSE"
 
 
-def fits_schema(document: str, schema: StructType) -> Column:
-    """Whether every string, number and struct of ``schema`` is absent, null or of that JSON type in a column.
+def with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Read each ``line`` by a ``schema`` of strings, doubles and structs, adding ``fields`` and ``fits``.
 
-    Other fields may occur.
+    ``fields`` is null unless the line is exactly one standard JSON object. That object ``fits`` if every field
+    of the schema is absent, null or of its JSON type. Other fields may occur, and can be read from ``document``.
     """
-    return F.expr(" AND ".join(_type_checks(document, schema, "$")))
+    leaves = F.when(F.expr(_HAS_ONE_VALUE), F.try_variant_get("_pair", "$[0]", _with_variant_leaves(schema).simpleString()))
+    return with_column_once(_with_pair(lines), "_leaves", leaves).select(
+        *lines.columns,
+        F.col("_leaves").try_cast(schema).alias("fields"),
+        F.expr(" AND ".join(["_leaves IS NOT NULL", *_type_checks(schema)])).alias("fits"),
+        F.expr(_DOCUMENT),
+    )
 
 
 def is_object(value: Column) -> Column:

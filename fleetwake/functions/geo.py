@@ -1,60 +1,55 @@
-"""Distances and map cells for coordinates in degrees."""
+"""Distances and map cells for rows with ``lat`` and ``long`` in degrees."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EARTH_RADIUS_METERS = 6_371_000.0
-METERS_PER_DEGREE = 111_195.0
+EARTH_RADIUS_METERS = 6_371_000
+METERS_PER_DEGREE = 111_195
 
 
-def haversine_meters(lat_a: Column, long_a: Column, lat_b: Column, long_b: Column) -> Column:
-    """The great-circle distance, or null if a coordinate is null."""
-    north = F.sin(F.radians(lat_b / 2 - lat_a / 2))
-    east = F.sin(F.radians(long_b / 2 - long_a / 2))
-    share = F.pow(north, 2) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.pow(east, 2)
-    # Floating point can leave the share just outside 0..1, at antipodes and for latitudes beyond a pole.
-    meters = 2 * EARTH_RADIUS_METERS * F.asin(F.sqrt(F.greatest(F.lit(0.0), F.least(F.lit(1.0), share))))
-    return F.when(lat_a.isNotNull() & long_a.isNotNull() & lat_b.isNotNull() & long_b.isNotNull(), meters)
+def haversine_sql(lat_a: str, long_a: str, lat_b: str = "lat", long_b: str = "long") -> str:
+    """SQL for the great-circle distance in metres, which is null if a coordinate is null."""
+    north = f"sin(radians({lat_b} / 2 - {lat_a} / 2))"
+    east = f"sin(radians({long_b} / 2 - {long_a} / 2))"
+    share = f"pow({north}, 2) + cos(radians({lat_a})) * cos(radians({lat_b})) * pow({east}, 2)"
+    # Floating point can leave the share just below 0 for latitudes beyond a pole, and just above 1 at antipodes.
+    return f"({2 * EARTH_RADIUS_METERS} * nanvl(asin(sqrt(abs({share}))), pi() / 2))"
 
 
 def meters_to(other: str) -> Column:
-    """The distance from the row's ``lat`` and ``long`` to those in its struct column ``other``."""
-    return haversine_meters(F.col(f"{other}.lat"), F.col(f"{other}.long"), F.col("lat"), F.col("long"))
+    """The distance from the row's position to the one in its struct column ``other``."""
+    return F.expr(haversine_sql(f"{other}.lat", f"{other}.long"))
 
 
 def has_finite_coordinates() -> Column:
-    """Whether ``lat`` and ``long`` are both finite numbers, in range or not."""
-    return (F.abs("lat") < math.inf) & (F.abs("long") < math.inf)
+    """Whether both coordinates are finite numbers, in range or not."""
+    return F.expr("abs(lat) < double('inf') AND abs(long) < double('inf')")
 
 
 def is_on_map() -> Column:
-    """Whether ``lat`` and ``long`` are in range and not the (0, 0) of a tracker without signal."""
-    lat, long = F.col("lat"), F.col("long")
-    return lat.between(-90.0, 90.0) & long.between(-180.0, 180.0) & ((lat != 0.0) | (long != 0.0))
+    """Whether the coordinates are in range and not the (0, 0) of a tracker without signal."""
+    return F.expr("lat >= -90 AND lat <= 90 AND long >= -180 AND long <= 180 AND (lat != 0 OR long != 0)")
 
 
 def latest_position() -> Column:
     """The aggregate that picks ``updated_at``, ``lat`` and ``long`` of the latest row; on a tie, the smallest."""
-    return F.max_by(F.struct("updated_at", "lat", "long"), F.struct("updated_at", -F.col("lat"), -F.col("long")))
+    return F.expr("max_by(struct(updated_at, lat, long), struct(updated_at, -lat, -long))")
 
 
-def map_cell(cells_per_degree: Column | int) -> list[Column]:
-    """``cell_row`` and ``cell_col`` of the grid cell that holds ``lat`` and ``long``."""
+def map_cell(cells_per_degree: int | str) -> list[Column]:
+    """``cell_row`` and ``cell_col`` of the grid cell that holds the position."""
     return [
-        F.floor(F.col("lat") * cells_per_degree).cast("int").alias("cell_row"),
-        F.floor(F.col("long") * cells_per_degree).cast("int").alias("cell_col"),
+        F.expr(f"int(floor(lat * {cells_per_degree}))").alias("cell_row"),
+        F.expr(f"int(floor(long * {cells_per_degree}))").alias("cell_col"),
     ]
 
 
 def earth_centred() -> dict[str, Column]:
     """``x``, ``y`` and ``z`` in metres from the Earth's centre: axes without poles or a date line."""
-    lat, long = F.radians("lat"), F.radians("long")
     return {
-        "x": EARTH_RADIUS_METERS * F.cos(lat) * F.cos(long),
-        "y": EARTH_RADIUS_METERS * F.cos(lat) * F.sin(long),
-        "z": EARTH_RADIUS_METERS * F.sin(lat),
+        "x": F.expr(f"{EARTH_RADIUS_METERS} * cos(radians(lat)) * cos(radians(long))"),
+        "y": F.expr(f"{EARTH_RADIUS_METERS} * cos(radians(lat)) * sin(radians(long))"),
+        "z": F.expr(f"{EARTH_RADIUS_METERS} * sin(radians(lat))"),
     }

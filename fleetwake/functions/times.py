@@ -1,4 +1,4 @@
-"""Arithmetic on ``timestamp_ntz`` columns that hold UTC.
+"""Arithmetic on ``timestamp_ntz`` values that hold UTC. Arguments are column names or SQL expressions.
 
 Spark's own truncation and epoch functions go through the session's time zone. These expressions use
 intervals instead, so results are the same in every session.
@@ -15,48 +15,37 @@ _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?
 _ORIGIN = "TIMESTAMP_NTZ '0000-01-01 00:00:00'"
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-def seconds(amount: Column | float) -> Column:
+def seconds(amount: int) -> Column:
     """An interval of this many seconds."""
-    return F.expr("INTERVAL 1 SECOND") * amount
+    return F.expr(f"INTERVAL {amount} SECOND")
 
 
-def parse_time(text: Column | str) -> Column:
+def parse_time(text: str) -> Column:
     """The UTC time written as ``yyyy-mm-ddThh:mm:ss`` with optional fraction and zone, else null."""
-    text = _column(text)
     # The cast checks the calendar and the offset, but then ignores the offset.
-    local = text.try_cast("timestamp_ntz")
-    has_offset = F.substring(text, -6, 1).isin("+", "-")
-    offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
-    return F.when(text.rlike(_ISO_TIME), F.when(has_offset, local - offset).otherwise(local))
+    local = f"try_cast({text} AS timestamp_ntz)"
+    offset = f"try_cast(substr({text}, -6) AS interval hour to minute)"
+    in_utc = f"if(substr({text}, -6, 1) IN ('+', '-'), {local} - {offset}, {local})"
+    return F.expr(f"if({text} RLIKE r'{_ISO_TIME}', {in_utc}, NULL)")
 
 
-def second_number(time: Column | str) -> Column:
-    """The number of whole seconds since the midnight that starts year 0."""
-    return (_column(time) - F.expr(_ORIGIN)).cast("interval second").cast("bigint")
+def _second_number_sql(time: str) -> str:
+    return f"bigint(cast({time} - {_ORIGIN} AS interval second))"
 
 
-def minute_number(time: Column | str) -> Column:
-    """The number of whole minutes since the same midnight."""
-    return F.floor(second_number(time) / 60)
+def second_number(time: str) -> Column:
+    """The number of whole seconds since the midnight that starts year 0."""
+    return F.expr(_second_number_sql(time))
 
 
-def time_of_second(number: Column | int) -> Column:
+def time_of_second(number: str | int) -> Column:
     """The inverse of :func:`second_number`."""
-    return F.expr(_ORIGIN) + seconds(number)
+    return F.expr(f"{_ORIGIN} + INTERVAL 1 SECOND * ({number})")
 
 
-def floor_time(time: Column | str, step_seconds: int) -> Column:
-    """The time cut down to a multiple of ``step_seconds``."""
-    return time_of_second(F.floor(second_number(time) / step_seconds) * step_seconds)
-
-
-def whole_second(time: Column | str) -> Column:
+def whole_second(time: str) -> Column:
     """The time without its fraction of a second."""
-    return time_of_second(second_number(time))
+    return time_of_second(_second_number_sql(time))
 
 
 def whole_seconds(rows: DataFrame) -> DataFrame:
@@ -64,19 +53,24 @@ def whole_seconds(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: whole_second(name) for name, kind in rows.dtypes if kind == "timestamp_ntz"})
 
 
-def seconds_between(earlier: Column | str, later: Column | str) -> Column:
+def seconds_between_sql(earlier: str, later: str) -> str:
+    """SQL for the elapsed seconds, fractions included."""
+    return f"double(cast(cast({later} - {earlier} AS interval second) AS decimal(18, 6)))"
+
+
+def seconds_between(earlier: str, later: str) -> Column:
     """Elapsed seconds, fractions included."""
-    return (_column(later) - _column(earlier)).cast("interval second").cast("decimal(18,6)").cast("double")
+    return F.expr(seconds_between_sql(earlier, later))
 
 
-def day_of(time: Column | str) -> Column:
+def day_of(time: str) -> Column:
     """The UTC calendar day."""
-    return _column(time).cast("date")
+    return F.expr(f"date({time})")
 
 
-def is_weekend(time: Column | str) -> Column:
+def is_weekend(time: str) -> Column:
     """Whether the UTC day is a Saturday or a Sunday."""
-    return F.weekday(day_of(time)) >= 5
+    return F.expr(f"weekday(date({time})) >= 5")
 
 
 def dates_between(first: date, last: date) -> list[date]:

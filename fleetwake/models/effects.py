@@ -9,8 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.operators.skew import lookup_join, measure_bytes
-from fleetwake.sources.scratch import materialize
+from fleetwake.operators.skew import Lookup
 
 _STEPS_PER_UNIT = 1000
 
@@ -20,19 +19,12 @@ def _median_log(ratio: Column) -> Column:
     return F.median(F.rint(F.log(ratio) * _STEPS_PER_UNIT)) / _STEPS_PER_UNIT
 
 
-@dataclass(frozen=True)
-class _Factors:
-    keys: tuple[str, ...]
-    table: DataFrame
-    table_bytes: int
-
-
 @dataclass(frozen=True)
 class MedianFactors:
     """Predicts the overall median times one learned factor per grouping. An unseen group has the factor 1."""
 
     median: float
-    factors: tuple[_Factors, ...] = ()
+    factors: tuple[Lookup, ...] = ()
 
     @classmethod
     def fit(
@@ -48,14 +40,14 @@ class MedianFactors:
         for keys, half_trust in groupings.items():
             trust = F.count("*") / (F.count("*") + half_trust)
             factor = F.exp(trust * _median_log(F.col(target) / F.col("predicted")))
-            table = materialize(model.predict(training).groupBy(*keys).agg(factor.alias("factor")))
-            model = replace(model, factors=(*model.factors, _Factors(keys, table, measure_bytes(table))))
+            factors = Lookup.of(model.predict(training).groupBy(*keys).agg(factor.alias("factor")), keys)
+            model = replace(model, factors=(*model.factors, factors))
         return model
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the column ``predicted``."""
         rows = rows.withColumn("predicted", F.lit(self.median))
         for factors in self.factors:
-            joined = lookup_join(rows, factors.table, factors.keys, "left", lookup_bytes=factors.table_bytes)
-            rows = joined.withColumn("predicted", F.col("predicted") * F.coalesce("factor", F.lit(1.0))).drop("factor")
+            joined = factors.join(rows, "left")
+            rows = joined.withColumn("predicted", F.expr("predicted * coalesce(factor, 1)")).drop("factor")
         return rows

@@ -15,7 +15,7 @@ from fleetwake.functions.geo import map_cell
 from fleetwake.functions.times import dates_between, day_of, is_weekend, seconds_between
 from fleetwake.models.effects import MedianFactors
 from fleetwake.operators.frames import sum_or_zero
-from fleetwake.operators.skew import lookup_join
+from fleetwake.operators.skew import Lookup
 from fleetwake.sources.scratch import materialize
 from fleetwake.sources.tables import read_duty_events, read_updates
 
@@ -88,10 +88,10 @@ def forecast_daily_distance(
     return dated.select("vehicle_id", "event_day", "actual_meters", forecast.alias("predicted_meters"))
 
 
-def _commonest_destinations(training: DataFrame, context: Sequence[str], min_journeys: int) -> DataFrame:
+def _commonest_destinations(training: DataFrame, context: Sequence[str], min_journeys: int) -> Lookup:
     counts = training.groupBy(*context, "to_row", "to_col").count().where(F.col("count") >= min_journeys)
     best = F.min_by(F.struct("to_row", "to_col"), F.struct(-F.col("count"), "to_row", "to_col"))
-    return materialize(counts.groupBy(*context).agg(best.alias("commonest")))
+    return Lookup.of(counts.groupBy(*context).agg(best.alias("commonest")), context)
 
 
 def predict_next_stop(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
@@ -103,7 +103,7 @@ def predict_next_stop(spark: SparkSession, data_dir: str, split_date: date = SPL
     training, later = _split(journeys(read_updates(spark, data_dir)), "left_at", "arrived_at", split_date)
     later = later.withColumn("guess", F.struct(F.col("from_row").alias("to_row"), F.col("from_col").alias("to_col")))
     for context, min_journeys in ((["from_row", "from_col"], 1), (["vehicle_id", "from_row", "from_col"], 2)):
-        known = lookup_join(later, _commonest_destinations(training, context, min_journeys), context, "left")
+        known = _commonest_destinations(training, context, min_journeys).join(later, "left")
         later = known.withColumn("guess", F.coalesce("commonest", "guess")).drop("commonest")
     return later.selectExpr(
         "vehicle_id",

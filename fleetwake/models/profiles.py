@@ -12,7 +12,7 @@ from fleetwake.analytics.movement import MAX_PLAUSIBLE_MPS, SILENCE_SECONDS, is_
 from fleetwake.functions.geo import earth_centred
 from fleetwake.functions.times import day_of, is_weekend
 from fleetwake.operators.frames import sum_or_zero
-from fleetwake.sources.scratch import materialize
+from fleetwake.sources.scratch import materialize, materialize_with
 from fleetwake.sources.tables import read_duty_events, read_updates
 
 MIN_PROFILE_LEGS = 20
@@ -47,9 +47,9 @@ def usage_profiles(updates: DataFrame) -> DataFrame:
 
 def segment_vehicles_by_usage(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
     """Each vehicle's usage profile and its ``segment``, found by k-means on the standardized profiles."""
-    profiles = materialize(usage_profiles(read_updates(spark, data_dir)))
-    traits = [F.expr(text) for text in ("active_days", "log1p(meters_per_day / 1000)", "morning_share", "weekend_share")]
-    spreads = profiles.agg(*[F.stddev_pop(trait) for trait in traits]).first()
+    traits = [F.col("active_days"), F.expr("log1p(meters_per_day / 1000)"), F.col("morning_share"), F.col("weekend_share")]
+    profiles = usage_profiles(read_updates(spark, data_dir))
+    profiles, spreads = materialize_with(profiles, F.array(*map(F.stddev_pop, traits)))
     scaled = [trait / spread for trait, spread in zip(traits, spreads) if spread]
     if not scaled:
         return profiles.withColumn("segment", F.lit(0))

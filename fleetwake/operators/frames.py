@@ -39,7 +39,13 @@ def distinct_dates(rows: DataFrame, column: Column | str = "date") -> list[date]
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column through a generator, so that later filters read it instead of computing it again."""
-    return rows.select("*", F.explode_outer(F.array(value)).alias(name))
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than there are cores, ahead of work that costs far more than the shuffle."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *scan.columns)
 
 
 def sum_or_zero(column: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.kernels import lowest_connected, reach_from
 from fleetwake.operators.frames import union_all
-from fleetwake.sources.scratch import materialize
+from fleetwake.sources.scratch import materialize, materialize_with
 
 _AXIS_BITS = 20
 _TILE_BITS = (8, 11, 14, 17, _AXIS_BITS)
@@ -53,16 +53,16 @@ def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
     What is connected within a tile shrinks to one node. The edges that are left are looked at in tiles
     eight times as wide, until one tile is the whole grid: five passes at most.
     """
-    edges, passes = materialize(edges), []
+    passes = []
     for bits in _TILE_BITS:
         is_inside = _tile("source", bits) == _tile("target", bits)
+        edges, crossings = materialize_with(edges, F.count_if(~is_inside))
         tiles = edges.where(is_inside).groupBy(_tile("source", bits))
         labels = materialize(tiles.applyInArrow(lowest_connected, "node bigint, component bigint"))
         passes.append(labels)
-        crossing = edges.where(~is_inside)
-        if crossing.isEmpty():
+        if not crossings:
             break
-        edges = materialize(_relabel(_relabel(crossing, "source", labels), "target", labels).distinct())
+        edges = _relabel(_relabel(edges.where(~is_inside), "source", labels), "target", labels).distinct()
     # Resolved from the last pass backwards, no label joins more rows than one tile held, even in a giant component.
     labels = passes.pop()
     for earlier in reversed(passes):
@@ -77,12 +77,15 @@ def shortest_distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
     follows the tile borders that a shortest path crosses, not its edges.
     """
     edges = materialize(edges).withColumn("tile", _tile("source"))
-    known = materialize(starts.select("node", F.lit(0).cast("bigint").alias("distance"), F.lit(True).alias("is_new")))
-    while not (entered := known.where("is_new").withColumn("tile", _tile("node"))).isEmpty():
+    known = materialize(starts.selectExpr("node", "0L AS distance", "true AS is_new"))
+    while True:
+        entered = known.where("is_new").withColumn("tile", _tile("node"))
         needed = edges.join(entered.select("tile").distinct(), "tile", "left_semi")
         tiles = entered.groupBy("tile").cogroup(needed.groupBy("tile"))
         reached = tiles.applyInArrow(reach_from, "node bigint, distance bigint, tile bigint")
-        offers = [known.withColumn("is_new", F.lit(False)), reached.withColumn("is_new", _tile("node") != F.col("tile"))]
-        best = union_all(offers).groupBy("node").agg(F.min(F.struct("distance", "is_new")).alias("best"))
-        known = materialize(best.select("node", "best.*"))
-    return known.select("node", "distance")
+        has_left = _tile("node") != F.col("tile")
+        offers = union_all([known.withColumn("is_new", F.lit(False)), reached.withColumn("is_new", has_left)])
+        best = offers.groupBy("node").agg(F.min(F.struct("distance", "is_new")).alias("best"))
+        known, improvements = materialize_with(best.select("node", "best.*"), F.count_if("is_new"))
+        if not improvements:
+            return known.select("node", "distance")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.times import second_number, time_of_second
-from fleetwake.operators.frames import union_all
-from fleetwake.operators.skew import lookup_join, row_bytes
+from fleetwake.operators.frames import sum_or_zero, union_all
+from fleetwake.operators.skew import Lookup, row_bytes
+from fleetwake.sources.scratch import materialize_with
 
 # Bucket widths in seconds: about an hour, twelve days and eight years.
 _WIDTHS = (2**12, 2**20, 2**28)
@@ -18,27 +19,19 @@ _PLACE = ("_width", "_bucket")
 
 def _file_intervals(intervals: DataFrame, start: str, finish: str) -> DataFrame:
     """Each interval under every bucket that it touches, at the finest width at which these are few."""
-    first, last = second_number(start), second_number(finish)
-    fine, medium, coarse = _WIDTHS
-    width = F.when(last - first < medium, fine).when(last - first < coarse, medium).otherwise(coarse)
-    buckets = F.sequence(F.floor(first / F.col("_width")), F.floor(last / F.col("_width")))
-    proper = intervals.where(F.col(start) <= F.col(finish))
-    return proper.withColumn("_width", width).withColumn("_bucket", F.explode(buckets))
+    width = "CASE WHEN _last - _first < {1} THEN {0} WHEN _last - _first < {2} THEN {1} ELSE {2} END".format(*_WIDTHS)
+    return (
+        intervals.where(f"{start} <= {finish}")
+        .withColumns({"_first": second_number(start), "_last": second_number(finish)})
+        .selectExpr("*", f"{width} AS _width")
+        .selectExpr("*", "explode(sequence(_first div _width, _last div _width)) AS _bucket")
+    )
 
 
-def _place(width: int, extent: tuple[int, int] | None) -> list[Column]:
-    """The bucket of ``_second`` at one width; null outside the ``extent`` of that width's intervals."""
-    bucket = F.floor(F.col("_second") / width)
-    if extent:
-        bucket = F.when(F.col("_second").between(*extent), bucket)
-    return [F.lit(width).alias("_width"), bucket.alias("_bucket")]
-
-
-def _file_instants(points: DataFrame, at: str, extents: dict[int, tuple[int, int] | None]) -> DataFrame:
+def _file_instants(points: DataFrame, at: str, widths: Iterable[int]) -> DataFrame:
     """Each point under its one bucket per width."""
-    places = F.array(*[F.struct(*_place(width, extent)) for width, extent in extents.items()])
-    timed = points.withColumn("_second", second_number(at))
-    return timed.select(*points.columns, F.inline(places)).where(F.col("_bucket").isNotNull())
+    filed = points.withColumn("_second", second_number(at)).withColumn("_width", F.explode(F.lit(list(widths))))
+    return filed.withColumn("_bucket", F.expr("_second div _width")).drop("_second")
 
 
 class IntervalIndex:
@@ -49,40 +42,37 @@ class IntervalIndex:
     width and an interval has one width, so no match is found twice. Intervals with a null or
     inverted bound contain nothing, and null keys match nothing.
 
-    Creating the index runs a pass over ``intervals`` that measures their extent and their size.
-    They are broadcast only if that size is small.
+    Creating the index computes ``intervals`` once and measures them. They are broadcast only if they are small.
     """
 
     def __init__(self, intervals: DataFrame, start: str, finish: str, keys: Sequence[str] = ()):
-        self._intervals = intervals.where(F.col(start) <= F.col(finish))
         self._start, self._finish = start, finish
-        self._keys = [*keys, *_PLACE]
-        self._filed = _file_intervals(intervals, start, finish)
-        measures = [F.min(second_number(start)), F.max(second_number(finish)), F.sum(row_bytes(self._filed.schema))]
-        measured = self._filed.groupBy("_width").agg(*measures).collect()
-        self._extents = {width: (first, last) for width, first, last, _ in measured} or {_WIDTHS[0]: (1, 0)}
-        self._bytes = sum(size for *_, size in measured)
+        filed = _file_intervals(intervals, start, finish)
+        measures = F.struct(F.min("_first"), F.max("_last"), F.collect_set("_width"), sum_or_zero(row_bytes(filed)))
+        self._filed, (first, last, widths, size) = materialize_with(filed, measures)
+        self._lookup = Lookup(self._filed.drop("_first", "_last"), [*keys, *_PLACE], size)
+        self._first, self._last, self._widths = first or 0, last or 0, sorted(widths) or _WIDTHS[:1]
 
     @property
     def lower_bound(self) -> Column:
         """A constant time at or just before the earliest start."""
-        return time_of_second(min(first for first, _ in self._extents.values()))
+        return time_of_second(self._first)
 
     @property
     def upper_bound(self) -> Column:
         """A constant time just after the latest finish."""
-        return time_of_second(max(last for _, last in self._extents.values()) + 1)
+        return time_of_second(self._last + 1)
 
     def join(self, points: DataFrame, at: str) -> DataFrame:
         """One row per point and interval with equal keys that contains its time ``at``."""
-        return self._match(_file_instants(points, at, self._extents), at, "inner")
+        within_bounds = points.where(F.col(at).between(self.lower_bound, self.upper_bound))
+        return self._match(within_bounds, at, self._widths, "inner")
 
     def outside(self, points: DataFrame, at: str) -> DataFrame:
         """The points whose time ``at`` lies in no interval with equal keys."""
-        remaining = points.withColumn("_second", second_number(at))
-        for width, extent in self._extents.items():
-            remaining = self._match(remaining.select("*", *_place(width, extent)), at, "left_anti")
-        return remaining.select(*points.columns)
+        for width in self._widths:
+            points = self._match(points, at, [width], "left_anti")
+        return points
 
     def overlapping(self, spans: DataFrame, begin: str, end: str) -> DataFrame:
         """One row per span and interval with equal keys that have an instant in common.
@@ -90,12 +80,14 @@ class IntervalIndex:
         Either the span begins in the interval, or the interval starts later, within the span.
         A span whose ``end`` is null never ends.
         """
-        start = F.col(self._start)
-        starts = _file_instants(self._intervals, self._start, dict.fromkeys(_WIDTHS))
+        intervals = self._filed.where("_bucket = _first div _width").drop("_first", "_last", *_PLACE)
+        starts = _file_instants(intervals, self._start, _WIDTHS)
         filed = _file_intervals(spans.withColumn("_end", F.least(end, self.upper_bound)), begin, "_end")
-        later = lookup_join(filed, starts, self._keys, where=(start > F.col(begin)) & (start <= F.col("_end")))
-        return union_all([self.join(spans, begin), later.drop("_end", *_PLACE)])
-
-    def _match(self, probes: DataFrame, at: str, how: str) -> DataFrame:
-        contained = F.col(at).between(F.col(self._start), F.col(self._finish))
-        return lookup_join(probes, self._filed, self._keys, how, contained, self._bytes).drop(*_PLACE)
+        later = Lookup(starts, self._lookup.keys, len(_WIDTHS) * self._lookup.size).join(
+            filed, where=F.expr(f"{self._start} > {begin} AND {self._start} <= _end")
+        )
+        return union_all([self.join(spans, begin), later.drop("_end", "_first", "_last", *_PLACE)])
+
+    def _match(self, points: DataFrame, at: str, widths: Iterable[int], how: str) -> DataFrame:
+        contained = F.expr(f"{self._start} <= {at} AND {at} <= {self._finish}")
+        return self._lookup.join(_file_instants(points, at, widths), how, contained).drop(*_PLACE)

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from fleetwake.operators.frames import local_rows
+from fleetwake.operators.frames import local_rows, sum_or_zero
 from fleetwake.session import broadcast_bytes, hot_key_rows, shuffle_partitions
+from fleetwake.sources.scratch import materialize_with
 
 SALT = "_salt"
 MAX_HOT_KEYS = 10_000
@@ -31,12 +32,20 @@ class HotKeys:
     threshold: int
 
     @classmethod
-    def find(cls, rows: DataFrame, *columns: str, threshold: int | None = None) -> HotKeys:
-        """Count the keys in one pass that reads only their columns and shuffles only partial counts."""
-        threshold = threshold or hot_key_rows(rows.sparkSession)
-        counts = rows.groupBy(F.xxhash64(*columns)).count().where(F.col("count") > threshold)
+    def above(cls, threshold: int, rows: DataFrame, *columns: str) -> HotKeys:
+        """The keys with more than ``threshold`` rows, from a pass that reads only the keys and shuffles only counts."""
+        counts = rows.groupBy(F.xxhash64(*columns)).count().where(f"count > {threshold}")
         return cls(columns, dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()), threshold)
 
+    @classmethod
+    def find(cls, rows: DataFrame, *columns: str) -> HotKeys:
+        """The keys that are large, and hold more than the share of ``rows`` that every task gets anyway."""
+        large = cls.above(hot_key_rows(rows.sparkSession), rows, *columns)
+        if not large:
+            return large
+        threshold = max(large.threshold, rows.count() // shuffle_partitions(rows.sparkSession))
+        return cls(columns, {key: count for key, count in large.counts.items() if count > threshold}, threshold)
+
     @classmethod
     def for_pairing(cls, rows: DataFrame, *columns: str) -> HotKeys:
         """The hot keys of a join in which both sides can have many rows per key.
@@ -44,7 +53,7 @@ class HotKeys:
         Its work is the product of the two, which adaptive execution cannot see in the shuffle sizes,
         so keys count as hot at a much smaller size than elsewhere.
         """
-        return cls.find(rows, *columns, threshold=2 * math.isqrt(hot_key_rows(rows.sparkSession)))
+        return cls.above(2 * math.isqrt(hot_key_rows(rows.sparkSession)), rows, *columns)
 
     def __bool__(self) -> bool:
         return bool(self.counts)
@@ -106,46 +115,39 @@ def salted_join(
     return join_where(dealt, hot.copy_out(right), keys, how, where).drop(SALT)
 
 
-def row_bytes(schema: StructType) -> Column:
+def row_bytes(rows: DataFrame) -> Column:
     """An estimate of a row's size in memory."""
-    size = F.lit(8 * (len(schema) + 1))
-    for field in schema:
-        if isinstance(field.dataType, (StringType, StructType, ArrayType, MapType)):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return size
+    varying = [field.name for field in rows.schema if isinstance(field.dataType, (StringType, StructType, ArrayType))]
+    lengths = [f"coalesce(octet_length(string({name})), 0)" for name in varying]
+    return F.expr(" + ".join([str(8 * (len(rows.columns) + 1)), *lengths]))
 
 
-def measure_bytes(rows: DataFrame) -> int:
-    """The size of ``rows`` in memory, from a pass over them."""
-    return rows.agg(F.sum(row_bytes(rows.schema))).first()[0] or 0
+@dataclass(frozen=True)
+class Lookup:
+    """A table with few rows per key, and its measured size in bytes."""
 
+    table: DataFrame
+    keys: Sequence[str]
+    size: int
 
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    where: Column | None = None,
-    lookup_bytes: int | None = None,
-) -> DataFrame:
-    """Join ``rows`` to a table with few rows per key: broadcast if it measures small, else salted.
+    @classmethod
+    def of(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
+        """Compute ``table`` once and measure it on the way."""
+        table, size = materialize_with(table, sum_or_zero(row_bytes(table)))
+        return cls(table, keys, size)
 
-    Measuring reads ``lookup`` once more, unless the caller already knows ``lookup_bytes``.
-    """
-    if lookup_bytes is None:
-        lookup_bytes = measure_bytes(lookup)
-    if lookup_bytes <= broadcast_bytes(rows.sparkSession):
-        return join_where(rows, F.broadcast(lookup), keys, how, where)
-    return salted_join(rows, lookup, HotKeys.find(rows, *keys), how, where)
+    def join(self, rows: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
+        """Join ``rows`` to the table: by broadcast if it is small, else by a shuffle with hot keys salted."""
+        if self.size <= broadcast_bytes(rows.sparkSession):
+            return join_where(rows, F.broadcast(self.table), self.keys, how, where)
+        return salted_join(rows, self.table, HotKeys.find(rows, *self.keys), how, where)
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Emit each row as often as its column ``times`` says, sharing large counts between tasks."""
     spark = rows.sparkSession
     step = hot_key_rows(spark)
-    kept = [name for name in rows.columns if name != times]
-    offsets = F.sequence(F.lit(0).cast("bigint"), F.col(times), F.lit(step))
-    shares = rows.where(F.col(times) > 0).select("*", F.explode(offsets).alias("_offset"))
-    share_size = F.least(F.col(times) - F.col("_offset"), F.lit(step)).cast("int")
+    shares = rows.where(f"{times} > 0").selectExpr("*", f"explode(sequence(0, {times}, {step})) AS _done")
     spread = shares.repartition(shuffle_partitions(spark), *shares.columns)
-    return spread.select(*kept, F.explode(F.array_repeat(F.lit(True), share_size))).select(*kept)
+    repeated = spread.selectExpr("*", f"explode(array_repeat(true, int(least({times} - _done, {step})))) AS _copy")
+    return repeated.drop(times, "_done", "_copy")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.functions.documents import fits_schema, with_document
+from fleetwake.functions.documents import with_fields
 from fleetwake.functions.times import dates_between
 from fleetwake.operators.frames import local_rows, sum_or_zero, union_all
 from fleetwake.schemas import PAYLOAD_COLUMNS, SOURCE_EVENT
@@ -34,11 +34,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``reason`` is null for an event: one JSON object that fits the event schema and names its type.
     Times are not looked at yet, and unknown event types are events too.
     """
-    documents = with_document(lines.where(F.trim("line") != ""))
-    typed = documents.withColumn("fields", F.col("document").try_cast(SOURCE_EVENT))
+    typed = with_fields(lines.where("trim(line) != ''"), SOURCE_EVENT)
     reason = (
-        F.when(F.col("document").isNull(), NOT_JSON)
-        .when(~fits_schema("document", SOURCE_EVENT), WRONG_TYPE)
+        F.when(F.col("fields").isNull(), NOT_JSON)
+        .when(~F.col("fits"), WRONG_TYPE)
         .when(F.coalesce("fields.event", F.lit("")) == "", NO_EVENT)
     )
     events = typed.select(*lines.columns, reason.alias("reason"), "fields.*")

@@ -7,9 +7,8 @@ number of pairs behind each result row is calculated.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,6 @@ from fleetwake.operators.frames import local_rows, union_all
 from fleetwake.operators.intervals import IntervalIndex
 from fleetwake.operators.skew import HotKeys, repeat_rows, salted_join
 from fleetwake.schemas import CREATE, DELETE, DEREGISTER, OPERATION_TABLE, REGISTER, EventType
-from fleetwake.session import run_together
 from fleetwake.sources.scratch import materialize
 from fleetwake.sources.storage import Storage
 from fleetwake.sources.tables import read_event_tables
@@ -28,63 +26,71 @@ from fleetwake.sources.warehouse import Warehouse
 EventTables = Mapping[EventType, DataFrame]
 
 
-def never_deleted(creates: DataFrame, deletes: DataFrame) -> DataFrame:
-    """The creates whose period no delete names, whatever its date or time."""
-    return creates.join(deletes.select("operating_period_id").distinct(), "operating_period_id", "left_anti")
+def never_deleted(creates: DataFrame, deletes: DataFrame, *scope: str) -> DataFrame:
+    """The creates whose period no delete of the same ``scope`` names, whatever its date or time."""
+    keys = ["operating_period_id", *scope]
+    return creates.join(deletes.select(*keys).distinct(), keys, "left_anti")
 
 
-def announced_periods(tables: EventTables, run_date: date) -> IntervalIndex:
-    """The undeleted periods announced on a run date, in whole seconds, each with its number of ``creates``."""
-    announced = whole_seconds(never_deleted(tables[CREATE].where(F.col("date") == run_date), tables[DELETE]))
-    periods = announced.groupBy("operating_period_id", "start", "finish").agg(F.count("*").alias("creates"))
-    return IntervalIndex(periods, "start", "finish")
+def as_seen_by_runs(tables: EventTables, run_dates: Sequence[date], hindsight: bool = True) -> EventTables:
+    """The period and duty events once per ``run_date``. Without ``hindsight`` a run sees no later date."""
+    runs = F.explode(F.lit(list(run_dates)))
+    is_loaded = "true" if hindsight else "date <= run_date"
+    kinds = (CREATE, DELETE, REGISTER, DEREGISTER)
+    return {kind: tables[kind].withColumn("run_date", runs).where(is_loaded) for kind in kinds}
 
 
-def duty_times(tables: EventTables, kind: EventType) -> DataFrame:
-    """The vehicle and the time, in whole seconds, of the registers or deregisters that name a vehicle."""
-    return whole_seconds(tables[kind].dropna(subset="vehicle_id").select("vehicle_id", kind.time_column))
+def announced_periods(seen: EventTables, run_dates: Sequence[date]) -> IntervalIndex:
+    """The undeleted periods announced on each run date, in whole seconds, each with its number of ``creates``."""
+    announced = seen[CREATE].where(F.col("date").isin(*run_dates)).where("date = run_date")
+    kept = never_deleted(announced, seen[DELETE], "run_date").select("run_date", "operating_period_id", "start", "finish")
+    periods = whole_seconds(kept).groupBy(*kept.columns).agg(F.count("*").alias("creates"))
+    return IntervalIndex(periods, "start", "finish", ["run_date"])
 
 
-def count_operations(tables: EventTables, run_date: date) -> DataFrame:
-    """One run date's rows of the operations table, each with the number of ``copies`` that it stands for."""
-    periods = announced_periods(tables, run_date)
-    registers = duty_times(tables, REGISTER)
-    ends = duty_times(tables, DEREGISTER).groupBy("vehicle_id", "deregisted_at").agg(F.count("*").alias("ends"))
-    busy = HotKeys.for_pairing(tables[DEREGISTER], "vehicle_id")
-    partners = F.count("*").alias("partners")
-    ended_at, start, finish = F.col("deregisted_at"), F.col("start"), F.col("finish")
+def duty_times(seen: EventTables) -> DataFrame:
+    """The registers and deregisters that name a vehicle, with ``event_at`` in whole seconds and ``is_register``."""
+    events = union_all(
+        seen[kind].selectExpr("run_date", "vehicle_id", f"{kind.time_column} AS event_at", f"{flag} AS is_register")
+        for kind, flag in ((REGISTER, True), (DEREGISTER, False))
+    )
+    return whole_seconds(events.dropna(subset="vehicle_id"))
+
 
+def count_operations(tables: EventTables, run_dates: Sequence[date], hindsight: bool = True) -> DataFrame:
+    """The operations table's rows of some run dates, each with the number of ``copies`` that it stands for."""
+    seen, vehicle = as_seen_by_runs(tables, run_dates, hindsight), ["run_date", "vehicle_id"]
+    events = duty_times(seen)
+    deregisters = events.where("NOT is_register")
+    inside = announced_periods(seen, run_dates).join(events, "event_at")
+    touched = inside.groupBy(*vehicle, "operating_period_id", "start", "finish", "creates").agg(
+        F.count_if("is_register").alias("registers_inside")
+    )
+    totals = events.where("is_register").groupBy(*vehicle).agg(F.count("*").alias("registers"))
+    ends = deregisters.groupBy(*vehicle, "event_at").agg(F.count("*").alias("ends"))
+    matches = salted_join(ends, touched.join(totals, vehicle), HotKeys.for_pairing(deregisters, *vehicle))
     # A deregister inside a period matches with all of its vehicle's registers, any other only with those inside.
-    all_registers = registers.groupBy("vehicle_id").agg(partners)
-    ended_inside = salted_join(periods.join(ends, "deregisted_at"), all_registers, busy)
-    began = periods.join(registers, "registed_at").drop("registed_at")
-    is_outside = ended_at.isNull() | ~ended_at.between(start, finish)
-    ended_outside = salted_join(ends, began.groupBy(*began.columns).agg(partners), busy, where=is_outside)
-
-    return union_all([ended_inside, ended_outside]).select(
-        F.lit(run_date).alias("date"),
+    return matches.selectExpr(
+        "run_date AS date",
         "vehicle_id",
         "operating_period_id",
-        start.alias("operation_start"),
-        F.when(ended_at < finish, ended_at).otherwise(finish).alias("operation_finish"),
-        (F.col("creates") * F.col("ends") * F.col("partners")).alias("copies"),
-    )
-
+        "start AS operation_start",
+        "if(event_at < finish, event_at, finish) AS operation_finish",
+        "creates * ends * if(event_at BETWEEN start AND finish, registers, registers_inside) AS copies",
+    ).where("copies > 0")
 
-def write_operations(warehouse: Warehouse, tables: EventTables, run_date: date) -> None:
-    """Replace one run date of the operations table. Events of all dates in ``tables`` take part."""
-    warehouse.replace_date(OPERATION_TABLE, run_date, repeat_rows(count_operations(tables, run_date), "copies"))
 
+def write_operations(warehouse: Warehouse, tables: EventTables, *run_dates: date, hindsight: bool = True) -> None:
+    """Replace run dates of the operations table, one at a time.
 
-def rewrite_operations(warehouse: Warehouse, tables_by_date: Mapping[date, EventTables]) -> None:
-    """Replace several run dates of the operations table: computed side by side, then written one at a time."""
-
-    def compute(run_date: date) -> DataFrame:
-        return materialize(count_operations(tables_by_date[run_date], run_date))
-
-    counted = run_together(warehouse.spark, [partial(compute, run_date) for run_date in tables_by_date])
-    for run_date, rows in zip(tables_by_date, counted):
-        warehouse.replace_date(OPERATION_TABLE, run_date, repeat_rows(rows, "copies"))
+    Events of all dates in ``tables`` take part; without ``hindsight``, only those up to each run date.
+    """
+    counted = count_operations(tables, run_dates, hindsight)
+    if len(run_dates) > 1:
+        counted = materialize(counted)
+    rows = repeat_rows(counted, "copies")
+    for run_date in run_dates:
+        warehouse.replace_date(OPERATION_TABLE, run_date, rows)
 
 
 def vehicle_operation_metadata(
@@ -108,15 +114,12 @@ def refresh_operation_metadata(
     warehouse.create_tables([OPERATION_TABLE])
     days = dates_between(first, last)
 
-    def loaded_by(run_date: date) -> EventTables:
-        return {kind: rows.where(F.col("date") <= run_date) for kind, rows in tables.items()}
-
     def sizes(when: str) -> DataFrame:
         periods = F.count_distinct("operating_period_id").alias(f"periods_{when}")
         return warehouse.read(OPERATION_TABLE).groupBy("date").agg(F.count("*").alias(f"rows_{when}"), periods)
 
-    rewrite_operations(warehouse, {run_date: loaded_by(run_date) for run_date in days})
+    write_operations(warehouse, tables, *days, hindsight=False)
     before = materialize(sizes("before"))
-    rewrite_operations(warehouse, dict.fromkeys(days, tables))
+    write_operations(warehouse, tables, *days)
     report = local_rows(spark, zip(days), "date date").join(before, "date", "left").join(sizes("after"), "date", "left")
     return report.select("date", "rows_before", "rows_after", "periods_before", "periods_after").fillna(0)

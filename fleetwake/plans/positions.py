@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.functions.geo import has_finite_coordinates, haversine_meters
+from fleetwake.functions.geo import has_finite_coordinates, haversine_sql
 from fleetwake.functions.times import day_of
 from fleetwake.operators.frames import distinct_dates, union_all
 from fleetwake.operators.skew import HotKeys, repeat_rows
@@ -37,11 +37,7 @@ def driven_since(earlier: str) -> Column:
 
     An earlier coordinate that is missing or exactly 0 counts as unknown, and the row's own stands in for it.
     """
-    lat, long = F.col("lat"), F.col("long")
-    from_lat, from_long = F.col(f"{earlier}.lat"), F.col(f"{earlier}.long")
-    return haversine_meters(
-        F.when(from_lat != 0, from_lat).otherwise(lat), F.when(from_long != 0, from_long).otherwise(long), lat, long
-    )
+    return F.expr(haversine_sql(*(f"if({earlier}.{axis} != 0, {earlier}.{axis}, {axis})" for axis in ("lat", "long"))))
 
 
 def measured_positions(updates: DataFrame, *carried: str) -> DataFrame:

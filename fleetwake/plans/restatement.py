@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.operators.frames import distinct_dates, sum_or_zero, union_all
+from fleetwake.operators.frames import sum_or_zero, union_all
 from fleetwake.operators.skew import HotKeys
 from fleetwake.operators.timeline import Timeline
 from fleetwake.plans.positions import POSITION_ORDER, driven_since, position_timeline
 from fleetwake.sources.folders import DatedFolder
-from fleetwake.sources.scratch import materialize, scratch_folder
+from fleetwake.sources.scratch import materialize, materialize_with, scratch_folder
 from fleetwake.sources.tables import read_updates
 
 TOLERANCE_METERS = 1.0
@@ -18,15 +21,15 @@ TOLERANCE_METERS = 1.0
 _VEHICLE_DAY = ["vehicle_id", "date"]
 
 
-def _with_predecessor_on_own_night(rows: DataFrame) -> DataFrame:
+def _with_predecessor_on_own_night(rows: DataFrame, days: Sequence[date]) -> DataFrame:
     """The ``displaced`` rows with ``earlier``: the latest ``shadowed`` row before them of no later date.
 
     One as-of join per run date would be quadratic in the dates. Instead the dates are grouped into aligned
     blocks of 1, 2, 4, ... days. The first n dates are one block for each bit set in n, so a row offers itself
     to few blocks and looks for its predecessor in few.
     """
-    days = distinct_dates(rows)
-    first, span = (days[0], (days[-1] - days[0]).days + 1) if days else (None, 1)
+    first = min(days, default=date.max)
+    span = (max(days, default=first) - first).days + 1
     sized = rows.withColumn("size", F.explode(F.lit([2**bit for bit in range(span.bit_length())])))
     dates_before = F.datediff("date", F.lit(first))
     offers = sized.where("shadowed").withColumn("block", F.floor(dates_before / F.col("size")))
@@ -47,15 +50,16 @@ def distances_then_and_now(updates: DataFrame) -> DataFrame:
     """
     displaced, shadowed = F.col("previous.date") > F.col("date"), F.col("next.date") > F.col("date")
     detail = F.struct("updated_at", "lat", "long", displaced.alias("displaced"), shadowed.alias("shadowed"))
-    summed = materialize(
+    summed = (
         position_timeline(updates)
         .with_neighbours(following=True)
         .groupBy(*_VEHICLE_DAY, F.when(displaced | shadowed, detail).alias("detail"))
         .agg(F.sum(driven_since("previous")).alias("now"))
         .select(*_VEHICLE_DAY, "now", "detail.*")
     )
+    summed, days = materialize_with(summed, F.collect_set("date"))
     unchanged = summed.withColumn("then", F.when(F.col("displaced"), None).otherwise(F.col("now")))
-    redone = _with_predecessor_on_own_night(summed).select(*_VEHICLE_DAY, driven_since("earlier").alias("then"))
+    redone = _with_predecessor_on_own_night(summed, days).select(*_VEHICLE_DAY, driven_since("earlier").alias("then"))
     totals = [sum_or_zero(name).alias(name) for name in ("then", "now")]
     return union_all([unchanged, redone]).groupBy(*_VEHICLE_DAY).agg(*totals)
 
@@ -68,8 +72,8 @@ def restate_distances(table: DatedFolder, current: DataFrame) -> DataFrame:
     stored = table.read().select(*_VEHICLE_DAY, F.col("driven_meters").alias("stored_meters"))
     restated = current.select(*_VEHICLE_DAY, F.col("driven_meters").alias("restated_meters"))
     is_off = F.abs(F.col("stored_meters") - F.col("restated_meters")) > TOLERANCE_METERS
-    corrections = materialize(stored.join(restated, _VEHICLE_DAY).where(is_off))
-    affected = table.read_dates(distinct_dates(corrections)).join(corrections, _VEHICLE_DAY, "left")
+    corrections, days = materialize_with(stored.join(restated, _VEHICLE_DAY).where(is_off), F.collect_set("date"))
+    affected = table.read_dates(days).join(corrections, _VEHICLE_DAY, "left")
     repaired = affected.withColumn("driven_meters", F.coalesce("restated_meters", "driven_meters"))
     table.overwrite_partitions(repaired.hint("rebalance", "date"))
     return corrections

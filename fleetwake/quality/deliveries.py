@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwake.functions.times import dates_between, day_of
-from fleetwake.operators.frames import local_rows, sum_or_zero, union_all, with_column_once
+from fleetwake.operators.frames import local_rows, on_all_cores, sum_or_zero, union_all, with_column_once
 from fleetwake.plans.ingest import parse_lines
 from fleetwake.plans.normalize import rejection_reason, stack_events
 from fleetwake.schemas import REJECTED_LINE
@@ -44,7 +44,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, output: str | None
 
     The reason is the first that applies of not_json, wrong_type, no_event, unknown_event and bad_time.
     """
-    parsed = parse_lines(read_table(spark, data_dir, "event_lines").where(is_delivered()))
+    parsed = parse_lines(on_all_cores(read_table(spark, data_dir, "event_lines").where(is_delivered())))
     judged = with_column_once(parsed, "verdict", F.coalesce("reason", rejection_reason()))
     rejected = judged.dropna(subset="verdict").withColumns({"reason": F.col("verdict"), "date": key_date()})
     quarantine = DatedFolder(spark, output or scratch_folder(spark, "quarantine"), REJECTED_LINE)

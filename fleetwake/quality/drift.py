@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from fleetwake.functions.documents import fits_schema, is_object, member_at, with_document
+from fleetwake.functions.documents import is_object, json_objects, member_at, with_fields
 from fleetwake.functions.kernels import list_members
 from fleetwake.functions.times import dates_between
-from fleetwake.operators.frames import no_rows
+from fleetwake.operators.frames import no_rows, on_all_cores
 from fleetwake.schemas import SOURCE_EVENT, UPDATE
 from fleetwake.session import run_together
 from fleetwake.sources import files
@@ -41,7 +41,7 @@ def _shapes(rows: DataFrame, value: str, text: Column, *groups: Column) -> DataF
 
 def discover_event_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path and JSON type that each event type carries, with its number of lines and its first day."""
-    documents = with_document(read_table(spark, data_dir, "event_lines").where(is_delivered())).dropna(subset="document")
+    documents = json_objects(on_all_cores(read_table(spark, data_dir, "event_lines").where(is_delivered())))
     name = F.try_variant_get("document", "$.event", "variant")
     event = F.when(F.schema_of_variant(name) == "STRING", name.cast("string")).otherwise("(none)")
     shapes = _shapes(documents, "document", F.any_value("line"), event.alias("event"), key_day().alias("day"))
@@ -92,12 +92,9 @@ def stage_update_payloads(source: Source, folder: str, run_date: date) -> None:
     lines = source.lines_of(run_date)
     if lines is None:
         return
-    text = partial(F.try_variant_get, "document", targetType="string")
-    updates = with_document(lines).where((text("$.event") == UPDATE.name) & fits_schema("document", SOURCE_EVENT))
-    payloads = updates.select(
-        text("$.at").alias("event_at"),
-        text("$.organization_id").alias("organization_id"),
-        F.try_variant_get("document", "$.data", "variant").alias("payload"),
+    updates = with_fields(lines, SOURCE_EVENT).where(F.col("fits") & (F.col("fields.event") == UPDATE.name))
+    payloads = updates.selectExpr(
+        "fields.at AS event_at", "fields.organization_id", "variant_get(document, '$.data') AS payload"
     ).persist()
     try:
         members = _shapes(payloads.dropna(subset="payload"), "payload", F.to_json(F.any_value("payload")))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from fleetwake.sources import files
 
@@ -35,3 +36,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "interim")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Like :func:`materialize`, and also the value of a small ``aggregate`` of the rows, taken as they are written."""
+    observation = Observation()
+    written = materialize(rows.observe(observation, aggregate.alias("value")))
+    return written, observation.get["value"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.analytics.periods import by_organization, live_periods
 from fleetwake.functions.times import day_of, whole_second, whole_seconds
-from fleetwake.sources.scratch import materialize, scratch_folder
+from fleetwake.sources.scratch import scratch_folder
 from fleetwake.sources.tables import read_period_events, stream_table
 from fleetwake.streaming.by_day import DailyResult
 from fleetwake.streaming.running import run_batches
@@ -55,7 +55,7 @@ def stream_period_activity(
     """
     output = output or scratch_folder(spark, "period-activity")
     result = DailyResult(spark, output, _PERIODS, _period_totals)
-    periods = by_organization(materialize(whole_seconds(live_periods(*read_period_events(spark, data_dir)))))
+    periods = by_organization(whole_seconds(live_periods(*read_period_events(spark, data_dir))))
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         matched = periods.join(batch.withColumn("second", whole_second("updated_at")), "second")

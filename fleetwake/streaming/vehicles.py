@@ -163,7 +163,7 @@ def stream_first_position_after_register(
         "vehicle_id", "updated_at AS event_at", "true AS is_report"
     )
     # A report just after midnight can answer a registration of the day before, so it is filed there too.
-    own_day, earliest_day = day_of("event_at"), day_of(F.col("event_at") - seconds(FIRST_POSITION_SECONDS))
+    own_day, earliest_day = day_of("event_at"), day_of(f"event_at - INTERVAL {FIRST_POSITION_SECONDS} SECOND")
     served_days = F.explode(F.array(own_day, F.nullif(earliest_day, own_day)))
     events = union_all([registers.withColumn("day", own_day), reports.withColumn("day", served_days)]).dropna()
     result = DailyResult(spark, output, _FIRST_POSITIONS, _first_positions)
