@@ -29,9 +29,8 @@ def vehicle_encounters(spark: SparkSession, data_dir: str, meters: float = 100.0
 
 def nearest_backup_vehicles(spark: SparkSession, data_dir: str, count: int = 3, meters: float = 5000.0) -> DataFrame:
     """At every quarter hour, each vehicle's nearest others among those that reported in the last five minutes."""
-    # Stepping back by a microsecond gives a report on the quarter hour to that snapshot, not to the next.
-    quarter = F.window(F.expr("updated_at - INTERVAL 1 MICROSECOND"), "15 minutes")
-    reports = valid_reports(read_updates(spark, data_dir)).withColumn("snapshot_at", quarter.end)
+    quarters = valid_reports(read_updates(spark, data_dir)).withColumn("quarter", F.window("updated_at", "15 minutes"))
+    reports = quarters.withColumn("snapshot_at", F.expr("if(updated_at = quarter.start, quarter.start, quarter.end)"))
     positions = _last_positions(reports.where("updated_at > snapshot_at - INTERVAL 5 MINUTES"), "snapshot_at")
     return nearest_neighbours(positions, ["snapshot_at"], "vehicle_id", count, meters).select(
         "snapshot_at", "vehicle_id", "place", F.col("other.vehicle_id").alias("neighbor_id"), "meters"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.analytics.duty import duty_sessions
-from fleetwake.functions.times import seconds_between, whole_second, whole_seconds
+from fleetwake.functions.times import seconds_between, whole_seconds
 from fleetwake.operators.frames import sum_or_zero, union_all
 from fleetwake.operators.intervals import IntervalIndex
 from fleetwake.plans.operations import EventTables, announced_periods, as_seen_by_runs, duty_times, never_deleted
@@ -26,8 +26,12 @@ def live_periods(creates: DataFrame, deletes: DataFrame) -> DataFrame:
 
 
 def by_organization(periods: DataFrame) -> IntervalIndex:
-    """The periods, ready to be matched with the times of their own organization's events."""
-    return IntervalIndex(periods, "start", "finish", ["organization_id"])
+    """The periods, ready to be matched with the times of their own organization's events, in whole seconds.
+
+    The periods are widened to the end of their last second, which spares cutting the time of every event.
+    """
+    widened = whole_seconds(periods).withColumn("finish", F.expr("finish + INTERVAL '0.999999' SECOND"))
+    return IntervalIndex(widened, "start", "finish", ["organization_id"])
 
 
 def active_operating_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +76,8 @@ def operating_period_distance(spark: SparkSession, data_dir: str, run_date: date
 
 def average_distance_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far an organization's vehicles drove during each of its live periods, in all and per vehicle."""
-    periods = whole_seconds(live_periods(*read_period_events(spark, data_dir)))
-    positions = whole_seconds(measured_positions(read_updates(spark, data_dir), "organization_id"))
+    periods = live_periods(*read_period_events(spark, data_dir))
+    positions = measured_positions(read_updates(spark, data_dir), "organization_id")
     driven = by_organization(periods).join(positions, "updated_at")
     totals = union_all([periods, driven]).groupBy("operating_period_id", "organization_id")
     return totals.agg(
@@ -86,7 +90,7 @@ def session_period_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unlike the operations table this counts sessions that enclose a period, and those still open.
     """
-    periods = by_organization(live_periods(*read_period_events(spark, data_dir)))
+    periods = IntervalIndex(live_periods(*read_period_events(spark, data_dir)), "start", "finish", ["organization_id"])
     sessions = materialize(duty_sessions(*read_duty_events(spark, data_dir)))
     bounds = {"came_on": F.greatest("started_at", "start"), "went_off": F.least("ended_at", "finish")}
     overlaps = periods.overlapping(sessions, "started_at", "ended_at").withColumns(bounds).where("came_on < went_off")
@@ -101,11 +105,9 @@ def session_period_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def positions_outside_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per organization and run date, the reports and vehicles that none of its undeleted periods covers."""
     periods = never_deleted(*read_period_events(spark, data_dir)).select("organization_id", "start", "finish")
-    index = by_organization(whole_seconds(periods).distinct())
-    usable = read_updates(spark, data_dir).dropna(subset=["organization_id", "updated_at"])
-    reports = usable.select("organization_id", "date", "vehicle_id", whole_second("updated_at").alias("updated_at"))
+    reports = read_updates(spark, data_dir).dropna(subset=["organization_id", "updated_at"])
     keys = ["organization_id", "date"]
-    uncovered = index.outside(reports, "updated_at").groupBy(*keys)
+    uncovered = by_organization(periods.distinct()).outside(reports, "updated_at").groupBy(*keys)
     outside = uncovered.agg(
         F.count("*").alias("outside_updates"), F.count_distinct("vehicle_id").alias("outside_vehicles")
     )

@@ -29,7 +29,7 @@ _REGION = ["region_lat", "region_long"]
 def position_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixes, vehicles and days with activity per map cell, at three zoom levels."""
     zoomed = fixes(read_updates(spark, data_dir)).withColumn("cells_per_degree", F.explode(F.lit(ZOOM_LEVELS)))
-    return zoomed.groupBy("cells_per_degree", *map_cell(F.col("cells_per_degree"))).agg(
+    return zoomed.groupBy("cells_per_degree", *map_cell("cells_per_degree")).agg(
         F.count("*").alias("fixes"),
         F.count_distinct("vehicle_id").alias("vehicles"),
         F.count_distinct(day_of("updated_at")).alias("active_days"),

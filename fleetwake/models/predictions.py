@@ -72,15 +72,15 @@ def forecast_daily_distance(
     is_past = day < split_date
     habits = daily.groupBy("vehicle_id").agg(
         F.avg(F.when(is_past, meters)).alias("usual_meters"),
-        F.count_if(is_past & is_weekend(day)).alias("weekend_days"),
-        F.count_if(is_past & ~is_weekend(day)).alias("week_days"),
+        F.count_if(is_past & is_weekend("event_day")).alias("weekend_days"),
+        F.count_if(is_past & ~is_weekend("event_day")).alias("week_days"),
         F.array(*[sum_or_zero(F.when(day == coming, meters)) for coming in ahead]).alias("actual"),
     )
     coming_days = habits.dropna(subset="usual_meters").select("*", F.posexplode("actual").alias("offset", "actual_meters"))
 
     calendar = Counter(earlier.weekday() >= 5 for earlier in past)
-    worked = F.when(is_weekend(day), F.col("weekend_days")).otherwise(F.col("week_days"))
-    possible = F.when(is_weekend(day), calendar[True]).otherwise(calendar[False])
+    worked = F.when(is_weekend("event_day"), F.col("weekend_days")).otherwise(F.col("week_days"))
+    possible = F.when(is_weekend("event_day"), calendar[True]).otherwise(calendar[False])
     overall = (F.col("weekend_days") + F.col("week_days")) / len(past)
     chance = (worked + _HABIT_DAYS * overall) / (possible + _HABIT_DAYS)
     forecast = F.col("usual_meters") * chance**2 / (chance**2 + (1 - chance) ** 2)

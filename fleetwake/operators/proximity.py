@@ -47,7 +47,7 @@ def _straight_meters(one: Column, other: Column) -> Column:
 def near_pairs(points: DataFrame, keys: Sequence[str], id_column: str, meters: float) -> DataFrame:
     """Each point with every ``other`` point of equal keys and a greater id within ``meters``, and their ``meters``."""
     points = materialize(points).withColumns(earth_centred())
-    side, own = 4 * meters, [id_column, "lat", "long"]
+    side, own = 8 * meters, [id_column, "lat", "long"]
     filed = points.select(*keys, *_own_cube(side), F.struct(*own).alias("other"))
     probes = _in_cubes_within(points, meters + _ROUNDING_METERS, side).select(*keys, *_CUBE, *own)
     is_pair = (F.col(id_column) < F.col("other")[id_column]) & (meters_to("other") <= meters)

@@ -14,14 +14,21 @@ BROADCAST_BYTES = "spark.fleetwake.broadcastBytes"
 BATCH_BYTES = "spark.fleetwake.batchBytes"
 
 _CONCURRENT_STEPS = 10
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One day's load generates more classes than the default 100, and the next day needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 T = TypeVar("T")
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Master and sizing come from ``spark-submit`` or ``settings``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName("fleetwake").config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName("fleetwake").config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def hot_key_rows(spark: SparkSession) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.analytics.periods import by_organization, live_periods
-from fleetwake.functions.times import day_of, whole_second, whole_seconds
+from fleetwake.functions.times import day_of
 from fleetwake.sources.scratch import scratch_folder
 from fleetwake.sources.tables import read_period_events, stream_table
 from fleetwake.streaming.by_day import DailyResult
@@ -55,10 +55,10 @@ def stream_period_activity(
     """
     output = output or scratch_folder(spark, "period-activity")
     result = DailyResult(spark, output, _PERIODS, _period_totals)
-    periods = by_organization(whole_seconds(live_periods(*read_period_events(spark, data_dir))))
+    periods = by_organization(live_periods(*read_period_events(spark, data_dir)))
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        matched = periods.join(batch.withColumn("second", whole_second("updated_at")), "second")
+        matched = periods.join(batch, "updated_at")
         counts = matched.groupBy(day_of("start").alias("day"), "operating_period_id", "vehicle_id")
         result.absorb(counts.agg(F.count("*").alias("updates"), F.max("updated_at").alias("last_update_at")), batch_id)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -50,3 +51,20 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: pa.Table) -> None:
     for found, due in zip(_sorted_rows(actual), _sorted_rows(wanted)):
         assert all(map(_is_close, found, due)), f"found {found} in place of {due}"
     assert actual.num_rows == wanted.num_rows
+
+
+def by_key(table: pa.Table, *key: str) -> dict[tuple, dict]:
+    """The rows under their values of ``key``, which must be unique."""
+    rows = {tuple(row[name] for name in key): row for row in table.to_pylist()}
+    assert len(rows) == table.num_rows
+    return rows
+
+
+def rows_of(frame: DataFrame, *columns: str) -> Counter:
+    """The rows as a multiset of tuples."""
+    return Counter(map(tuple, frame.select(*columns or "*").collect()))
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    """The Parquet files below a folder. Their names change whenever they are written."""
+    return set(Path(folder).rglob("part-*.parquet"))
