@@ -32,6 +32,7 @@ from fleetwake.analytics.periods import (
     active_operating_periods,
     average_distance_per_period,
     operating_period_distance,
+    period_staffing,
     positions_outside_periods,
     session_period_overlap,
 )
@@ -67,6 +68,7 @@ __all__ = [
     "operating_period_distance",
     "organization_distance_rollup",
     "origin_destination_flows",
+    "period_staffing",
     "position_heatmap",
     "positions_by_duty_status",
     "positions_outside_periods",

@@ -115,20 +115,23 @@ def duty_session_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def on_duty_fleet_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every instant at which an organization's number of vehicles on duty changes, and the number from then on."""
-    steps = F.stack(F.lit(2), "started_at", F.lit(1), "ended_at", F.lit(-1)).alias("changed_at", "step")
+def fleet_size_timeline(sessions: DataFrame) -> Timeline:
+    """Per organization, the ``net_change`` of its open sessions at each ``changed_at``, and the sum ``on_duty``."""
     changes = materialize(
-        duty_sessions(*read_duty_events(spark, data_dir))
-        .select("organization_id", steps)
+        sessions.selectExpr("organization_id", "stack(2, started_at, 1, ended_at, -1) AS (changed_at, step)")
         .dropna()
         .groupBy("organization_id", "changed_at")
         .agg(F.sum("step").alias("net_change"))
-        .where(F.col("net_change") != 0)
+        .where("net_change != 0")
     )
     timeline = Timeline.of(changes, HotKeys.find(changes, "organization_id"))
-    counted = timeline.with_running("on_duty", F.sum, F.col("net_change")).rows()
-    return counted.select("organization_id", "changed_at", "on_duty", "net_change")
+    return timeline.with_running("on_duty", F.sum, F.col("net_change"))
+
+
+def on_duty_fleet_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every instant at which an organization's number of vehicles on duty changes, and the number from then on."""
+    changes = fleet_size_timeline(duty_sessions(*read_duty_events(spark, data_dir))).rows()
+    return changes.select("organization_id", "changed_at", "on_duty", "net_change")
 
 
 def vehicle_organization_history(spark: SparkSession, data_dir: str) -> DataFrame:

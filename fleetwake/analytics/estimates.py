@@ -26,7 +26,9 @@ def _distinct_sketch(*values: Column | str) -> Column:
 def approx_area_covered(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many map cells of 100 metres each organization reached per run date and, with a null date, overall."""
     reports = valid_reports(read_updates(spark, data_dir)).dropna(subset="organization_id")
-    days = reports.groupBy("organization_id", "date").agg(F.count("*").alias("fixes"), _distinct_sketch(*map_cell(1000)))
+    days = reports.groupBy("organization_id", "date").agg(
+        F.count("*").alias("fixes"), _distinct_sketch(*map_cell(1000))
+    )
     levels = days.groupingSets([("organization_id", "date"), ("organization_id",)], "organization_id", "date")
     return levels.agg(F.sum("fixes").alias("fixes"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("cells"))
 

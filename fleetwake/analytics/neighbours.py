@@ -19,9 +19,10 @@ def _last_positions(reports: DataFrame, slot: str) -> DataFrame:
 
 def vehicle_encounters(spark: SparkSession, data_dir: str, meters: float = 100.0) -> DataFrame:
     """Per UTC day, the pairs of vehicles that ended a minute close together: bunching, or duplicate trackers."""
-    reports = valid_reports(read_updates(spark, data_dir)).withColumn("minute", F.window("updated_at", "1 minute").start)
-    meetings = near_pairs(_last_positions(reports, "minute"), ["minute"], "vehicle_id", meters)
-    pair = [F.col("vehicle_id").alias("vehicle_a"), F.col("other.vehicle_id").alias("vehicle_b")]
+    reports = valid_reports(read_updates(spark, data_dir))
+    positions = _last_positions(reports.withColumn("minute", F.window("updated_at", "1 minute").start), "minute")
+    meetings = near_pairs(positions, ["minute"], "vehicle_id", meters)
+    pair = [F.col("id").alias("vehicle_a"), F.col("other_id").alias("vehicle_b")]
     return meetings.groupBy(*pair, day_of("minute").alias("event_day")).agg(
         F.count("*").alias("minutes"), F.min("minute").alias("first_minute"), F.min("meters").alias("closest_meters")
     )
@@ -32,6 +33,5 @@ def nearest_backup_vehicles(spark: SparkSession, data_dir: str, count: int = 3,
     quarters = valid_reports(read_updates(spark, data_dir)).withColumn("quarter", F.window("updated_at", "15 minutes"))
     reports = quarters.withColumn("snapshot_at", F.expr("if(updated_at = quarter.start, quarter.start, quarter.end)"))
     positions = _last_positions(reports.where("updated_at > snapshot_at - INTERVAL 5 MINUTES"), "snapshot_at")
-    return nearest_neighbours(positions, ["snapshot_at"], "vehicle_id", count, meters).select(
-        "snapshot_at", "vehicle_id", "place", F.col("other.vehicle_id").alias("neighbor_id"), "meters"
-    )
+    nearest = nearest_neighbours(positions, ["snapshot_at"], "vehicle_id", count, meters)
+    return nearest.selectExpr("snapshot_at", "id AS vehicle_id", "place", "other_id AS neighbor_id", "meters")

@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.analytics.duty import duty_sessions
+from fleetwake.analytics.duty import duty_sessions, fleet_size_timeline
 from fleetwake.functions.times import seconds_between, whole_seconds
 from fleetwake.operators.frames import sum_or_zero, union_all
 from fleetwake.operators.intervals import IntervalIndex
 from fleetwake.plans.operations import EventTables, announced_periods, as_seen_by_runs, duty_times, never_deleted
 from fleetwake.plans.positions import last_positions, measured_positions
-from fleetwake.schemas import CREATE, DEREGISTER, REGISTER, UPDATE
+from fleetwake.schemas import CREATE, UPDATE
 from fleetwake.sources.scratch import materialize
 from fleetwake.sources.tables import read_duty_events, read_event_tables, read_period_events, read_updates
 
@@ -85,23 +85,45 @@ def average_distance_per_period(spark: SparkSession, data_dir: str) -> DataFrame
     ).withColumn("average_meters", F.try_divide("total_meters", "vehicles"))
 
 
+def _overlaps(periods: DataFrame, spans: DataFrame) -> DataFrame:
+    """The stretches, of ``seconds`` above 0, that periods share with their organization's spans of duty."""
+    index = IntervalIndex(periods, "start", "finish", ["organization_id"])
+    bounds = {"came_on": F.greatest("started_at", "start"), "went_off": F.least("ended_at", "finish")}
+    shared = index.overlapping(materialize(spans), "started_at", "ended_at").withColumns(bounds)
+    return shared.where("came_on < went_off").withColumn("seconds", seconds_between("came_on", "went_off"))
+
+
 def session_period_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each vehicle was really on duty during each live period of its own organization.
 
     Unlike the operations table this counts sessions that enclose a period, and those still open.
     """
-    periods = IntervalIndex(live_periods(*read_period_events(spark, data_dir)), "start", "finish", ["organization_id"])
-    sessions = materialize(duty_sessions(*read_duty_events(spark, data_dir)))
-    bounds = {"came_on": F.greatest("started_at", "start"), "went_off": F.least("ended_at", "finish")}
-    overlaps = periods.overlapping(sessions, "started_at", "ended_at").withColumns(bounds).where("came_on < went_off")
+    periods = live_periods(*read_period_events(spark, data_dir))
+    overlaps = _overlaps(periods, duty_sessions(*read_duty_events(spark, data_dir)))
     return overlaps.groupBy("operating_period_id", "vehicle_id").agg(
         F.count("*").alias("sessions"),
-        F.sum(seconds_between("came_on", "went_off")).alias("duty_seconds"),
+        F.sum("seconds").alias("duty_seconds"),
         F.min("came_on").alias("first_on"),
         F.max("went_off").alias("last_off"),
     )
 
 
+def period_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of its organization's vehicles were on duty during each live period, and for how long none was."""
+    periods = live_periods(*read_period_events(spark, data_dir)).where("start < finish")
+    steps = fleet_size_timeline(duty_sessions(*read_duty_events(spark, data_dir))).with_neighbours(following=True)
+    staffed = steps.where("on_duty > 0").selectExpr(
+        "organization_id", "changed_at AS started_at", "next.changed_at AS ended_at", "on_duty"
+    )
+    totals = union_all([periods, _overlaps(periods, staffed)]).groupBy(*periods.columns)
+    staffed_time = "coalesce(sum(went_off - came_on), INTERVAL 0 SECOND)"
+    return totals.agg(
+        F.coalesce(F.max("on_duty"), F.lit(0)).alias("peak_vehicles"),
+        (sum_or_zero(F.expr("on_duty * seconds")) / seconds_between("start", "finish")).alias("mean_vehicles"),
+        seconds_between(f"(start + {staffed_time})", "finish").alias("unstaffed_seconds"),
+    )
+
+
 def positions_outside_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per organization and run date, the reports and vehicles that none of its undeleted periods covers."""
     periods = never_deleted(*read_period_events(spark, data_dir)).select("organization_id", "start", "finish")

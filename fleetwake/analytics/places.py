@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from fleetwake.analytics.movement import SILENCE_SECONDS, fix_timeline, fixes, stop_timeline
 from fleetwake.functions.geo import map_cell
 from fleetwake.functions.times import day_of, seconds_between
+from fleetwake.operators.clusters import with_cluster
 from fleetwake.operators.frames import local_rows
 from fleetwake.operators.graphs import grid_coordinates, grid_node, shortest_distances, with_component
-from fleetwake.operators.proximity import with_cluster
 from fleetwake.operators.skew import HotKeys, salted_join
 from fleetwake.sources.scratch import materialize
 from fleetwake.sources.tables import read_updates
@@ -28,18 +28,27 @@ _REGION = ["region_lat", "region_long"]
 
 def position_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixes, vehicles and days with activity per map cell, at three zoom levels."""
-    zoomed = fixes(read_updates(spark, data_dir)).withColumn("cells_per_degree", F.explode(F.lit(ZOOM_LEVELS)))
-    return zoomed.groupBy("cells_per_degree", *map_cell("cells_per_degree")).agg(
-        F.count("*").alias("fixes"),
-        F.count_distinct("vehicle_id").alias("vehicles"),
-        F.count_distinct(day_of("updated_at")).alias("active_days"),
+    cell = ["cells_per_degree", "cell_row", "cell_col"]
+    sightings = (
+        fix_timeline(read_updates(spark, data_dir))
+        .rows()
+        .withColumn("day", day_of("updated_at"))
+        .withColumn("cells_per_degree", F.explode(F.lit(ZOOM_LEVELS)))
+        .select("*", *map_cell("cells_per_degree"))
+        .groupingSets([(*cell, "vehicle_id"), (*cell, "day")], *cell, "vehicle_id", "day")
+        .agg(F.count("*").alias("fixes"))
+    )
+    return sightings.groupBy(*cell).agg(
+        F.sum(F.when(F.col("day").isNotNull(), F.col("fixes"))).alias("fixes"),
+        F.count("vehicle_id").alias("vehicles"),
+        F.count("day").alias("active_days"),
     )
 
 
 def frequent_stop_places(spark: SparkSession, data_dir: str, link_meters: float = 75.0) -> DataFrame:
     """Places such as depots and pick-up points: chains of at least three nearby stops, named by their earliest."""
     stops = stop_timeline(read_updates(spark, data_dir)).rows().select("arrived_at", "vehicle_id", "lat", "long")
-    stop = F.struct(F.col("arrived_at").alias("first_arrival"), F.col("vehicle_id").alias("first_vehicle_id"), "lat", "long")
+    stop = F.expr("struct(arrived_at AS first_arrival, vehicle_id AS first_vehicle_id, lat, long)")
     visitors = with_cluster(stops, link_meters).groupBy("cluster", "vehicle_id")
     places = (
         visitors.agg(F.min(stop).alias("first"), F.count("*").alias("stops"))

@@ -4,7 +4,7 @@ SELECT vehicle_id, updated_at::DATE AS event_day,
     sum(if(state = 'moving', meters, 0)) AS moving_meters, count(*) FILTER (state = 'unreliable') AS unreliable_legs
 FROM (
     SELECT *,
-        CASE WHEN seconds > 600 OR speed_mps > 50 THEN 'unreliable' WHEN speed_mps < 1 THEN 'idle' ELSE 'moving' END AS state
+        if(seconds > 600 OR speed_mps > 50, 'unreliable', if(speed_mps < 1, 'idle', 'moving')) AS state
     FROM vehicle_legs
 )
 GROUP BY ALL

@@ -50,7 +50,8 @@ def export_daily_tracks(spark: SparkSession, data_dir: str, output: str | None =
 
     A track has the first fix of each minute, so at most 1440 points. It needs two to be a line.
     """
-    reports = valid_reports(read_updates(spark, data_dir)).withColumn("minute", F.window("updated_at", "1 minute").start)
+    minute = F.window("updated_at", "1 minute").start
+    reports = valid_reports(read_updates(spark, data_dir)).withColumn("minute", minute)
     points = reports.groupBy("minute", "vehicle_id").agg(F.min(F.struct(*_FIX)).alias("fix"))
     tracks = _gather(points.select("vehicle_id", day_of("minute").alias("event_day"), "fix.*"))
     line = F.transform("fixes", lambda fix: F.array(fix["long"], fix["lat"]))
@@ -109,8 +110,14 @@ def simplify_daily_tracks(spark: SparkSession, data_dir: str, tolerance_meters:
         return F.struct((fix["long"] * F.col("x_scale")).alias("x"), (fix["lat"] * scale).alias("y"))
 
     is_kept = F.arrow_udf(shape_points, "array<boolean>")(F.transform("fixes", in_plane))
-    marked = union_all(pieces).withColumn("x_scale", scale * F.cos(F.radians("first_fix.lat"))).withColumn("kept", is_kept)
-    return marked.select("vehicle_id", F.inline(F.arrays_zip("fixes", "kept"))).where("kept").select("vehicle_id", "fixes.*")
+    return (
+        union_all(pieces)
+        .withColumn("x_scale", scale * F.cos(F.radians("first_fix.lat")))
+        .withColumn("kept", is_kept)
+        .select("vehicle_id", F.inline(F.arrays_zip("fixes", "kept")))
+        .where("kept")
+        .select("vehicle_id", "fixes.*")
+    )
 
 
 def _with_gate_outcome(pieces: DataFrame) -> DataFrame:

@@ -30,13 +30,14 @@ def _storage(spark: SparkSession, args: Namespace) -> Storage:
 
 def _run_day(spark: SparkSession, args: Namespace) -> None:
     """Load one run date through all layers."""
-    had_input = run_day(ObjectFolder(spark, args.source), _storage(spark, args), args.run_date)
+    had_input = run_day(ObjectFolder(spark, args.source), _storage(spark, args), args.run_date, args.strict)
     print("loaded" if had_input else "no input")
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load a range of run dates, going on where an earlier start ended."""
-    for run_date in backfill(ObjectFolder(spark, args.source), _storage(spark, args), args.first, args.last):
+    source = ObjectFolder(spark, args.source)
+    for run_date in backfill(source, _storage(spark, args), args.first, args.last, strict=args.strict):
         print(f"{run_date} complete")
 
 
@@ -53,7 +54,8 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
 
 def _normalize(spark: SparkSession, args: Namespace) -> None:
     """Load one event type of one run date from the raw lake into staging and the warehouse."""
-    print("loaded" if normalize_events(_storage(spark, args), args.event, args.run_date) else "no input")
+    had_input = normalize_events(_storage(spark, args), args.event, args.run_date, strict=args.strict)
+    print("loaded" if had_input else "no input")
 
 
 def _analyze(spark: SparkSession, args: Namespace) -> None:
@@ -77,16 +79,16 @@ _ARGUMENTS = {
     "--source": {"required": True, "help": "the bucket or folder that holds data/<run date>*"},
     "--root": {"required": True, "help": "the folder of the raw lake, staging, quarantine and warehouse"},
     "--database": {"default": "fleet", "help": "the warehouse's catalog database (default: %(default)s)"},
-    "--strict": {"action": "store_true", "help": "fail on a malformed line instead of quarantining it"},
+    "--strict": {"action": "store_true", "help": "fail on malformed lines and times instead of quarantining them"},
     "--append": {"action": "store_true", "help": "add the rows instead of replacing the run date"},
     "--interval": {"help": "keep running and look for new objects this often, such as '5 minutes'"},
 }
 _LOAD_COMMANDS = {
-    "run-day": (_run_day, "run_date", "--source"),
-    "backfill": (_backfill, "first", "last", "--source"),
+    "run-day": (_run_day, "run_date", "--source", "--strict"),
+    "backfill": (_backfill, "first", "last", "--source", "--strict"),
     "ingest": (_ingest, "run_date", "--source", "--strict"),
     "follow": (_follow, "--source", "--interval"),
-    "normalize": (_normalize, "event", "run_date"),
+    "normalize": (_normalize, "event", "run_date", "--strict"),
     "analyze": (_analyze, "run_date"),
     "write-query": (_write_query, "query_file", "table", "run_date", "--append"),
 }

@@ -57,7 +57,8 @@ def with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
     ``fields`` is null unless the line is exactly one standard JSON object. That object ``fits`` if every field
     of the schema is absent, null or of its JSON type. Other fields may occur, and can be read from ``document``.
     """
-    leaves = F.when(F.expr(_HAS_ONE_VALUE), F.try_variant_get("_pair", "$[0]", _with_variant_leaves(schema).simpleString()))
+    untyped = _with_variant_leaves(schema).simpleString()
+    leaves = F.when(F.expr(_HAS_ONE_VALUE), F.try_variant_get("_pair", "$[0]", untyped))
     return with_column_once(_with_pair(lines), "_leaves", leaves).select(
         *lines.columns,
         F.col("_leaves").try_cast(schema).alias("fields"),

@@ -44,12 +44,3 @@ def map_cell(cells_per_degree: int | str) -> list[Column]:
         F.expr(f"int(floor(lat * {cells_per_degree}))").alias("cell_row"),
         F.expr(f"int(floor(long * {cells_per_degree}))").alias("cell_col"),
     ]
-
-
-def earth_centred() -> dict[str, Column]:
-    """``x``, ``y`` and ``z`` in metres from the Earth's centre: axes without poles or a date line."""
-    return {
-        "x": F.expr(f"{EARTH_RADIUS_METERS} * cos(radians(lat)) * cos(radians(long))"),
-        "y": F.expr(f"{EARTH_RADIUS_METERS} * cos(radians(lat)) * sin(radians(long))"),
-        "z": F.expr(f"{EARTH_RADIUS_METERS} * sin(radians(lat))"),
-    }

@@ -76,7 +76,7 @@ def forecast_daily_distance(
         F.count_if(is_past & ~is_weekend("event_day")).alias("week_days"),
         F.array(*[sum_or_zero(F.when(day == coming, meters)) for coming in ahead]).alias("actual"),
     )
-    coming_days = habits.dropna(subset="usual_meters").select("*", F.posexplode("actual").alias("offset", "actual_meters"))
+    coming_days = habits.dropna(subset="usual_meters").selectExpr("*", "posexplode(actual) AS (offset, actual_meters)")
 
     calendar = Counter(earlier.weekday() >= 5 for earlier in past)
     worked = F.when(is_weekend("event_day"), F.col("weekend_days")).otherwise(F.col("week_days"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.analytics.duty import legs_with_status
 from fleetwake.analytics.movement import MAX_PLAUSIBLE_MPS, SILENCE_SECONDS, is_moving, legs
-from fleetwake.functions.geo import earth_centred
+from fleetwake.functions.space import earth_centred
 from fleetwake.functions.times import day_of, is_weekend
 from fleetwake.operators.frames import sum_or_zero
 from fleetwake.sources.scratch import materialize, materialize_with
@@ -17,6 +17,7 @@ from fleetwake.sources.tables import read_duty_events, read_updates
 
 MIN_PROFILE_LEGS = 20
 
+_PROFILE_TRAITS = ("active_days", "log1p(meters_per_day / 1000)", "morning_share", "weekend_share")
 # The traits by which a vehicle-day is judged, each with its scale and the smallest spread assumed on that scale.
 _TRAITS = {
     "distance": ("log1p(driven_meters / 1000)", 0.1),
@@ -47,7 +48,7 @@ def usage_profiles(updates: DataFrame) -> DataFrame:
 
 def segment_vehicles_by_usage(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
     """Each vehicle's usage profile and its ``segment``, found by k-means on the standardized profiles."""
-    traits = [F.col("active_days"), F.expr("log1p(meters_per_day / 1000)"), F.col("morning_share"), F.col("weekend_share")]
+    traits = [F.expr(trait) for trait in _PROFILE_TRAITS]
     profiles = usage_profiles(read_updates(spark, data_dir))
     profiles, spreads = materialize_with(profiles, F.array(*map(F.stddev_pop, traits)))
     scaled = [trait / spread for trait, spread in zip(traits, spreads) if spread]

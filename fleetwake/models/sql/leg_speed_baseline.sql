@@ -1,7 +1,9 @@
 -- The legs whose speed is predicted, with the training median of their start hour as a baseline.
 -- uses: vehicle_legs
 WITH used AS (
-    SELECT *, hour(previous_at) AS start_hour FROM vehicle_legs WHERE seconds BETWEEN 10 AND 300 AND speed_mps BETWEEN 2 AND 50
+    SELECT *, hour(previous_at) AS start_hour
+    FROM vehicle_legs
+    WHERE seconds BETWEEN 10 AND 300 AND speed_mps BETWEEN 2 AND 50
 ), training AS (
     FROM used WHERE updated_at < DATE '2019-05-25'
 )

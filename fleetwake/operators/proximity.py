@@ -1,7 +1,6 @@
-"""Finding points that lie close together, through equi-joins on cubes of Earth-centred space.
+"""Finding points that lie close together, through equi-joins on the cubes around them.
 
-Cubes have no poles and no date line. A straight line is never longer than the way over the surface,
-so the cubes within some metres of a point hold all points within as many metres of it.
+The points have ``lat``, ``long``, an id that is unique among equal keys, and are computed once.
 """
 
 from __future__ import annotations
@@ -9,50 +8,29 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwake.functions.geo import EARTH_RADIUS_METERS, earth_centred, meters_to
-from fleetwake.operators.frames import union_all
-from fleetwake.operators.graphs import grid_node, with_component
+from fleetwake.functions import space
+from fleetwake.functions.space import AXES, CUBE, MARGIN_METERS
 from fleetwake.operators.skew import SALT, HotKeys, salted_join
 from fleetwake.sources.scratch import materialize
 
-_AXES = ("x", "y", "z")
-_CUBE = ("cube_x", "cube_y", "cube_z")
-_ROUNDING_METERS = 0.01
-_DIRECT_COMPARISONS = 4096
 
-
-def _own_cube(side: Column | float) -> list[Column]:
-    return [F.floor(F.col(axis) / side).alias(name) for axis, name in zip(_AXES, _CUBE)]
-
-
-def _in_cubes_within(points: DataFrame, reach: Column | float, side: Column | float) -> DataFrame:
-    """Each point once for every cube that comes within ``reach`` of it."""
-    for axis, name in zip(_AXES, _CUBE):
-        first, last = F.floor((F.col(axis) - reach) / side), F.floor((F.col(axis) + reach) / side)
-        points = points.withColumn(name, F.explode(F.sequence(first, last)))
-    return points
-
-
-def _length(differences: Sequence[Column]) -> Column:
-    return F.sqrt(sum(F.pow(difference, 2) for difference in differences))
-
-
-def _straight_meters(one: Column, other: Column) -> Column:
-    return _length([one[axis] - other[axis] for axis in _AXES])
+def _located(points: DataFrame, id_column: str) -> DataFrame:
+    placed = materialize(points).withColumns(space.earth_centred())
+    return placed.withColumn("point", F.struct(F.col(id_column).alias("id"), *AXES))
 
 
 def near_pairs(points: DataFrame, keys: Sequence[str], id_column: str, meters: float) -> DataFrame:
-    """Each point with every ``other`` point of equal keys and a greater id within ``meters``, and their ``meters``."""
-    points = materialize(points).withColumns(earth_centred())
-    side, own = 8 * meters, [id_column, "lat", "long"]
-    filed = points.select(*keys, *_own_cube(side), F.struct(*own).alias("other"))
-    probes = _in_cubes_within(points, meters + _ROUNDING_METERS, side).select(*keys, *_CUBE, *own)
-    is_pair = (F.col(id_column) < F.col("other")[id_column]) & (meters_to("other") <= meters)
-    pairs = salted_join(filed, probes, HotKeys.for_pairing(filed, *keys, *_CUBE), where=is_pair)
-    return pairs.drop(*_CUBE).withColumn("meters", meters_to("other"))
+    """The pairs of points with equal keys within ``meters``: ``id``, the greater ``other_id`` and their ``meters``."""
+    points, side = _located(points, id_column), 8 * meters
+    filed = points.select(*keys, *space.own_cube(side), F.col("point").alias("other"))
+    probes = space.in_cubes_within(points, meters + MARGIN_METERS, side).select(*keys, *CUBE, "point")
+    chord = space.chord_between("point", "other")
+    is_pair = (chord <= space.chord_of(meters)) & F.expr("point.id < other.id")
+    pairs = salted_join(filed, probes, HotKeys.for_pairing(filed, *keys, *CUBE), where=is_pair)
+    return pairs.select(*keys, "point.id", F.col("other.id").alias("other_id"), space.meters_of(chord).alias("meters"))
 
 
 def _with_search_reach(points: DataFrame, keys: Sequence[str], count: int, meters: float) -> DataFrame:
@@ -60,105 +38,46 @@ def _with_search_reach(points: DataFrame, keys: Sequence[str], count: int, meter
 
     Any ``count`` other points give such a bound. Those next to it along a Z-order curve give a tight one.
     """
-    regions = points.withColumn("region", F.floor("lat") * 1000 + F.floor("long"))
-    # Binary digits read in base 4 are spread to every second bit.
-    north, east = (F.conv(F.bin(F.floor(F.pmod(name, 1) * 2**20)), 4, 10).cast("bigint") for name in ("lat", "long"))
-    curve = Window.partitionBy(*keys, "region", SALT).orderBy(2 * north + east)
-    site = F.struct(*_AXES)
-    steps = [step for step in range(-count, count + 1) if step]
+    regions = points.selectExpr("*", "floor(lat) * 1000 + floor(long) AS region")
     dealt = HotKeys.find(regions, *keys, "region").deal_out(regions)
-    beside = dealt.withColumns({f"beside{index}": F.lag(site, step).over(curve) for index, step in enumerate(steps)})
-    distances = F.array(*[_straight_meters(site, F.col(f"beside{index}")) for index in range(len(steps))])
+    # Binary digits that are read in base 4 are spread to every second bit.
+    north, east = (f"bigint(conv(bin(floor(pmod({axis}, 1) * {2**20})), 4, 10))" for axis in ("lat", "long"))
+    curve = Window.partitionBy(*keys, "region", SALT).orderBy(F.expr(f"2 * {north} + {east}"))
+    steps = [step for step in range(-count, count + 1) if step]
+    beside = {f"beside{index}": F.lag(F.struct(*AXES), step).over(curve) for index, step in enumerate(steps)}
+    distances = F.sort_array(F.array_compact(F.array(*[space.chord_between("point", name) for name in beside])))
     # Distances are compared in whole metres, so a point up to a metre farther can still win by its id.
-    bound = F.get(F.sort_array(F.array_compact(distances)), count - 1) + 1
-    return beside.select(*points.columns, (F.least(bound, F.lit(meters)) + _ROUNDING_METERS).alias("reach"))
+    reach = F.least(F.get(distances, count - 1) + 1, F.lit(meters)) + MARGIN_METERS
+    return dealt.withColumns(beside).select(*points.columns, reach.alias("reach"))
 
 
 def nearest_neighbours(points: DataFrame, keys: Sequence[str], id_column: str, count: int, meters: float) -> DataFrame:
-    """Each point with its ``count`` nearest ``other`` points of equal keys within ``meters``.
+    """Each ``id`` with the ``other_id`` of its ``count`` nearest points of equal keys within ``meters``.
 
     ``place`` ranks them by ``meters``, rounded, then by id. Each point searches only as far as it must,
     in cubes of a fitting size, so a crowded town costs no more per point than an empty one.
     """
-    points = materialize(points).withColumns(earth_centred())
-    own = [id_column, "lat", "long"]
+    points = _located(points, id_column)
     sides = [2.0 * meters / 4**level for level in range(max(1, math.ceil(math.log(meters, 4))))]
 
     # Of the points on one spot, only those with the smallest ids can be anybody's neighbours.
     on_spot = F.row_number().over(Window.partitionBy(*keys, "lat", "long").orderBy(id_column))
-    eligible = points.withColumn("on_spot", on_spot).where(F.col("on_spot") <= count + 1)
-    filed = eligible.withColumn("side", F.explode(F.lit(sides)))
-    filed = filed.select(*keys, "side", *_own_cube(F.col("side")), F.struct(*own).alias("other"))
-
-    reach = F.col("reach")
-    fitting = F.coalesce(*[F.when(2 * reach <= side, side) for side in reversed(sides)], F.lit(sides[0]))
+    filed = (
+        points.withColumn("on_spot", on_spot)
+        .where(F.col("on_spot") <= count + 1)
+        .withColumn("side", F.explode(F.lit(sides)))
+        .select(*keys, "side", *space.own_cube("side"), F.col("point").alias("other"))
+    )
+    fitting = F.coalesce(*[F.expr(f"if(2 * reach <= {side}D, {side}D, NULL)") for side in sides[::-1]], F.lit(sides[0]))
     searching = _with_search_reach(points, keys, count, meters).withColumn("side", fitting)
-    probes = _in_cubes_within(searching, reach, F.col("side")).select(*keys, "side", *_CUBE, *own, "reach")
-
-    candidates = probes.join(filed, [*keys, "side", *_CUBE]).withColumn("meters", meters_to("other"))
-    other_id = F.col("other")[id_column]
-    ranking = Window.partitionBy(*keys, id_column).orderBy(F.round("meters"), other_id)
-    within = candidates.where((F.col(id_column) != other_id) & (F.col("meters") <= F.least(reach, F.lit(meters))))
-    ranked = within.select(*keys, *own, "other", "meters", F.row_number().over(ranking).alias("place"))
-    return ranked.where(F.col("place") <= count)
-
-
-def _boxes(sites: DataFrame, side: float) -> DataFrame:
-    """The sites of each cube of this side: their number, their bounding box and one of them."""
-    low, high = (F.struct(*[bound(axis).alias(axis) for axis in _AXES]) for bound in (F.min, F.max))
-    cubes = sites.groupBy("node", F.struct(_own_cube(side)).alias("cube"), F.struct(_own_cube(4 * side)).alias("parent"))
-    return cubes.agg(F.count("*").alias("sites"), low.alias("low"), high.alias("high"), F.min("site").alias("site"))
-
-
-def _open_up(pairs: DataFrame, contents: DataFrame) -> DataFrame:
-    """Replace both boxes ``a`` and ``b`` of each pair by the rows of ``contents`` whose ``parent`` they are."""
-    for box in ("a", "b"):
-        inner = contents.select(F.struct("*").alias("inner"))
-        opened = pairs.join(inner, F.col(f"{box}.cube") == F.col("inner.parent"))
-        pairs = opened.withColumn(box, F.col("inner")).select("a", "b")
-    return pairs
-
-
-def _linked_cubes(sites: DataFrame, side: float, reach: float) -> DataFrame:
-    """The edges between cubes that have two sites within ``reach`` of each other.
-
-    Most pairs of cubes are decided by their bounding boxes or by one site of each. Of the rest, small
-    ones are compared site by site, and crowded ones are divided into smaller boxes and tried again.
-    """
-    boxes = _boxes(sites, side).select(F.struct("*").alias("box"), "cube.*").toDF("box", *_AXES)
-    filed = boxes.select(*_own_cube(8), F.col("box").alias("a"))
-    probes = _in_cubes_within(boxes, 2, 8).select(*_CUBE, F.col("box").alias("b"))
-    pairs = filed.join(probes, list(_CUBE)).where(F.col("a.node") < F.col("b.node")).select("a", "b")
-
-    gaps = [F.expr(f"greatest(0, a.low.{axis} - b.high.{axis}, b.low.{axis} - a.high.{axis})") for axis in _AXES]
-    sites_touch = _straight_meters(F.col("a.site"), F.col("b.site")) <= reach
-    is_small = F.col("a.sites") <= _DIRECT_COMPARISONS / F.col("b.sites")
-    ends = [F.col("a.node").alias("source"), F.col("b.node").alias("target")]
-    edges = []
-    while True:
-        pairs = materialize(pairs.where(_length(gaps) <= reach))
-        members = sites.select("node", F.struct(_own_cube(side)).alias("parent"), "site")
-        compared = _open_up(pairs.where(~sites_touch & is_small), members)
-        linked = pairs.where(sites_touch).select(*ends)
-        edges += [linked, compared.where(sites_touch).select(*ends)]
-        crowded = pairs.where(~sites_touch & ~is_small).select(*ends, "a", "b")
-        crowded = crowded.join(linked.distinct(), ["source", "target"], "left_anti")
-        if crowded.isEmpty():
-            return union_all(edges).distinct()
-        side /= 4
-        pairs = _open_up(crowded, _boxes(sites, side))
-
-
-def with_cluster(points: DataFrame, meters: float) -> DataFrame:
-    """Add ``cluster``, equal for points that a chain of steps of at most ``meters`` (35 or more) connects.
-
-    The points of a cube whose diagonal is one step belong together without being compared, so the graph
-    to be searched has one node per cube, however many points lie in it.
-    """
-    reach = 2 * EARTH_RADIUS_METERS * math.sin(meters / (2 * EARTH_RADIUS_METERS))
-    side = reach / math.sqrt(3) - _ROUNDING_METERS
-    located = materialize(points.withColumns(earth_centred()).withColumn("node", grid_node(*_own_cube(side))))
-    sites = located.select("node", *_AXES).distinct().withColumn("site", F.struct(*_AXES))
-    clusters = with_component(located.select("node").distinct(), _linked_cubes(sites, side, reach))
-    labelled = salted_join(located, clusters, HotKeys.find(located, "node"))
-    return labelled.select(*points.columns, F.col("component").alias("cluster"))
+    probes = space.in_cubes_within(searching, "reach", "side").select(*keys, "side", *CUBE, "point", "reach")
+
+    chord = space.chord_between("point", "other")
+    ranking = Window.partitionBy(*keys, "id").orderBy(F.floor(F.col("meters") + 0.5), "other_id")
+    return (
+        probes.join(filed, [*keys, "side", *CUBE])
+        .where((chord <= F.least("reach", F.lit(space.chord_of(meters)))) & F.expr("point.id != other.id"))
+        .select(*keys, "point.id", F.col("other.id").alias("other_id"), space.meters_of(chord).alias("meters"))
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= count)
+    )

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from fleetwake.operators.frames import local_rows, sum_or_zero
 from fleetwake.session import broadcast_bytes, hot_key_rows, shuffle_partitions

@@ -36,18 +36,20 @@ EVENT_LOAD_RETRIES = 2
 log = logging.getLogger(__name__)
 
 
-def _load_with_retries(storage: Storage, event_name: str, run_date: date) -> bool:
+def _load_with_retries(storage: Storage, event_name: str, run_date: date, strict: bool) -> bool:
+    load = partial(normalize_events, storage, event_name, run_date, strict=strict)
     for _ in range(EVENT_LOAD_RETRIES):
         try:
-            return normalize_events(storage, event_name, run_date)
+            return load()
         except Exception:
             log.warning("loading the %s events of %s failed; trying again", event_name, run_date, exc_info=True)
-    return normalize_events(storage, event_name, run_date)
+    return load()
 
 
-def load_events(storage: Storage, run_date: date) -> None:
+def load_events(storage: Storage, run_date: date, strict: bool = False) -> None:
     """Run the five event loads side by side. One that keeps failing raises after the others have ended."""
-    run_together(storage.spark, [partial(_load_with_retries, storage, kind.name, run_date) for kind in EVENT_TYPES])
+    loads = [partial(_load_with_retries, storage, kind.name, run_date, strict) for kind in EVENT_TYPES]
+    run_together(storage.spark, loads)
 
 
 def write_analytics(storage: Storage, run_date: date) -> None:
@@ -64,22 +66,25 @@ def write_analytics(storage: Storage, run_date: date) -> None:
     run_together(storage.spark, writes)
 
 
-def _run_step(step: str, source: Source, storage: Storage, run_date: date) -> bool:
+def _run_step(step: str, source: Source, storage: Storage, run_date: date, strict: bool) -> bool:
     """Run one step of a day, and tell whether the day goes on."""
     log.info("%s: %s", run_date, step)
     if step == INGEST:
-        return ingest_day(source, storage, run_date)
+        return ingest_day(source, storage, run_date, strict)
     if step == EVENTS:
         storage.warehouse.create_tables()
-        load_events(storage, run_date)
+        load_events(storage, run_date, strict)
     else:
         write_analytics(storage, run_date)
     return True
 
 
-def run_day(source: Source, storage: Storage, run_date: date) -> bool:
-    """Load one run date through all layers. Returns false, having written nothing, if it has no objects."""
-    return all(_run_step(step, source, storage, run_date) for step in STEPS)
+def run_day(source: Source, storage: Storage, run_date: date, strict: bool = False) -> bool:
+    """Load one run date through all layers. Returns false, having written nothing, if it has no objects.
+
+    Malformed lines and unreadable times are quarantined. With ``strict`` they fail the run instead.
+    """
+    return all(_run_step(step, source, storage, run_date, strict) for step in STEPS)
 
 
 def backfill(
@@ -88,6 +93,7 @@ def backfill(
     first: date,
     last: date,
     should_stop: Callable[[date, str], bool] = lambda run_date, step: False,
+    strict: bool = False,
 ) -> list[date]:
     """Load the run dates from ``first`` to ``last``, oldest first, and return those that are complete.
 
@@ -104,7 +110,7 @@ def backfill(
                 continue
             if should_stop(run_date, step):
                 return complete
-            if not _run_step(step, source, storage, run_date):
+            if not _run_step(step, source, storage, run_date, strict):
                 break
             files.touch(storage.spark, mark)
         else:

@@ -18,6 +18,13 @@ from fleetwake.sources.storage import Storage
 from fleetwake.sources.tables import read_table
 
 NOT_JSON, WRONG_TYPE, NO_EVENT = "not_json", "wrong_type", "no_event"
+UNSTORABLE_EVENT = "unstorable_event"
+
+# A folder name has at most 255 bytes, of which each of the characters that Spark escapes takes three.
+_CANNOT_NAME_FOLDER = r"""
+    contains(event, char(0)) OR event = '__HIVE_DEFAULT_PARTITION__' OR (octet_length(event) > 80
+        AND octet_length('event=' || event) + 2 * regexp_count(event, r'[\p{Cntrl}"#%\x27*/:=?\\{\[\]^]') > 255)
+"""
 
 
 class MalformedDelivery(ValueError):
@@ -44,6 +51,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return events.withColumnsRenamed({"on": "event_on", "at": "event_at"})
 
 
+def parse_for_lake(lines: DataFrame) -> DataFrame:
+    """Like :func:`parse_lines`, but an event whose type cannot name a folder is rejected, lest it fail the day."""
+    reason = F.coalesce("reason", F.when(F.expr(_CANNOT_NAME_FOLDER), UNSTORABLE_EVENT))
+    return parse_lines(lines).withColumn("reason", reason)
+
+
 def ingest_day(source: Source, storage: Storage, run_date: date, strict: bool = False) -> bool:
     """Load one run date into the raw lake, and tell whether the source had objects for it.
 
@@ -55,7 +68,7 @@ def ingest_day(source: Source, storage: Storage, run_date: date, strict: bool =
     if lines is None:
         return False
     is_rejected = F.col("reason").isNotNull()
-    parsed = parse_lines(lines).withColumns({"date": F.lit(run_date), "line": F.when(is_rejected, F.col("line"))})
+    parsed = parse_for_lake(lines).withColumns({"date": F.lit(run_date), "line": F.when(is_rejected, F.col("line"))})
     parsed.persist()
     try:
         if strict and (malformed := parsed.where(F.col("reason").isin(NOT_JSON, WRONG_TYPE)).count()):

@@ -74,12 +74,14 @@ def _require_columns(raw: DataFrame, kind: EventType) -> None:
         raise ValueError(f"the raw {kind.name} events lack the columns {sorted(missing)}")
 
 
-def normalize_events(storage: Storage, event_name: str, run_date: date, raw: DataFrame | None = None) -> bool:
+def normalize_events(
+    storage: Storage, event_name: str, run_date: date, raw: DataFrame | None = None, strict: bool = False
+) -> bool:
     """Replace one run date of one event type in staging and the warehouse, and tell whether there were rows.
 
     The events come from their one folder in the storage's raw lake, or from the table ``raw``. Rows with
     unreadable times are quarantined. If no others are left, staging and the warehouse keep what they hold.
-    Raises ``ValueError`` for an unknown event type or a missing column.
+    Raises ``ValueError`` for an unknown event type, a missing column and, with ``strict``, an unreadable time.
     """
     kind = event_type(event_name)
     if raw is None:
@@ -88,6 +90,8 @@ def normalize_events(storage: Storage, event_name: str, run_date: date, raw: Dat
         raw = storage.raw.read_as_stored(run_date, kind.name)
     _require_columns(raw, kind)
     events = with_table_columns(raw.to(RAW_EVENT).where(F.col("date") == run_date), kind)
+    if strict and (unreadable := events.where("NOT readable").count()):
+        raise ValueError(f"{unreadable} {kind.name} events of {run_date} have unreadable times")
 
     counts = Observation()
     counted = events.observe(counts, F.count("*").alias("all"), F.count_if("readable").alias("readable"))

@@ -43,7 +43,7 @@ def as_seen_by_runs(tables: EventTables, run_dates: Sequence[date], hindsight: b
 def announced_periods(seen: EventTables, run_dates: Sequence[date]) -> IntervalIndex:
     """The undeleted periods announced on each run date, in whole seconds, each with its number of ``creates``."""
     announced = seen[CREATE].where(F.col("date").isin(*run_dates)).where("date = run_date")
-    kept = never_deleted(announced, seen[DELETE], "run_date").select("run_date", "operating_period_id", "start", "finish")
+    kept = never_deleted(announced, seen[DELETE], "run_date").drop("created_at", "date", "organization_id")
     periods = whole_seconds(kept).groupBy(*kept.columns).agg(F.count("*").alias("creates"))
     return IntervalIndex(periods, "start", "finish", ["run_date"])
 

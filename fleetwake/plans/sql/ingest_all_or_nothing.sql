@@ -2,7 +2,7 @@
 WITH counts AS (
     SELECT night::DATE AS date,
         (SELECT count(*) FROM event_lines WHERE starts_with(object_key, 'data/' || night::DATE)) AS line_count,
-        (SELECT count(*) FROM source_lines s WHERE s.date = night AND reason IN ('not_json', 'wrong_type')) AS malformed,
+        (SELECT count(*) FROM source_lines s WHERE s.date = night AND reason <> 'no_event') AS malformed,
         (SELECT count(*) FROM source_lines s WHERE s.date = night AND reason IS NULL) AS accepted
     FROM generate_series(DATE '2019-06-01', DATE '2019-06-04', INTERVAL 1 DAY) nights(night)
 )

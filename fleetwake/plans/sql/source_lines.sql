@@ -1,7 +1,7 @@
 -- The delivered lines that are not blank, with their fields and the reason why they are no event.
 WITH documents AS (
     SELECT *,
-        CASE WHEN regexp_matches(object_key, '^data/\d{4}-\d\d-\d\d') THEN try_cast(object_key[6:15] AS DATE) END AS date,
+        if(regexp_matches(object_key, '^data/\d{4}-\d\d-\d\d'), try_cast(object_key[6:15] AS DATE), NULL) AS date,
         CASE WHEN json_valid(line) THEN CASE WHEN json_type(line) = 'OBJECT' THEN line::JSON END END AS document
     FROM event_lines
     WHERE starts_with(object_key, 'data/') AND trim(line, ' ') <> ''

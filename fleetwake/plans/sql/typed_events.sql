@@ -2,7 +2,8 @@
 -- uses: source_lines, lake_rows
 WITH known AS (
     SELECT * REPLACE (
-        if(event IN ('create', 'delete'), start, NULL) AS start, if(event IN ('create', 'delete'), finish, NULL) AS finish,
+        if(event IN ('create', 'delete'), start, NULL) AS start,
+        if(event IN ('create', 'delete'), finish, NULL) AS finish,
         if(event = 'update', lat, NULL) AS lat, if(event = 'update', lng, NULL) AS lng)
     FROM (
         SELECT 'source' AS origin, * FROM source_lines WHERE reason IS NULL

@@ -1,13 +1,15 @@
 """Audits of what the source delivers and of what the tables hold."""
 
-from fleetwake.quality.audits import (
-    event_quality_report,
-    position_spikes,
-    reconcile_raw_with_tables,
-    registration_anomalies,
+from fleetwake.quality.audits import event_quality_report, reconcile_raw_with_tables, registration_anomalies
+from fleetwake.quality.deliveries import (
+    late_event_report,
+    quarantine_bad_lines,
+    redelivered_objects,
+    source_delivery_report,
+    stale_run_dates,
 )
-from fleetwake.quality.deliveries import late_event_report, quarantine_bad_lines, source_delivery_report
 from fleetwake.quality.drift import discover_event_schema, flatten_drifting_payloads
+from fleetwake.quality.trackers import position_spikes, tracker_fault_report, vehicle_id_variants
 
 __all__ = [
     "discover_event_schema",
@@ -17,6 +19,10 @@ __all__ = [
     "position_spikes",
     "quarantine_bad_lines",
     "reconcile_raw_with_tables",
+    "redelivered_objects",
     "registration_anomalies",
     "source_delivery_report",
+    "stale_run_dates",
+    "tracker_fault_report",
+    "vehicle_id_variants",
 ]

@@ -8,15 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.analytics.duty import OFF, ON, duty_timeline
-from fleetwake.analytics.movement import MAX_PLAUSIBLE_MPS, fix_timeline, leg_seconds
-from fleetwake.functions.geo import is_on_map, meters_to
-from fleetwake.functions.times import seconds_between, whole_seconds
+from fleetwake.functions.geo import is_on_map
+from fleetwake.functions.times import whole_seconds
 from fleetwake.operators.frames import distinct_dates, local_rows, sum_or_zero, union_all
 from fleetwake.plans.normalize import stack_events, table_rows
 from fleetwake.schemas import CREATE, DELETE, EVENT_TYPES, UPDATE
-from fleetwake.sources.tables import read_duty_events, read_event_tables, read_table, read_updates
-
-MIN_SPIKE_METERS = 200
+from fleetwake.sources.tables import read_duty_events, read_event_tables, read_table
 
 
 def reconcile_raw_with_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,13 +74,3 @@ def registration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     previous_at = F.col("previous.event_at").alias("previous_at")
     found = events.select("vehicle_id", "event_at", F.explode(anomalies).alias("anomaly"), previous_at)
     return found.dropna(subset="anomaly")
-
-
-def position_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Single fixes that a vehicle can neither have reached nor left: both legs are long and implausibly fast."""
-    linked = fix_timeline(read_updates(spark, data_dir)).with_neighbours(following=True)
-    spikes = linked.withColumns({"meters_in": meters_to("previous"), "meters_out": meters_to("next")})
-    durations = {"meters_in": leg_seconds(), "meters_out": seconds_between("updated_at", "next.updated_at")}
-    for meters, seconds in durations.items():
-        spikes = spikes.where((F.col(meters) > MIN_SPIKE_METERS) & (F.col(meters) / seconds > MAX_PLAUSIBLE_MPS))
-    return spikes.drop("previous", "next")

@@ -7,14 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetwake.functions.times import dates_between, day_of
+from fleetwake.functions.times import dates_between, day_of, whole_seconds
 from fleetwake.operators.frames import local_rows, on_all_cores, sum_or_zero, union_all, with_column_once
+from fleetwake.operators.intervals import IntervalIndex
+from fleetwake.operators.skew import Lookup
 from fleetwake.plans.ingest import parse_lines
 from fleetwake.plans.normalize import rejection_reason, stack_events
-from fleetwake.schemas import REJECTED_LINE
+from fleetwake.plans.operations import never_deleted
+from fleetwake.plans.positions import position_timeline
+from fleetwake.schemas import CREATE, DELETE, DEREGISTER, REGISTER, REJECTED_LINE, UPDATE
 from fleetwake.sources.folders import DatedFolder
 from fleetwake.sources.objects import is_delivered, key_date, landed_late
-from fleetwake.sources.scratch import scratch_folder
+from fleetwake.sources.scratch import materialize, scratch_folder
 from fleetwake.sources.tables import read_event_tables, read_table
 
 
@@ -39,6 +43,22 @@ def source_delivery_report(
     )
 
 
+def redelivered_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source objects that repeat an earlier one line for line under another key, and so double its events.
+
+    Objects are compared by a 128-bit fingerprint of their numbered lines. The original is the first to land.
+    """
+    lines = read_table(spark, data_dir, "event_lines").where(is_delivered())
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "line_no", "line")) for half in (0, 1)]
+    content = [F.count("*").alias("line_count"), F.struct(*halves).alias("fingerprint")]
+    objects = materialize(lines.groupBy("object_key").agg(F.max("landed_at").alias("landed_at"), *content))
+    same = ["line_count", "fingerprint"]
+    first = F.min_by("object_key", F.struct("landed_at", "object_key")).alias("original_key")
+    originals = objects.groupBy(*same).agg(first, F.count("*").alias("deliveries")).where("deliveries > 1")
+    repeats = Lookup.of(originals, same).join(objects).where("object_key != original_key")
+    return repeats.select("object_key", "landed_at", "line_count", "original_key")
+
+
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every delivered line that cannot reach an event table to a quarantine table, and return that.
 
@@ -62,3 +82,29 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Window.partitionBy("table_name")
     share = F.sum("events").over(table.orderBy("lag_days")) / F.sum("events").over(table)
     return lags.withColumn("cumulative_share", share)
+
+
+def stale_run_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run dates whose analytics later deliveries have overtaken, so that they are worth running again.
+
+    A date's ``withdrawn_periods`` were first deleted on a later date. ``late_duty_events`` came later but
+    fall into one of its periods. Its ``displaced_positions`` now follow a position that came later.
+    """
+    tables = read_event_tables(spark, data_dir)
+    withdrawals = tables[DELETE].groupBy("operating_period_id").agg(F.min("date").alias("delivered"))
+    withdrawn = tables[CREATE].select("operating_period_id", "date").distinct().join(withdrawals, "operating_period_id")
+
+    periods = whole_seconds(never_deleted(tables[CREATE], tables[DELETE]).select("date", "start", "finish")).distinct()
+    duty = whole_seconds(stack_events({kind: tables[kind] for kind in (REGISTER, DEREGISTER)}))
+    moments = duty.groupBy("event_at", F.col("date").alias("delivered")).count()
+    inside = IntervalIndex(periods, "start", "finish").join(moments, "event_at").drop("start", "finish").distinct()
+
+    displaced = position_timeline(tables[UPDATE]).with_neighbours().where("previous.date > date")
+    findings = union_all(
+        [
+            withdrawn.where("delivered > date").selectExpr("date", "1 AS withdrawn_periods"),
+            inside.where("delivered > date").selectExpr("date", "count AS late_duty_events"),
+            displaced.selectExpr("date", "1 AS displaced_positions"),
+        ]
+    )
+    return findings.groupBy("date").agg(*[sum_or_zero(name).alias(name) for name in findings.columns[1:]])

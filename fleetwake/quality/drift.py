@@ -144,6 +144,8 @@ def flatten_drifting_payloads(
     staged = read_update_payloads(spark, folder)
     fields = _payload_fields(staged)
     filled = F.map_from_arrays(F.lit(list(fields)), F.array(*[F.count(_value_of(field)) for field in fields.values()]))
-    days = staged.groupBy("date").agg(F.count("*").alias("row_count"), filled.cast("map<string, bigint>").alias("filled"))
+    days = staged.groupBy("date").agg(
+        F.count("*").alias("row_count"), filled.cast("map<string, bigint>").alias("filled")
+    )
     columns = days.select("date", "row_count", F.explode("filled").alias("column_name", "filled_rows"))
     return columns.select("date", "column_name", "row_count", "filled_rows")

@@ -43,7 +43,7 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def batch_bytes(spark: SparkSession) -> int:
     """The size of the files that a stream takes into one batch."""
-    return int(spark.conf.get(BATCH_BYTES, str(64 * 1024**3)))
+    return int(spark.conf.get(BATCH_BYTES, str(1024**4)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, and not a folder, lies at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches the glob ``pattern``."""
     file_system, location = _locate(spark, pattern)

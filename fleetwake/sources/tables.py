@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from fleetwake.schemas import EVENT_TYPES, INPUT_TABLES, EventType
 from fleetwake.session import batch_bytes
@@ -28,10 +29,13 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table of :func:`read_table` as a stream of its files, present and future."""
-    schema = INPUT_TABLES[name]
-    # A file stream takes a single file only if it is named by a glob.
-    pattern = f"{data_dir}/{{{_entry_name(spark, data_dir, name)}}}"
-    return file_stream(spark).schema(schema).parquet(pattern).select(*schema.names)
+    schema, entry = INPUT_TABLES[name], _entry_name(spark, data_dir, name)
+    if files.is_file(spark, f"{data_dir}/{entry}"):
+        # A file stream takes a single file only if it is named by a glob.
+        entry = f"{{{entry}}}"
+    # Columns that may come from folder names go last, where Spark puts them once such folders appear.
+    stored = StructType(sorted(schema, key=lambda field: field.name if field.name in ("date", "event") else ""))
+    return file_stream(spark).schema(stored).parquet(f"{data_dir}/{entry}").select(*schema.names)
 
 
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:

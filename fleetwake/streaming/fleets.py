@@ -29,7 +29,8 @@ def stream_active_vehicles(
     result = DailyResult(spark, output, _WINDOWS, _window_totals)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(F.window("updated_at", "15 minutes", "5 minutes"), "organization_id", "vehicle_id").count()
+        window = F.window("updated_at", "15 minutes", "5 minutes")
+        counts = batch.groupBy(window, "organization_id", "vehicle_id").count()
         dated = counts.withColumns({"window_start": F.col("window.start"), "day": day_of("window.start")})
         result.absorb(dated.drop("window"), batch_id)
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetwake.functions.times import day_of
 from fleetwake.operators.frames import distinct_dates
-from fleetwake.plans.ingest import parse_lines
+from fleetwake.plans.ingest import parse_for_lake
 from fleetwake.plans.normalize import rejection_reason, stack_events, table_rows
 from fleetwake.schemas import EVENT_TYPES
 from fleetwake.sources.folders import DatedFolder
@@ -31,7 +31,7 @@ def _appender(rows: DataFrame, folder: DatedFolder) -> DataStreamWriter:
 
 def ingest_continuously(lines: DataFrame, storage: Storage, interval: str | None = None) -> None:
     """Append a stream of source lines to the raw lake, each under its object's run date, and bad ones to quarantine."""
-    parsed = parse_lines(lines.withColumn("date", key_date()).dropna(subset="date"))
+    parsed = parse_for_lake(lines.withColumn("date", key_date()).dropna(subset="date"))
     writers = {
         "raw": _appender(parsed.where(F.col("reason").isNull()), storage.raw),
         "rejected_lines": _appender(parsed.dropna(subset="reason"), storage.rejected_lines),

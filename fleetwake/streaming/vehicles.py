@@ -11,12 +11,12 @@ from pyspark.sql.types import StructType
 
 from fleetwake.analytics.movement import SILENCE_SECONDS, valid_reports
 from fleetwake.functions.times import day_of, seconds, seconds_between, time_of_second
-from fleetwake.operators.frames import distinct_dates, sum_or_zero, union_all
+from fleetwake.operators.frames import sum_or_zero, union_all
 from fleetwake.operators.skew import HotKeys
 from fleetwake.operators.timeline import Timeline
 from fleetwake.plans.positions import driven_since, usable_positions
 from fleetwake.sources.folders import DatedFolder
-from fleetwake.sources.scratch import scratch_folder
+from fleetwake.sources.scratch import materialize_with, scratch_folder
 from fleetwake.sources.snapshots import SnapshotTable
 from fleetwake.sources.tables import stream_table
 from fleetwake.streaming.by_day import DailyResult
@@ -24,10 +24,11 @@ from fleetwake.streaming.running import run_batches
 
 FIRST_POSITION_SECONDS = 300
 
-_LATEST = "vehicle_id string, updated_at timestamp_ntz, lat double, long double, organization_id string, fixes_seen bigint"
+_LATEST = """vehicle_id string, updated_at timestamp_ntz, lat double, long double,
+    organization_id string, fixes_seen bigint"""
 _DISTANCES = "vehicle_id string, date date, positions bigint, driven_meters double"
 _DAY_TRACKS = f"{_DISTANCES}, first_lat double, first_long double, last_lat double, last_long double"
-_SPELLS = "vehicle_id string, first_at timestamp_ntz, last_at timestamp_ntz, updates bigint, silence_seconds double"
+_SPELLS = "vehicle_id string, first_at timestamp_ntz, last_at timestamp_ntz, updates bigint"
 _FIRST_POSITIONS = "vehicle_id string, registed_at timestamp_ntz, first_update_at timestamp_ntz, silent boolean"
 
 
@@ -69,7 +70,7 @@ def _measure_days(positions: DataFrame) -> DataFrame:
 
 
 def _join_days(tracks: DataFrame, touched: Sequence[date]) -> DataFrame:
-    """The distances per vehicle and run date, legs between days included, and whether they depend on ``touched`` days."""
+    """Distances per vehicle and run date, legs between days included, and whether they rest on ``touched`` days."""
     end = F.when(F.col("last_lat").isNotNull(), F.expr("struct(last_lat AS lat, last_long AS long, day)"))
     # A vehicle has one row per day and run date here, so the calendar bounds this window.
     earlier = Window.partitionBy("vehicle_id").orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1)
@@ -95,9 +96,9 @@ def stream_driven_distance(
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         touched = tracks.absorb(batch, batch_id)
-        distances = _join_days(tracks.read(), touched)
-        changed = distances.where(F.col("date").isin(distinct_dates(distances.where("touched"))))
-        table.overwrite_partitions(changed.hint("rebalance", "date"))
+        changed_dates = F.collect_set(F.when(F.col("touched"), F.col("date")))
+        distances, dates = materialize_with(_join_days(tracks.read(), touched), changed_dates)
+        table.overwrite_partitions(distances.where(F.col("date").isin(dates)).hint("rebalance", "date"))
 
     positions = usable_positions(stream_table(spark, data_dir, "update_events"))
     run_batches(positions.withColumn("day", day_of("updated_at")), absorb, output, interval)
@@ -114,33 +115,34 @@ def _spells_of(reports: DataFrame) -> DataFrame:
     return timeline.runs(_is_close_after("updated_at", "previous.updated_at"), totals).rows()
 
 
-def _merge_spells(spells: DataFrame) -> DataFrame:
-    """Join the spells that overlap or follow each other closely, and add the silence after each."""
-    # Stored spells lie ten minutes apart, and so do a batch's, so no vehicle can have many and none is sliced.
-    timeline = Timeline(["vehicle_id"], spells).with_running("reached", F.max, F.col("last_at"))
+def _merge_spells(spells: DataFrame, *keys: str) -> Timeline:
+    """Join the spells that overlap or follow each other closely."""
+    # The spells of one batch lie ten minutes apart, so no vehicle can have many and none needs slicing.
+    ordered = Timeline(keys, spells.select(*keys, "first_at", "last_at", "updates"))
     totals = {"first_at": (F.min, "first_at"), "last_at": (F.max, "last_at"), "updates": (F.sum, "updates")}
-    merged = timeline.runs(_is_close_after("first_at", "previous.reached"), totals).with_neighbours(following=True)
-    return merged.select("vehicle_id", *totals, seconds_between("last_at", "next.first_at").alias("silence_seconds"))
+    covered = ordered.with_running("reached", F.max, F.col("last_at"))
+    return covered.runs(_is_close_after("first_at", "previous.reached"), totals)
 
 
 def stream_reporting_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep each vehicle's spells of reports at most ten minutes apart, with the silence after each, and return them.
+    """Keep each vehicle's spells of reports at most ten minutes apart, and return them with the silence after each.
 
-    The spells are the only state. Those that a batch extends or joins are withdrawn and replaced.
+    Only spells are stored, under the day on which they begin. Those that a batch extends or joins are withdrawn
+    and replaced. The parts of a spell on both sides of midnight are joined on reading, so a batch changes
+    no day but its own.
     """
     output = output or scratch_folder(spark, "reporting-sessions")
-    table = SnapshotTable(spark, f"{output}/result", _SPELLS)
+    result = DailyResult(spark, output, _SPELLS, lambda spells: _merge_spells(spells, "vehicle_id", "day").rows())
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        if table.last_step() != str(batch_id):
-            spells = union_all([table.read().drop("silence_seconds"), _spells_of(batch)])
-            table.replace(_merge_spells(spells), str(batch_id))
+        result.absorb(_spells_of(batch).withColumn("day", day_of("first_at")), batch_id)
 
     reports = stream_table(spark, data_dir, "update_events").select("vehicle_id", "updated_at").dropna()
     run_batches(reports, absorb, output, interval)
-    return table.read()
+    spells = _merge_spells(result.read(), "vehicle_id").with_neighbours(following=True)
+    return spells.withColumn("silence_seconds", seconds_between("last_at", "next.first_at")).drop("previous", "next")
 
 
 def _first_positions(events: DataFrame) -> DataFrame:

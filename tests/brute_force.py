@@ -10,7 +10,8 @@ Point = tuple[float, float]
 
 def haversine(one: Point, other: Point) -> float:
     lat_a, long_a, lat_b, long_b = map(math.radians, (*one, *other))
-    share = math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((long_b - long_a) / 2) ** 2
+    north, east = math.sin((lat_b - lat_a) / 2), math.sin((long_b - long_a) / 2)
+    share = north**2 + math.cos(lat_a) * math.cos(lat_b) * east**2
     return 2 * 6_371_000 * math.asin(math.sqrt(min(1.0, share)))
 
 

@@ -114,7 +114,11 @@ class _Fleet(random.Random):
         for prefix in (*days, "tmp/data/2019-06-01", "data/2019-02-30"):
             for landed in (datetime(2019, 6, 2, 0, 59, 59), datetime(2019, 6, 2, 1)):
                 for number in range(1, 60):
-                    yield f"{prefix}-{landed.hour}.jsonl", number, landed, self.line(not prefix.endswith("02"))
+                    line = self.line(malformed=not prefix.endswith("02"))
+                    yield f"{prefix}-{landed.hour}.jsonl", number, landed, line
+                    if prefix.endswith("04") and landed.hour:
+                        yield f"{prefix}-again.jsonl", number, landed, line
+                        yield f"{prefix}-reversed.jsonl", 60 - number, landed, line
 
 
 def odd_tables(seed: int) -> dict[str, list[tuple]]:

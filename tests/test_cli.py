@@ -15,8 +15,8 @@ from tests.comparing import rows_of
 @pytest.fixture
 def source(tmp_path) -> str:
     events = [
-        {"event": "update", "at": f"2019-06-01T08:0{minute}:00Z", "data": {"id": "van", "location": {"lat": 52, "lng": lng}}}
-        for minute, lng in enumerate((13.0, 13.01))
+        {"event": "update", "at": f"2019-06-01T08:0{minute}:00Z", "data": {"id": "van", "location": location}}
+        for minute, location in enumerate(({"lat": 52, "lng": 13.0}, {"lat": 52, "lng": 13.01}))
     ]
     (tmp_path / "source/data").mkdir(parents=True)
     (tmp_path / "source/data/2019-06-01.jsonl").write_text("\n".join(map(json.dumps, events)))

@@ -26,7 +26,8 @@ FIRST, SECOND, THIRD = (date(2019, 6, day) for day in (1, 2, 3))
 
 
 def _event(name: str, event_id: str, at: str, **data) -> str:
-    return json.dumps({"event": name, "on": "x", "at": f"2019-06-{at}", "organization_id": "north", "data": {"id": event_id, **data}})
+    envelope = {"event": name, "on": "x", "at": f"2019-06-{at}", "organization_id": "north"}
+    return json.dumps({**envelope, "data": {"id": event_id, **data}})
 
 
 def _period(name: str, period: str, start: str, finish: str) -> str:
@@ -81,7 +82,8 @@ def _source(spark, folder: Path) -> ObjectFolder:
 
 
 def _contents(storage: Storage) -> dict[str, Counter]:
-    layers = {"raw": storage.raw, "staging": storage.staging(UPDATE), "lines": storage.rejected_lines, "events": storage.rejected_events}
+    folders = [storage.raw, storage.staging(UPDATE), storage.rejected_lines, storage.rejected_events]
+    layers = dict(zip(("raw", "staging", "lines", "events"), folders))
     tables = {table: rows_of(storage.warehouse.read(table)) for table in WAREHOUSE_TABLES}
     return tables | {name: rows_of(folder.read()) for name, folder in layers.items()}
 
@@ -100,7 +102,8 @@ def loaded(spark, tmp_path_factory) -> Storage:
 
 
 def test_positions_are_measured_in_order_of_full_time_across_dates(loaded):
-    found = {(row.date, row.updated_at, row.lat): row.driven_meters for row in loaded.warehouse.read(POSITION_TABLE).collect()}
+    positions = loaded.warehouse.read(POSITION_TABLE).collect()
+    found = {(row.date, row.updated_at, row.lat): row.driven_meters for row in positions}
     assert found == pytest.approx(
         {
             (FIRST, datetime(2019, 6, 1, 8), 52.1): 0,
@@ -148,7 +151,8 @@ def test_a_repeated_day_changes_nothing_until_later_events_are_known(source, sto
     operations = storage.warehouse.read(OPERATION_TABLE)
     assert rows_of(operations) == {(FIRST, "owl", "night", datetime(2019, 6, 1, 22), datetime(2019, 6, 2, 1)): 1}
 
-    _deliver(Path(source.path), "data/2019-06-01-late.jsonl", [_period("delete", "night", "01T22:00:00Z", "02T02:00:00Z")])
+    withdrawal = _period("delete", "night", "01T22:00:00Z", "02T02:00:00Z")
+    _deliver(Path(source.path), "data/2019-06-01-late.jsonl", [withdrawal])
     run_day(source, storage, FIRST)
     assert storage.warehouse.read(OPERATION_TABLE).isEmpty()
 
@@ -167,7 +171,7 @@ def test_a_stopped_backfill_goes_on_from_its_files_alone(source, storage, loaded
 def test_an_event_load_is_tried_three_times_and_holds_back_the_analytics(source, storage, monkeypatch):
     attempts = Counter()
 
-    def failing_five_times(storage, event_name, run_date):
+    def failing_five_times(storage, event_name, run_date, strict):
         attempts[event_name] += 1
         if event_name == "register" and attempts[event_name] <= 5:
             raise OSError("storage is away")
@@ -190,6 +194,21 @@ def test_strict_ingest_of_a_malformed_day_writes_nothing(source, storage, tmp_pa
     assert not (tmp_path / "storage").exists()
 
 
+def test_a_strict_load_with_an_unreadable_time_writes_nothing(source, storage):
+    ingest_day(source, storage, FIRST)
+    with pytest.raises(ValueError, match="1 update events of 2019-06-01 have unreadable times"):
+        normalize_events(storage, "update", FIRST, strict=True)
+    assert not storage.staging(UPDATE).holds()
+
+
+def test_only_event_types_that_cannot_name_a_folder_are_set_aside(spark, storage, tmp_path):
+    storable, unstorable = ["x" * 249, "/" * 83, "..", " "], ["x" * 250, "/" * 84, "é" * 125, "a\0"]
+    _deliver(tmp_path, "data/2019-06-01.jsonl", [json.dumps({"event": name}) for name in storable + unstorable])
+    ingest_day(ObjectFolder(spark, str(tmp_path)), storage, FIRST)
+    assert rows_of(storage.raw.read(), "event") == Counter(zip(storable))
+    assert rows_of(storage.rejected_lines.read(), "reason") == {("unstorable_event",): len(unstorable)}
+
+
 def test_a_delivery_without_usable_events_of_a_type_leaves_that_type_alone(spark, source, storage, tmp_path):
     storage.warehouse.create_tables()
     ingest_day(source, storage, FIRST)
@@ -208,6 +227,6 @@ def test_a_delivery_without_usable_events_of_a_type_leaves_that_type_alone(spark
 def test_unknown_event_types_and_missing_columns_are_refused(spark, storage):
     with pytest.raises(ValueError, match="unknown event type 'Update'"):
         normalize_events(storage, "Update", FIRST)
-    columns = "event string, event_on string, event_at string, organization_id string, data struct<id: string>, date date"
+    columns = "event string, event_on string, event_at string, organization_id string, data struct<id: string>"
     with pytest.raises(ValueError, match="data.location.lat"):
         normalize_events(storage, "update", FIRST, local_rows(spark, [], columns))

@@ -31,7 +31,9 @@ def _accuracy(table) -> float:
 
 
 @pytest.mark.parametrize("data", ["sample", "odd"])
-@pytest.mark.parametrize(("job", "baseline"), [*(case[:2] for case in REGRESSIONS), ("predict_next_stop", "next_stop_baseline")])
+@pytest.mark.parametrize(
+    ("job", "baseline"), [*(case[:2] for case in REGRESSIONS), ("predict_next_stop", "next_stop_baseline")]
+)
 def test_every_held_out_row_gets_a_prediction(result, data_dir, baseline):
     predicted = [name for name in result.column_names if name.startswith("predicted_")]
     assert result.num_rows
@@ -58,7 +60,8 @@ def test_predictions_do_not_learn_from_held_out_days(job, result, spark, tmp_pat
         return row[1] is None or row[1] < datetime(2019, 5, 27)
 
     tables = odd_tables(seed=1)
-    shortened = {name: list(filter(is_kept, tables[name])) for name in ("update_events", "register_events", "deregister_events")}
+    names = ("update_events", "register_events", "deregister_events")
+    shortened = {name: list(filter(is_kept, tables[name])) for name in names}
     again = JOBS[job](spark, write_tables(tmp_path, **shortened)).toArrow()
     key, predicted = result.column_names[:2], [name for name in result.column_names if name.startswith("predicted_")]
     before, after = by_key(result, *key), by_key(again, *key)
@@ -103,7 +106,9 @@ def test_planted_misuse_and_faults_get_the_highest_scores(spark, tmp_path):
             for minute in range(600 if oddity == "hours" else 150):
                 north = (minute < 150) * abs(minute % 10 - 5) * pace * (4 if oddity == "distance" else 1)
                 jump = 0.2 if oddity == "position_jumps" and minute % 10 == 5 else 0
-                updates.append((vehicle, start + timedelta(minutes=minute), lat + north + jump, 13.4, start.date(), None))
+                time = start + timedelta(minutes=minute)
+                updates.append((vehicle, time, lat + north + jump, 13.4, start.date(), None))
     data_dir = write_tables(tmp_path, update_events=updates, register_events=registers, deregister_events=deregisters)
     flagged = score_unusual_vehicle_days(spark, data_dir).where("score > 4").collect()
-    assert {(row.vehicle_id, row.event_day.day, row.main_reason) for row in flagged} == {(name, 9, name) for name in planted}
+    assert {row.event_day.day for row in flagged} == {9}
+    assert {row.vehicle_id: row.main_reason for row in flagged} == {name: name for name in planted}

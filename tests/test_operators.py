@@ -12,10 +12,11 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from fleetwake.operators.clusters import with_cluster
 from fleetwake.operators.frames import local_rows
 from fleetwake.operators.graphs import grid_coordinates, grid_node, shortest_distances, with_component
 from fleetwake.operators.intervals import IntervalIndex
-from fleetwake.operators.proximity import near_pairs, nearest_neighbours, with_cluster
+from fleetwake.operators.proximity import near_pairs, nearest_neighbours
 from fleetwake.operators.quantiles import exact_quantiles
 from fleetwake.operators.skew import SALT, HotKeys, Lookup, repeat_rows, salted_join
 from tests.brute_force import connected_groups, haversine
@@ -43,7 +44,8 @@ def test_only_a_key_above_a_fair_share_is_hot_and_its_rows_are_spread(skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(strained_spark, skewed, how):
     right = local_rows(strained_spark, [(7, "a"), (7, "b"), (10, "c"), (None, "d")], "key bigint, name string")
-    assert rows_of(salted_join(skewed, right, HotKeys.find(skewed, "key"), how)) == rows_of(skewed.join(right, "key", how))
+    salted = salted_join(skewed, right, HotKeys.find(skewed, "key"), how)
+    assert rows_of(salted) == rows_of(skewed.join(right, "key", how))
 
 
 def test_lookup_is_broadcast_only_below_the_size_limit(spark, strained_spark, capsys):
@@ -61,17 +63,20 @@ def test_repeat_rows(strained_spark):
 @pytest.mark.parametrize("session", ["spark", "strained_spark"])
 def test_intervals_from_no_length_to_centuries(request, session):
     spark, chance = request.getfixturevalue(session), random.Random(4)
-    instants = [datetime(2019, 6, 1) + timedelta(seconds=sign * 7.3**power) for power in range(-1, 12) for sign in (-1, 1)]
-    instants.append(None)
+    offsets = [timedelta(seconds=sign * 7.3**power) for power in range(-1, 12) for sign in (-1, 1)]
+    instants = [*(datetime(2019, 6, 1) + offset for offset in offsets), None]
     intervals, spans = ([(number, *chance.choices(instants, k=2)) for number in range(size)] for size in (12, 80))
-    index = IntervalIndex(local_rows(spark, intervals, "i int, start timestamp_ntz, finish timestamp_ntz"), "start", "finish")
+    indexed = local_rows(spark, intervals, "i int, start timestamp_ntz, finish timestamp_ntz")
+    index = IntervalIndex(indexed, "start", "finish")
     frame = local_rows(spark, spans, "s int, begin timestamp_ntz, end timestamp_ntz")
 
     proper = [(i, start, finish) for i, start, finish in intervals if start and finish and start <= finish]
-    inside = Counter((s, i) for s, begin, _ in spans for i, start, finish in proper if begin and start <= begin <= finish)
+    inside = Counter((s, i) for s, at, _ in spans for i, start, finish in proper if at and start <= at <= finish)
     assert rows_of(index.join(frame, "begin"), "s", "i") == inside
-    assert rows_of(index.outside(frame, "begin"), "s") == Counter((s,) for s, *_ in spans if s not in dict(inside.keys()))
-    assert rows_of(index.overlapping(frame.where("begin <= coalesce(end, begin)"), "begin", "end"), "s", "i") == Counter(
+    covered = {s for s, _ in inside}
+    assert rows_of(index.outside(frame, "begin"), "s") == Counter((s,) for s, *_ in spans if s not in covered)
+    overlapping = index.overlapping(frame.where("begin <= coalesce(end, begin)"), "begin", "end")
+    assert rows_of(overlapping, "s", "i") == Counter(
         (s, i)
         for s, begin, end in spans
         for i, start, finish in proper
@@ -87,7 +92,8 @@ def test_exact_quantiles_of_spread_bunched_and_equal_values(spark):
         "equal": [3.0] * 10,
         "single": [4.0],
     }
-    rows = local_rows(spark, [(key, value) for key, values in groups.items() for value in values], "key string, value double")
+    pairs = [(key, value) for key, values in groups.items() for value in values]
+    rows = local_rows(spark, pairs, "key string, value double")
     shares = {"middle": Fraction(1, 2), "high": Fraction(9, 10), "top": Fraction(1)}
     assert rows_of(exact_quantiles(rows, ["key"], "value", shares)) == Counter(
         (key, *(sorted(values)[math.ceil(share * len(values)) - 1] for share in shares.values()))
@@ -96,13 +102,16 @@ def test_exact_quantiles_of_spread_bunched_and_equal_values(spark):
 
 
 def _edge_frame(spark, edges):
-    frame = local_rows(spark, [(*one, *other, weight) for one, other, weight in edges], "a int, b int, c int, d int, weight long")
-    return frame.select(grid_node(frame.a, frame.b).alias("source"), grid_node(frame.c, frame.d).alias("target"), "weight")
+    rows = [(*one, *other, weight) for one, other, weight in edges]
+    frame = local_rows(spark, rows, "a int, b int, c int, d int, weight long")
+    ends = frame.select(grid_node(frame.a, frame.b), grid_node(frame.c, frame.d), "weight")
+    return ends.toDF("source", "target", "weight")
 
 
 def test_components_follow_chains_through_tiles_of_every_size(strained_spark):
     chance = random.Random(8)
-    chains = [[(row, column) for column in range(-reach, reach, reach // 50)] for row, reach in enumerate((50, 900, 340_000))]
+    reaches = enumerate((50, 900, 340_000))
+    chains = [[(row, column) for column in range(-reach, reach, reach // 50)] for row, reach in reaches]
     edges = [(*pair, 1) for chain in chains for pair in pairwise(chain) if chance.random() < 0.99]
     cells = [(9, 9), *(cell for chain in chains for cell in chain)]
     nodes = local_rows(strained_spark, cells, "a int, b int").withColumn("node", grid_node(F.col("a"), F.col("b")))
@@ -127,7 +136,8 @@ def test_shortest_paths_may_leave_a_tile_and_come_back(strained_spark):
 
 
 def _point_frame(spark, points):
-    return local_rows(spark, [(0, number, *point) for number, point in enumerate(points)], "key int, id int, lat double, long double")
+    rows = [(0, number, *point) for number, point in enumerate(points)]
+    return local_rows(spark, rows, "key int, id int, lat double, long double")
 
 
 @pytest.fixture(scope="module")
@@ -143,8 +153,9 @@ def points() -> list[tuple[float, float]]:
 
 
 def test_near_pairs(strained_spark, points):
-    found = rows_of(near_pairs(_point_frame(strained_spark, points), ["key"], "id", 100.0), "id", "other.id")
-    assert found == Counter((a, b) for a, b in combinations(range(len(points)), 2) if haversine(points[a], points[b]) <= 100)
+    found = rows_of(near_pairs(_point_frame(strained_spark, points), ["key"], "id", 100.0), "id", "other_id")
+    pairs = combinations(range(len(points)), 2)
+    assert found == Counter((a, b) for a, b in pairs if haversine(points[a], points[b]) <= 100)
 
 
 def test_nearest_neighbours(strained_spark, points):
@@ -154,7 +165,7 @@ def test_nearest_neighbours(strained_spark, points):
         ranked = sorted((round(meters), other_id) for meters, other_id in distances if meters <= 5000)
         wanted.update((number, place, other_id) for place, (_, other_id) in enumerate(ranked[:3], 1))
     found = nearest_neighbours(_point_frame(strained_spark, points), ["key"], "id", 3, 5000.0)
-    assert rows_of(found, "id", "place", "other.id") == wanted
+    assert rows_of(found, "id", "place", "other_id") == wanted
 
 
 def test_clusters_of_crowds_that_just_touch_or_just_miss(strained_spark, points):

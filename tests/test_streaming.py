@@ -55,7 +55,10 @@ def interrupted_runs(spark, tmp_path_factory):
     session = spark.newSession()
     session.conf.set(BATCH_BYTES, "1")
     with ThreadPoolExecutor(max_workers=5) as pool:
-        yield {job: pool.submit(_run_in_instalments, session, job, tmp_path_factory.mktemp(job)) for job in streaming.__all__}
+        yield {
+            job: pool.submit(_run_in_instalments, session, job, tmp_path_factory.mktemp(job))
+            for job in streaming.__all__
+        }
 
 
 @pytest.mark.parametrize("name", streaming.__all__)

@@ -17,7 +17,10 @@ from tests.comparing import rows_of
 _CHANCE = random.Random(2)
 # Values change rarely, so that runs and the gaps between marked rows are longer than a slice.
 TRACKS = {
-    key: [(time, (time // 700) % 3 if _CHANCE.random() < 0.98 else 9) for time in sorted(_CHANCE.sample(range(3000), size))]
+    key: [
+        (time, (time // 700) % 3 if _CHANCE.random() < 0.98 else 9)
+        for time in sorted(_CHANCE.sample(range(3000), size))
+    ]
     for key, size in (("hot", 600), ("warm", 150), ("cold", 30), ("single", 1))
 }
 

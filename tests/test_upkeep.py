@@ -24,7 +24,11 @@ from tests.comparing import assert_same_rows, data_files, expected, rows_of
 from tests.made_up import write_tables
 
 FIRST, SECOND, THIRD = (date(2019, 5, day) for day in (1, 2, 3))
-REPORTS = [("van", datetime(2019, 5, day, 8, minute), 52.0 + day, 13.0 + minute, date(2019, 5, day), None) for day in (1, 2, 3) for minute in (0, 1)]
+REPORTS = [
+    ("van", datetime(2019, 5, day, 8, minute), 52.0 + day, 13.0 + minute, date(2019, 5, day), None)
+    for day in (1, 2, 3)
+    for minute in (0, 1)
+]
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
@@ -51,7 +55,10 @@ def test_merging_goes_on_after_the_last_merged_date(spark, tmp_path, monkeypatch
 
 
 def test_merging_late_or_repeated_dates_never_undoes_a_newer_change(spark, tmp_path):
-    creates = [("p", datetime(2019, 5, 1, 9), None, None, FIRST, "new"), ("p", datetime(2019, 5, 1, 7), None, None, THIRD, "old")]
+    creates = [
+        ("p", datetime(2019, 5, 1, 9), None, None, FIRST, "new"),
+        ("p", datetime(2019, 5, 1, 7), None, None, THIRD, "old"),
+    ]
     deletes = [("p", datetime(2019, 5, 1, 8), None, None, SECOND, None)]
     data_dir = write_tables(tmp_path, create_events=creates, delete_events=deletes)
     changes = state.period_changes(*read_period_events(spark, data_dir))
@@ -113,11 +120,17 @@ def test_exported_tracks_are_geojson_features_in_folders_by_day(spark, tmp_path)
 
 
 def test_dates_with_different_payload_columns_read_as_one_table(spark, tmp_path):
-    payloads = {FIRST: {"speed": 3, "seats": 4, "tags": ["a"]}, SECOND: {"speed": "fast", "Speed": True, "fuel": {"left": 0.5}}}
+    payloads = {
+        FIRST: {"speed": 3, "seats": 4, "tags": ["a"]},
+        SECOND: {"speed": "fast", "Speed": True, "fuel": {"left": 0.5}},
+    }
     lines = [(f"data/{day}.jsonl", json.dumps({"event": "update", "data": data})) for day, data in payloads.items()]
     source = LineTable(local_rows(spark, lines, "object_key string, line string"))
     for run_date in (FIRST, SECOND, THIRD):
         stage_update_payloads(source, str(tmp_path), run_date)
     staged = read_update_payloads(spark, str(tmp_path)).drop("event_at", "organization_id")
     assert staged.columns == ["date", "Speed", "fuel.left", "seats", "speed#2", "tags"]
-    assert sorted(staged.collect()) == [(FIRST, None, None, 4.0, "3.0", '["a"]'), (SECOND, True, 0.5, None, "fast", None)]
+    assert sorted(staged.collect()) == [
+        (FIRST, None, None, 4.0, "3.0", '["a"]'),
+        (SECOND, True, 0.5, None, "fast", None),
+    ]
