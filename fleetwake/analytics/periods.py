@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.analytics.duty import duty_sessions, fleet_size_timeline
-from fleetwake.functions.times import seconds_between, whole_seconds
+from fleetwake.functions.times import second_number, seconds_between, time_of_second, whole_seconds
 from fleetwake.operators.frames import sum_or_zero, union_all
 from fleetwake.operators.intervals import IntervalIndex
+from fleetwake.operators.skew import HotKeys, join_where
+from fleetwake.operators.timeline import Timeline
 from fleetwake.plans.operations import EventTables, announced_periods, as_seen_by_runs, duty_times, never_deleted
-from fleetwake.plans.positions import last_positions, measured_positions
+from fleetwake.plans.positions import driven_since, last_positions, measured_positions, usable_positions
 from fleetwake.schemas import CREATE, UPDATE
-from fleetwake.sources.scratch import materialize
+from fleetwake.sources.scratch import materialize, materialize_with
 from fleetwake.sources.tables import read_duty_events, read_event_tables, read_period_events, read_updates
 
 
@@ -60,18 +62,31 @@ def operation_spans(tables: EventTables, run_date: date) -> DataFrame:
 
 
 def operating_period_distance(spark: SparkSession, data_dir: str, run_date: date = date(2019, 5, 22)) -> DataFrame:
-    """How far each vehicle drove during each period of one run date that the operations table maps it to."""
+    """How far each vehicle drove during each period of one run date that the operations table maps it to.
+
+    The bounds of a vehicle's spans are sorted in among its positions and cut them into stretches. A position
+    is summed once, into its stretch, however many overlapping spans it lies in.
+    """
     tables = read_event_tables(spark, data_dir)
-    spans = materialize(operation_spans(tables, run_date))
-    index = IntervalIndex(spans, "operation_start", "operation_finish", ["vehicle_id"])
+    extent = F.struct(F.min(second_number("operation_start")), F.max(second_number("operation_finish")) + 1)
+    spans, (first, last) = materialize_with(operation_spans(tables, run_date), extent)
     updates, updated_at = tables[UPDATE], F.col("updated_at")
-    needed = [
-        updates.where(updated_at.between(index.lower_bound, index.upper_bound)),
-        last_positions(updates.where(updated_at < index.lower_bound)),
-    ]
-    driven = index.join(whole_seconds(measured_positions(union_all(needed))), "updated_at")
-    totals = [sum_or_zero("copies").alias("positions"), sum_or_zero("driven_meters").alias("driven_meters")]
-    return union_all([spans, driven]).groupBy(*spans.columns).agg(*totals)
+    begin, end = time_of_second(first or 0), time_of_second(last or 0)
+    during = updates.where(updated_at.between(begin, end))
+    cuts = spans.selectExpr("vehicle_id", "stack(2, operation_start, operation_finish + INTERVAL 1 SECOND) updated_at")
+    rows = union_all([usable_positions(during), last_positions(updates.where(updated_at < begin)), cuts])
+
+    is_cut = F.col("lat").isNull()
+    stretches = (
+        Timeline.of(rows, HotKeys.find(during, "vehicle_id"))
+        .with_latest(cut=is_cut, previous=~is_cut)
+        .where(~is_cut)
+        .groupBy("vehicle_id", F.col("cut.updated_at").alias("cut_at"))
+        .agg(F.sum("copies").alias("positions"), F.sum(driven_since("previous")).alias("driven_meters"))
+    )
+    is_within = F.expr("operation_start <= cut_at AND cut_at <= operation_finish")
+    totals = [sum_or_zero(name).alias(name) for name in ("positions", "driven_meters")]
+    return join_where(spans, stretches, ["vehicle_id"], "left", is_within).groupBy(*spans.columns).agg(*totals)
 
 
 def average_distance_per_period(spark: SparkSession, data_dir: str) -> DataFrame:

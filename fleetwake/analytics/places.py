@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwake.analytics.movement import SILENCE_SECONDS, fix_timeline, fixes, stop_timeline
@@ -25,6 +25,9 @@ MIN_REGION_FIXES = 100
 
 _REGION = ["region_lat", "region_long"]
 
+# From a standby point's region and number to its lat, long and number of fixes.
+_Centres = dict[tuple[int, int, int], tuple[float, float, int]]
+
 
 def position_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixes, vehicles and days with activity per map cell, at three zoom levels."""
@@ -137,10 +140,10 @@ def _mean_positions(located: DataFrame, *groups: Column) -> DataFrame:
     return located.groupBy(*_REGION, *groups).agg(*means)
 
 
-def _move_points(located: DataFrame, centres: dict[tuple[int, int, int], Row], points: int) -> DataFrame:
+def _move_points(located: DataFrame, centres: _Centres, points: int) -> DataFrame:
     """One k-means step: the mean position of the fixes nearest to each point that has any."""
     numbers = range(1, points + 1)
-    places = {key: (centre.lat, centre.long) for key, centre in centres.items()}
+    places = {key: (lat, long) for key, (lat, long, _) in centres.items()}
     regions = [
         (lat, long, math.cos(math.radians(lat + 0.5)), *(places.get((lat, long, number)) for number in numbers))
         for lat, long, point_no in centres
@@ -164,11 +167,12 @@ def standby_points(spark: SparkSession, data_dir: str, points: int = 4, iteratio
     positions = materialize(fixes(read_updates(spark, data_dir)).select("lat", "long"))
     located = positions.selectExpr("int(floor(lat)) AS region_lat", "int(floor(long)) AS region_long", "*")
 
-    def by_point(rows: DataFrame) -> dict[tuple[int, int, int], Row]:
-        return {row[:3]: row for row in rows.select(*_REGION, "point_no", "lat", "long", "fixes").collect()}
+    def by_point(rows: DataFrame) -> _Centres:
+        return {row[:3]: row[3:] for row in rows.select(*_REGION, "point_no", "lat", "long", "fixes").collect()}
 
     centres = by_point(_fullest_cells(located, points))
     for _ in range(iterations):
-        centres |= by_point(_move_points(located, centres, points))
+        deserted = {key: (lat, long, 0) for key, (lat, long, _) in centres.items()}
+        centres = deserted | by_point(_move_points(located, centres, points))
     columns = "region_lat int, region_long int, point_no int, lat double, long double, fixes bigint"
-    return local_rows(spark, centres.values(), columns)
+    return local_rows(spark, [key + centre for key, centre in centres.items()], columns)

@@ -51,17 +51,25 @@ def _type_checks(kind: DataType, path: str = "") -> Iterator[str]:
         yield f"(left(schema_of_variant(_leaves{path}), 2) IN ({allowed})) IS NOT FALSE"
 
 
+def _typed(kind: DataType, value: str) -> str:
+    if not isinstance(kind, StructType):
+        return f"try_cast({value} AS {kind.simpleString()})"
+    members = ", ".join(f"{_typed(field.dataType, f'{value}.{field.name}')} AS `{field.name}`" for field in kind)
+    return f"if({value} IS NULL, NULL, struct({members}))"
+
+
 def with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Read each ``line`` by a ``schema`` of strings, doubles and structs, adding ``fields`` and ``fits``.
+    """Read each ``line`` by a ``schema`` of strings, doubles and structs, adding a column for each field.
 
-    ``fields`` is null unless the line is exactly one standard JSON object. That object ``fits`` if every field
+    ``is_object`` tells whether the line is exactly one standard JSON object. That object ``fits`` if every field
     of the schema is absent, null or of its JSON type. Other fields may occur, and can be read from ``document``.
     """
     untyped = _with_variant_leaves(schema).simpleString()
     leaves = F.when(F.expr(_HAS_ONE_VALUE), F.try_variant_get("_pair", "$[0]", untyped))
     return with_column_once(_with_pair(lines), "_leaves", leaves).select(
         *lines.columns,
-        F.col("_leaves").try_cast(schema).alias("fields"),
+        *[F.expr(_typed(field.dataType, f"_leaves.{field.name}")).alias(field.name) for field in schema],
+        F.col("_leaves").isNotNull().alias("is_object"),
         F.expr(" AND ".join(["_leaves IS NOT NULL", *_type_checks(schema)])).alias("fits"),
         F.expr(_DOCUMENT),
     )

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwake.analytics.duty import duty_sessions
@@ -21,7 +20,11 @@ from fleetwake.sources.tables import read_duty_events, read_updates
 
 SPLIT_DATE = date(2019, 5, 25)
 
+# How much the general pattern weighs against a vehicle's own few observations.
 _HABIT_DAYS = 3
+_FLEET_JOURNEYS = 20
+
+_ORIGIN, _DESTINATION = ["from_row", "from_col"], ["to_row", "to_col"]
 
 
 def _split(rows: DataFrame, start: str, end: str, split_date: date) -> tuple[DataFrame, DataFrame]:
@@ -88,28 +91,31 @@ def forecast_daily_distance(
     return dated.select("vehicle_id", "event_day", "actual_meters", forecast.alias("predicted_meters"))
 
 
-def _commonest_destinations(training: DataFrame, context: Sequence[str], min_journeys: int) -> Lookup:
-    counts = training.groupBy(*context, "to_row", "to_col").count().where(F.col("count") >= min_journeys)
-    best = F.min_by(F.struct("to_row", "to_col"), F.struct(-F.col("count"), "to_row", "to_col"))
-    return Lookup.of(counts.groupBy(*context).agg(best.alias("commonest")), context)
+def _best_destinations(scored: DataFrame, context: list[str], name: str) -> Lookup:
+    """Per context, the destination with the highest ``score``, as a struct that sorts the best one first."""
+    best = F.min(F.struct((-F.col("score")).alias("rank"), *_DESTINATION))
+    return Lookup.of(scored.groupBy(*context).agg(best.alias(name)), context)
 
 
 def predict_next_stop(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
     """The map cell in which a departing vehicle will stop next.
 
-    That is where the vehicle itself repeatedly went from this cell, else where the fleet mostly went,
-    else the same cell.
+    A destination scores the vehicle's own journeys to it from this cell, plus its share of the whole fleet's.
+    So a vehicle is expected to do as the fleet does until it has shown a habit. From an unseen cell it stays put.
     """
     training, later = _split(journeys(read_updates(spark, data_dir)), "left_at", "arrived_at", split_date)
-    later = later.withColumn("guess", F.struct(F.col("from_row").alias("to_row"), F.col("from_col").alias("to_col")))
-    for context, min_journeys in ((["from_row", "from_col"], 1), (["vehicle_id", "from_row", "from_col"], 2)):
-        known = _commonest_destinations(training, context, min_journeys).join(later, "left")
-        later = known.withColumn("guess", F.coalesce("commonest", "guess")).drop("commonest")
-    return later.selectExpr(
+    flow = _ORIGIN + _DESTINATION
+    share = F.col("count") / F.sum("count").over(Window.partitionBy(*_ORIGIN))
+    fleet = Lookup.of(training.groupBy(*flow).count().select(*flow, (_FLEET_JOURNEYS * share).alias("score")), flow)
+    own = fleet.join(training.groupBy("vehicle_id", *flow).count()).withColumn("score", F.expr("score + count"))
+
+    later = _best_destinations(fleet.table, _ORIGIN, "of_fleet").join(later, "left")
+    later = _best_destinations(own, ["vehicle_id", *_ORIGIN], "of_vehicle").join(later, "left")
+    return later.withColumn("best", F.least("of_fleet", "of_vehicle")).selectExpr(
         "vehicle_id",
         "left_at",
         "to_row AS actual_row",
         "to_col AS actual_col",
-        "guess.to_row AS predicted_row",
-        "guess.to_col AS predicted_col",
+        "coalesce(best.to_row, from_row) AS predicted_row",
+        "coalesce(best.to_col, from_col) AS predicted_col",
     )

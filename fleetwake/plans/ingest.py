@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from fleetwake.operators.frames import local_rows, sum_or_zero, union_all
 from fleetwake.schemas import PAYLOAD_COLUMNS, SOURCE_EVENT
 from fleetwake.session import run_together
 from fleetwake.sources.objects import LineTable, Source, key_date
-from fleetwake.sources.scratch import materialize
+from fleetwake.sources.scratch import interim_scope, materialize, materialize_with
 from fleetwake.sources.storage import Storage
 from fleetwake.sources.tables import read_table
 
@@ -42,12 +43,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Times are not looked at yet, and unknown event types are events too.
     """
     typed = with_fields(lines.where("trim(line) != ''"), SOURCE_EVENT)
-    reason = (
-        F.when(F.col("fields").isNull(), NOT_JSON)
-        .when(~F.col("fits"), WRONG_TYPE)
-        .when(F.coalesce("fields.event", F.lit("")) == "", NO_EVENT)
+    reason = F.expr(
+        f"""CASE WHEN NOT is_object THEN '{NOT_JSON}' WHEN NOT fits THEN '{WRONG_TYPE}'
+                 WHEN coalesce(event, '') = '' THEN '{NO_EVENT}' END"""
     )
-    events = typed.select(*lines.columns, reason.alias("reason"), "fields.*")
+    events = typed.select(*lines.columns, reason.alias("reason"), *SOURCE_EVENT.names)
     return events.withColumnsRenamed({"on": "event_on", "at": "event_at"})
 
 
@@ -67,19 +67,19 @@ def ingest_day(source: Source, storage: Storage, run_date: date, strict: bool =
     lines = source.lines_of(run_date)
     if lines is None:
         return False
-    is_rejected = F.col("reason").isNotNull()
-    parsed = parse_for_lake(lines).withColumns({"date": F.lit(run_date), "line": F.when(is_rejected, F.col("line"))})
-    parsed.persist()
-    try:
-        if strict and (malformed := parsed.where(F.col("reason").isin(NOT_JSON, WRONG_TYPE)).count()):
+    is_rejected, is_malformed = F.col("reason").isNotNull(), F.col("reason").isin(NOT_JSON, WRONG_TYPE)
+    only_of_rejected = {name: F.when(is_rejected, F.col(name)) for name in lines.columns}
+    parsed = parse_for_lake(lines).withColumns(only_of_rejected)
+    with interim_scope():
+        parsed, (rejected, malformed) = materialize_with(parsed, F.array(*map(F.count_if, (is_rejected, is_malformed))))
+        if strict and malformed:
             raise MalformedDelivery(run_date, malformed)
-        writes = [
-            lambda: storage.raw.overwrite_partitions(parsed.where(~is_rejected)),
-            lambda: storage.rejected_lines.replace_partition(parsed.where(is_rejected).hint("rebalance"), run_date),
-        ]
+        events = parsed.where(~is_rejected).withColumn("date", F.lit(run_date))
+        writes = [partial(storage.raw.overwrite_partitions, events)]
+        if rejected or storage.rejected_lines.holds(run_date):
+            set_aside = parsed.where(is_rejected).hint("rebalance")
+            writes.append(partial(storage.rejected_lines.replace_partition, set_aside, run_date))
         run_together(storage.spark, writes)
-    finally:
-        parsed.unpersist()
     return True
 
 
@@ -98,8 +98,7 @@ def ingest_source_days(
 ) -> DataFrame:
     """Ingest a range of run dates from ``event_lines`` and return the events that the lake then holds."""
     source, storage = LineTable.in_folder(spark, data_dir), storage or Storage.temporary(spark)
-    for run_date in dates_between(first, last):
-        ingest_day(source, storage, run_date)
+    run_together(spark, [partial(ingest_day, source, storage, run_date) for run_date in dates_between(first, last)])
     return flat_raw_events(storage.raw.read())
 
 
@@ -123,8 +122,9 @@ def ingest_all_or_nothing(
             return run_date, "failed", failure.malformed_lines
 
     days = dates_between(first, last)
+    outcomes = run_together(spark, [partial(attempt, run_date) for run_date in days])
     facts = [
-        local_rows(spark, map(attempt, days), "date date, status string, malformed_lines bigint"),
+        local_rows(spark, outcomes, "date date, status string, malformed_lines bigint"),
         source.lines.groupBy("object_key").count().select(key_date().alias("date"), F.col("count").alias("lines")),
         storage.raw.read_dates(days).groupBy("date").agg(F.count("*").alias("rows")),
     ]
@@ -152,8 +152,7 @@ def replace_raw_partitions(
     lake = storage.raw
     lake.overwrite_partitions(read_table(spark, data_dir, "raw_events").where(F.col("event") != ""))
     before = materialize(lake.read().groupBy("date", "event").agg(F.min("_metadata.file_name").alias("old_file")))
-    for run_date in dates_between(first, last):
-        ingest_day(source, storage, run_date)
+    run_together(spark, [partial(ingest_day, source, storage, run_date) for run_date in dates_between(first, last)])
     after = lake.read().groupBy("date", "event").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("data.id").alias("distinct_ids"),

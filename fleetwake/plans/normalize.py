@@ -97,12 +97,13 @@ def normalize_events(
     counted = events.observe(counts, F.count("*").alias("all"), F.count_if("readable").alias("readable"))
     staging = storage.staging(kind)
     staging.overwrite_partitions(counted.where("readable"))
-    loaded = counts.get["readable"]
-    if loaded < counts.get["all"] or storage.rejected_events.holds(run_date, kind.name):
-        rejected = events.where("NOT readable").withColumn("reason", F.lit(BAD_TIME))
-        storage.rejected_events.replace_partition(rejected.hint("rebalance"), run_date, kind.name)
+    loaded, writes = counts.get["readable"], []
     if loaded:
-        storage.warehouse.replace_date(kind.table, run_date, staging.read_dates([run_date]))
+        writes.append(partial(storage.warehouse.replace_date, kind.table, run_date, staging.read_dates([run_date])))
+    if loaded < counts.get["all"] or storage.rejected_events.holds(run_date, kind.name):
+        rejected = events.where("NOT readable").withColumn("reason", F.lit(BAD_TIME)).hint("rebalance")
+        writes.append(partial(storage.rejected_events.replace_partition, rejected, run_date, kind.name))
+    run_together(storage.spark, writes)
     return loaded > 0
 
 

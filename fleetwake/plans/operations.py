@@ -18,7 +18,7 @@ from fleetwake.operators.frames import local_rows, union_all
 from fleetwake.operators.intervals import IntervalIndex
 from fleetwake.operators.skew import HotKeys, repeat_rows, salted_join
 from fleetwake.schemas import CREATE, DELETE, DEREGISTER, OPERATION_TABLE, REGISTER, EventType
-from fleetwake.sources.scratch import materialize
+from fleetwake.sources.scratch import interim_scope, materialize
 from fleetwake.sources.storage import Storage
 from fleetwake.sources.tables import read_event_tables
 from fleetwake.sources.warehouse import Warehouse
@@ -80,6 +80,7 @@ def count_operations(tables: EventTables, run_dates: Sequence[date], hindsight:
     ).where("copies > 0")
 
 
+@interim_scope()
 def write_operations(warehouse: Warehouse, tables: EventTables, *run_dates: date, hindsight: bool = True) -> None:
     """Replace run dates of the operations table, one at a time.
 

@@ -13,7 +13,7 @@ from fleetwake.operators.frames import distinct_dates, union_all
 from fleetwake.operators.skew import HotKeys, repeat_rows
 from fleetwake.operators.timeline import Timeline
 from fleetwake.schemas import POSITION_TABLE
-from fleetwake.sources.scratch import materialize
+from fleetwake.sources.scratch import interim_scope, materialize
 from fleetwake.sources.storage import Storage
 from fleetwake.sources.tables import read_updates
 from fleetwake.sources.warehouse import Warehouse
@@ -75,6 +75,7 @@ def one_row_per_report(measured: DataFrame) -> DataFrame:
     return union_all([measured.drop("copies"), repeat_rows(repeats, "copies")])
 
 
+@interim_scope()
 def write_positions(warehouse: Warehouse, updates: DataFrame, run_date: date) -> None:
     """Replace one run date of the position table. ``updates`` are all loaded reports, at full time precision."""
     warehouse.replace_date(POSITION_TABLE, run_date, one_row_per_report(measured_positions_of_date(updates, run_date)))

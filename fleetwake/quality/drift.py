@@ -23,7 +23,7 @@ from fleetwake.schemas import SOURCE_EVENT, UPDATE
 from fleetwake.session import run_together
 from fleetwake.sources import files
 from fleetwake.sources.objects import LineTable, Source, is_delivered, key_day
-from fleetwake.sources.scratch import scratch_folder
+from fleetwake.sources.scratch import interim_scope, materialize, scratch_folder
 from fleetwake.sources.tables import read_table
 
 PAYLOAD_PATH = "payload_path"
@@ -32,11 +32,11 @@ _ENVELOPE = "date date, event_at string, organization_id string"
 _SQL_TYPES = {"number": "double", "boolean": "boolean"}
 
 
-def _shapes(rows: DataFrame, value: str, text: Column, *groups: Column) -> DataFrame:
-    """Per group and shape of the variant column ``value``: its number of ``rows`` and its ``members``."""
+def _shapes(rows: DataFrame, value: str, text: str, *groups: Column) -> DataFrame:
+    """Per group and shape of the variant ``value``, parsed from ``text``: its number of ``rows`` and its ``members``."""
     members = F.pandas_udf(list_members, "array<struct<keys: array<string>, json_type: string>>")
     shapes = rows.groupBy(*groups, F.schema_of_variant(value))
-    return shapes.agg(F.count("*").alias("rows"), text.alias("text")).withColumn("members", members("text"))
+    return shapes.agg(F.count("*").alias("rows"), members(F.any_value(text)).alias("members"))
 
 
 def discover_event_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def discover_event_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = json_objects(on_all_cores(read_table(spark, data_dir, "event_lines").where(is_delivered())))
     name = F.try_variant_get("document", "$.event", "variant")
     event = F.when(F.schema_of_variant(name) == "STRING", name.cast("string")).otherwise("(none)")
-    shapes = _shapes(documents, "document", F.any_value("line"), event.alias("event"), key_day().alias("day"))
+    shapes = _shapes(documents, "document", "line", event.alias("event"), key_day().alias("day"))
 
     def as_field(member: Column) -> Column:
         return F.struct(F.array_join(member["keys"], ".").alias("path"), member["json_type"].alias("json_type"))
@@ -92,17 +92,14 @@ def stage_update_payloads(source: Source, folder: str, run_date: date) -> None:
     lines = source.lines_of(run_date)
     if lines is None:
         return
-    updates = with_fields(lines, SOURCE_EVENT).where(F.col("fits") & (F.col("fields.event") == UPDATE.name))
-    payloads = updates.selectExpr(
-        "fields.at AS event_at", "fields.organization_id", "variant_get(document, '$.data') AS payload"
-    ).persist()
-    try:
-        members = _shapes(payloads.dropna(subset="payload"), "payload", F.to_json(F.any_value("payload")))
-        leaves = members.select(F.inline("members")).where(~F.col("json_type").isin("object", "null")).distinct()
+    updates = with_fields(lines, SOURCE_EVENT).where(F.col("fits") & (F.col("event") == UPDATE.name))
+    texts = updates.selectExpr("at AS event_at", "organization_id", "to_json(variant_get(document, '$.data')) AS text")
+    with interim_scope():
+        payloads = materialize(texts).withColumn("payload", F.parse_json("text"))
+        members = _shapes(payloads.dropna(subset="text"), "payload", "text").select(F.inline("members"))
+        leaves = members.where(~F.col("json_type").isin("object", "null")).distinct()
         flat = payloads.select("event_at", "organization_id", *_named(_leaf_values(leaves.collect())))
         flat.write.mode("overwrite").parquet(f"{folder}/date={run_date}")
-    finally:
-        payloads.unpersist()
 
 
 def _payload_fields(rows: DataFrame) -> dict[str, StructField]:

@@ -50,10 +50,16 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a new, random name in ``parent``. That folder goes when the application ends."""
-    path = f"{parent}/{prefix}-{uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder that this object creates under a new, random name. It goes at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}-{uuid4().hex}"
+        self._file_system, self._created = _locate(spark, self.path)
+        self._file_system.mkdirs(self._created)
+        self._file_system.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._created, True)
+        self._file_system.cancelDeleteOnExit(self._created)

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from fleetwake.sources import files
+from fleetwake.sources.files import TemporaryFolder
+
+_OPEN_SCOPE: ContextVar[ExitStack | None] = ContextVar("open_scope", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -23,7 +28,15 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder below ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return files.make_temporary_folder(spark, _shared_root(spark), f"fleetwake-{purpose}")
+    return TemporaryFolder(spark, _shared_root(spark), f"fleetwake-{purpose}").path
+
+
+@contextmanager
+def interim_scope() -> Iterator[None]:
+    """Remove, on leaving, what this thread materialized inside, so that a long-running job piles nothing up."""
+    with ExitStack() as scope:
+        scope.callback(_OPEN_SCOPE.reset, _OPEN_SCOPE.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,9 +46,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     share one computation, each scanning only the columns that it needs.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "interim")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = TemporaryFolder(spark, _shared_root(spark), "fleetwake-interim")
+    if scope := _OPEN_SCOPE.get():
+        scope.callback(folder.remove)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:

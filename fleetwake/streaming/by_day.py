@@ -27,7 +27,7 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> list[date]:
         """Store the rows of one batch and return their days."""
-        self._folder.overwrite_partitions(rows.hint("rebalance", "day").withColumn("batch", F.lit(batch_id)))
+        self._folder.overwrite_partitions(rows.withColumn("batch", F.lit(batch_id)))
         written = files.matching_paths(self._folder.spark, self._folder.partition_path("*", str(batch_id)))
         return [date.fromisoformat(path.parent.name.removeprefix("day=")) for path in written]
 

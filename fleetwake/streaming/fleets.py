@@ -32,7 +32,7 @@ def stream_active_vehicles(
         window = F.window("updated_at", "15 minutes", "5 minutes")
         counts = batch.groupBy(window, "organization_id", "vehicle_id").count()
         dated = counts.withColumns({"window_start": F.col("window.start"), "day": day_of("window.start")})
-        result.absorb(dated.drop("window"), batch_id)
+        result.absorb(dated.drop("window").hint("rebalance", "day"), batch_id)
 
     reports = stream_table(spark, data_dir, "update_events").select("organization_id", "vehicle_id", "updated_at")
     run_batches(reports.dropna(), absorb, output, interval)
@@ -60,8 +60,9 @@ def stream_period_activity(
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         matched = periods.join(batch, "updated_at")
-        counts = matched.groupBy(day_of("start").alias("day"), "operating_period_id", "vehicle_id")
-        result.absorb(counts.agg(F.count("*").alias("updates"), F.max("updated_at").alias("last_update_at")), batch_id)
+        vehicles = matched.groupBy(day_of("start").alias("day"), "operating_period_id", "vehicle_id")
+        counts = vehicles.agg(F.count("*").alias("updates"), F.max("updated_at").alias("last_update_at"))
+        result.absorb(counts.hint("rebalance", "day"), batch_id)
 
     reports = stream_table(spark, data_dir, "update_events").select("organization_id", "vehicle_id", "updated_at")
     run_batches(reports.dropna(), absorb, output, interval)

@@ -82,7 +82,7 @@ def stream_deduplicate_updates(
 
     def pass_on_new(batch: DataFrame, batch_id: int) -> None:
         seen = passed_on.read(distinct_dates(batch, "day")).where(F.col("batch") < batch_id).drop("batch")
-        passed_on.append(batch.distinct().subtract(seen), batch_id)
+        passed_on.append(batch.distinct().subtract(seen).hint("rebalance", "day"), batch_id)
 
     run_batches(reports, pass_on_new, output, interval)
     return passed_on.read().select(*columns)

@@ -16,7 +16,7 @@ from fleetwake.operators.skew import HotKeys
 from fleetwake.operators.timeline import Timeline
 from fleetwake.plans.positions import driven_since, usable_positions
 from fleetwake.sources.folders import DatedFolder
-from fleetwake.sources.scratch import materialize_with, scratch_folder
+from fleetwake.sources.scratch import interim_scope, materialize_with, scratch_folder
 from fleetwake.sources.snapshots import SnapshotTable
 from fleetwake.sources.tables import stream_table
 from fleetwake.streaming.by_day import DailyResult
@@ -94,6 +94,7 @@ def stream_driven_distance(
     tracks = DailyResult(spark, f"{output}/tracks", _DAY_TRACKS, _measure_days)
     table = DatedFolder(spark, f"{output}/result", StructType.fromDDL(_DISTANCES))
 
+    @interim_scope()
     def absorb(batch: DataFrame, batch_id: int) -> None:
         touched = tracks.absorb(batch, batch_id)
         changed_dates = F.collect_set(F.when(F.col("touched"), F.col("date")))
@@ -137,7 +138,7 @@ def stream_reporting_sessions(
     result = DailyResult(spark, output, _SPELLS, lambda spells: _merge_spells(spells, "vehicle_id", "day").rows())
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        result.absorb(_spells_of(batch).withColumn("day", day_of("first_at")), batch_id)
+        result.absorb(_spells_of(batch).withColumn("day", day_of("first_at")).hint("rebalance", "day"), batch_id)
 
     reports = stream_table(spark, data_dir, "update_events").select("vehicle_id", "updated_at").dropna()
     run_batches(reports, absorb, output, interval)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 import pytest
 
+from fleetwake.analytics import standby_points
 from fleetwake.expected import has_expected_sql
 from fleetwake.jobs import JOBS
 from tests.comparing import assert_same_rows, expected
+from tests.made_up import write_tables
 
 EXACT_JOBS = [name for name in JOBS if has_expected_sql(name)]
 
@@ -21,3 +25,17 @@ def test_job_matches_its_sql(job, result, data_dir):
 @pytest.mark.parametrize("data", ["empty"])
 def test_estimates_and_models_give_no_rows_without_input(result):
     assert result.num_rows == 0
+
+
+def test_a_standby_point_that_loses_all_fixes_stays_where_it_is(spark, tmp_path):
+    # The second fullest cell has its fixes at both edges, each right beside those of another cell.
+    crowds = {52.0099: 60, 52.0101: 25, 52.0199: 25, 52.0201: 40}
+    reports = [
+        (f"{lat}-{number}", datetime(2019, 5, 1), lat, 13.005, date(2019, 5, 1), None)
+        for lat, size in crowds.items()
+        for number in range(size)
+    ]
+    data_dir = write_tables(tmp_path, update_events=reports)
+    points = standby_points(spark, data_dir).toArrow().sort_by("point_no")
+    assert points["fixes"].to_pylist() == [85, 0, 65]
+    assert_same_rows(points, expected(data_dir, "standby_points"))

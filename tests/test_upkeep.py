@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from datetime import date, datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -17,7 +18,7 @@ from fleetwake.quality.drift import read_update_payloads, stage_update_payloads
 from fleetwake.schemas import POSITION_TABLE
 from fleetwake.sources.folders import DatedFolder
 from fleetwake.sources.objects import LineTable
-from fleetwake.sources.scratch import scratch_folder
+from fleetwake.sources.scratch import interim_scope, materialize, scratch_folder
 from fleetwake.sources.snapshots import SnapshotTable
 from fleetwake.sources.tables import read_period_events
 from tests.comparing import assert_same_rows, data_files, expected, rows_of
@@ -35,6 +36,18 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert Path(scratch_folder(spark, "test")).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scope_removes_only_what_was_materialized_inside(spark):
+    def folder_of(rows) -> Path:
+        return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+    before = folder_of(materialize(spark.range(1)))
+    with interim_scope():
+        inside = folder_of(materialize(spark.range(1)))
+        assert inside.exists()
+    after = folder_of(materialize(spark.range(1)))
+    assert [folder.exists() for folder in (before, inside, after)] == [True, False, True]
+
+
 def test_a_failed_write_leaves_a_snapshot_table_as_it_was(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), "id bigint")
     for step in range(3):
