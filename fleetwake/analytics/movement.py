@@ -30,7 +30,7 @@ STOP_CELLS_PER_DEGREE = 100
 
 def valid_reports(updates: DataFrame) -> DataFrame:
     """The reports with a vehicle, a time and coordinates on the map, repeats included."""
-    return updates.dropna(subset=["vehicle_id", "updated_at"]).where(is_on_map())
+    return updates.where("vehicle_id IS NOT NULL AND updated_at IS NOT NULL").where(is_on_map())
 
 
 def fixes(updates: DataFrame) -> DataFrame:

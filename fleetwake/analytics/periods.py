@@ -13,11 +13,11 @@ from fleetwake.operators.frames import sum_or_zero, union_all
 from fleetwake.operators.intervals import IntervalIndex
 from fleetwake.operators.skew import HotKeys, join_where
 from fleetwake.operators.timeline import Timeline
-from fleetwake.plans.operations import EventTables, announced_periods, as_seen_by_runs, duty_times, never_deleted
+from fleetwake.plans.operations import announced_periods, as_seen_by_runs, duty_times, never_deleted
 from fleetwake.plans.positions import driven_since, last_positions, measured_positions, usable_positions
 from fleetwake.schemas import CREATE, UPDATE
 from fleetwake.sources.scratch import materialize, materialize_with
-from fleetwake.sources.tables import read_duty_events, read_event_tables, read_period_events, read_updates
+from fleetwake.sources.tables import EventTables, read_duty_events, read_event_tables, read_period_events, read_updates
 
 
 def live_periods(creates: DataFrame, deletes: DataFrame) -> DataFrame:

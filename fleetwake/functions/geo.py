@@ -25,7 +25,7 @@ def meters_to(other: str) -> Column:
 
 def has_finite_coordinates() -> Column:
     """Whether both coordinates are finite numbers, in range or not."""
-    return F.expr("abs(lat) < double('inf') AND abs(long) < double('inf')")
+    return F.expr(" AND ".join(f"{axis} > double('-inf') AND {axis} < double('inf')" for axis in ("lat", "long")))
 
 
 def is_on_map() -> Column:

@@ -6,6 +6,7 @@ intervals instead, so results are the same in every session.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -73,6 +74,12 @@ def is_weekend(time: str) -> Column:
     return F.expr(f"weekday(date({time})) >= 5")
 
 
+def is_on(time: str, days: Iterable[date]) -> Column:
+    """Whether a date, or the UTC day of a time, is one of ``days``."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"date({time}) IN ({listed})" if listed else "false")
+
+
 def dates_between(first: date, last: date) -> list[date]:
     """Every date from ``first`` to ``last``, both included."""
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]

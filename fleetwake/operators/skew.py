@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
@@ -18,6 +18,13 @@ SALT = "_salt"
 MAX_HOT_KEYS = 10_000
 MAX_PIECES = 16_384
 
+# One task gets through this many rows in about the time that splitting them would take.
+_QUICK_TASK_ROWS = 1_000_000
+
+
+def _largest(key_counts: DataFrame, threshold: int) -> dict[int, int]:
+    return dict(key_counts.where(f"count > {threshold}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -34,17 +41,22 @@ class HotKeys:
     @classmethod
     def above(cls, threshold: int, rows: DataFrame, *columns: str) -> HotKeys:
         """The keys with more than ``threshold`` rows, from a pass that reads only the keys and shuffles only counts."""
-        counts = rows.groupBy(F.xxhash64(*columns)).count().where(f"count > {threshold}")
-        return cls(columns, dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()), threshold)
+        return cls(columns, _largest(rows.groupBy(F.xxhash64(*columns)).count(), threshold), threshold)
 
     @classmethod
     def find(cls, rows: DataFrame, *columns: str) -> HotKeys:
-        """The keys that are large, and hold more than the share of ``rows`` that every task gets anyway."""
-        large = cls.above(hot_key_rows(rows.sparkSession), rows, *columns)
-        if not large:
-            return large
-        threshold = max(large.threshold, rows.count() // shuffle_partitions(rows.sparkSession))
-        return cls(columns, {key: count for key, count in large.counts.items() if count > threshold}, threshold)
+        """The keys that would hold up a stage: large, and above the share of ``rows`` that every task gets anyway.
+
+        A key that one task handles quickly is split only if it holds more than an eighth of the rows.
+        """
+        spark, observation = rows.sparkSession, Observation()
+        key_counts = rows.groupBy(F.xxhash64(*columns)).count().observe(observation, F.expr("sum(count) AS total"))
+        threshold = hot_key_rows(spark)
+        if large := _largest(key_counts, threshold):
+            total = observation.get["total"]
+            bearable = max(total // shuffle_partitions(spark), _QUICK_TASK_ROWS)
+            threshold = max(threshold, min(bearable, total // 8))
+        return cls(columns, {key: count for key, count in large.items() if count > threshold}, threshold)
 
     @classmethod
     def for_pairing(cls, rows: DataFrame, *columns: str) -> HotKeys:
@@ -143,11 +155,15 @@ class Lookup:
         return salted_join(rows, self.table, HotKeys.find(rows, *self.keys), how, where)
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Emit each row as often as its column ``times`` says, sharing large counts between tasks."""
-    spark = rows.sparkSession
-    step = hot_key_rows(spark)
+def repeat_rows(rows: DataFrame, times: str, expected_rows: int | None = None) -> DataFrame:
+    """Emit each row as often as its column ``times`` says, sharing large counts between tasks.
+
+    Knowing the ``expected_rows`` keeps a small result in few tasks, and so in few files.
+    """
+    step, tasks = hot_key_rows(rows.sparkSession), shuffle_partitions(rows.sparkSession)
+    if expected_rows is not None:
+        tasks = min(tasks, 1 + expected_rows // step)
     shares = rows.where(f"{times} > 0").selectExpr("*", f"explode(sequence(0, {times}, {step})) AS _done")
-    spread = shares.repartition(shuffle_partitions(spark), *shares.columns)
+    spread = shares.repartition(tasks, *shares.columns)
     repeated = spread.selectExpr("*", f"explode(array_repeat(true, int(least({times} - _done, {step})))) AS _copy")
     return repeated.drop(times, "_done", "_copy")

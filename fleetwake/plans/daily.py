@@ -16,7 +16,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.functions.times import dates_between
+from fleetwake.functions.times import dates_between, is_on
 from fleetwake.operators.frames import local_rows, sum_or_zero, union_all
 from fleetwake.plans.ingest import ingest_day
 from fleetwake.plans.normalize import load_history, normalize_events
@@ -25,7 +25,7 @@ from fleetwake.plans.positions import write_positions
 from fleetwake.schemas import EVENT_TYPES, OPERATION_TABLE, POSITION_TABLE, UPDATE, WAREHOUSE_TABLES
 from fleetwake.session import run_together
 from fleetwake.sources import files
-from fleetwake.sources.objects import LineTable, Source, landed_late
+from fleetwake.sources.objects import LineTable, Source, landed_late, open_source
 from fleetwake.sources.scratch import materialize
 from fleetwake.sources.storage import Storage
 from fleetwake.sources.tables import read_event_tables
@@ -123,17 +123,19 @@ def table_sizes(storage: Storage, days: Sequence[date]) -> DataFrame:
     stored = union_all(
         storage.warehouse.read(table).select("date", F.lit(table).alias("table_name")) for table in WAREHOUSE_TABLES
     )
-    counts = stored.where(F.col("date").isin(days)).groupBy("date", "table_name").agg(F.count("*").alias("row_count"))
+    counts = stored.where(is_on("date", days)).groupBy("date", "table_name").agg(F.count("*").alias("row_count"))
     wanted = local_rows(storage.spark, product(days, WAREHOUSE_TABLES), "date date, table_name string")
     return wanted.join(counts, ["date", "table_name"], "left").fillna(0)
 
 
-def daily_run(spark: SparkSession, data_dir: str, run_date: date = date(2019, 6, 1)) -> DataFrame:
-    """Run one day of ``event_lines`` on top of the five event tables, and sum up that day per vehicle."""
-    storage = Storage.temporary(spark)
+def daily_run(
+    spark: SparkSession, data_dir: str, run_date: date = date(2019, 6, 1), storage: Storage | None = None
+) -> DataFrame:
+    """Take over the five event tables as history, run one day of the source on top and sum it up per vehicle."""
+    storage = storage or Storage.temporary(spark)
     storage.warehouse.create_tables()
     load_history(storage, read_event_tables(spark, data_dir))
-    run_day(LineTable.in_folder(spark, data_dir), storage, run_date)
+    run_day(open_source(spark, data_dir), storage, run_date)
     written = union_all(
         storage.warehouse.read(table).withColumn("is_position", F.lit(table == POSITION_TABLE))
         for table in (POSITION_TABLE, OPERATION_TABLE)
@@ -156,9 +158,9 @@ def backfill_days(
     last: date = date(2019, 6, 4),
     storage: Storage | None = None,
 ) -> DataFrame:
-    """Catch up on a range of run dates from ``event_lines``, and count what each table got for each date."""
+    """Catch up on a range of run dates from the source, and count what each table got for each date."""
     storage = storage or Storage.temporary(spark)
-    return table_sizes(storage, backfill(LineTable.in_folder(spark, data_dir), storage, first, last))
+    return table_sizes(storage, backfill(open_source(spark, data_dir), storage, first, last))
 
 
 def resume_stopped_backfill(
@@ -172,7 +174,7 @@ def resume_stopped_backfill(
 
     The second start gets an empty catalog database, so it has only the stored files to go by.
     """
-    source, storage = LineTable.in_folder(spark, data_dir), Storage.temporary(spark)
+    source, storage = open_source(spark, data_dir), Storage.temporary(spark)
     backfill(source, storage, first, last, lambda run_date, step: (run_date, step) == (stop_on, ANALYTICS))
     reopened = replace(storage, database=f"{storage.database}_resumed")
     backfill(source, reopened, first, last)

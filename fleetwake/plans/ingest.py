@@ -13,7 +13,7 @@ from fleetwake.functions.times import dates_between
 from fleetwake.operators.frames import local_rows, sum_or_zero, union_all
 from fleetwake.schemas import PAYLOAD_COLUMNS, SOURCE_EVENT
 from fleetwake.session import run_together
-from fleetwake.sources.objects import LineTable, Source, key_date
+from fleetwake.sources.objects import LineTable, Source, key_date, open_source
 from fleetwake.sources.scratch import interim_scope, materialize, materialize_with
 from fleetwake.sources.storage import Storage
 from fleetwake.sources.tables import read_table
@@ -96,8 +96,8 @@ def ingest_source_days(
     last: date = date(2019, 6, 4),
     storage: Storage | None = None,
 ) -> DataFrame:
-    """Ingest a range of run dates from ``event_lines`` and return the events that the lake then holds."""
-    source, storage = LineTable.in_folder(spark, data_dir), storage or Storage.temporary(spark)
+    """Ingest a range of run dates from the source and return the events that the lake then holds."""
+    source, storage = open_source(spark, data_dir), storage or Storage.temporary(spark)
     run_together(spark, [partial(ingest_day, source, storage, run_date) for run_date in dates_between(first, last)])
     return flat_raw_events(storage.raw.read())
 
@@ -148,7 +148,7 @@ def replace_raw_partitions(
 
     ``written`` is true where a partition's files are no longer the ones it had before.
     """
-    source, storage = LineTable.in_folder(spark, data_dir), Storage.temporary(spark)
+    source, storage = open_source(spark, data_dir), Storage.temporary(spark)
     lake = storage.raw
     lake.overwrite_partitions(read_table(spark, data_dir, "raw_events").where(F.col("event") != ""))
     before = materialize(lake.read().groupBy("date", "event").agg(F.min("_metadata.file_name").alias("old_file")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetwake.functions.times import is_on
 from fleetwake.operators.frames import distinct_dates
 from fleetwake.plans.ingest import flat_raw_events
 from fleetwake.sources import files
@@ -54,7 +55,7 @@ def catalog_raw_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     storage.warehouse.create_database()
     table = storage.warehouse.full_name("raw_events")
     events = read_table(spark, data_dir, "raw_events").where(F.col("event") != "")
-    is_latest = F.col("date").isin(distinct_dates(events)[-1:])
+    is_latest = is_on("date", distinct_dates(events)[-1:])
     for delivery in (events.where(~is_latest), events.where(is_latest)):
         storage.raw.overwrite_partitions(delivery)
         register_lake(storage.raw, table)

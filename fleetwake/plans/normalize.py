@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from datetime import date
 from functools import partial, reduce
 
@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetwake.functions.times import parse_time
+from fleetwake.functions.times import parse_time, whole_seconds
 from fleetwake.operators.frames import distinct_dates, union_all
 from fleetwake.schemas import EVENT_TYPES, RAW_EVENT, EventType, event_type
 from fleetwake.session import run_together
 from fleetwake.sources.storage import Storage
-from fleetwake.sources.tables import read_event_tables, read_table
+from fleetwake.sources.tables import EventTables, read_event_tables, read_table
 from fleetwake.sources.warehouse import Warehouse
 
 UNKNOWN_EVENT, BAD_TIME = "unknown_event", "bad_time"
@@ -50,7 +50,7 @@ def table_rows(raw: DataFrame, kind: EventType) -> DataFrame:
     return with_table_columns(raw, kind).where("readable").select(*kind.schema.names)
 
 
-def stack_events(tables: Mapping[EventType, DataFrame]) -> DataFrame:
+def stack_events(tables: EventTables) -> DataFrame:
     """Event tables one below the other, with ``table_name`` and the common names ``id`` and ``event_at``."""
     return union_all(
         rows.select(F.lit(kind.table).alias("table_name"), "*").withColumnsRenamed(
@@ -99,7 +99,8 @@ def normalize_events(
     staging.overwrite_partitions(counted.where("readable"))
     loaded, writes = counts.get["readable"], []
     if loaded:
-        writes.append(partial(storage.warehouse.replace_date, kind.table, run_date, staging.read_dates([run_date])))
+        staged = whole_seconds(staging.read_dates([run_date]))
+        writes.append(partial(storage.warehouse.replace_date, kind.table, run_date, staged))
     if loaded < counts.get["all"] or storage.rejected_events.holds(run_date, kind.name):
         rejected = events.where("NOT readable").withColumn("reason", F.lit(BAD_TIME)).hint("rebalance")
         writes.append(partial(storage.rejected_events.replace_partition, rejected, run_date, kind.name))
@@ -107,11 +108,16 @@ def normalize_events(
     return loaded > 0
 
 
-def load_history(storage: Storage, tables: Mapping[EventType, DataFrame]) -> None:
+def replicate(warehouse: Warehouse, tables: EventTables) -> None:
+    """Copy staged event tables into the warehouse, in whole seconds, replacing each date that they hold."""
+    copies = [partial(warehouse.overwrite_dates, kind.table, whole_seconds(rows)) for kind, rows in tables.items()]
+    run_together(warehouse.spark, copies)
+
+
+def load_history(storage: Storage, tables: EventTables) -> None:
     """Take over event tables that are already flat: each date that they hold is replaced in both layers."""
     to_staging = [partial(storage.staging(kind).overwrite_partitions, rows) for kind, rows in tables.items()]
-    to_warehouse = [partial(storage.warehouse.overwrite_dates, kind.table, rows) for kind, rows in tables.items()]
-    run_together(storage.spark, to_staging + to_warehouse)
+    run_together(storage.spark, [*to_staging, partial(replicate, storage.warehouse, tables)])
 
 
 def _normalize_all_dates(spark: SparkSession, data_dir: str, event_name: str, storage: Storage | None) -> DataFrame:
@@ -163,8 +169,7 @@ def load_warehouse_tables(spark: SparkSession, data_dir: str, storage: Storage |
     """Create the seven warehouse tables, copy the five staging tables into them and describe what they hold."""
     warehouse = (storage or Storage.temporary(spark)).warehouse
     warehouse.create_tables()
-    tables = read_event_tables(spark, data_dir)
-    run_together(spark, [partial(warehouse.overwrite_dates, kind.table, rows) for kind, rows in tables.items()])
+    replicate(warehouse, read_event_tables(spark, data_dir))
     return event_partitions(warehouse)
 
 

@@ -7,24 +7,22 @@ number of pairs behind each result row is calculated.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.functions.times import dates_between, whole_seconds
-from fleetwake.operators.frames import local_rows, union_all
+from fleetwake.functions.times import dates_between, is_on, whole_seconds
+from fleetwake.operators.frames import local_rows, sum_or_zero, union_all
 from fleetwake.operators.intervals import IntervalIndex
 from fleetwake.operators.skew import HotKeys, repeat_rows, salted_join
-from fleetwake.schemas import CREATE, DELETE, DEREGISTER, OPERATION_TABLE, REGISTER, EventType
-from fleetwake.sources.scratch import interim_scope, materialize
+from fleetwake.schemas import CREATE, DELETE, DEREGISTER, OPERATION_TABLE, REGISTER
+from fleetwake.sources.scratch import interim_scope, materialize, materialize_with
 from fleetwake.sources.storage import Storage
-from fleetwake.sources.tables import read_event_tables
+from fleetwake.sources.tables import EventTables, read_event_tables
 from fleetwake.sources.warehouse import Warehouse
 
-EventTables = Mapping[EventType, DataFrame]
-
 
 def never_deleted(creates: DataFrame, deletes: DataFrame, *scope: str) -> DataFrame:
     """The creates whose period no delete of the same ``scope`` names, whatever its date or time."""
@@ -42,7 +40,7 @@ def as_seen_by_runs(tables: EventTables, run_dates: Sequence[date], hindsight: b
 
 def announced_periods(seen: EventTables, run_dates: Sequence[date]) -> IntervalIndex:
     """The undeleted periods announced on each run date, in whole seconds, each with its number of ``creates``."""
-    announced = seen[CREATE].where(F.col("date").isin(*run_dates)).where("date = run_date")
+    announced = seen[CREATE].where(is_on("date", run_dates)).where("date = run_date")
     kept = never_deleted(announced, seen[DELETE], "run_date").drop("created_at", "date", "organization_id")
     periods = whole_seconds(kept).groupBy(*kept.columns).agg(F.count("*").alias("creates"))
     return IntervalIndex(periods, "start", "finish", ["run_date"])
@@ -86,10 +84,8 @@ def write_operations(warehouse: Warehouse, tables: EventTables, *run_dates: date
 
     Events of all dates in ``tables`` take part; without ``hindsight``, only those up to each run date.
     """
-    counted = count_operations(tables, run_dates, hindsight)
-    if len(run_dates) > 1:
-        counted = materialize(counted)
-    rows = repeat_rows(counted, "copies")
+    counted, total = materialize_with(count_operations(tables, run_dates, hindsight), sum_or_zero("copies"))
+    rows = repeat_rows(counted, "copies", expected_rows=total // len(run_dates))
     for run_date in run_dates:
         warehouse.replace_date(OPERATION_TABLE, run_date, rows)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import has_finite_coordinates, haversine_sql
-from fleetwake.functions.times import day_of
+from fleetwake.functions.times import day_of, is_on, whole_seconds
 from fleetwake.operators.frames import distinct_dates, union_all
 from fleetwake.operators.skew import HotKeys, repeat_rows
 from fleetwake.operators.timeline import Timeline
@@ -23,7 +23,7 @@ POSITION_ORDER = ("updated_at", "lat", "long", "date")
 
 def usable_positions(updates: DataFrame, *carried: str) -> DataFrame:
     """The reports that have a vehicle, a time and finite coordinates. Repeats and jumps stay."""
-    usable = updates.dropna(subset=["vehicle_id", "updated_at"]).where(has_finite_coordinates())
+    usable = updates.where("vehicle_id IS NOT NULL AND updated_at IS NOT NULL").where(has_finite_coordinates())
     return usable.select("vehicle_id", *POSITION_ORDER, *carried)
 
 
@@ -59,18 +59,20 @@ def measured_positions_of_date(updates: DataFrame, run_date: date) -> DataFrame:
     """The rows of :func:`measured_positions` for one run date, without shuffling all history.
 
     A late report belongs among older ones, so history is needed in full on the days to which the run date's
-    times point. Of any other day only each vehicle's last report can be a predecessor.
+    times point: the run dates of those days, and their strays under other dates. Of any other day only each
+    vehicle's last report can be a predecessor.
     """
     is_new, event_day = F.col("date") == run_date, day_of("updated_at")
     days = distinct_dates(usable_positions(updates.where(is_new)), event_day)
-    is_near = F.col("date").isin(run_date, *days)
-    stray = F.when(event_day.isin(days), F.struct(*POSITION_ORDER))
+    is_near = is_on("date", [run_date, *days])
+    stray = F.when(is_on("updated_at", days), F.struct(*POSITION_ORDER))
     needed = union_all([updates.where(is_near), last_positions(updates.where(~is_near), event_day, stray)])
     return measured_positions(needed).where(is_new)
 
 
-def one_row_per_report(measured: DataFrame) -> DataFrame:
-    """Unfold ``copies``: the first of equal reports has the metres, and its repeats have 0."""
+def _table_rows(measured: DataFrame) -> DataFrame:
+    """One row per report, in whole seconds. The first of equal reports has the metres, and its repeats have 0."""
+    measured = whole_seconds(measured)
     repeats = measured.withColumns({"copies": F.col("copies") - 1, "driven_meters": F.lit(0.0)})
     return union_all([measured.drop("copies"), repeat_rows(repeats, "copies")])
 
@@ -78,15 +80,19 @@ def one_row_per_report(measured: DataFrame) -> DataFrame:
 @interim_scope()
 def write_positions(warehouse: Warehouse, updates: DataFrame, run_date: date) -> None:
     """Replace one run date of the position table. ``updates`` are all loaded reports, at full time precision."""
-    warehouse.replace_date(POSITION_TABLE, run_date, one_row_per_report(measured_positions_of_date(updates, run_date)))
+    warehouse.replace_date(POSITION_TABLE, run_date, _table_rows(measured_positions_of_date(updates, run_date)))
 
 
 def vehicle_position_data(spark: SparkSession, data_dir: str, storage: Storage | None = None) -> DataFrame:
     """Rebuild the position table from all of ``update_events`` and return it."""
     warehouse = (storage or Storage.temporary(spark)).warehouse
     warehouse.create_tables([POSITION_TABLE])
-    rows = one_row_per_report(measured_positions(read_updates(spark, data_dir)))
+    updates, earlier_dates = read_updates(spark, data_dir), warehouse.dates(POSITION_TABLE)
+    rows = _table_rows(measured_positions(updates))
     warehouse.overwrite_dates(POSITION_TABLE, rows.hint("rebalance", "date"))
+    if earlier_dates:
+        for gone in set(earlier_dates).difference(distinct_dates(usable_positions(updates))):
+            warehouse.replace_date(POSITION_TABLE, gone, rows.limit(0))
     return warehouse.read(POSITION_TABLE)
 
 

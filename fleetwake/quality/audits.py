@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.analytics.duty import OFF, ON, duty_timeline
 from fleetwake.functions.geo import is_on_map
-from fleetwake.functions.times import whole_seconds
+from fleetwake.functions.times import is_on, whole_seconds
 from fleetwake.operators.frames import distinct_dates, local_rows, sum_or_zero, union_all
 from fleetwake.plans.normalize import stack_events, table_rows
 from fleetwake.schemas import CREATE, DELETE, EVENT_TYPES, UPDATE
@@ -25,7 +25,7 @@ def reconcile_raw_with_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "raw_events")
     days = distinct_dates(raw)
     expected = stack_events({kind: table_rows(raw, kind) for kind in EVENT_TYPES})
-    stored = stack_events(read_event_tables(spark, data_dir)).where(F.col("date").isin(days))
+    stored = stack_events(read_event_tables(spark, data_dir)).where(is_on("date", days))
     sides = union_all([expected.withColumn("is_raw", F.lit(True)), stored.withColumn("is_raw", F.lit(False))])
     rows = whole_seconds(sides).groupBy(*stored.columns)
     copies = rows.agg(F.count_if("is_raw").alias("in_raw"), F.count_if(~F.col("is_raw")).alias("in_table"))

@@ -22,7 +22,7 @@ from fleetwake.operators.frames import no_rows, on_all_cores
 from fleetwake.schemas import SOURCE_EVENT, UPDATE
 from fleetwake.session import run_together
 from fleetwake.sources import files
-from fleetwake.sources.objects import LineTable, Source, is_delivered, key_day
+from fleetwake.sources.objects import Source, is_delivered, key_day, open_source
 from fleetwake.sources.scratch import interim_scope, materialize, scratch_folder
 from fleetwake.sources.tables import read_table
 
@@ -33,7 +33,7 @@ _SQL_TYPES = {"number": "double", "boolean": "boolean"}
 
 
 def _shapes(rows: DataFrame, value: str, text: str, *groups: Column) -> DataFrame:
-    """Per group and shape of the variant ``value``, parsed from ``text``: its number of ``rows`` and its ``members``."""
+    """Per group and shape of the variant ``value``, parsed from ``text``: its ``rows`` and its ``members``."""
     members = F.pandas_udf(list_members, "array<struct<keys: array<string>, json_type: string>>")
     shapes = rows.groupBy(*groups, F.schema_of_variant(value))
     return shapes.agg(F.count("*").alias("rows"), members(F.any_value(text)).alias("members"))
@@ -136,7 +136,7 @@ def flatten_drifting_payloads(
     output: str | None = None,
 ) -> DataFrame:
     """Stage the updates of a range of run dates without a fixed schema, and report how full each column is."""
-    source, folder = LineTable.in_folder(spark, data_dir), output or scratch_folder(spark, "payloads")
+    source, folder = open_source(spark, data_dir), output or scratch_folder(spark, "payloads")
     run_together(spark, [partial(stage_update_payloads, source, folder, day) for day in dates_between(first, last)])
     staged = read_update_payloads(spark, folder)
     fields = _payload_fields(staged)

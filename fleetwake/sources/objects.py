@@ -87,3 +87,9 @@ class ObjectFolder:
             F.lit(None).cast("bigint").alias("line_no"),
             F.col("value").alias("line"),
         )
+
+
+def open_source(spark: SparkSession, data_dir: str) -> Source:
+    """The JSON-lines files in a folder's ``data/`` if it has one, else its table ``event_lines``."""
+    has_objects = files.exists(spark, f"{data_dir}/{KEY_PREFIX}")
+    return ObjectFolder(spark, data_dir) if has_objects else LineTable.in_folder(spark, data_dir)

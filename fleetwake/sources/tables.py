@@ -10,6 +10,8 @@ from fleetwake.schemas import EVENT_TYPES, INPUT_TABLES, EventType
 from fleetwake.session import batch_bytes
 from fleetwake.sources import files
 
+EventTables = dict[EventType, DataFrame]
+
 
 def _entry_name(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{name}.parquet" if files.exists(spark, f"{data_dir}/{name}.parquet") else name
@@ -53,6 +55,6 @@ def read_duty_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return read_table(spark, data_dir, "register_events"), read_table(spark, data_dir, "deregister_events")
 
 
-def read_event_tables(spark: SparkSession, data_dir: str) -> dict[EventType, DataFrame]:
+def read_event_tables(spark: SparkSession, data_dir: str) -> EventTables:
     """All five event tables in ``data_dir``."""
     return {kind: read_table(spark, data_dir, kind.table) for kind in EVENT_TYPES}

@@ -1,4 +1,4 @@
-"""The warehouse: seven catalog tables, partitioned by run date, with times in whole seconds."""
+"""The warehouse: seven catalog tables, partitioned by run date."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.functions.times import whole_seconds
 from fleetwake.schemas import WAREHOUSE_TABLES
 from fleetwake.sources import files
 
@@ -19,7 +18,7 @@ def replace_table_date(table: str, day: date, rows: DataFrame) -> None:
 
     The partition is named in the statement, so it is emptied if there are no such rows.
     """
-    statement = f"INSERT OVERWRITE IDENTIFIER(:table) PARTITION (date = '{day:%F}') BY NAME SELECT * FROM {{rows}}"
+    statement = f"INSERT OVERWRITE IDENTIFIER(:table) PARTITION (date = '{day}') BY NAME SELECT * FROM {{rows}}"
     rows.sparkSession.sql(statement, {"table": table}, rows=rows.where(F.col("date") == day).drop("date"))
 
 
@@ -56,14 +55,19 @@ class Warehouse:
         """A table's rows, with the columns in their declared order."""
         return self.spark.table(self.full_name(table)).select(*WAREHOUSE_TABLES[table].names)
 
+    def dates(self, table: str) -> list[date]:
+        """The dates of a table's partitions, from the catalog."""
+        partitions = self.spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": self.full_name(table)})
+        return [date.fromisoformat(name.removeprefix("date=")) for (name,) in partitions.collect()]
+
     def replace_date(self, table: str, day: date, rows: DataFrame) -> None:
         """Replace one date of a table. Without rows the date is emptied."""
-        replace_table_date(self.full_name(table), day, whole_seconds(rows.select(*WAREHOUSE_TABLES[table].names)))
+        replace_table_date(self.full_name(table), day, rows.select(*WAREHOUSE_TABLES[table].names))
 
     def overwrite_dates(self, table: str, rows: DataFrame) -> None:
         """Replace, in one pass, every date for which there are ``rows``. Other dates stay."""
         name = self.full_name(table)
-        whole_seconds(rows.select(*self.spark.table(name).columns)).write.insertInto(name, overwrite=True)
+        rows.select(*self.spark.table(name).columns).write.insertInto(name, overwrite=True)
 
     def _create_table(self, table: str) -> None:
         name, path = self.full_name(table), f"{self.path}/{table}"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetwake.analytics.movement import SILENCE_SECONDS, valid_reports
-from fleetwake.functions.times import day_of, seconds, seconds_between, time_of_second
+from fleetwake.functions.times import day_of, is_on, seconds, seconds_between, time_of_second
 from fleetwake.operators.frames import sum_or_zero, union_all
 from fleetwake.operators.skew import HotKeys
 from fleetwake.operators.timeline import Timeline
@@ -79,7 +79,7 @@ def _join_days(tracks: DataFrame, touched: Sequence[date]) -> DataFrame:
     return dates.agg(
         F.sum("positions").alias("positions"),
         (F.sum("driven_meters") + sum_or_zero(driven_since("previous"))).alias("driven_meters"),
-        F.bool_or(F.col("day").isin(touched) | F.col("previous.day").isin(touched)).alias("touched"),
+        F.bool_or(is_on("day", touched) | is_on("previous.day", touched)).alias("touched"),
     )
 
 
@@ -99,7 +99,7 @@ def stream_driven_distance(
         touched = tracks.absorb(batch, batch_id)
         changed_dates = F.collect_set(F.when(F.col("touched"), F.col("date")))
         distances, dates = materialize_with(_join_days(tracks.read(), touched), changed_dates)
-        table.overwrite_partitions(distances.where(F.col("date").isin(dates)).hint("rebalance", "date"))
+        table.overwrite_partitions(distances.where(is_on("date", dates)).hint("rebalance", "date"))
 
     positions = usable_positions(stream_table(spark, data_dir, "update_events"))
     run_batches(positions.withColumn("day", day_of("updated_at")), absorb, output, interval)

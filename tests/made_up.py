@@ -20,7 +20,13 @@ _ORGANIZATIONS = ["north"] * 4 + ["NORTH", "süd", "", None]
 # On the date line, at the point where equator and prime meridian cross, next to a pole, and somewhere plain.
 _TOWNS = [(-16.5, 179.998), (0.001, -0.001), (89.9985, 30.0), (52.5, 13.4)]
 _DAYS = [datetime(2019, 5, day) for day in (21, 22, 22, 23, 25, 26, 29)]
-_WRONG_CLOCKS = [datetime(1969, 12, 31, 23, 59, 58, 500000), datetime(2020, 3, 8, 2, 30), None]
+_WRONG_CLOCKS = [
+    datetime(1, 1, 1, 0, 10),
+    datetime(1969, 12, 31, 23, 59, 58, 500000),
+    datetime(2020, 3, 8, 2, 30),
+    datetime(9999, 12, 31, 23, 45),
+    None,
+]
 _BAD_PLACES = [(0.0, 0.0), (0.0, 13.4), (52.5, 0.0), (91.0, 181.0), (None, 1.0), (math.nan, 1.0), (1.0, math.inf)]
 
 

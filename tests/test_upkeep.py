@@ -91,6 +91,7 @@ def test_the_position_table_holds_each_row_once_and_changes_only_in_the_run_date
     vehicle_position_day(spark, write_tables(tmp_path / "fewer", update_events=REPORTS[:2]), SECOND, storage)
     assert rows_of(storage.warehouse.read(POSITION_TABLE), "date") == {(FIRST,): 2, (THIRD,): 2}
     assert others <= data_files(storage.warehouse_path)
+    assert rows_of(vehicle_position_data(spark, str(tmp_path / "fewer"), storage), "date") == {(FIRST,): 2}
 
 
 def test_restating_corrects_only_the_days_that_are_off(spark, tmp_path):
