@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from fleetwake.operators.frames import union_all
+from fleetwake.operators.frames import union_all, with_column_once
 from fleetwake.operators.skew import HotKeys
 
 SLICE = "_slice"
@@ -39,9 +39,15 @@ def at_run_start(column: str) -> tuple[Aggregate, Column]:
     return F.max, F.when(F.col("starts_run"), F.col(column))
 
 
+def _place(keys: Sequence[str], leading: Sequence[str]) -> Column:
+    """Where a row stands if all keys are laid end to end, each in the order of its ``leading`` columns."""
+    fields = [F.xxhash64(*keys), *map(F.col, leading)]
+    return F.struct(*[field.alias(f"field{index}") for index, field in enumerate(fields)])
+
+
 @dataclass(frozen=True)
 class Cuts:
-    """The values of the leading order columns at which hot keys are cut into slices.
+    """The places at which hot keys are cut into slices, as JSON texts in ascending order.
 
     They are quantiles of a bounded sample, so slices follow bursts in the data. They are written
     into the plan, so a task that is run again cuts in the same places. Any cuts give the same result.
@@ -51,23 +57,24 @@ class Cuts:
     layout: StructType
 
     @classmethod
-    def sample(cls, places: DataFrame, hot: HotKeys) -> Cuts:
-        """Choose the cuts among ``places``, the leading order columns of the hot keys' rows."""
+    def sample(cls, rows: DataFrame, hot: HotKeys, leading: Sequence[str]) -> Cuts:
+        """Choose the cuts among the hot keys' values of the ``leading`` order columns."""
         wanted = hot.pieces(hot.total_rows) * _SAMPLES_PER_SLICE
+        places = rows.where(hot.matches()).select(_place(hot.columns, leading).alias("place"))
         drawn = places.sample(min(1.0, wanted / hot.total_rows), seed=1).limit(2 * wanted)
-        ordered = drawn.sortWithinPartitions(*places.columns).select(F.to_json(F.struct("*"), _FULL_PRECISION))
-        return cls([place for (place,) in ordered.collect()[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]], places.schema)
+        ordered = drawn.sortWithinPartitions("place").select(F.to_json("place", _FULL_PRECISION)).collect()
+        return cls([place for (place,) in ordered[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]], places.schema[0].dataType)
 
-    def passed_by(self, order: Sequence[str]) -> Column:
-        """The number of cuts at or before a row, by binary search. It never falls along ``order``."""
+    def with_slice(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """Add the number of cuts at or before each row, found by binary search. It never falls along ``order``."""
         cuts = F.from_json(F.lit(f"[{','.join(self.places)}]"), ArrayType(self.layout), _FULL_PRECISION)
-        place = F.struct(*[F.col(column).alias(name) for column, name in zip(order, self.layout.names)])
 
         def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.try_element_at(cuts, passed + stride) <= place, passed + stride).otherwise(passed)
+            return F.when(F.try_element_at(cuts, passed + stride) <= F.col("_place"), passed + stride).otherwise(passed)
 
         strides = F.lit([2**power for power in range(len(self.places).bit_length(), -1, -1)])
-        return F.aggregate(strides, F.lit(0), advance)
+        placed = with_column_once(rows, "_place", _place(keys, order[: len(self.layout) - 1]))
+        return placed.withColumn(SLICE, F.aggregate(strides, F.lit(0), advance)).drop("_place")
 
 
 @dataclass(frozen=True)
@@ -101,8 +108,7 @@ class Timeline:
             hot = hot.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
         if not hot_keys:
             return cls(keys, ordinary)
-        places = rows.where(hot_keys.matches()).select(*(distinct_on or order))
-        return cls(keys, ordinary, hot, Cuts.sample(places, hot_keys))
+        return cls(keys, ordinary, hot, Cuts.sample(rows, hot_keys, distinct_on or order))
 
     def rows(self) -> DataFrame:
         """All rows, in no particular order."""
@@ -115,7 +121,7 @@ class Timeline:
     @cached_property
     def sliced(self) -> DataFrame | None:
         """The rows of the hot keys with the number of their slice, if there are hot keys."""
-        return None if self.hot is None else self.hot.withColumn(SLICE, self.cuts.passed_by(self._order))
+        return None if self.hot is None else self.cuts.with_slice(self.hot, self.keys, self._order)
 
     def with_neighbours(self, following: bool = False) -> DataFrame:
         """Add the struct ``previous``, and on request ``next``: the key's adjacent row, or null."""

@@ -81,7 +81,7 @@ def data_dir(request, data: str) -> str:
     return request.getfixturevalue(f"{data}_dir")
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def _running_jobs(request, spark, strained_spark):
     """Starts the jobs that the selected tests ask for. Small jobs mostly wait for planning, so several run at once."""
 

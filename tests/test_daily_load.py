@@ -171,11 +171,13 @@ def test_a_stopped_backfill_goes_on_from_its_files_alone(source, storage, loaded
 def test_an_event_load_is_tried_three_times_and_holds_back_the_analytics(source, storage, monkeypatch):
     attempts = Counter()
 
-    def failing_five_times(storage, event_name, run_date, strict):
-        attempts[event_name] += 1
-        if event_name == "register" and attempts[event_name] <= 5:
-            raise OSError("storage is away")
-        return normalize_events(storage, event_name, run_date)
+    def failing_five_times(target, event_name, run_date, strict):
+        # The jobs of other tests run in the background and come through here too.
+        if target is storage:
+            attempts[event_name] += 1
+            if event_name == "register" and attempts[event_name] <= 5:
+                raise OSError("storage is away")
+        return normalize_events(target, event_name, run_date, strict=strict)
 
     monkeypatch.setattr(daily, "normalize_events", failing_five_times)
     with pytest.raises(OSError, match="storage is away"):

@@ -67,12 +67,10 @@ def test_similar_routes_are_exact_and_nearly_complete(result, data_dir):
 def test_groups_of_equal_routes_are_paired_within_and_between(strained_spark, tmp_path):
     chance, noon = random.Random(3), datetime(2019, 5, 20, 12)
     first_cells = [0] * 20 + [2] * 15 + [chance.randrange(-30, 30) for _ in range(20)]
-    updates = [
-        (f"v{chance.random()}-{number}", first_cell) for number, first_cell in enumerate(first_cells)
-    ]
+    vehicles = {f"v{chance.random()}": first_cell for first_cell in first_cells}
     reports = [
         (vehicle, noon + timedelta(minutes=step), -0.001, (first_cell + step + 0.5) / 200, noon.date(), None)
-        for vehicle, first_cell in updates
+        for vehicle, first_cell in vehicles.items()
         for step in range(20)
     ]
     data_dir = write_tables(tmp_path, update_events=reports)

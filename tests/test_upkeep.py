@@ -57,14 +57,12 @@ def test_a_failed_write_leaves_a_snapshot_table_as_it_was(spark, tmp_path):
     assert (table.last_step(), sorted(rows_of(table.read()))) == ("step-2", [(0,), (1,), (2,)])
 
 
-def test_merging_goes_on_after_the_last_merged_date(spark, tmp_path, monkeypatch):
-    output = str(tmp_path / "state")
-    merge_vehicle_state(spark, write_tables(tmp_path / "early", update_events=REPORTS[:4]), output)
-    merged, merge_date = [], state.merge_date
-    monkeypatch.setattr(state, "merge_date", lambda *arguments: (merged.append(arguments[-1]), merge_date(*arguments)))
+def test_merging_goes_on_after_the_last_merged_date(spark, tmp_path):
+    output = tmp_path / "state"
+    merge_vehicle_state(spark, write_tables(tmp_path / "early", update_events=REPORTS[:4]), str(output))
     data_dir = write_tables(tmp_path / "all", update_events=REPORTS)
-    assert_same_rows(merge_vehicle_state(spark, data_dir, output), expected(data_dir, "merge_vehicle_state"))
-    assert merged == [THIRD]
+    assert_same_rows(merge_vehicle_state(spark, data_dir, str(output)), expected(data_dir, "merge_vehicle_state"))
+    assert max(marker.name for marker in output.rglob("_version-*")) == f"_version-{3:012d}-{THIRD}"
 
 
 def test_merging_late_or_repeated_dates_never_undoes_a_newer_change(spark, tmp_path):
