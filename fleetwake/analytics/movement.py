@@ -78,14 +78,14 @@ def stop_timeline(updates: DataFrame) -> Timeline:
         "lat": at_run_start("lat"),
         "long": at_run_start("long"),
     }
-    standstills = fix_timeline(updates).runs(stands_still, totals)
-    return standstills.transform(lambda rows: rows.where(seconds_between("arrived_at", "left_at") >= MIN_STOP_SECONDS))
+    is_long_enough = seconds_between("arrived_at", "left_at") >= MIN_STOP_SECONDS
+    return fix_timeline(updates).runs(stands_still, totals, keep=is_long_enough)
 
 
 def journeys(updates: DataFrame) -> DataFrame:
     """The ways from one stop to the vehicle's next that take at most an hour, with both stops' map cells."""
-    cell = map_cell(STOP_CELLS_PER_DEGREE)
-    stops = stop_timeline(updates).transform(lambda rows: rows.select("vehicle_id", "arrived_at", "left_at", *cell))
+    cell = dict(zip(("cell_row", "cell_col"), map_cell(STOP_CELLS_PER_DEGREE)))
+    stops = stop_timeline(updates).transform(lambda rows: rows.withColumns(cell).drop("fixes", "lat", "long"))
     ways = stops.with_neighbours().select(
         "vehicle_id",
         "previous.left_at",

@@ -85,8 +85,8 @@ def _cell_entries(updates: DataFrame) -> DataFrame:
     ``day_starts`` counts the fixes of those visits that were a vehicle's first of a day.
     ``seconds`` is null for a vehicle's first visit and where the move took too long to be one.
     """
-    node = grid_node(*map_cell(AREA_CELLS_PER_DEGREE)).alias("target")
-    located = fix_timeline(updates).transform(lambda rows: rows.select("vehicle_id", "updated_at", node))
+    node = grid_node(*map_cell(AREA_CELLS_PER_DEGREE))
+    located = fix_timeline(updates).transform(lambda rows: rows.withColumn("target", node).drop("lat", "long"))
     starts_day = ~day_of("previous.updated_at").eqNullSafe(day_of("updated_at"))
     totals = {
         "entered_at": (F.min, "updated_at"),

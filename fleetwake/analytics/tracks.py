@@ -102,7 +102,7 @@ def simplify_daily_tracks(spark: SparkSession, data_dir: str, tolerance_meters:
     """
     timeline = _track_timeline(read_updates(spark, data_dir))
     pieces = [_gather(timeline.ordinary).withColumn("first_fix", F.col("fixes")[0])]
-    if timeline.hot is not None:
+    if timeline.sliced is not None:
         pieces.append(_hot_pieces(timeline))
     scale = METERS_PER_DEGREE / tolerance_meters
 
@@ -161,7 +161,7 @@ def speed_gated_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     no_fix = F.lit(None).cast("struct<updated_at: timestamp_ntz, lat: double, long: double>")
     outcomes = [_with_gate_outcome(_gather(timeline.ordinary).withColumn("entry", no_fix))]
     totals = ("accepted", "rejected", "driven_meters")
-    if timeline.hot is not None:
+    if timeline.sliced is not None:
         pieces = _gate_in_parallel(_hot_pieces(timeline))
         outcomes.append(pieces.groupBy(*_TRACK).agg(*[F.sum(name).alias(name) for name in totals]))
     return union_all(outcome.select(*_TRACK, *totals) for outcome in outcomes)

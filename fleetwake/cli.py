@@ -14,7 +14,7 @@ from fleetwake.jobs import JOBS
 from fleetwake.plans.daily import backfill, run_day, write_analytics
 from fleetwake.plans.ingest import ingest_day
 from fleetwake.plans.normalize import normalize_events
-from fleetwake.plans.stored_queries import write_query_result
+from fleetwake.plans.stored_queries import run_stored_query, write_query_result
 from fleetwake.schemas import EVENT_TYPES
 from fleetwake.session import build_session
 from fleetwake.sources.objects import ObjectFolder
@@ -64,8 +64,10 @@ def _analyze(spark: SparkSession, args: Namespace) -> None:
 
 
 def _write_query(spark: SparkSession, args: Namespace) -> None:
-    """Run a SQL file on the warehouse, with :date bound to the run date, and write its result to a table."""
-    spark.catalog.setCurrentDatabase(_storage(spark, args).database)
+    """Run a SQL file on the warehouse, with :date bound to the run date, into a table that is created if missing."""
+    warehouse = _storage(spark, args).warehouse
+    spark.catalog.setCurrentDatabase(warehouse.database)
+    warehouse.create_table(args.table, run_stored_query(spark, args.query_file, args.run_date).schema)
     write_query_result(spark, args.query_file, args.table, args.run_date, args.append)
 
 

@@ -1,8 +1,8 @@
 """Ordered processing per key that does not put a hot key into one task.
 
-An ordinary key gets a plain window: one shuffle and one sort. The rows of a hot key are first
-pre-aggregated, then cut into consecutive *slices* of about equal size. Each slice borrows the few
-rows that it needs from the slices next to it, after which the same window gives the same answer.
+An ordinary key gets a plain window: one shuffle and one sort. The rows of a hot key are cut into
+consecutive *slices* of about equal size, and get the same window per slice. What a slice needs from
+beyond its edges is carried over through a table with one row per slice.
 """
 
 from __future__ import annotations
@@ -25,6 +25,11 @@ _FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 Aggregate = Callable[[Column | str], Column]
 """An aggregate function that can be applied to its own partial results: sum, min or max."""
 
+Totals = Mapping[str, tuple[Aggregate, Column | str]]
+"""Result columns by name, each with its aggregate function and that function's input."""
+
+_COMBINE = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
+
 
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -58,32 +63,54 @@ class Cuts:
 
     @classmethod
     def sample(cls, rows: DataFrame, hot: HotKeys, leading: Sequence[str]) -> Cuts:
-        """Choose the cuts among the hot keys' values of the ``leading`` order columns."""
+        """Choose the cuts among the values of the ``leading`` order columns in the hot keys' ``rows``."""
         wanted = hot.pieces(hot.total_rows) * _SAMPLES_PER_SLICE
-        places = rows.where(hot.matches()).select(_place(hot.columns, leading).alias("place"))
+        places = rows.select(_place(hot.columns, leading).alias("place"))
         drawn = places.sample(min(1.0, wanted / hot.total_rows), seed=1).limit(2 * wanted)
         ordered = drawn.sortWithinPartitions("place").select(F.to_json("place", _FULL_PRECISION)).collect()
         return cls([place for (place,) in ordered[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]], places.schema[0].dataType)
 
-    def with_slice(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-        """Add the number of cuts at or before each row, found by binary search. It never falls along ``order``."""
-        cuts = F.from_json(F.lit(f"[{','.join(self.places)}]"), ArrayType(self.layout), _FULL_PRECISION)
+    @property
+    def coincide(self) -> bool:
+        """Whether two cuts fell on the same place, which shows a large group of rows that no cut can part."""
+        return len(set(self.places)) < len(self.places)
+
+    def with_slice(self, rows: DataFrame, keys: Sequence[str], leading: Sequence[str]) -> DataFrame:
+        """Add the number of cuts at or before each row, found by binary search. It never falls along ``leading``.
+
+        These columns have the types of those that were sampled, or of the first few.
+        """
+        layout = ArrayType(self.layout[: 1 + len(leading)])
+        cuts = F.from_json(F.lit(f"[{','.join(self.places)}]"), layout, _FULL_PRECISION)
 
         def advance(passed: Column, stride: Column) -> Column:
             return F.when(F.try_element_at(cuts, passed + stride) <= F.col("_place"), passed + stride).otherwise(passed)
 
         strides = F.lit([2**power for power in range(len(self.places).bit_length(), -1, -1)])
-        placed = with_column_once(rows, "_place", _place(keys, order[: len(self.layout) - 1]))
+        placed = with_column_once(rows, "_place", _place(keys, leading))
         return placed.withColumn(SLICE, F.aggregate(strides, F.lit(0), advance)).drop("_place")
 
 
+@dataclass(frozen=True)
+class _Carried:
+    """A window column, and how the slices that come first in ``direction`` add to it: an aggregate of a value."""
+
+    over: Callable[[WindowSpec], Column]
+    aggregate: Aggregate
+    value: Column
+    direction: Callable[[str], Column] = F.asc
+
+
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each key, ordered by all their other columns from left to right, nulls first."""
+    """The rows of each key, ordered by all their other columns from left to right, nulls first.
+
+    ``sliced`` holds the rows of the hot keys, if there are any, with the number of their slice. Keys are not null.
+    """
 
     keys: Sequence[str]
     ordinary: DataFrame
-    hot: DataFrame | None = None
+    sliced: DataFrame | None = None
     cuts: Cuts | None = None
 
     @classmethod
@@ -96,32 +123,37 @@ class Timeline:
         """
         keys = hot_keys.columns
         order = [name for name in rows.columns if name not in keys]
-        ordinary, hot = rows.where(~hot_keys.matches()), rows.where(hot_keys.matches())
-        if distinct_on:
+
+        def thinned(part: DataFrame, *groups: str) -> DataFrame:
+            if not distinct_on:
+                return part.withColumn("copies", F.lit(1).cast("bigint"))
             identity = F.struct(*distinct_on)
-            is_repeat = F.lag(identity).over(Window.partitionBy(*keys).orderBy(*order)).eqNullSafe(identity)
-            ordinary = ordinary.withColumn("_repeat", is_repeat).where("NOT _repeat").drop("_repeat")
-            firsts = hot.groupBy(*distinct_on, *keys).agg(F.min(F.struct(*order)).alias("_first"))
-            hot = firsts.select(*keys, "_first.*")
-        else:
-            ordinary = ordinary.withColumn("copies", F.lit(1).cast("bigint"))
-            hot = hot.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+            is_repeat = F.lag(identity).over(Window.partitionBy(*groups).orderBy(*order)).eqNullSafe(identity)
+            return part.withColumn("_repeat", is_repeat).where("NOT _repeat").drop("_repeat")
+
+        def pre_aggregated(part: DataFrame) -> DataFrame:
+            if not distinct_on:
+                return part.groupBy(*part.columns).agg(F.count("*").alias("copies"))
+            firsts = part.groupBy(*distinct_on, *keys).agg(F.min(F.struct(*order)).alias("_first"))
+            return firsts.select(*keys, "_first.*")
+
         if not hot_keys:
-            return cls(keys, ordinary)
-        return cls(keys, ordinary, hot, Cuts.sample(rows, hot_keys, distinct_on or order))
+            return cls(keys, thinned(rows, *keys))
+        hot, leading = rows.where(hot_keys.matches()), distinct_on or order
+        cuts = Cuts.sample(hot, hot_keys, leading)
+        if cuts.coincide:
+            sliced = cuts.with_slice(pre_aggregated(hot), keys, leading)
+        else:
+            sliced = thinned(cuts.with_slice(hot, keys, leading), SLICE, *keys)
+        return cls(keys, thinned(rows.where(~hot_keys.matches()), *keys), sliced, cuts)
 
     def rows(self) -> DataFrame:
         """All rows, in no particular order."""
-        return self.ordinary if self.hot is None else union_all([self.ordinary, self.hot])
+        return self.ordinary if self.sliced is None else union_all([self.ordinary, self.sliced.drop(SLICE)])
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
-        """Filter or project the rows. The keys must stay, and so must the types of the columns that are cut."""
-        return replace(self, ordinary=step(self.ordinary), hot=None if self.hot is None else step(self.hot))
-
-    @cached_property
-    def sliced(self) -> DataFrame | None:
-        """The rows of the hot keys with the number of their slice, if there are hot keys."""
-        return None if self.hot is None else self.cuts.with_slice(self.hot, self.keys, self._order)
+        """Filter the rows, or add, drop and rename columns, in a way that keeps the keys and the order."""
+        return replace(self, ordinary=step(self.ordinary), sliced=None if self.sliced is None else step(self.sliced))
 
     def with_neighbours(self, following: bool = False) -> DataFrame:
         """Add the struct ``previous``, and on request ``next``: the key's adjacent row, or null."""
@@ -140,25 +172,19 @@ class Timeline:
 
     def with_running(self, name: str, aggregate: Aggregate, value: Column) -> Timeline:
         """Add ``name``: the aggregate of ``value`` over the key's rows up to and including this one."""
-        ordinary = self.ordinary.withColumn(name, aggregate(value).over(_so_far(self._per_key)))
-        if self.hot is None:
-            return replace(self, ordinary=ordinary)
-        opening = aggregate(aggregate(value)).over(self._slices_passed()).alias("_opening")
-        rows = self._with_borrowed(self.sliced.groupBy(SLICE, *self.keys).agg(opening))
-        window = _so_far(self._per_slice.orderBy("_own", *self._order))
-        running = aggregate(F.when(F.col("_own"), value).otherwise(F.col("_opening"))).over(window)
-        hot = rows.withColumn(name, running).where("_own").select(*ordinary.columns)
-        return replace(self, ordinary=ordinary, hot=hot)
-
-    def runs(
-        self, continues: Column, totals: Mapping[str, tuple[Aggregate, Column | str]], following: bool = False
-    ) -> Timeline:
+        running = _Carried(lambda window: aggregate(value).over(_so_far(window)), aggregate, value)
+        ordinary, *sliced = self._windowed({name: running})
+        return replace(self, ordinary=ordinary, sliced=sliced[0] if sliced else None)
+
+    def runs(self, continues: Column, totals: Totals, following: bool = False, keep: Column | None = None) -> Timeline:
         """The timeline of the maximal runs of consecutive rows, with the keys and ``totals`` as columns.
 
         A row joins the run of the row before it where ``continues`` is true. That condition and the
         totals' inputs can use the columns of :meth:`with_neighbours`, the latter also ``starts_run``.
-        The totals must begin with the run's place in the columns that are cut, usually its first time.
+        The first total must be the run's first value of the leading order column.
+        ``keep`` is a condition on the totals that a run must meet.
         """
+        keep = F.lit(True) if keep is None else keep
         starts = ~F.coalesce(F.col("previous").isNotNull() & continues, F.lit(False))
         aggregates = [aggregate(value).alias(name) for name, (aggregate, value) in totals.items()]
 
@@ -168,8 +194,11 @@ class Timeline:
             return numbered.groupBy(*groups, *self.keys, "_run").agg(*aggregates)
 
         ordinary, *sliced = self._neighbours(following)
-        hot = self._stitch(pieces(*sliced, self._per_slice, SLICE), totals) if sliced else None
-        return replace(self, ordinary=pieces(ordinary, self._per_key).drop("_run"), hot=hot)
+        runs = replace(self, ordinary=pieces(ordinary, self._per_key).where(keep).drop("_run"))
+        if not sliced:
+            return runs
+        stitched = self._stitch(pieces(sliced[0], self._per_slice, SLICE), totals, keep)
+        return replace(runs, sliced=self.cuts.with_slice(stitched, self.keys, list(totals)[:1]))
 
     @cached_property
     def _order(self) -> list[str]:
@@ -187,53 +216,35 @@ class Timeline:
     def _per_slice(self) -> WindowSpec:
         return Window.partitionBy(SLICE, *self.keys).orderBy(*self._order)
 
-    def _slices_passed(self, direction: Callable = F.asc) -> WindowSpec:
-        """A window over one summary row per slice, whose number is bounded."""
-        return _before(Window.partitionBy(*self.keys).orderBy(direction(SLICE)))
-
-    def _with_borrowed(self, borrowed: DataFrame) -> DataFrame:
-        return union_all([self.sliced.withColumn("_own", F.lit(True)), borrowed])
-
     def _with_closest(self, kinds: Mapping[str, Column], direction: Callable, pick: Aggregate) -> DataFrame:
-        candidates = {name: F.when(condition, self._row) for name, condition in kinds.items()}
-
-        def closest(window: WindowSpec) -> dict[str, Column]:
-            passed = _before(window.orderBy(*map(direction, self._order)))
-            return {name: F.last(row, ignorenulls=True).over(passed) for name, row in candidates.items()}
+        def closest(condition: Column) -> _Carried:
+            row, order = F.when(condition, self._row), list(map(direction, self._order))
+            latest = F.last(row, ignorenulls=True)
+            return _Carried(lambda window: latest.over(_before(window.orderBy(order))), pick, row, direction)
 
-        needs = [(pick, row, self._slices_passed(direction)) for row in candidates.values()]
-        return union_all(self._windowed(closest, needs)).drop(SLICE)
+        return union_all(self._windowed({name: closest(condition) for name, condition in kinds.items()})).drop(SLICE)
 
     def _neighbours(self, following: bool) -> list[DataFrame]:
-        def adjacent(window: WindowSpec) -> dict[str, Column]:
-            ahead = {"next": F.lead(self._row).over(window)} if following else {}
-            return {"previous": F.lag(self._row).over(window), **ahead}
-
-        needs = [(F.max, self._row, self._slices_passed())]
+        columns = {"previous": _Carried(F.lag(self._row).over, F.max, self._row)}
         if following:
-            needs.append((F.min, self._row, self._slices_passed(F.desc)))
-        return self._windowed(adjacent, needs)
-
-    def _windowed(
-        self, columns: Callable[[WindowSpec], dict[str, Column]], needs: Sequence[tuple[Aggregate, Column, WindowSpec]]
-    ) -> list[DataFrame]:
-        """The ordinary rows and, if there are any, the sliced rows, each with ``columns`` added.
-
-        ``needs`` says which rows a slice borrows: the min or max of a row expression over other slices.
-        """
-        parts = [self.ordinary.withColumns(columns(self._per_key))]
-        if self.hot is not None:
-            wanted = F.array(*[pick(pick(row)).over(slices) for pick, row, slices in needs])
-            borrowed = (
-                self.sliced.groupBy(SLICE, *self.keys)
-                .agg(wanted.alias("_wanted"))
-                .select(SLICE, *self.keys, F.inline(F.array_compact("_wanted")))
-            )
-            rows = self._with_borrowed(borrowed)
-            parts.append(rows.withColumns(columns(self._per_slice)).where("_own").drop("_own"))
-        return parts
-
-    def _stitch(self, pieces: DataFrame, totals: Mapping[str, tuple[Aggregate, Column | str]]) -> DataFrame:
+            columns["next"] = _Carried(F.lead(self._row).over, F.min, self._row, F.desc)
+        return self._windowed(columns)
+
+    def _windowed(self, columns: Mapping[str, _Carried]) -> list[DataFrame]:
+        """The ordinary rows and, if there are any, the sliced rows, each with ``columns`` added."""
+        ordinary = self.ordinary.withColumns({name: column.over(self._per_key) for name, column in columns.items()})
+        if self.sliced is None:
+            return [ordinary]
+        from_beyond, combined = [], {}
+        for name, column in columns.items():
+            other_slices = _before(Window.partitionBy(*self.keys).orderBy(column.direction(SLICE)))
+            from_beyond.append(column.aggregate(column.aggregate(column.value)).over(other_slices).alias(name))
+            combined[name] = _COMBINE[column.aggregate](F.col(name), F.col(f"_carried.{name}"))
+        carried = self.sliced.groupBy(SLICE, *self.keys).agg(F.struct(*from_beyond).alias("_carried"))
+        within = self.sliced.withColumns({name: column.over(self._per_slice) for name, column in columns.items()})
+        return [ordinary, within.join(carried, [SLICE, *self.keys], "left").withColumns(combined).drop("_carried")]
+
+    def _stitch(self, pieces: DataFrame, totals: Totals, keep: Column) -> DataFrame:
         """Join the pieces of runs that cross slices.
 
         Piece 0 of a slice continues a run, and its last piece may go on. Only these two meet the rest
@@ -241,8 +252,8 @@ class Timeline:
         """
         run = F.col("_run")
         is_whole = (run > 0) & (run < F.max(run).over(Window.partitionBy(SLICE, *self.keys)))
-        lanes = pieces.withColumn("_lane", F.when(is_whole, F.col(SLICE)))
+        lanes = pieces.withColumn("_lane", F.when(is_whole, F.col(SLICE))).where(F.col("_lane").isNull() | keep)
         in_lane = _so_far(Window.partitionBy(*self.keys, "_lane").orderBy(SLICE, run))
         numbered = lanes.withColumn("_joined", F.count_if(run > 0).over(in_lane))
         merged = [aggregate(name).alias(name) for name, (aggregate, _) in totals.items()]
-        return numbered.groupBy(*self.keys, "_lane", "_joined").agg(*merged).drop("_lane", "_joined")
+        return numbered.groupBy(*self.keys, "_lane", "_joined").agg(*merged).where(keep).drop("_lane", "_joined")

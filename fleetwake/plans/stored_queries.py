@@ -5,22 +5,27 @@ from __future__ import annotations
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetwake.sources.warehouse import append_to_table, replace_table_date
 
 UPDATES_PER_VEHICLE = Path(__file__).with_name("stored") / "updates_per_vehicle.sql"
 
 
+def run_stored_query(spark: SparkSession, query_file: str | Path, run_date: date) -> DataFrame:
+    """The result of the Spark SQL in ``query_file``, with ``:date`` bound to the run date."""
+    return spark.sql(Path(query_file).read_text(encoding="utf-8"), {"date": run_date})
+
+
 def write_query_result(
     spark: SparkSession, query_file: str | Path, table: str, run_date: date, append: bool = False
 ) -> None:
-    """Run the Spark SQL in ``query_file`` with ``:date`` bound to the run date, and write the result to ``table``.
+    """Run a stored query for a run date and write the result to ``table``, which is partitioned by ``date``.
 
     By default the result's rows of that date replace the table's partition, which is emptied if there are
     none; other dates are never touched. With ``append`` the whole result is added and nothing is removed.
     """
-    result = spark.sql(Path(query_file).read_text(encoding="utf-8"), {"date": run_date})
+    result = run_stored_query(spark, query_file, run_date)
     if append:
         append_to_table(table, result)
     else:

@@ -48,8 +48,21 @@ class Warehouse:
         """Create the tables that the catalog lacks. Rows that already lie in their folders are kept."""
         self.create_database()
         for table in tables:
-            if not self.spark.catalog.tableExists(self.full_name(table)):
-                self._create_table(table)
+            self.create_table(table, WAREHOUSE_TABLES[table])
+
+    def create_table(self, table: str, schema: StructType) -> None:
+        """Create one table, partitioned by its column ``date``, unless the catalog has it."""
+        name, path = self.full_name(table), f"{self.path}/{table}"
+        if self.spark.catalog.tableExists(name):
+            return
+        has_files = files.exists(self.spark, path)
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toNullable().toDDL()})
+                USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (date) LOCATION :path""",
+            {"name": name, "path": path},
+        )
+        if has_files:
+            self.spark.catalog.recoverPartitions(name)
 
     def read(self, table: str) -> DataFrame:
         """A table's rows, with the columns in their declared order."""
@@ -68,14 +81,3 @@ class Warehouse:
         """Replace, in one pass, every date for which there are ``rows``. Other dates stay."""
         name = self.full_name(table)
         rows.select(*self.spark.table(name).columns).write.insertInto(name, overwrite=True)
-
-    def _create_table(self, table: str) -> None:
-        name, path = self.full_name(table), f"{self.path}/{table}"
-        has_files = files.exists(self.spark, path)
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({WAREHOUSE_TABLES[table].toDDL()})
-                USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (date) LOCATION :path""",
-            {"name": name, "path": path},
-        )
-        if has_files:
-            self.spark.catalog.recoverPartitions(name)

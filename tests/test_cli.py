@@ -8,6 +8,7 @@ import pytest
 
 from fleetwake.cli import main
 from fleetwake.jobs import JOBS
+from fleetwake.plans.stored_queries import UPDATES_PER_VEHICLE
 from tests.brute_force import haversine
 from tests.comparing import rows_of
 
@@ -38,6 +39,9 @@ def test_single_steps_and_a_report_on_staging(spark, source, tmp_path, capsys):
     assert capsys.readouterr().out.splitlines() == ["no input", "loaded", "loaded"]
     assert spark.table("from_command_line.vehicle_position_data").count() == 2
 
+    main(["write-query", str(UPDATES_PER_VEHICLE), "counts", "2019-06-01", *storage], spark.newSession())
+    assert rows_of(spark.table("from_command_line.counts"), "vehicle_id", "updates") == {("van", 2): 1}
+
     report = str(tmp_path / "report")
     main(["job", "daily_driven_distance", "--data", str(tmp_path / "root/staging"), "--save", report], spark)
     assert spark.read.parquet(report).first().driven_meters == pytest.approx(haversine((52, 13.0), (52, 13.01)))

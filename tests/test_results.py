@@ -9,8 +9,9 @@ import pytest
 from fleetwake.analytics import standby_points
 from fleetwake.expected import has_expected_sql
 from fleetwake.jobs import JOBS
+from fleetwake.plans import vehicle_position_data
 from tests.comparing import assert_same_rows, expected
-from tests.made_up import write_tables
+from tests.made_up import odd_tables, write_tables
 
 EXACT_JOBS = [name for name in JOBS if has_expected_sql(name)]
 
@@ -27,6 +28,13 @@ def test_estimates_and_models_give_no_rows_without_input(result):
     assert result.num_rows == 0
 
 
+def test_a_report_that_makes_up_a_third_of_the_rows_keeps_all_its_copies(strained_spark, tmp_path):
+    reports = odd_tables(seed=3)["update_events"]
+    reports += [("a", datetime(2019, 5, 22, 8, 10), 52.5, 13.4, date(2019, 5, 22), "north")] * (len(reports) // 2)
+    data_dir = write_tables(tmp_path, update_events=reports)
+    assert_same_rows(vehicle_position_data(strained_spark, data_dir), expected(data_dir, "vehicle_position_data"))
+
+
 def test_a_standby_point_that_loses_all_fixes_stays_where_it_is(spark, tmp_path):
     # The second fullest cell has its fixes at both edges, each right beside those of another cell.
     crowds = {52.0099: 60, 52.0101: 25, 52.0199: 25, 52.0201: 40}

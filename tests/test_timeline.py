@@ -25,11 +25,16 @@ TRACKS = {
 }
 
 
-@pytest.fixture(scope="module", params=[40, 10_000], ids=["sliced", "plain"])
+@pytest.fixture(scope="module", params=["plain", "sliced", "pre-aggregated"])
 def timeline(spark, request) -> Timeline:
     rows = [(key, time, value + extra) for key, track in TRACKS.items() for time, value in track for extra in (1, 0)]
+    if request.param == "pre-aggregated":
+        rows += [rows[600]] * 500
     frame = local_rows(spark, rows, "key string, time int, value int")
-    return Timeline.of(frame, HotKeys.above(request.param * 2, frame, "key"), distinct_on=["time"])
+    hot = HotKeys.above(10_000 if request.param == "plain" else 80, frame, "key")
+    timeline = Timeline.of(frame, hot, distinct_on=["time"])
+    assert bool(hot and timeline.cuts.coincide) == (request.param == "pre-aggregated")
+    return timeline
 
 
 def test_neighbours(timeline):
