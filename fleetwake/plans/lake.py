@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,6 +16,7 @@ from fleetwake.sources.folders import DatedFolder
 from fleetwake.sources.scratch import scratch_folder
 from fleetwake.sources.storage import Storage
 from fleetwake.sources.tables import read_table
+from fleetwake.sources.warehouse import register_folder
 
 
 def register_lake(lake: DatedFolder, table: str) -> None:
@@ -23,15 +26,12 @@ def register_lake(lake: DatedFolder, table: str) -> None:
     a folder name does not say whether ``007`` is text.
     """
     spark = lake.spark
-    if not spark.catalog.tableExists(table):
-        found = lake.read_as_stored().schema if files.any_match(spark, lake.partition_path("*")) else lake.schema
-        columns = StructType([lake.schema[field.name] if field.name in lake.partition_by else field for field in found])
-        spark.sql(
-            f"""CREATE TABLE IDENTIFIER(:table) ({columns.toDDL()})
-                USING parquet PARTITIONED BY ({", ".join(lake.partition_by)}) LOCATION :path""",
-            {"table": table, "path": lake.path},
-        )
-    spark.catalog.recoverPartitions(table)
+    if spark.catalog.tableExists(table):
+        spark.catalog.recoverPartitions(table)
+        return
+    found = lake.read_as_stored().schema if files.any_match(spark, lake.partition_path("*")) else lake.schema
+    columns = StructType([lake.schema[field.name] if field.name in lake.partition_by else field for field in found])
+    register_folder(replace(lake, schema=columns), table)
 
 
 def partition_statistics(spark: SparkSession, table: str) -> DataFrame:

@@ -44,6 +44,13 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def ensure_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if it is missing, and return its full address, which a catalog takes as it is."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toString()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it is never seen half written."""
     file_system, location = _locate(spark, path)

@@ -8,9 +8,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetwake.schemas import WAREHOUSE_TABLES
 from fleetwake.sources import files
+from fleetwake.sources.folders import DatedFolder
+
+
+def register_folder(folder: DatedFolder, table: str) -> None:
+    """Make a folder a catalog table where it lies, with the partitions that it already has."""
+    spark, has_files = folder.spark, folder.holds()
+    spark.sql(
+        f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({folder.schema.toNullable().toDDL()})
+            USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
+            PARTITIONED BY ({", ".join(folder.partition_by)}) LOCATION :path""",
+        {"table": table, "path": files.ensure_folder(spark, folder.path)},
+    )
+    if has_files:
+        spark.catalog.recoverPartitions(table)
 
 
 def replace_table_date(table: str, day: date, rows: DataFrame) -> None:
@@ -41,7 +56,7 @@ class Warehouse:
 
     def create_database(self) -> None:
         """Create the catalog database if it is missing."""
-        database = {"name": self.database, "path": self.path}
+        database = {"name": self.database, "path": files.ensure_folder(self.spark, self.path)}
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", database)
 
     def create_tables(self, tables: Iterable[str] = tuple(WAREHOUSE_TABLES)) -> None:
@@ -52,17 +67,8 @@ class Warehouse:
 
     def create_table(self, table: str, schema: StructType) -> None:
         """Create one table, partitioned by its column ``date``, unless the catalog has it."""
-        name, path = self.full_name(table), f"{self.path}/{table}"
-        if self.spark.catalog.tableExists(name):
-            return
-        has_files = files.exists(self.spark, path)
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toNullable().toDDL()})
-                USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (date) LOCATION :path""",
-            {"name": name, "path": path},
-        )
-        if has_files:
-            self.spark.catalog.recoverPartitions(name)
+        if not self.spark.catalog.tableExists(self.full_name(table)):
+            register_folder(DatedFolder(self.spark, f"{self.path}/{table}", schema), self.full_name(table))
 
     def read(self, table: str) -> DataFrame:
         """A table's rows, with the columns in their declared order."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -20,6 +21,7 @@ from fleetwake.sources.folders import DatedFolder
 from fleetwake.sources.objects import LineTable
 from fleetwake.sources.scratch import interim_scope, materialize, scratch_folder
 from fleetwake.sources.snapshots import SnapshotTable
+from fleetwake.sources.storage import Storage
 from fleetwake.sources.tables import read_period_events
 from tests.comparing import assert_same_rows, data_files, expected, rows_of
 from tests.made_up import write_tables
@@ -92,6 +94,15 @@ def test_the_position_table_holds_each_row_once_and_changes_only_in_the_run_date
     assert rows_of(vehicle_position_data(spark, str(tmp_path / "fewer"), storage), "date") == {(FIRST,): 2}
 
 
+def test_tables_under_a_relative_path_lie_there_and_are_found_again(spark, tmp_path):
+    root = os.path.relpath(tmp_path / "root")
+    vehicle_position_data(spark, write_tables(tmp_path, update_events=REPORTS), Storage.under(spark, root))
+    assert data_files(tmp_path / "root/warehouse" / POSITION_TABLE)
+    reopened = Storage.under(spark, root).warehouse
+    reopened.create_tables()
+    assert reopened.read(POSITION_TABLE).count() == len(REPORTS)
+
+
 def test_restating_corrects_only_the_days_that_are_off(spark, tmp_path):
     columns = "vehicle_id string, date date, driven_meters double"
     stored = local_rows(spark, [("a", FIRST, 10.0), ("b", FIRST, 20.0), ("a", SECOND, 30.0)], columns)
