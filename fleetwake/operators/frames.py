@@ -43,9 +43,9 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores, ahead of work that costs far more than the shuffle."""
+    """Spread a scan of far fewer files than there are cores, ahead of work that costs much more than the shuffle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *scan.columns)
+    return scan if 2 * len(scan.inputFiles()) > cores else scan.repartition(cores, *scan.columns)
 
 
 def sum_or_zero(column: Column | str) -> Column:

@@ -21,7 +21,7 @@ from fleetwake.operators.frames import local_rows, sum_or_zero, union_all
 from fleetwake.plans.ingest import ingest_day
 from fleetwake.plans.normalize import load_history, normalize_events
 from fleetwake.plans.operations import write_operations
-from fleetwake.plans.positions import write_positions
+from fleetwake.plans.positions import write_staged_positions
 from fleetwake.schemas import EVENT_TYPES, OPERATION_TABLE, POSITION_TABLE, UPDATE, WAREHOUSE_TABLES
 from fleetwake.session import run_together
 from fleetwake.sources import files
@@ -53,14 +53,11 @@ def load_events(storage: Storage, run_date: date, strict: bool = False) -> None:
 
 
 def write_analytics(storage: Storage, run_date: date) -> None:
-    """Replace one run date in the position table and the operations table, from all that is loaded.
-
-    Positions are read from staging, whose fractions of a second put reports of one second in order.
-    """
+    """Replace one run date in the position table and the operations table, from all that is loaded."""
     warehouse = storage.warehouse
     tables = {kind: warehouse.read(kind.table) for kind in EVENT_TYPES if kind is not UPDATE}
     writes = [
-        partial(write_positions, warehouse, storage.staging(UPDATE).read(), run_date),
+        partial(write_staged_positions, storage, run_date),
         partial(write_operations, warehouse, tables, run_date),
     ]
     run_together(storage.spark, writes)

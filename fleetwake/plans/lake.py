@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 from fleetwake.functions.times import is_on
 from fleetwake.operators.frames import distinct_dates
 from fleetwake.plans.ingest import flat_raw_events
-from fleetwake.sources import files
 from fleetwake.sources.folders import DatedFolder
 from fleetwake.sources.scratch import scratch_folder
 from fleetwake.sources.storage import Storage
@@ -29,7 +28,7 @@ def register_lake(lake: DatedFolder, table: str) -> None:
     if spark.catalog.tableExists(table):
         spark.catalog.recoverPartitions(table)
         return
-    found = lake.read_as_stored().schema if files.any_match(spark, lake.partition_path("*")) else lake.schema
+    found = lake.read_as_stored().schema if lake.dates() else lake.schema
     columns = StructType([lake.schema[field.name] if field.name in lake.partition_by else field for field in found])
     register_folder(replace(lake, schema=columns), table)
 

@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from fleetwake.functions.times import parse_time, whole_seconds
 from fleetwake.operators.frames import distinct_dates, union_all
-from fleetwake.schemas import EVENT_TYPES, RAW_EVENT, EventType, event_type
+from fleetwake.plans.positions import write_outline
+from fleetwake.schemas import EVENT_TYPES, RAW_EVENT, UPDATE, EventType, event_type
 from fleetwake.session import run_together
 from fleetwake.sources.storage import Storage
 from fleetwake.sources.tables import EventTables, read_event_tables, read_table
@@ -99,8 +100,10 @@ def normalize_events(
     staging.overwrite_partitions(counted.where("readable"))
     loaded, writes = counts.get["readable"], []
     if loaded:
-        staged = whole_seconds(staging.read_dates([run_date]))
-        writes.append(partial(storage.warehouse.replace_date, kind.table, run_date, staged))
+        staged = staging.read_dates([run_date])
+        writes.append(partial(storage.warehouse.replace_date, kind.table, run_date, whole_seconds(staged)))
+        if kind is UPDATE:
+            writes.append(partial(write_outline, storage, staged))
     if loaded < counts.get["all"] or storage.rejected_events.holds(run_date, kind.name):
         rejected = events.where("NOT readable").withColumn("reason", F.lit(BAD_TIME)).hint("rebalance")
         writes.append(partial(storage.rejected_events.replace_partition, rejected, run_date, kind.name))
@@ -117,7 +120,8 @@ def replicate(warehouse: Warehouse, tables: EventTables) -> None:
 def load_history(storage: Storage, tables: EventTables) -> None:
     """Take over event tables that are already flat: each date that they hold is replaced in both layers."""
     to_staging = [partial(storage.staging(kind).overwrite_partitions, rows) for kind, rows in tables.items()]
-    run_together(storage.spark, [*to_staging, partial(replicate, storage.warehouse, tables)])
+    derived = [partial(write_outline, storage, tables[UPDATE]), partial(replicate, storage.warehouse, tables)]
+    run_together(storage.spark, derived + to_staging)
 
 
 def _normalize_all_dates(spark: SparkSession, data_dir: str, event_name: str, storage: Storage | None) -> DataFrame:

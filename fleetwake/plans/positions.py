@@ -12,7 +12,7 @@ from fleetwake.functions.times import day_of, is_on, whole_seconds
 from fleetwake.operators.frames import distinct_dates, union_all
 from fleetwake.operators.skew import HotKeys, repeat_rows
 from fleetwake.operators.timeline import Timeline
-from fleetwake.schemas import POSITION_TABLE
+from fleetwake.schemas import POSITION_TABLE, UPDATE
 from fleetwake.sources.scratch import interim_scope, materialize
 from fleetwake.sources.storage import Storage
 from fleetwake.sources.tables import read_updates
@@ -21,10 +21,13 @@ from fleetwake.sources.warehouse import Warehouse
 POSITION_ORDER = ("updated_at", "lat", "long", "date")
 
 
+def _is_usable() -> Column:
+    return F.expr("vehicle_id IS NOT NULL AND updated_at IS NOT NULL") & has_finite_coordinates()
+
+
 def usable_positions(updates: DataFrame, *carried: str) -> DataFrame:
     """The reports that have a vehicle, a time and finite coordinates. Repeats and jumps stay."""
-    usable = updates.where("vehicle_id IS NOT NULL AND updated_at IS NOT NULL").where(has_finite_coordinates())
-    return usable.select("vehicle_id", *POSITION_ORDER, *carried)
+    return updates.where(_is_usable()).select("vehicle_id", *POSITION_ORDER, *carried)
 
 
 def position_timeline(updates: DataFrame, *carried: str) -> Timeline:
@@ -55,18 +58,31 @@ def last_positions(updates: DataFrame, *groups: Column) -> DataFrame:
     return materialize(last.select("vehicle_id", "last.*"))
 
 
-def measured_positions_of_date(updates: DataFrame, run_date: date) -> DataFrame:
+def outline_of(updates: DataFrame) -> DataFrame:
+    """Of each run date, every vehicle's last report of that same day, and all *strays*: reports of other days.
+
+    Unusable reports leave blank rows, so that every date of ``updates`` has an outline.
+    """
+    report = F.when(_is_usable(), F.struct("updated_at", "lat", "long"))
+    stray = F.when(day_of("updated_at") != F.col("date"), report)
+    kept = updates.groupBy("vehicle_id", "date", stray).agg(F.max(report).alias("report"))
+    return kept.select("vehicle_id", "report.*", "date")
+
+
+def measured_positions_of_date(updates: DataFrame, run_date: date, outline: DataFrame | None = None) -> DataFrame:
     """The rows of :func:`measured_positions` for one run date, without shuffling all history.
 
     A late report belongs among older ones, so history is needed in full on the days to which the run date's
     times point: the run dates of those days, and their strays under other dates. Of any other day only each
-    vehicle's last report can be a predecessor.
+    vehicle's last report can be a predecessor. The other dates are therefore not even read if there is
+    an ``outline`` of them.
     """
     is_new, event_day = F.col("date") == run_date, day_of("updated_at")
     days = distinct_dates(usable_positions(updates.where(is_new)), event_day)
     is_near = is_on("date", [run_date, *days])
-    stray = F.when(is_on("updated_at", days), F.struct(*POSITION_ORDER))
-    needed = union_all([updates.where(is_near), last_positions(updates.where(~is_near), event_day, stray)])
+    distant = (updates if outline is None else outline).where(~is_near)
+    needed_stray = F.when(is_on("updated_at", days), F.struct(*POSITION_ORDER))
+    needed = union_all([updates.where(is_near), last_positions(distant, event_day, needed_stray)])
     return measured_positions(needed).where(is_new)
 
 
@@ -78,9 +94,25 @@ def _table_rows(measured: DataFrame) -> DataFrame:
 
 
 @interim_scope()
-def write_positions(warehouse: Warehouse, updates: DataFrame, run_date: date) -> None:
+def write_positions(warehouse: Warehouse, updates: DataFrame, run_date: date, outline: DataFrame | None = None) -> None:
     """Replace one run date of the position table. ``updates`` are all loaded reports, at full time precision."""
-    warehouse.replace_date(POSITION_TABLE, run_date, _table_rows(measured_positions_of_date(updates, run_date)))
+    measured = measured_positions_of_date(updates, run_date, outline)
+    warehouse.replace_date(POSITION_TABLE, run_date, _table_rows(measured))
+
+
+def write_outline(storage: Storage, staged: DataFrame) -> None:
+    """Replace the stored outline of the dates of ``staged``, which are being replaced in staging."""
+    storage.update_outline.overwrite_partitions(outline_of(staged).hint("rebalance", "date"))
+
+
+def write_staged_positions(storage: Storage, run_date: date) -> None:
+    """Replace one run date of the position table from staging, whose fractions of a second order the reports.
+
+    A date that was staged by other means has no stored outline, and stands in for it in full.
+    """
+    staged, stored = storage.staging(UPDATE).read(), storage.update_outline
+    outline = union_all([stored.read(), staged.where(~is_on("date", stored.dates()))])
+    write_positions(storage.warehouse, staged, run_date, outline)
 
 
 def vehicle_position_data(spark: SparkSession, data_dir: str, storage: Storage | None = None) -> DataFrame:

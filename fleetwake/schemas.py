@@ -80,6 +80,8 @@ _EVENT_TABLES = {kind.table: kind.schema for kind in EVENT_TYPES}
 
 INPUT_TABLES = {"event_lines": SOURCE_LINE, "raw_events": RAW_EVENT, **_EVENT_TABLES}
 
+UPDATE_OUTLINE = _layout(vehicle_id=_TEXT, updated_at=_TIME, lat=_NUMBER, long=_NUMBER, date=_DATE)
+
 POSITION_TABLE = "vehicle_position_data"
 OPERATION_TABLE = "vehicle_operation_metadata"
 

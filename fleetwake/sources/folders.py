@@ -30,6 +30,11 @@ class DatedFolder:
         """Whether the partition with these leading values was ever written."""
         return files.exists(self.spark, self.partition_path(*values))
 
+    def dates(self, *inner: str) -> list[date]:
+        """The dates that have a folder, oldest first; given ``inner`` values, those that have that partition."""
+        found = files.matching_paths(self.spark, self.partition_path("????-??-??", *inner))
+        return [date.fromisoformat(path.parts[-1 - len(inner)].partition("=")[2]) for path in found]
+
     def read(self) -> DataFrame:
         """All rows; none if nothing was written yet."""
         return self._read([self.path] if self.holds() else [])

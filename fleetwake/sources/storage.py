@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from fleetwake.schemas import RAW_EVENT, REJECTED_EVENT, REJECTED_LINE, EventType
+from fleetwake.schemas import RAW_EVENT, REJECTED_EVENT, REJECTED_LINE, UPDATE_OUTLINE, EventType
 from fleetwake.sources.folders import DatedFolder
 from fleetwake.sources.scratch import scratch_folder
 from fleetwake.sources.warehouse import Warehouse
@@ -56,6 +56,11 @@ class Storage:
         """The quarantine of raw events that reach no table, with the reason."""
         return DatedFolder(self.spark, f"{self.quarantine_path}/events", REJECTED_EVENT, ("date", "event"))
 
+    @property
+    def update_outline(self) -> DatedFolder:
+        """The few staged position reports of each date that the nightly runs of distant dates can need."""
+        return DatedFolder(self.spark, f"{self.staging_path}/update_outline", UPDATE_OUTLINE)
+
     def staging(self, kind: EventType) -> DatedFolder:
         """The flat, typed events of one type, with times at full precision."""
         return DatedFolder(self.spark, f"{self.staging_path}/{kind.table}", kind.schema)

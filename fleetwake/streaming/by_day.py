@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fleetwake.sources import files
 from fleetwake.sources.folders import DatedFolder
 
 
@@ -28,8 +27,7 @@ class BatchLog:
     def append(self, rows: DataFrame, batch_id: int) -> list[date]:
         """Store the rows of one batch and return their days."""
         self._folder.overwrite_partitions(rows.withColumn("batch", F.lit(batch_id)))
-        written = files.matching_paths(self._folder.spark, self._folder.partition_path("*", str(batch_id)))
-        return [date.fromisoformat(path.parent.name.removeprefix("day=")) for path in written]
+        return self._folder.dates(str(batch_id))
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of some days, by default of all, with their ``batch``."""

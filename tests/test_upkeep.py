@@ -8,21 +8,23 @@ from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.compute as pc
 import pytest
 
 from fleetwake.analytics import export_daily_tracks
 from fleetwake.operators.frames import local_rows
 from fleetwake.plans import merge_vehicle_state, state, vehicle_position_data, vehicle_position_day
+from fleetwake.plans.positions import write_outline, write_staged_positions
 from fleetwake.plans.restatement import restate_distances
 from fleetwake.plans.stored_queries import write_query_result
 from fleetwake.quality.drift import read_update_payloads, stage_update_payloads
-from fleetwake.schemas import POSITION_TABLE
+from fleetwake.schemas import POSITION_TABLE, UPDATE
 from fleetwake.sources.folders import DatedFolder
 from fleetwake.sources.objects import LineTable
 from fleetwake.sources.scratch import interim_scope, materialize, scratch_folder
 from fleetwake.sources.snapshots import SnapshotTable
 from fleetwake.sources.storage import Storage
-from fleetwake.sources.tables import read_period_events
+from fleetwake.sources.tables import read_period_events, read_updates
 from tests.comparing import assert_same_rows, data_files, expected, rows_of
 from tests.made_up import write_tables
 
@@ -94,6 +96,18 @@ def test_the_position_table_holds_each_row_once_and_changes_only_in_the_run_date
     assert rows_of(vehicle_position_data(spark, str(tmp_path / "fewer"), storage), "date") == {(FIRST,): 2}
 
 
+@pytest.mark.parametrize("day", [22, 26])
+def test_a_night_needs_only_the_outline_of_distant_dates(spark, odd_dir, storage, day):
+    updates, run_date = read_updates(spark, odd_dir), date(2019, 5, day)
+    storage.warehouse.create_tables([POSITION_TABLE])
+    # The last dates exist only as outlines, and the first only in staging.
+    storage.staging(UPDATE).overwrite_partitions(updates.where("date < '2019-05-29'"))
+    write_outline(storage, updates.where("date > '2019-05-21'"))
+    write_staged_positions(storage, run_date)
+    from_all_history = expected(odd_dir, "vehicle_position_data").filter(pc.field("date") == run_date)
+    assert_same_rows(storage.warehouse.read(POSITION_TABLE), from_all_history)
+
+
 def test_tables_under_a_relative_path_lie_there_and_are_found_again(spark, tmp_path):
     root = os.path.relpath(tmp_path / "root")
     vehicle_position_data(spark, write_tables(tmp_path, update_events=REPORTS), Storage.under(spark, root))
