@@ -20,26 +20,29 @@ def register_folder(folder: DatedFolder, table: str) -> None:
     spark, has_files = folder.spark, folder.holds()
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({folder.schema.toNullable().toDDL()})
-            USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
-            PARTITIONED BY ({", ".join(folder.partition_by)}) LOCATION :path""",
+            USING parquet PARTITIONED BY ({", ".join(folder.partition_by)}) LOCATION :path""",
         {"table": table, "path": files.ensure_folder(spark, folder.path)},
     )
     if has_files:
         spark.catalog.recoverPartitions(table)
 
 
+def _insert(statement: str, table: str, rows: DataFrame) -> None:
+    rows.sparkSession.sql(statement + " BY NAME SELECT * FROM {rows}", {"table": table}, rows=rows)
+
+
 def replace_table_date(table: str, day: date, rows: DataFrame) -> None:
     """Replace one date of a catalog table by the ``rows`` of that date, matching columns by name.
 
     The partition is named in the statement, so it is emptied if there are no such rows.
     """
-    statement = f"INSERT OVERWRITE IDENTIFIER(:table) PARTITION (date = '{day}') BY NAME SELECT * FROM {{rows}}"
-    rows.sparkSession.sql(statement, {"table": table}, rows=rows.where(F.col("date") == day).drop("date"))
+    of_day = rows.where(F.col("date") == day).drop("date")
+    _insert(f"INSERT OVERWRITE IDENTIFIER(:table) PARTITION (date = '{day}')", table, of_day)
 
 
 def append_to_table(table: str, rows: DataFrame) -> None:
     """Add ``rows`` to a catalog table, matching columns by name."""
-    rows.sparkSession.sql("INSERT INTO IDENTIFIER(:table) BY NAME SELECT * FROM {rows}", {"table": table}, rows=rows)
+    _insert("INSERT INTO IDENTIFIER(:table)", table, rows)
 
 
 @dataclass(frozen=True)
@@ -85,5 +88,5 @@ class Warehouse:
 
     def overwrite_dates(self, table: str, rows: DataFrame) -> None:
         """Replace, in one pass, every date for which there are ``rows``. Other dates stay."""
-        name = self.full_name(table)
-        rows.select(*self.spark.table(name).columns).write.insertInto(name, overwrite=True)
+        statement = "INSERT OVERWRITE IDENTIFIER(:table) WITH (partitionOverwriteMode = 'dynamic')"
+        _insert(statement, self.full_name(table), rows.select(*WAREHOUSE_TABLES[table].names))

@@ -13,12 +13,18 @@ import pytest
 
 from fleetwake.analytics import export_daily_tracks
 from fleetwake.operators.frames import local_rows
-from fleetwake.plans import merge_vehicle_state, state, vehicle_position_data, vehicle_position_day
+from fleetwake.plans import (
+    load_warehouse_tables,
+    merge_vehicle_state,
+    state,
+    vehicle_position_data,
+    vehicle_position_day,
+)
 from fleetwake.plans.positions import write_outline, write_staged_positions
 from fleetwake.plans.restatement import restate_distances
 from fleetwake.plans.stored_queries import write_query_result
 from fleetwake.quality.drift import read_update_payloads, stage_update_payloads
-from fleetwake.schemas import POSITION_TABLE, UPDATE
+from fleetwake.schemas import POSITION_TABLE, UPDATE, WAREHOUSE_TABLES
 from fleetwake.sources.folders import DatedFolder
 from fleetwake.sources.objects import LineTable
 from fleetwake.sources.scratch import interim_scope, materialize, scratch_folder
@@ -84,6 +90,13 @@ def test_merging_late_or_repeated_dates_never_undoes_a_newer_change(spark, tmp_p
     assert table.last_step() == "2019-05-03"
 
 
+def test_loading_the_warehouse_again_replaces_only_the_dates_that_staging_holds(spark, storage, tmp_path):
+    load_warehouse_tables(spark, write_tables(tmp_path / "first", update_events=REPORTS[:4]), storage).collect()
+    loaded = load_warehouse_tables(spark, write_tables(tmp_path / "second", update_events=REPORTS[3:]), storage)
+    assert sorted(rows_of(loaded, "date", "row_count")) == [(FIRST, 2), (SECOND, 1), (THIRD, 2)]
+    assert all(spark.catalog.tableExists(storage.warehouse.full_name(table)) for table in WAREHOUSE_TABLES)
+
+
 def test_the_position_table_holds_each_row_once_and_changes_only_in_the_run_date(spark, storage, tmp_path):
     data_dir = write_tables(tmp_path / "all", update_events=REPORTS)
     vehicle_position_data(spark, data_dir, storage)
