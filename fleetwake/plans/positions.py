@@ -86,18 +86,16 @@ def measured_positions_of_date(updates: DataFrame, run_date: date, outline: Data
     return measured_positions(needed).where(is_new)
 
 
-def _table_rows(measured: DataFrame) -> DataFrame:
-    """One row per report, in whole seconds. The first of equal reports has the metres, and its repeats have 0."""
-    measured = whole_seconds(measured)
-    repeats = measured.withColumns({"copies": F.col("copies") - 1, "driven_meters": F.lit(0.0)})
-    return union_all([measured.drop("copies"), repeat_rows(repeats, "copies")])
+def _repeats(measured: DataFrame) -> DataFrame:
+    """The further ``copies`` that measured rows stand for. The first of equal reports has the metres; these have 0."""
+    return repeat_rows(measured.withColumns({"copies": F.col("copies") - 1, "driven_meters": F.lit(0.0)}), "copies")
 
 
 @interim_scope()
 def write_positions(warehouse: Warehouse, updates: DataFrame, run_date: date, outline: DataFrame | None = None) -> None:
     """Replace one run date of the position table. ``updates`` are all loaded reports, at full time precision."""
-    measured = measured_positions_of_date(updates, run_date, outline)
-    warehouse.replace_date(POSITION_TABLE, run_date, _table_rows(measured))
+    measured = whole_seconds(measured_positions_of_date(updates, run_date, outline))
+    warehouse.replace_date(POSITION_TABLE, run_date, union_all([measured, _repeats(measured)]))
 
 
 def write_outline(storage: Storage, staged: DataFrame) -> None:
@@ -120,11 +118,11 @@ def vehicle_position_data(spark: SparkSession, data_dir: str, storage: Storage |
     warehouse = (storage or Storage.temporary(spark)).warehouse
     warehouse.create_tables([POSITION_TABLE])
     updates, earlier_dates = read_updates(spark, data_dir), warehouse.dates(POSITION_TABLE)
-    rows = _table_rows(measured_positions(updates))
-    warehouse.overwrite_dates(POSITION_TABLE, rows.hint("rebalance", "date"))
+    measured = whole_seconds(measured_positions(updates))
+    warehouse.overwrite_dates(POSITION_TABLE, union_all([measured.hint("rebalance", "date"), _repeats(measured)]))
     if earlier_dates:
         for gone in set(earlier_dates).difference(distinct_dates(usable_positions(updates))):
-            warehouse.replace_date(POSITION_TABLE, gone, rows.limit(0))
+            warehouse.replace_date(POSITION_TABLE, gone, measured.limit(0))
     return warehouse.read(POSITION_TABLE)
 
 
