@@ -6,13 +6,16 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from fleetwake.sources.files import TemporaryFolder
 
 _OPEN_SCOPE: ContextVar[ExitStack | None] = ContextVar("open_scope", default=None)
+_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -22,7 +25,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetwake-"))
+    context.setCheckpointDir(TemporaryFolder(spark, Path(tempfile.gettempdir()).as_uri(), "fleetwake").path)
     return context.getCheckpointDir()
 
 
@@ -50,7 +53,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     if scope := _OPEN_SCOPE.get():
         scope.callback(folder.remove)
     rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _FOLDERS[table] = folder
+    return table
 
 
 def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
@@ -58,3 +63,13 @@ def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any
     observation = Observation()
     written = materialize(rows.observe(observation, aggregate.alias("value")))
     return written, observation.get["value"]
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of ``tables`` that :func:`materialize` returned and that nothing will read again.
+
+    Any other frame is left alone.
+    """
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            folder.remove()
