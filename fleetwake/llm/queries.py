@@ -5,6 +5,9 @@ The folder holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from fleetwake.llm.pii import replace_personal_data
 from fleetwake.llm.repeats import with_repeats_removed
 from fleetwake.llm.search import quantized, top_k_search
 from fleetwake.llm.secret_scan import RANDOM, with_secrets
-from fleetwake.llm.texts import tokenizer_file, words_of
+from fleetwake.llm.texts import tokenizer_file
 from fleetwake.llm.toxicity import THRESHOLD, fit_toxicity, toxicity
 
 SURROGATE_SECRET = "spark.fleetwake.surrogateSecret"
@@ -37,6 +40,11 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def _digests_of_words(texts: pa.Array) -> pa.Array:
+    """The SHA-256 of each text's words, joined by spaces."""
+    return pa.array([hashlib.sha256(b" ".join(text.as_py().split())).hexdigest() for text in texts.cast(pa.binary())])
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best other vectors, in steps of 1/256, for each vector whose id is divisible by 50."""
     embeddings = corpus_table(spark, data_dir, "embeddings")
@@ -75,7 +83,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that each text loses with its repeats of 35 words or more, and a digest of those that it keeps."""
     cleaned = with_repeats_removed(corpus_table(spark, data_dir), min_words=35)
-    digest = F.sha2(F.array_join(words_of(F.col("kept_text")), " "), 256)
+    digest = F.arrow_udf(_digests_of_words, "string")("kept_text")
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from fleetwake.llm.hashing import Words, pieces, run_starts, window_hashes
 from fleetwake.llm.steps import settle
-from fleetwake.llm.texts import keyed_texts, text_of, with_fields, with_findings, words_of
-from fleetwake.operators.frames import union_all, with_column_once
+from fleetwake.llm.texts import keyed_texts, text_of, with_fields, with_findings
+from fleetwake.operators.frames import union_all
 from fleetwake.sources.scratch import release
 
 # Matches between two texts that lie on one diagonal and within this many words share their excerpts.
@@ -71,21 +71,31 @@ def _chains(anchors: DataFrame, min_words: int) -> DataFrame:
     return chains
 
 
+def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for piece in pieces(batch["text"]):
+            excerpts = []
+            for row in batch[piece].to_pylist():
+                words = row["text"].encode().split()
+                cuts = ((span, b" ".join(words[span["start"] : span["end"]])) for span in row["ranges"])
+                excerpts += [{"key": row["key"], **span, "words": excerpt} for span, excerpt in cuts]
+            yield pa.RecordBatch.from_pylist(excerpts)
+
+
 def _excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
     """The ``words`` of both sides of all chains, by ``key``, ``start`` and ``end``."""
     sides = chains.select("key", "start", "end").union(chains.select("leader", "leader_start", "leader_end"))
     wanted = sides.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
-    split = with_column_once(texts.dropDuplicates(["key"]).join(wanted, "key"), "words", words_of(F.col("text")))
-    excerpt = "array_join(slice(words, int(r.start + 1), int(r.end - r.start)), ' ') AS words"
-    return split.selectExpr("key", f"inline(transform(ranges, r -> struct(r.start, r.end, {excerpt})))")
+    asked = texts.dropDuplicates(["key"]).join(wanted, "key")
+    return asked.mapInArrow(_cut_out, "key binary, start bigint, end bigint, words binary")
 
 
 def _extended(chain: dict, min_words: int) -> Iterator[tuple]:
     """The spans that a chain shows to be repeats, and with a fingerprint the windows that it leaves open."""
     start, shift = chain["start"], chain["shift"]
-    own = chain["words"].split(" ")
+    own = chain["words"].split()
     # Padded in front, the leader's words have the same indices as the text's own.
-    other = [None] * (chain["leader_start"] - shift - start) + chain["leader_words"].split(" ")
+    other = [None] * (chain["leader_start"] - shift - start) + chain["leader_words"].split()
     shared, low, high = min(len(own), len(other)), 0, 0
     for seed in chain["seeds"]:
         if seed["at"] - start >= high:
@@ -100,7 +110,7 @@ def _extended(chain: dict, min_words: int) -> Iterator[tuple]:
         if seed["has_others"]:
             for window in range(seed["first"] - start, seed["last"] - start + 1):
                 if not low <= window <= high - min_words:
-                    fingerprint = xxhash.xxh3_128_digest(" ".join(own[window : window + min_words]).encode())
+                    fingerprint = xxhash.xxh3_128_digest(b" ".join(own[window : window + min_words]))
                     yield chain["key"], start + window, start + window + min_words, fingerprint
 
 

@@ -21,11 +21,6 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
-def words_of(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
-
-
 def text_key() -> Column:
     """A digest of ``text`` that is long enough to tell trillions of texts apart."""
     # Known not to be null, the digest is not computed a second time for the null filter of a join.
