@@ -7,6 +7,9 @@ of each mention. A text so stays natural to learn from, and who is who in it sta
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +40,8 @@ _GIVEN = rf"(?:{'|'.join(GENDER_OF_GIVEN_NAME)}) "
 # The look ahead for a following capital spares nearly all words the comparison with both lists.
 _PERSON = rf"(?=[\p{{L}}-]{{2,12}}+\.? \p{{Lu}})(?:(?:{_TITLED}){{1,3}}+(?:{_NAME_WORD} )?|(?:{_GIVEN}){{1,3}}){_NAME_WORD}"
 
+# What every text with a mention has. These patterns are much faster than the whole one, and most texts fail them.
+_SIGNS_OF_MENTION = (r"[@0-9]", rf"(?=[^a-z ])(?:{_TITLED}|{_GIVEN})\p{{Lu}}")
 _MENTION = rf"{_WORD_START}(?:{_STRUCTURED}|{_PERSON})"
 _REPLACEABLE = rf"{_WORD_START}(?:{_STRUCTURED}|{_NAME_WORD})"
 # A text's replacements are kept in a map of maps, because Spark searches a single map from end to end.
@@ -80,7 +85,8 @@ def _shelf(surface: Column) -> Column:
 
 def _replacements(docs: DataFrame, secret: str) -> DataFrame:
     """For each text with personal data, its ``shelves`` of surfaces and what replaces them."""
-    found = keyed_texts(docs).select("key", F.explode(F.regexp_extract_all("text", F.lit(_MENTION), 0)).alias("mention"))
+    texts = keyed_texts(docs.where(reduce(operator.or_, map(text_of().rlike, _SIGNS_OF_MENTION))))
+    found = texts.select("key", F.explode(F.regexp_extract_all("text", F.lit(_MENTION), 0)).alias("mention"))
     mentions = settle(found.select("key", F.inline(_entities(F.col("mention")))).distinct())
     table = surrogate_table(mentions.groupBy("kind", "value").agg(F.min("gender").alias("gender")), secret)
     surface = F.col("surface")
