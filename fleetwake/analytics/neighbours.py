@@ -21,9 +21,10 @@ def vehicle_encounters(spark: SparkSession, data_dir: str, meters: float = 100.0
     """Per UTC day, the pairs of vehicles that ended a minute close together: bunching, or duplicate trackers."""
     reports = valid_reports(read_updates(spark, data_dir))
     positions = _last_positions(reports.withColumn("minute", F.window("updated_at", "1 minute").start), "minute")
-    meetings = near_pairs(positions, ["minute"], "vehicle_id", meters)
+    dated = positions.withColumn("event_day", day_of("minute"))
+    meetings = near_pairs(dated, ["event_day"], "vehicle_id", meters, "minute")
     pair = [F.col("id").alias("vehicle_a"), F.col("other_id").alias("vehicle_b")]
-    return meetings.groupBy(*pair, day_of("minute").alias("event_day")).agg(
+    return meetings.groupBy(*pair, "event_day").agg(
         F.count("*").alias("minutes"), F.min("minute").alias("first_minute"), F.min("meters").alias("closest_meters")
     )
 

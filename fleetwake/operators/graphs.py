@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.kernels import lowest_connected, reach_from
 from fleetwake.operators.frames import union_all
-from fleetwake.sources.scratch import materialize, materialize_with
+from fleetwake.sources.scratch import materialize, materialize_with, release
 
 _AXIS_BITS = 20
 _TILE_BITS = (8, 11, 14, 17, _AXIS_BITS)
@@ -86,6 +86,7 @@ def shortest_distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
         has_left = _tile("node") != F.col("tile")
         offers = union_all([known.withColumn("is_new", F.lit(False)), reached.withColumn("is_new", has_left)])
         best = offers.groupBy("node").agg(F.min(F.struct("distance", "is_new")).alias("best"))
-        known, improvements = materialize_with(best.select("node", "best.*"), F.count_if("is_new"))
+        spent, (known, improvements) = known, materialize_with(best.select("node", "best.*"), F.count_if("is_new"))
+        release(spent)
         if not improvements:
             return known.select("node", "distance")

@@ -8,29 +8,55 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwake.functions import space
 from fleetwake.functions.space import AXES, CUBE, MARGIN_METERS
-from fleetwake.operators.skew import SALT, HotKeys, salted_join
+from fleetwake.operators.frames import union_all
+from fleetwake.operators.skew import SALT, HotKeys, Lookup, salted_join
+from fleetwake.session import hot_key_rows, shuffle_partitions
 from fleetwake.sources.scratch import materialize
 
+# The side of a *speck*: a cube in which every distance rounds to 0 metres.
+_SPECK_METERS = 0.28
+
 
 def _located(points: DataFrame, id_column: str) -> DataFrame:
     placed = materialize(points).withColumns(space.earth_centred())
     return placed.withColumn("point", F.struct(F.col(id_column).alias("id"), *AXES))
 
 
-def near_pairs(points: DataFrame, keys: Sequence[str], id_column: str, meters: float) -> DataFrame:
-    """The pairs of points with equal keys within ``meters``: ``id``, the greater ``other_id`` and their ``meters``."""
-    points, side = _located(points, id_column), 8 * meters
-    filed = points.select(*keys, *space.own_cube(side), F.col("point").alias("other"))
-    probes = space.in_cubes_within(points, meters + MARGIN_METERS, side).select(*keys, *CUBE, "point")
-    chord = space.chord_between("point", "other")
-    is_pair = (chord <= space.chord_of(meters)) & F.expr("point.id < other.id")
-    pairs = salted_join(filed, probes, HotKeys.for_pairing(filed, *keys, *CUBE), where=is_pair)
-    return pairs.select(*keys, "point.id", F.col("other.id").alias("other_id"), space.meters_of(chord).alias("meters"))
+def _measured(pairs: DataFrame, *keys: str) -> DataFrame:
+    meters = space.meters_of(space.chord_between("point", "other"))
+    return pairs.select(*keys, "point.id", F.col("other.id").alias("other_id"), meters.alias("meters"))
+
+
+def near_pairs(points: DataFrame, keys: Sequence[str], id_column: str, meters: float, *inner_keys: str) -> DataFrame:
+    """The pairs of points with equal keys within ``meters``: ``id``, the greater ``other_id`` and their ``meters``.
+
+    ``inner_keys`` must be equal too, but do not choose the task. All meetings of a pair in one cube so come from
+    one task, and an aggregate per pair combines them before its shuffle. A crowded cube is cut into square tiles
+    by a hash of both ids, so no task holds more than a bounded number of points with equal keys.
+    """
+    spark, side, place = points.sparkSession, 8 * meters, [*keys, *CUBE]
+    near = space.in_cubes_within(_located(points, id_column), meters + MARGIN_METERS, side)
+    is_home = F.struct(*CUBE) == F.struct(*space.own_cube(side))
+    near = near.select(*place, *inner_keys, "point", is_home.alias("is_home"))
+    width = F.ceil(F.max("count") / math.isqrt(hot_key_rows(spark))).alias("width")
+    crowds = near.groupBy(*place, *inner_keys).count().groupBy(*place).agg(width).where("width > 1")
+    lanes = Lookup.of(crowds, place).join(near, "left").fillna({"width": 1})
+    row, column = "sequence(lane * width, lane * width + width - 1)", "sequence(lane, width * width - 1, width)"
+    tiled = lanes.selectExpr("*", "pmod(hash(point.id), width) AS lane")
+    tiled = tiled.selectExpr("*", f"explode(array_union({row}, if(is_home, {column}, array()))) AS tile")
+    groups = tiled.repartition(shuffle_partitions(spark), *place, "tile").groupBy(*place, "tile", *inner_keys)
+    sides = groups.agg(
+        F.expr("collect_list(point) FILTER (WHERE tile DIV width = lane) AS points"),
+        F.expr("collect_list(point) FILTER (WHERE is_home AND tile % width = lane) AS others"),
+    )
+    pairs = sides.withColumn("point", F.explode("points")).withColumn("other", F.explode("others"))
+    is_pair = (space.chord_between("point", "other") <= space.chord_of(meters)) & F.expr("point.id < other.id")
+    return _measured(pairs.where(is_pair), *keys, *inner_keys)
 
 
 def _with_search_reach(points: DataFrame, keys: Sequence[str], count: int, meters: float) -> DataFrame:
@@ -46,38 +72,57 @@ def _with_search_reach(points: DataFrame, keys: Sequence[str], count: int, meter
     steps = [step for step in range(-count, count + 1) if step]
     beside = {f"beside{index}": F.lag(F.struct(*AXES), step).over(curve) for index, step in enumerate(steps)}
     distances = F.sort_array(F.array_compact(F.array(*[space.chord_between("point", name) for name in beside])))
-    # Distances are compared in whole metres, so a point up to a metre farther can still win by its id.
-    reach = F.least(F.get(distances, count - 1) + 1, F.lit(meters)) + MARGIN_METERS
+    # Distances are compared in whole metres, so any point that rounds to the same can still win by its id.
+    rounded = F.floor(space.meters_of(F.get(distances, count - 1)) + 0.5)
+    reach = F.least(rounded + 0.5, F.lit(meters)) + MARGIN_METERS
     return dealt.withColumns(beside).select(*points.columns, reach.alias("reach"))
 
 
+def _within_reach(searching: DataFrame, others: DataFrame, keys: Sequence[str], meters: float) -> DataFrame:
+    """Each ``point`` with every ``other`` within its ``reach``, found in cubes of a size that fits the reach."""
+    sides = [2.0 * meters / 4**level for level in range(max(1, math.ceil(math.log(meters, 4))))]
+    filed = others.withColumn("side", F.explode(F.lit(sides)))
+    filed = filed.select(*keys, "side", *space.own_cube("side"), F.col("point").alias("other"))
+    fitting = F.coalesce(*[F.expr(f"if(2 * reach <= {side}D, {side}D, NULL)") for side in sides[::-1]], F.lit(sides[0]))
+    probes = space.in_cubes_within(searching.withColumn("side", fitting), "reach", "side")
+    is_near = space.chord_between("point", "other") <= F.least("reach", F.lit(space.chord_of(meters)))
+    hot = HotKeys.for_pairing(filed, *keys, "side", *CUBE)
+    return salted_join(filed, probes.select(*hot.columns, "point", "reach"), hot, where=is_near)
+
+
+def _within_crowds(specks: DataFrame, others: DataFrame, keys: Sequence[str], crowds: Lookup) -> DataFrame:
+    """Each ``point`` of a crowded speck with every ``other`` around it whose id is not above the speck's ``bound``."""
+    around = crowds.table.withColumn("speck", F.struct(*CUBE))
+    for name in CUBE:
+        around = around.withColumn(name, F.explode(F.sequence(F.col(name) - 2, F.col(name) + 2)))
+    filed = others.select(*keys, *space.own_cube(_SPECK_METERS), F.col("point").alias("other"))
+    rivals = Lookup.of(around, crowds.keys).join(filed, where=F.expr("other.id <= bound"))
+    crowded = crowds.join(specks.select(*crowds.keys, "point"), "left_semi")
+    return salted_join(crowded, rivals.select(*keys, "speck.*", "other"), HotKeys.for_pairing(crowded, *crowds.keys))
+
+
 def nearest_neighbours(points: DataFrame, keys: Sequence[str], id_column: str, count: int, meters: float) -> DataFrame:
     """Each ``id`` with the ``other_id`` of its ``count`` nearest points of equal keys within ``meters``.
 
-    ``place`` ranks them by ``meters``, rounded, then by id. Each point searches only as far as it must,
-    in cubes of a fitting size, so a crowded town costs no more per point than an empty one.
+    ``place`` ranks them by ``meters``, rounded, then by id. Each point searches only as far as it must, so a
+    crowded town costs no more per point than an empty one. A point with ``count`` others in its own speck has
+    neighbours at 0 metres, so only ids decide, and it meets no point with a greater id than theirs.
     """
     points = _located(points, id_column)
-    sides = [2.0 * meters / 4**level for level in range(max(1, math.ceil(math.log(meters, 4))))]
 
-    # Of the points on one spot, only those with the smallest ids can be anybody's neighbours.
-    on_spot = F.row_number().over(Window.partitionBy(*keys, "lat", "long").orderBy(id_column))
-    filed = (
-        points.withColumn("on_spot", on_spot)
-        .where(F.col("on_spot") <= count + 1)
-        .withColumn("side", F.explode(F.lit(sides)))
-        .select(*keys, "side", *space.own_cube("side"), F.col("point").alias("other"))
-    )
-    fitting = F.coalesce(*[F.expr(f"if(2 * reach <= {side}D, {side}D, NULL)") for side in sides[::-1]], F.lit(sides[0]))
-    searching = _with_search_reach(points, keys, count, meters).withColumn("side", fitting)
-    probes = space.in_cubes_within(searching, "reach", "side").select(*keys, "side", *CUBE, "point", "reach")
+    def nth_by_id(*place: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*keys, *place).orderBy(id_column))
 
-    chord = space.chord_between("point", "other")
+    # Of the points on one spot, only those with the smallest ids can be anybody's neighbours.
+    others = points.withColumn("nth", nth_by_id("lat", "long")).where(F.col("nth") <= count + 1)
+    specks = points.select("*", *space.own_cube(_SPECK_METERS))
+    bounds = specks.withColumn("nth", nth_by_id(*CUBE)).where((F.col("nth") == count + 1) & F.lit(meters >= 0.5))
+    crowds = Lookup.of(bounds.select(*keys, *CUBE, F.col(id_column).alias("bound")), [*keys, *CUBE])
+    searching, pairs = _with_search_reach(specks, keys, count, meters), []
+    if crowds.size:
+        searching = crowds.join(searching, "left_anti")
+        pairs.append(_within_crowds(specks, others, keys, crowds))
+    pairs.append(_within_reach(searching.drop(*CUBE), others, keys, meters))
     ranking = Window.partitionBy(*keys, "id").orderBy(F.floor(F.col("meters") + 0.5), "other_id")
-    return (
-        probes.join(filed, [*keys, "side", *CUBE])
-        .where((chord <= F.least("reach", F.lit(space.chord_of(meters)))) & F.expr("point.id != other.id"))
-        .select(*keys, "point.id", F.col("other.id").alias("other_id"), space.meters_of(chord).alias("meters"))
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= count)
-    )
+    measured = _measured(union_all(pairs).where("point.id != other.id"), *keys)
+    return measured.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= count)

@@ -1,17 +1,17 @@
-"""Exact quantiles of a few very large groups, without sorting any group or gathering it in one task."""
+"""Exact quantiles of very large groups, without sorting any group or gathering it in one task."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwake.operators.frames import local_rows
+from fleetwake.operators.frames import sum_or_zero
+from fleetwake.operators.skew import Lookup, row_bytes
+from fleetwake.sources.scratch import materialize_with, release
 
-MAX_GROUPS = 10_000
 _BINS = 4096
 
 
@@ -20,31 +20,30 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Ma
 
     Each pass counts the values of a range in bins, and keeps the bin that holds the wanted rank, until one
     value is left. That takes about one pass over ``rows`` per factor of 4096 in a group's size, and each
-    shuffles only counts. Raises ``ValueError`` for more than ``MAX_GROUPS`` groups. Keys must not be null.
+    shuffles only counts. Keys must not be null.
     """
-    spark = rows.sparkSession
-    groups = rows.groupBy(*keys).agg(F.min(value), F.max(value), F.count("*")).limit(MAX_GROUPS + 1).collect()
-    if len(groups) > MAX_GROUPS:
-        raise ValueError(f"exact_quantiles is for at most {MAX_GROUPS} groups")
-    layout = f"{rows.select(*keys).schema.toDDL()}, name string, rank bigint, low double, high double"
-    searches = [
-        (*key, name, math.ceil(share * size), low, high)
-        for *key, low, high, size in groups
+    groups = rows.groupBy(*keys).agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("size"))
+    ranks = [
+        F.struct(F.lit(name).alias("name"), F.expr(f"(size * {share.numerator} - 1) DIV {share.denominator} + 1 rank"))
         for name, share in shares.items()
     ]
-    while unsettled := [search for search in searches if search[-2] < search[-1]]:
-        narrowed = _narrow(rows, keys, value, local_rows(spark, unsettled, layout)).collect()
-        searches = [search for search in searches if search[-2] == search[-1]] + narrowed
-    return local_rows(spark, searches, layout).groupBy(*keys).pivot("name", list(shares)).agg(F.first("low"))
+    searches = stored = groups.select(*keys, F.inline(F.array(*ranks)), "low", "high")
+    is_open = F.col("low") < F.col("high")
+    while True:
+        spent, (stored, size) = stored, materialize_with(searches, sum_or_zero(F.when(is_open, row_bytes(searches))))
+        release(spent)
+        if not size:
+            return stored.groupBy(*keys).pivot("name", list(shares)).agg(F.first("low"))
+        searches = stored.where(~is_open).union(_narrow(rows, keys, value, Lookup(stored.where(is_open), keys, size)))
 
 
-def _narrow(rows: DataFrame, keys: Sequence[str], value: str, searches: DataFrame) -> DataFrame:
+def _narrow(rows: DataFrame, keys: Sequence[str], value: str, searches: Lookup) -> DataFrame:
     """For each search, the range of the bin that holds its rank, and the rank within that bin."""
     low, high, rank = F.col("low"), F.col("high"), F.col("rank")
-    in_range = rows.join(F.broadcast(searches), list(keys)).where(F.col(value).between(low, high))
+    in_range = searches.join(rows).where(F.col(value).between(low, high))
     bins = in_range.groupBy(*keys, "name", "rank", F.floor((F.col(value) - low) / (high - low) * _BINS)).agg(
         F.count("*").alias("size"), F.min(value).alias("low"), F.max(value).alias("high")
     )
     below = F.sum("size").over(Window.partitionBy(*keys, "name").orderBy("low")) - F.col("size")
     ranked = bins.withColumn("rank", rank - below).where(rank.between(1, F.col("size")))
-    return ranked.select(*searches.columns)
+    return ranked.select(*searches.table.columns)

@@ -101,6 +101,12 @@ def test_exact_quantiles_of_spread_bunched_and_equal_values(spark):
     )
 
 
+def test_exact_quantiles_of_any_number_of_groups(spark):
+    rows = spark.range(60_000).selectExpr("id DIV 3 AS key", "double(id) AS value")
+    medians = exact_quantiles(rows, ["key"], "value", {"middle": Fraction(1, 2)})
+    assert medians.where("middle = 3 * key + 1").count() == 20_000
+
+
 def _edge_frame(spark, edges):
     rows = [(*one, *other, weight) for one, other, weight in edges]
     frame = local_rows(spark, rows, "a int, b int, c int, d int, weight long")
@@ -147,7 +153,7 @@ def points() -> list[tuple[float, float]]:
     return [
         (min(90.0, lat + chance.gauss(0, spread)), (long + chance.gauss(0, spread) * stretch + 180) % 360 - 180)
         for lat, long, stretch in ((10.0, 180.0, 1), (89.999, 0.0, 30_000), (0.0, 0.0, 1))
-        for spread in (0, 1e-5, 1e-3, 5e-2)
+        for spread in (0, 1e-6, 3e-6, 1e-5, 1e-3, 5e-2)
         for _ in range(25)
     ]
 
