@@ -10,10 +10,10 @@ from fleetwake.functions.geo import METERS_PER_DEGREE, haversine_sql
 from fleetwake.functions.kernels import shape_points
 from fleetwake.functions.times import day_of, second_number, seconds_between, seconds_between_sql, time_of_second
 from fleetwake.operators.frames import union_all
-from fleetwake.operators.skew import HotKeys
+from fleetwake.operators.skew import HotKeys, Lookup
 from fleetwake.operators.timeline import SLICE, Timeline
 from fleetwake.session import hot_key_rows
-from fleetwake.sources.scratch import materialize, materialize_with, scratch_folder
+from fleetwake.sources.scratch import materialize, materialize_with, release, scratch_folder
 from fleetwake.sources.tables import read_updates
 
 MAX_BRIDGED_SECONDS = 300
@@ -94,30 +94,73 @@ def _hot_pieces(timeline: Timeline) -> DataFrame:
     return pieces.join(firsts, _PIECE)
 
 
+def _in_plane(fix: Column, first_lat: Column, tolerance_meters: float) -> list[Column]:
+    """``x`` and ``y`` in units of the tolerance."""
+    scale = METERS_PER_DEGREE / tolerance_meters
+    return [(fix["long"] * (scale * F.cos(F.radians(first_lat)))).alias("x"), (fix["lat"] * scale).alias("y")]
+
+
+def _shaping(lines: DataFrame) -> DataFrame:
+    """Of each array of ``fixes``, with its ``plane`` coordinates, those that Douglas-Peucker keeps."""
+    judged = lines.withColumn("kept", F.arrow_udf(shape_points, "array<boolean>")("plane"))
+    fixes = judged.select("vehicle_id", F.inline(F.arrays_zip("fixes", "kept")))
+    return fixes.where("kept").select("vehicle_id", "fixes.*")
+
+
+def _points_of(segments: DataFrame, points: DataFrame, longest: int) -> DataFrame:
+    """Each numbered ``point`` with every segment from ``begin`` to ``end`` that it lies in."""
+    filed = segments.withColumn("block", F.expr(f"explode(sequence(begin.n DIV {longest}, end.n DIV {longest}))"))
+    blocks = points.withColumn("block", F.expr(f"point.n DIV {longest}"))
+    return Lookup.of(filed, [*_TRACK, "block"]).join(blocks, where=F.expr("point.n BETWEEN begin.n AND end.n"))
+
+
+def _split_at_farthest(members: DataFrame) -> DataFrame:
+    """One step of Douglas-Peucker as an aggregate, with the arithmetic and the tie rule of ``shape_points``."""
+    east, north = (F.expr(f"end.{axis} - begin.{axis}") for axis in "xy")
+    off_east, off_north = (F.expr(f"point.{axis} - begin.{axis}") for axis in "xy")
+    along = F.coalesce(F.try_divide(off_east * east + off_north * north, east * east + north * north), F.lit(0.0))
+    along = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
+    gap_east, gap_north = off_east - along * east, off_north - along * north
+    squared = (gap_east * gap_east + gap_north * gap_north).alias("squared")
+    precedence = F.struct(squared, F.expr("-abs(2 * point.n - begin.n - end.n)"), F.expr("-point.n"), "point")
+    farthest = members.groupBy(*_TRACK, "begin", "end").agg(F.max(precedence).alias("far"))
+    halves = "array((begin, far.point AS end, false AS is_straight), (far.point AS begin, end, false AS is_straight))"
+    whole = "array((begin, end, true AS is_straight))"
+    return farthest.selectExpr(*_TRACK, f"inline(if(far.squared > 1, {halves}, {whole}))")
+
+
+def _simplify_long_tracks(timeline: Timeline, tolerance_meters: float) -> DataFrame:
+    """Split the hot tracks at their farthest fixes until each segment is straight or fits one array."""
+    longest, fix = hot_key_rows(timeline.sliced.sparkSession), F.struct(*_FIX)
+    numbered = timeline.with_running("n", F.sum, F.lit(1)).with_running("first_fix", F.min, fix).sliced
+    point = F.struct("n", *_in_plane(fix, F.col("first_fix.lat"), tolerance_meters), fix.alias("fix"))
+    points = materialize(numbered.select(*_TRACK, point.alias("point")))
+    ends = [F.min("point").alias("begin"), F.max("point").alias("end"), F.lit(False).alias("is_straight")]
+    segments = stored = points.groupBy(*_TRACK).agg(*ends)
+    is_open = F.expr(f"NOT is_straight AND end.n - begin.n > {longest}")
+    while True:
+        spent, (stored, any_open) = stored, materialize_with(segments, F.count_if(is_open))
+        release(spent)
+        if not any_open:
+            break
+        segments = stored.where(~is_open).union(_split_at_farthest(_points_of(stored.where(is_open), points, longest)))
+    short = _points_of(stored.where("NOT is_straight"), points, longest).groupBy(*_TRACK, "begin")
+    lines = short.agg(F.sort_array(F.collect_list("point")).alias("points"))
+    lines = lines.selectExpr("vehicle_id", "points.fix AS fixes", "transform(points, p -> (p.x, p.y)) AS plane")
+    corners = stored.where("is_straight").selectExpr("vehicle_id", "inline(array(begin.fix, end.fix))")
+    return _shaping(lines).union(corners).distinct()
+
+
 def simplify_daily_tracks(spark: SparkSession, data_dir: str, tolerance_meters: float = 25.0) -> DataFrame:
     """The fixes that give each vehicle's daily track its shape; all others lie within the tolerance of that line.
 
-    The method is Douglas-Peucker, in a plane at the track's first fix. A very long track is simplified
-    piece by piece, which keeps two more fixes per piece.
+    The method is Douglas-Peucker, in a plane at the track's first fix. For a very long track its first
+    levels run as aggregates over many tasks, and choose the same fixes.
     """
     timeline = _track_timeline(read_updates(spark, data_dir))
-    pieces = [_gather(timeline.ordinary).withColumn("first_fix", F.col("fixes")[0])]
-    if timeline.sliced is not None:
-        pieces.append(_hot_pieces(timeline))
-    scale = METERS_PER_DEGREE / tolerance_meters
-
-    def in_plane(fix: Column) -> Column:
-        return F.struct((fix["long"] * F.col("x_scale")).alias("x"), (fix["lat"] * scale).alias("y"))
-
-    is_kept = F.arrow_udf(shape_points, "array<boolean>")(F.transform("fixes", in_plane))
-    return (
-        union_all(pieces)
-        .withColumn("x_scale", scale * F.cos(F.radians("first_fix.lat")))
-        .withColumn("kept", is_kept)
-        .select("vehicle_id", F.inline(F.arrays_zip("fixes", "kept")))
-        .where("kept")
-        .select("vehicle_id", "fixes.*")
-    )
+    plane = F.transform("fixes", lambda fix: F.struct(*_in_plane(fix, F.col("fixes")[0]["lat"], tolerance_meters)))
+    kept = _shaping(_gather(timeline.ordinary).withColumn("plane", plane))
+    return kept if timeline.sliced is None else kept.union(_simplify_long_tracks(timeline, tolerance_meters))
 
 
 def _with_gate_outcome(pieces: DataFrame) -> DataFrame:
@@ -145,10 +188,12 @@ def _gate_in_parallel(pieces: DataFrame) -> DataFrame:
     handed_on = F.last(F.when(F.col("accepted") > 0, F.col("last")), ignorenulls=True).over(earlier)
     was_right = F.col("entry").eqNullSafe(F.col("handed_on"))
     guess = F.when(F.col("first_fix") != F.col("own_first"), F.col("first_fix"))
-    pending, settled = pieces.select(*_PIECE, "fixes", guess.alias("entry")), []
+    pending, settled, spent = pieces.select(*_PIECE, "fixes", guess.alias("entry")), [], []
     while True:
         outcomes = union_all([_with_gate_outcome(pending), *settled]).withColumn("handed_on", handed_on)
         outcomes, wrong_guesses = materialize_with(outcomes, F.count_if(~was_right))
+        release(*spent)
+        spent = [outcomes]
         if not wrong_guesses:
             return outcomes
         corrected = outcomes.where(~was_right).select(*_PIECE, F.col("handed_on").alias("entry"))

@@ -16,6 +16,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 
 
+def _clean(text: str) -> str:
+    return text.encode(errors="replace").decode()
+
+
 def list_members(texts: pd.Series) -> pd.Series:
     """For each JSON text, the ``keys`` that lead to every member at any depth, and its ``json_type``."""
 
@@ -26,12 +30,48 @@ def list_members(texts: pd.Series) -> pd.Series:
             if keys:
                 found.append({"keys": keys, "json_type": _JSON_TYPES[type(value)]})
             if isinstance(value, dict):
-                pending += [([*keys, key.encode(errors="replace").decode()], inner) for key, inner in value.items()]
+                pending += [([*keys, _clean(key)], inner) for key, inner in value.items()]
         return found
 
     return texts.map(members)
 
 
+def list_values(texts: pd.Series) -> pd.Series:
+    """For each JSON object, the dotted ``path`` and the ``text`` of every value that is neither null nor an object."""
+
+    def values(text: str | None) -> list[dict]:
+        found, pending = {}, list((json.loads(text or "null") or {}).items())
+        while pending:
+            path, value = pending.pop()
+            if isinstance(value, dict):
+                pending += [(f"{path}.{key}", inner) for key, inner in value.items()]
+            elif value is not None:
+                found[_clean(path)] = _clean(value) if isinstance(value, str) else json.dumps(value, separators=",:")
+        return [{"path": path, "text": text} for path, text in found.items()]
+
+    return texts.map(values)
+
+
+def list_scalars(texts: pd.Series) -> pd.Series:
+    """For each JSON object keyed by JSON Pointers, every string, number and boolean in it with its own pointer."""
+
+    def scalars(text: str) -> list[dict]:
+        found, pending = [], list(json.loads(text, parse_int=float).items())
+        while pending:
+            path, value = pending.pop()
+            if isinstance(value, dict | list):
+                members = value.items() if isinstance(value, dict) else enumerate(value)
+                pending += [(f"{path}/{str(key).replace('~', '~0').replace('/', '~1')}", item) for key, item in members]
+            elif isinstance(value, float):
+                found.append({"path": _clean(path), "json_type": "number", "number_value": value})
+            elif value is not None:
+                shown = _clean(value) if isinstance(value, str) else json.dumps(value)
+                found.append({"path": _clean(path), "json_type": _JSON_TYPES[type(value)], "text_value": shown})
+        return found
+
+    return texts.map(scalars)
+
+
 def lowest_connected(edges: pa.Table) -> pa.Table:
     """For the nodes of one tile's edges, the lowest node that each is connected to, where that is another."""
     nodes, ends = np.unique([edges["source"].to_numpy(), edges["target"].to_numpy()], return_inverse=True)
@@ -63,12 +103,12 @@ def reach_from(tile: tuple[pa.Scalar], starts: pa.Table, edges: pa.Table) -> pa.
 def shape_points(lines: pa.Array) -> pa.Array:
     """For each line of ``x`` and ``y`` points, which ones Douglas-Peucker keeps at a tolerance of 1.
 
-    All lines of a batch are split at once, one level of the recursion per pass.
+    All lines of a batch are split at once, one level of the recursion per pass. Of equally far points the one
+    nearest to the middle is taken, which keeps the passes few on tracks that repeat themselves.
     """
     x, y = (axis.to_numpy() for axis in lines.flatten().flatten())
-    points = x + 1j * y
     offsets = lines.offsets.to_numpy() - lines.offsets[0].as_py()
-    keep = np.zeros(len(points), dtype=bool)
+    keep = np.zeros(len(x), dtype=bool)
     keep[offsets[:-1]] = keep[offsets[1:] - 1] = True
     undecided = np.flatnonzero(~keep)
     while undecided.size:
@@ -76,14 +116,15 @@ def shape_points(lines: pa.Array) -> pa.Array:
         firsts = np.flatnonzero(np.diff(undecided, prepend=-1) > 1)
         sizes = np.diff(firsts, append=undecided.size)
         stretch = np.repeat(np.arange(firsts.size), sizes)
-        begin, end = points[undecided[firsts] - 1], points[undecided[firsts] + sizes]
-        chord, offset = (end - begin)[stretch], points[undecided] - begin[stretch]
-        along = np.divide(offset, chord, out=np.zeros_like(chord), where=chord != 0).real.clip(0, 1)
-        distance = np.abs(offset - along * chord)
-        greatest = np.maximum.reduceat(distance, firsts)[stretch]
-        farthest = np.flatnonzero((greatest > 1) & (distance == greatest))
-        # Taking the middle one of equally far points keeps the passes few on tracks that repeat themselves.
-        _, first_tie, ties = np.unique(stretch[farthest], return_index=True, return_counts=True)
-        keep[undecided[farthest[first_tie + ties // 2]]] = True
+        begin, end = (undecided[firsts] - 1)[stretch], (undecided[firsts] + sizes)[stretch]
+        east, north, off_east, off_north = (axis[to] - axis[begin] for to in (end, undecided) for axis in (x, y))
+        length = east * east + north * north
+        along = np.divide(off_east * east + off_north * north, length, out=np.zeros_like(length), where=length > 0)
+        gap_east, gap_north = off_east - along.clip(0, 1) * east, off_north - along.clip(0, 1) * north
+        squared = gap_east * gap_east + gap_north * gap_north
+        greatest = np.maximum.reduceat(squared, firsts)[stretch]
+        farthest = np.flatnonzero((greatest > 1) & (squared == greatest))
+        farthest = farthest[np.argsort(np.abs(2 * undecided - begin - end)[farthest], kind="stable")]
+        keep[undecided[farthest[np.unique(stretch[farthest], return_index=True)[1]]]] = True
         undecided = undecided[(greatest > 1) & ~keep[undecided]]
     return pa.ListArray.from_arrays(offsets, keep)
