@@ -19,11 +19,11 @@ from fleetwake.schemas import EVENT_TYPES
 from fleetwake.session import build_session
 from fleetwake.sources.objects import ObjectFolder
 from fleetwake.sources.storage import Storage
-from fleetwake.streaming.loading import ingest_continuously
+from fleetwake.streaming.loading import follow_objects
 
 
 def _storage(spark: SparkSession, args: Namespace) -> Storage:
-    storage = Storage.under(spark, args.root, args.database)
+    storage = Storage.under(spark, args.root, args.database).with_lakes(args.raw, args.staging)
     storage.warehouse.create_tables()
     return storage
 
@@ -49,7 +49,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Load objects into a raw lake of its own as they land."""
-    ingest_continuously(ObjectFolder(spark, args.source).stream(), _storage(spark, args), args.interval)
+    follow_objects(ObjectFolder(spark, args.source), _storage(spark, args), args.interval)
 
 
 def _normalize(spark: SparkSession, args: Namespace) -> None:
@@ -80,6 +80,8 @@ _ARGUMENTS = {
     "table": {},
     "--source": {"required": True, "help": "the bucket or folder that holds data/<run date>*"},
     "--root": {"required": True, "help": "the folder of the raw lake, staging, quarantine and warehouse"},
+    "--raw": {"help": "another location for the raw lake than <root>/raw"},
+    "--staging": {"help": "another location for staging than <root>/staging"},
     "--database": {"default": "fleet", "help": "the warehouse's catalog database (default: %(default)s)"},
     "--strict": {"action": "store_true", "help": "fail on malformed lines and times instead of quarantining them"},
     "--append": {"action": "store_true", "help": "add the rows instead of replacing the run date"},
@@ -115,7 +117,7 @@ def _run_job(spark: SparkSession, args: Namespace) -> None:
 
 
 def _add_job_arguments(parser: ArgumentParser, job: Callable) -> None:
-    parser.add_argument("--data", required=True, help="the folder of the input tables, such as <root>/staging")
+    parser.add_argument("--data", required=True, help="a folder of tables, a source folder or a storage root")
     parser.add_argument("--save", help="write the result to this new Parquet folder instead of showing its start")
     for option in _job_options(job):
         convert = {date: date.fromisoformat, int: int, float: float}.get(type(option.default), str)
@@ -131,7 +133,7 @@ def _parser() -> ArgumentParser:
     for name, (run, *arguments) in _LOAD_COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for argument in (*arguments, "--root", "--database"):
+        for argument in (*arguments, "--root", "--raw", "--staging", "--database"):
             command.add_argument(argument, **_ARGUMENTS[argument])
     command = commands.add_parser("job", help=_run_job.__doc__, description=_run_job.__doc__)
     command.set_defaults(run=_run_job)

@@ -2,6 +2,7 @@
 
 ``from_json`` is too forgiving to validate a feed: it ignores text after the first value and turns
 numbers and objects into strings. A variant keeps the JSON type of every value, so it can be checked.
+An object that repeats a key is read only in a session that allows this, as the library's own does.
 """
 
 from __future__ import annotations
@@ -22,8 +23,6 @@ _DOCUMENT = "variant_get(_pair, '$[0]') AS document"
 
 
 def _with_pair(lines: DataFrame) -> DataFrame:
-    """Of a key repeated in one object the last counts, for which the session is told to allow repeats."""
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return with_column_once(lines, "_pair", F.expr(_PAIR))
 
 
@@ -75,6 +74,22 @@ def with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def _undeclared_entries(kind: StructType, keys: tuple[str, ...] = ()) -> Iterator[str]:
+    members = f"map_entries(try_variant_get(document, '{'.'.join(['$', *keys])}', 'map<string, variant>'))"
+    undeclared = f"filter({members}, member -> member.key NOT IN ({', '.join(map(repr, kind.names))}))"
+    pointer = f"'{'/'.join(['', *keys, ''])}' || replace(replace(member.key, '~', '~0'), '/', '~1')"
+    yield f"coalesce(transform({undeclared}, member -> struct({pointer}, member.value)), array())"
+    for field in kind:
+        if isinstance(field.dataType, StructType):
+            yield from _undeclared_entries(field.dataType, (*keys, field.name))
+
+
+def undeclared_members(schema: StructType) -> Column:
+    """The members of ``document`` that ``schema`` lacks, as a JSON object keyed by their JSON Pointers, or null."""
+    members = F.expr(f"array(concat({', '.join(_undeclared_entries(schema))}))")
+    return F.transform(members, lambda found: F.when(F.size(found) > 0, F.to_json(F.map_from_entries(found))))[0]
+
+
 def is_object(value: Column) -> Column:
     """Whether a variant is a JSON object. Never null."""
     return F.try_variant_get(value, "$", "struct<>").isNotNull()

@@ -69,6 +69,16 @@ def day_of(time: str) -> Column:
     return F.expr(f"date({time})")
 
 
+def day_number(time: str) -> Column:
+    """The number of the UTC day, counted from 1970. Unlike a date, it suits Python and folder names in any year."""
+    return F.unix_date(day_of(time))
+
+
+def hour_number(time: str) -> Column:
+    """The number of the UTC hour, counted from 1970."""
+    return 24 * day_number(time) + F.expr(f"hour({time})")
+
+
 def is_weekend(time: str) -> Column:
     """Whether the UTC day is a Saturday or a Sunday."""
     return F.expr(f"weekday(date({time})) >= 5")

@@ -32,9 +32,9 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def distinct_dates(rows: DataFrame, column: Column | str = "date") -> list[date]:
-    """The dates that occur in ``column``, oldest first. The calendar bounds their number."""
-    return sorted(day for (day,) in rows.select(column).distinct().collect())
+def distinct_dates(rows: DataFrame) -> list[date]:
+    """The run dates of ``rows``, oldest first. Not for event days: a wrong clock can lie beyond Python's dates."""
+    return sorted(day for (day,) in rows.select("date").distinct().collect())
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -180,13 +180,13 @@ def resume_stopped_backfill(
 
 def rerun_day_after_late_objects(spark: SparkSession, data_dir: str, run_date: date = date(2019, 6, 1)) -> DataFrame:
     """Run a day on the objects that landed in time, then again on all, and compare the tables' sizes."""
-    source, storage = LineTable.in_folder(spark, data_dir), Storage.temporary(spark)
+    source, storage = open_source(spark, data_dir), Storage.temporary(spark)
     storage.warehouse.create_tables()
 
     def sizes(name: str) -> DataFrame:
         return table_sizes(storage, [run_date]).select("table_name", F.col("row_count").alias(name))
 
-    run_day(LineTable(source.lines.where(~landed_late(F.lit(run_date)))), storage, run_date)
+    run_day(LineTable(source.delivered().where(~landed_late(F.lit(run_date)))), storage, run_date)
     after_first = materialize(sizes("rows_first"))
     run_day(source, storage, run_date)
     return after_first.join(sizes("rows_final"), "table_name")

@@ -1,31 +1,24 @@
-"""From the source's JSON lines to the raw lake. No value is changed on the way."""
+"""From the source's JSON lines to the raw lake. No value is changed on the way, and no field is lost."""
 
 from __future__ import annotations
 
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.functions.documents import with_fields
+from fleetwake.functions.documents import undeclared_members, with_fields
 from fleetwake.functions.times import dates_between
 from fleetwake.operators.frames import local_rows, sum_or_zero, union_all
-from fleetwake.schemas import PAYLOAD_COLUMNS, SOURCE_EVENT
+from fleetwake.schemas import PAYLOAD_COLUMNS, SOURCE_EVENT, UNDECLARED
 from fleetwake.session import run_together
-from fleetwake.sources.objects import LineTable, Source, key_date, open_source
+from fleetwake.sources.objects import Source, key_date, open_source
 from fleetwake.sources.scratch import interim_scope, materialize, materialize_with
 from fleetwake.sources.storage import Storage
 from fleetwake.sources.tables import read_table
 
 NOT_JSON, WRONG_TYPE, NO_EVENT = "not_json", "wrong_type", "no_event"
-UNSTORABLE_EVENT = "unstorable_event"
-
-# A folder name has at most 255 bytes, of which each of the characters that Spark escapes takes three.
-_CANNOT_NAME_FOLDER = r"""
-    contains(event, char(0)) OR event = '__HIVE_DEFAULT_PARTITION__' OR (octet_length(event) > 80
-        AND octet_length('event=' || event) + 2 * regexp_count(event, r'[\p{Cntrl}"#%\x27*/:=?\\{\[\]^]') > 255)
-"""
 
 
 class MalformedDelivery(ValueError):
@@ -47,16 +40,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         f"""CASE WHEN NOT is_object THEN '{NOT_JSON}' WHEN NOT fits THEN '{WRONG_TYPE}'
                  WHEN coalesce(event, '') = '' THEN '{NO_EVENT}' END"""
     )
-    events = typed.select(*lines.columns, reason.alias("reason"), *SOURCE_EVENT.names)
+    undeclared = undeclared_members(SOURCE_EVENT).alias(UNDECLARED.name)
+    events = typed.select(*lines.columns, reason.alias("reason"), *SOURCE_EVENT.names, undeclared)
     return events.withColumnsRenamed({"on": "event_on", "at": "event_at"})
 
 
-def parse_for_lake(lines: DataFrame) -> DataFrame:
-    """Like :func:`parse_lines`, but an event whose type cannot name a folder is rejected, lest it fail the day."""
-    reason = F.coalesce("reason", F.when(F.expr(_CANNOT_NAME_FOLDER), UNSTORABLE_EVENT))
-    return parse_lines(lines).withColumn("reason", reason)
-
-
 def ingest_day(source: Source, storage: Storage, run_date: date, strict: bool = False) -> bool:
     """Load one run date into the raw lake, and tell whether the source had objects for it.
 
@@ -69,7 +57,7 @@ def ingest_day(source: Source, storage: Storage, run_date: date, strict: bool =
         return False
     is_rejected, is_malformed = F.col("reason").isNotNull(), F.col("reason").isin(NOT_JSON, WRONG_TYPE)
     only_of_rejected = {name: F.when(is_rejected, F.col(name)) for name in lines.columns}
-    parsed = parse_for_lake(lines).withColumns(only_of_rejected)
+    parsed = parse_lines(lines).withColumns(only_of_rejected)
     with interim_scope():
         parsed, (rejected, malformed) = materialize_with(parsed, F.array(*map(F.count_if, (is_rejected, is_malformed))))
         if strict and malformed:
@@ -113,7 +101,7 @@ def ingest_all_or_nothing(
 
     A date ends as ``loaded``, ``failed`` or ``no_input``. One that fails does not hold up the others.
     """
-    source, storage = LineTable.in_folder(spark, data_dir), storage or Storage.temporary(spark)
+    source, storage = open_source(spark, data_dir), storage or Storage.temporary(spark)
 
     def attempt(run_date: date) -> tuple[date, str, int]:
         try:
@@ -123,9 +111,10 @@ def ingest_all_or_nothing(
 
     days = dates_between(first, last)
     outcomes = run_together(spark, [partial(attempt, run_date) for run_date in days])
+    objects = source.delivered().groupBy("object_key").agg(F.count("*").alias("lines"))
     facts = [
         local_rows(spark, outcomes, "date date, status string, malformed_lines bigint"),
-        source.lines.groupBy("object_key").count().select(key_date().alias("date"), F.col("count").alias("lines")),
+        objects.select(key_date().alias("date"), "lines"),
         storage.raw.read_dates(days).groupBy("date").agg(F.count("*").alias("rows")),
     ]
     return (
@@ -151,12 +140,16 @@ def replace_raw_partitions(
     source, storage = open_source(spark, data_dir), Storage.temporary(spark)
     lake = storage.raw
     lake.overwrite_partitions(read_table(spark, data_dir, "raw_events").where(F.col("event") != ""))
-    before = materialize(lake.read().groupBy("date", "event").agg(F.min("_metadata.file_name").alias("old_file")))
+
+    def partitions() -> GroupedData:
+        return lake.read().withColumn("file", F.input_file_name()).groupBy("date", "event")
+
+    before = materialize(partitions().agg(F.min("file").alias("old_file")))
     run_together(spark, [partial(ingest_day, source, storage, run_date) for run_date in dates_between(first, last)])
-    after = lake.read().groupBy("date", "event").agg(
+    after = partitions().agg(
         F.count("*").alias("row_count"),
         F.count_distinct("data.id").alias("distinct_ids"),
-        F.min("_metadata.file_name").alias("file"),
+        F.min("file").alias("file"),
     )
     compared = after.join(before, ["date", "event"], "left")
     return compared.withColumn("written", ~F.col("file").eqNullSafe(F.col("old_file"))).drop("file", "old_file")

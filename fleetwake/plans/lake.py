@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,36 +9,36 @@ from pyspark.sql.types import StructType
 from fleetwake.functions.times import is_on
 from fleetwake.operators.frames import distinct_dates
 from fleetwake.plans.ingest import flat_raw_events
-from fleetwake.sources.folders import DatedFolder
+from fleetwake.sources.folders import DatedFolder, EventFolder
 from fleetwake.sources.scratch import scratch_folder
 from fleetwake.sources.storage import Storage
 from fleetwake.sources.tables import read_table
 from fleetwake.sources.warehouse import register_folder
 
 
-def register_lake(lake: DatedFolder, table: str) -> None:
+def register_lake(lake: EventFolder, table: str) -> None:
     """Make the lake's folders a catalog table where they lie. Call it again to pick up new folders.
 
     The columns are those found in the files. Only the partition columns keep their declared types, since
-    a folder name does not say whether ``007`` is text.
+    a folder name does not say whether ``007`` is text. A type that cannot name a folder is in ``full_event``.
     """
     spark = lake.spark
     if spark.catalog.tableExists(table):
         spark.catalog.recoverPartitions(table)
         return
-    found = lake.read_as_stored().schema if lake.dates() else lake.schema
+    found = lake.read_as_stored().schema if lake.dates() else lake.stored_schema
     columns = StructType([lake.schema[field.name] if field.name in lake.partition_by else field for field in found])
-    register_folder(replace(lake, schema=columns), table)
+    register_folder(DatedFolder(spark, lake.path, columns, lake.partition_by), table)
 
 
 def partition_statistics(spark: SparkSession, table: str) -> DataFrame:
     """Rows, ids, organizations and located events in each partition of a registered raw lake."""
     query = """
-        SELECT date, event, count(*) AS row_count, count(DISTINCT data.id) AS distinct_ids,
-               count(DISTINCT organization_id) AS organizations,
+        SELECT date, coalesce(full_event, event) AS event, count(*) AS row_count,
+               count(DISTINCT data.id) AS distinct_ids, count(DISTINCT organization_id) AS organizations,
                count(data.location.lat, data.location.lng) AS with_location
         FROM IDENTIFIER(:table)
-        GROUP BY date, event
+        GROUP BY 1, 2
     """
     return spark.sql(query, {"table": table})
 
@@ -68,7 +66,6 @@ def deduplicate_raw_events(spark: SparkSession, data_dir: str, output: str | Non
     """
     flat = flat_raw_events(read_table(spark, data_dir, "raw_events"))
     events = flat.groupBy(*flat.drop("date").columns).agg(F.min("date").alias("date"), F.count("*").alias("copies"))
-    folder = DatedFolder(spark, output or scratch_folder(spark, "distinct-events"), events.schema, ("date", "event"))
+    folder = EventFolder(spark, output or scratch_folder(spark, "distinct-events"), events.schema)
     folder.overwrite_partitions(events.hint("rebalance", *folder.partition_by))
-    # Spark reads the folder of an empty event name back as null.
-    return folder.read().fillna({"event": ""})
+    return folder.read()

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from fleetwake.functions.times import parse_time, whole_seconds
 from fleetwake.operators.frames import distinct_dates, union_all
 from fleetwake.plans.positions import write_outline
-from fleetwake.schemas import EVENT_TYPES, RAW_EVENT, UPDATE, EventType, event_type
+from fleetwake.schemas import EVENT_TYPES, LAKE_EVENT, UPDATE, EventType, event_type
 from fleetwake.session import run_together
 from fleetwake.sources.storage import Storage
 from fleetwake.sources.tables import EventTables, read_event_tables, read_table
@@ -90,7 +90,7 @@ def normalize_events(
             return False
         raw = storage.raw.read_as_stored(run_date, kind.name)
     _require_columns(raw, kind)
-    events = with_table_columns(raw.to(RAW_EVENT).where(F.col("date") == run_date), kind)
+    events = with_table_columns(raw.to(LAKE_EVENT).where(F.col("date") == run_date), kind)
     if strict and (unreadable := events.where("NOT readable").count()):
         raise ValueError(f"{unreadable} {kind.name} events of {run_date} have unreadable times")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import has_finite_coordinates, haversine_sql
 from fleetwake.functions.times import day_of, is_on, whole_seconds
-from fleetwake.operators.frames import distinct_dates, union_all
-from fleetwake.operators.skew import HotKeys, repeat_rows
+from fleetwake.operators.frames import distinct_dates, no_rows, sum_or_zero, union_all
+from fleetwake.operators.skew import HotKeys, Lookup, repeat_rows, row_bytes
 from fleetwake.operators.timeline import Timeline
-from fleetwake.schemas import POSITION_TABLE, UPDATE
-from fleetwake.sources.scratch import interim_scope, materialize
+from fleetwake.schemas import POSITION_TABLE, UPDATE, WAREHOUSE_TABLES
+from fleetwake.sources.scratch import interim_scope, materialize, materialize_with
 from fleetwake.sources.storage import Storage
 from fleetwake.sources.tables import read_updates
 from fleetwake.sources.warehouse import Warehouse
@@ -52,9 +53,9 @@ def measured_positions(updates: DataFrame, *carried: str) -> DataFrame:
     return linked.withColumn("driven_meters", driven_since("previous")).drop("previous")
 
 
-def last_positions(updates: DataFrame, *groups: Column) -> DataFrame:
-    """Each vehicle's last usable report per group: all that later reports can need of that group."""
-    last = usable_positions(updates).groupBy("vehicle_id", *groups).agg(F.max(F.struct(*POSITION_ORDER)).alias("last"))
+def last_positions(updates: DataFrame) -> DataFrame:
+    """Each vehicle's last usable report: all that later reports can need of ``updates``."""
+    last = usable_positions(updates).groupBy("vehicle_id").agg(F.max(F.struct(*POSITION_ORDER)).alias("last"))
     return materialize(last.select("vehicle_id", "last.*"))
 
 
@@ -69,21 +70,44 @@ def outline_of(updates: DataFrame) -> DataFrame:
     return kept.select("vehicle_id", "report.*", "date")
 
 
-def measured_positions_of_date(updates: DataFrame, run_date: date, outline: DataFrame | None = None) -> DataFrame:
-    """The rows of :func:`measured_positions` for one run date, without shuffling all history.
+def _stray_minutes(new: DataFrame) -> DataFrame:
+    """Per vehicle and ``day`` other than the run date, the ``minutes`` with a report, as one bit mask per hour."""
+    strays = new.groupBy("vehicle_id", "day").agg(F.expr("collect_set(60 * hour(updated_at) + minute(updated_at)) at"))
+    mask = "aggregate(filter(at, m -> m DIV 60 = h), 0L, (bits, m) -> bits | shiftleft(1L, m % 60))"
+    return strays.selectExpr("vehicle_id", "day", f"transform(sequence(0, 23), h -> {mask}) AS minutes")
 
-    A late report belongs among older ones, so history is needed in full on the days to which the run date's
-    times point: the run dates of those days, and their strays under other dates. Of any other day only each
-    vehicle's last report can be a predecessor. The other dates are therefore not even read if there is
-    an ``outline`` of them.
+
+def reports_needed_for(
+    updates: DataFrame, run_date: date, outline: DataFrame | None = None, loaded: Sequence[date] = ()
+) -> DataFrame:
+    """The usable reports of one run date, and the few of other dates that can be their predecessors.
+
+    A late report belongs among older ones. Of these, all are needed in its own minute, and from any stretch between
+    such minutes only the vehicle's last. Given an ``outline`` of the ``loaded`` dates, a date is read in full only
+    if a late report points to it, and then only for that report's vehicle.
     """
-    is_new, event_day = F.col("date") == run_date, day_of("updated_at")
-    days = distinct_dates(usable_positions(updates.where(is_new)), event_day)
-    is_near = is_on("date", [run_date, *days])
-    distant = (updates if outline is None else outline).where(~is_near)
-    needed_stray = F.when(is_on("updated_at", days), F.struct(*POSITION_ORDER))
-    needed = union_all([updates.where(is_near), last_positions(distant, event_day, needed_stray)])
-    return measured_positions(needed).where(is_new)
+
+    def dated(rows: DataFrame) -> DataFrame:
+        return usable_positions(rows).withColumn("day", day_of("updated_at"))
+
+    new, day = dated(updates.where(F.col("date") == run_date)), F.col("day")
+    strays = _stray_minutes(new.where(day != run_date))
+    measures = F.struct(sum_or_zero(row_bytes(strays)), F.collect_set(F.when(is_on("day", loaded), day)))
+    strays, (size, pointed_to) = materialize_with(strays, measures)
+    late = Lookup(strays, ["vehicle_id", "day"], size)
+    history = [late.join(dated((updates if outline is None else outline).where(F.col("date") != run_date)), "left")]
+    if pointed_to:
+        history.append(late.join(dated(updates.where(is_on("date", pointed_to)))))
+    earliest = Lookup(strays.groupBy("vehicle_id").agg(F.min("day").alias("earliest")), ["vehicle_id"], size)
+
+    mask, report = "minutes[hour(updated_at)]", F.struct(*POSITION_ORDER)
+    stretch = [
+        F.when(day >= F.least("earliest", F.lit(run_date)), day),
+        F.expr(f"64 * hour(updated_at) + bit_count(shiftright({mask}, minute(updated_at)))"),
+        F.when((day == run_date) | F.expr(f"bit_get({mask}, minute(updated_at)) = 1"), report),
+    ]
+    lasts = earliest.join(union_all(history), "left").groupBy("vehicle_id", *stretch).agg(F.max(report).alias("last"))
+    return union_all([new.drop("day"), materialize(lasts.select("vehicle_id", "last.*"))])
 
 
 def _repeats(measured: DataFrame) -> DataFrame:
@@ -91,10 +115,23 @@ def _repeats(measured: DataFrame) -> DataFrame:
     return repeat_rows(measured.withColumns({"copies": F.col("copies") - 1, "driven_meters": F.lit(0.0)}), "copies")
 
 
+def position_rows(updates: DataFrame) -> DataFrame:
+    """The position table's rows for all of ``updates``, gathered by date for writing."""
+    measured = whole_seconds(measured_positions(updates))
+    return union_all([measured.hint("rebalance", "date"), _repeats(measured)])
+
+
 @interim_scope()
-def write_positions(warehouse: Warehouse, updates: DataFrame, run_date: date, outline: DataFrame | None = None) -> None:
+def write_positions(
+    warehouse: Warehouse,
+    updates: DataFrame,
+    run_date: date,
+    outline: DataFrame | None = None,
+    loaded: Sequence[date] = (),
+) -> None:
     """Replace one run date of the position table. ``updates`` are all loaded reports, at full time precision."""
-    measured = whole_seconds(measured_positions_of_date(updates, run_date, outline))
+    needed = reports_needed_for(updates, run_date, outline, loaded)
+    measured = whole_seconds(measured_positions(needed).where(F.col("date") == run_date))
     warehouse.replace_date(POSITION_TABLE, run_date, union_all([measured, _repeats(measured)]))
 
 
@@ -108,9 +145,10 @@ def write_staged_positions(storage: Storage, run_date: date) -> None:
 
     A date that was staged by other means has no stored outline, and stands in for it in full.
     """
-    staged, stored = storage.staging(UPDATE).read(), storage.update_outline
+    staging, stored = storage.staging(UPDATE), storage.update_outline
+    staged = staging.read()
     outline = union_all([stored.read(), staged.where(~is_on("date", stored.dates()))])
-    write_positions(storage.warehouse, staged, run_date, outline)
+    write_positions(storage.warehouse, staged, run_date, outline, staging.dates())
 
 
 def vehicle_position_data(spark: SparkSession, data_dir: str, storage: Storage | None = None) -> DataFrame:
@@ -118,11 +156,10 @@ def vehicle_position_data(spark: SparkSession, data_dir: str, storage: Storage |
     warehouse = (storage or Storage.temporary(spark)).warehouse
     warehouse.create_tables([POSITION_TABLE])
     updates, earlier_dates = read_updates(spark, data_dir), warehouse.dates(POSITION_TABLE)
-    measured = whole_seconds(measured_positions(updates))
-    warehouse.overwrite_dates(POSITION_TABLE, union_all([measured.hint("rebalance", "date"), _repeats(measured)]))
+    warehouse.overwrite_dates(POSITION_TABLE, position_rows(updates))
     if earlier_dates:
         for gone in set(earlier_dates).difference(distinct_dates(usable_positions(updates))):
-            warehouse.replace_date(POSITION_TABLE, gone, measured.limit(0))
+            warehouse.replace_date(POSITION_TABLE, gone, no_rows(spark, WAREHOUSE_TABLES[POSITION_TABLE]))
     return warehouse.read(POSITION_TABLE)
 
 

@@ -1,7 +1,9 @@
 """Current-state tables, kept up to date by merging one run date after another.
 
 A change is written as a row of the state table, and merging picks among rows by event time alone.
-The order of delivery therefore plays no part, and merging a date twice changes nothing.
+The order of delivery therefore plays no part, and merging a date twice changes nothing. A date whose
+files were written again is so simply merged once more. That adds events but cannot take any back: after a
+re-run that removed some, or an erasure, the table is built anew in another folder.
 """
 
 from __future__ import annotations
@@ -13,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import is_on_map, latest_position
-from fleetwake.operators.frames import distinct_dates, union_all
+from fleetwake.operators.frames import union_all
+from fleetwake.sources import files
 from fleetwake.sources.scratch import scratch_folder
 from fleetwake.sources.snapshots import SnapshotTable
-from fleetwake.sources.tables import read_duty_events, read_period_events, read_updates
+from fleetwake.sources.tables import read_table
 
 PERIOD_STATE = """operating_period_id string, status string, changed_at timestamp_ntz,
     start timestamp_ntz, finish timestamp_ntz, organization_id string"""
@@ -33,12 +36,27 @@ def merge_date(table: SnapshotTable, changes: DataFrame, combine: Combine, run_d
 
 
 def merge_new_dates(table: SnapshotTable, changes: DataFrame, combine: Combine) -> None:
-    """Merge, oldest first, the run dates that come after the last one merged."""
-    last = table.last_step()
-    for run_date in distinct_dates(changes.where(F.col("date") > date.fromisoformat(last)) if last else changes):
+    """Merge again the run dates that were ``written_at`` a later time than any seen, then, oldest first, the new ones.
+
+    Spark tells both from the listing of the files, so those of other dates are not opened.
+    """
+    marks = files.matching_paths(table.spark, f"{table.path}/_seen-*")
+    seen = int(marks[-1].name.removeprefix("_seen-")) if marks else 0
+    last = date.fromisoformat(table.last_step() or date.min.isoformat())
+    is_new = F.expr(f"date > DATE '{last}'")
+    due = changes.where(is_new).union(changes.where(~is_new).where(F.col("written_at") > seen))
+    written = dict(sorted(due.groupBy("date").agg(F.max("written_at")).collect()))
+    for run_date in (run_date for run_date in written if run_date <= last):
+        merge_date(table, changes, combine, run_date)
+    files.touch(table.spark, f"{table.path}/_seen-{max([seen, *written.values()]):020d}")
+    for run_date in (run_date for run_date in written if run_date > last):
         merge_date(table, changes, combine, run_date)
 
 
+def _events(spark: SparkSession, data_dir: str, *event_names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, f"{name}_events", written_at=True) for name in event_names]
+
+
 def period_changes(creates: DataFrame, deletes: DataFrame) -> DataFrame:
     """Creates and deletes as rows of the period state, with their run date."""
     changes = [
@@ -86,13 +104,13 @@ def merge_operating_periods(spark: SparkSession, data_dir: str, output: str | No
     The change with the latest event time wins, so a create after a delete revives its period.
     """
     table = SnapshotTable(spark, output or scratch_folder(spark, "period-state"), PERIOD_STATE)
-    merge_new_dates(table, period_changes(*read_period_events(spark, data_dir)), combine_periods)
+    merge_new_dates(table, period_changes(*_events(spark, data_dir, "create", "delete")), combine_periods)
     return table.read()
 
 
 def merge_vehicle_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the table of each vehicle's duty status and last position at ``output`` up to date and return it."""
     table = SnapshotTable(spark, output or scratch_folder(spark, "vehicle-state"), VEHICLE_STATE)
-    changes = vehicle_changes(*read_duty_events(spark, data_dir), read_updates(spark, data_dir))
+    changes = vehicle_changes(*_events(spark, data_dir, "register", "deregister", "update"))
     merge_new_dates(table, changes, combine_vehicles)
     return table.read()

@@ -16,19 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from fleetwake.functions.documents import is_object, json_objects, member_at, with_fields
-from fleetwake.functions.kernels import list_members
+from fleetwake.functions.kernels import list_members, list_values
 from fleetwake.functions.times import dates_between
-from fleetwake.operators.frames import no_rows, on_all_cores
+from fleetwake.operators.frames import no_rows, on_all_cores, union_all
 from fleetwake.schemas import SOURCE_EVENT, UPDATE
 from fleetwake.session import run_together
 from fleetwake.sources import files
-from fleetwake.sources.objects import Source, is_delivered, key_day, open_source
+from fleetwake.sources.objects import Source, key_day, open_source
 from fleetwake.sources.scratch import interim_scope, materialize, scratch_folder
-from fleetwake.sources.tables import read_table
 
 PAYLOAD_PATH = "payload_path"
+OTHER_VALUES = "other_values"
 
-_ENVELOPE = "date date, event_at string, organization_id string"
+_ENVELOPE = f"date date, event_at string, organization_id string, {OTHER_VALUES} map<string, string>"
 _SQL_TYPES = {"number": "double", "boolean": "boolean"}
 
 
@@ -41,7 +41,7 @@ def _shapes(rows: DataFrame, value: str, text: str, *groups: Column) -> DataFram
 
 def discover_event_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path and JSON type that each event type carries, with its number of lines and its first day."""
-    documents = json_objects(on_all_cores(read_table(spark, data_dir, "event_lines").where(is_delivered())))
+    documents = json_objects(on_all_cores(open_source(spark, data_dir).delivered()))
     name = F.try_variant_get("document", "$.event", "variant")
     event = F.when(F.schema_of_variant(name) == "STRING", name.cast("string")).otherwise("(none)")
     shapes = _shapes(documents, "document", "line", event.alias("event"), key_day().alias("day"))
@@ -87,8 +87,18 @@ def _leaf_values(leaves: Sequence[Row]) -> dict[str, Column]:
     return values
 
 
-def stage_update_payloads(source: Source, folder: str, run_date: date) -> None:
-    """Replace one run date in ``folder`` by its updates, with a column for every value found in their payloads."""
+def _other_values(own_columns: Iterable[str]) -> Column:
+    """The values of the payload ``text`` that have no column of their own, as text by path."""
+    values = F.pandas_udf(list_values, "array<struct<path: string, text: string>>")("text")
+    return F.map_from_entries(F.filter(values, lambda value: ~value["path"].isin(list(own_columns))))
+
+
+def stage_update_payloads(source: Source, folder: str, run_date: date, max_columns: int = 200) -> None:
+    """Replace one run date in ``folder`` by its updates, with a column for every value found in their payloads.
+
+    Payloads that are keyed by ids have paths without end. Only the ``max_columns`` most filled ones get a column;
+    the values of all others are kept in the map ``other_values``, which is null where a date has no need of it.
+    """
     lines = source.lines_of(run_date)
     if lines is None:
         return
@@ -96,9 +106,14 @@ def stage_update_payloads(source: Source, folder: str, run_date: date) -> None:
     texts = updates.selectExpr("at AS event_at", "organization_id", "to_json(variant_get(document, '$.data')) AS text")
     with interim_scope():
         payloads = materialize(texts).withColumn("payload", F.parse_json("text"))
-        members = _shapes(payloads.dropna(subset="text"), "payload", "text").select(F.inline("members"))
-        leaves = members.where(~F.col("json_type").isin("object", "null")).distinct()
-        flat = payloads.select("event_at", "organization_id", *_named(_leaf_values(leaves.collect())))
+        members = _shapes(payloads.dropna(subset="text"), "payload", "text").select("rows", F.inline("members"))
+        leaves = members.where(~F.col("json_type").isin("object", "null"))
+        paths = leaves.groupBy(F.array_join("keys", ".").alias("path"))
+        paths = paths.agg(F.sum("rows").alias("rows"), F.collect_set(F.struct("keys", "json_type")).alias("leaves"))
+        fullest = paths.orderBy(F.desc("rows"), "path").limit(max_columns + 1).collect()
+        values = _leaf_values([leaf for path in fullest[:max_columns] for leaf in path.leaves])
+        others = _other_values(values) if len(fullest) > max_columns else F.lit(None).cast("map<string, string>")
+        flat = payloads.select("event_at", "organization_id", others.alias(OTHER_VALUES), *_named(values))
         flat.write.mode("overwrite").parquet(f"{folder}/date={run_date}")
 
 
@@ -141,8 +156,14 @@ def flatten_drifting_payloads(
     staged = read_update_payloads(spark, folder)
     fields = _payload_fields(staged)
     filled = F.map_from_arrays(F.lit(list(fields)), F.array(*[F.count(_value_of(field)) for field in fields.values()]))
-    days = staged.groupBy("date").agg(
-        F.count("*").alias("row_count"), filled.cast("map<string, bigint>").alias("filled")
-    )
-    columns = days.select("date", "row_count", F.explode("filled").alias("column_name", "filled_rows"))
-    return columns.select("date", "column_name", "row_count", "filled_rows")
+    days = staged.groupBy("date").agg(F.count("*").alias("rows"), filled.cast("map<string, bigint>").alias("filled"))
+    days = materialize(days)
+    counts = [
+        days.select("date", F.explode("filled").alias("column_name", "count")),
+        staged.select("date", F.explode(F.map_keys(OTHER_VALUES)).alias("column_name"), F.lit(1).alias("count")),
+    ]
+    per_date = union_all(counts).groupBy("column_name", "date").agg(F.sum("count").alias("count"))
+    columns = per_date.groupBy("column_name").agg(F.expr("map_from_entries(collect_list((date, count))) AS filled"))
+    sizes = F.create_map(*[F.lit(value) for day in days.select("date", "rows").collect() for value in day])
+    report = columns.select("*", F.explode(sizes.cast("map<date, bigint>")).alias("date", "row_count"))
+    return report.selectExpr("date", "column_name", "row_count", "coalesce(filled[date], 0) AS filled_rows")

@@ -19,7 +19,11 @@ SOURCE_EVENT = _layout(event=_TEXT, on=_TEXT, at=_TEXT, organization_id=_TEXT, d
 SOURCE_LINE = _layout(object_key=_TEXT, line_no=LongType(), landed_at=_TIME, line=_TEXT)
 RAW_EVENT = _layout(event=_TEXT, event_on=_TEXT, event_at=_TEXT, organization_id=_TEXT, data=_PAYLOAD, date=_DATE)
 REJECTED_LINE = _layout(object_key=_TEXT, line_no=LongType(), line=_TEXT, reason=_TEXT, date=_DATE)
-REJECTED_EVENT = StructType([*RAW_EVENT, StructField("reason", _TEXT)])
+
+# What an event brought beyond the declared fields: a JSON object keyed by JSON Pointers, or null.
+UNDECLARED = StructField("undeclared", _TEXT)
+LAKE_EVENT = StructType([*RAW_EVENT, UNDECLARED])
+REJECTED_EVENT = StructType([*LAKE_EVENT, StructField("reason", _TEXT)])
 
 # The payload's values as flat columns, each with its place in a raw event.
 PAYLOAD_COLUMNS = {
@@ -67,6 +71,11 @@ class EventType:
             organization_id=_TEXT,
         )
 
+    @property
+    def staged_schema(self) -> StructType:
+        """The table's layout in staging, which keeps the undeclared fields too."""
+        return StructType([*self.schema, UNDECLARED])
+
 
 # "registed_at" and "deregisted_at" are the spellings that the warehouse's users query.
 CREATE = EventType("create", "operating_period_id", "created_at", has_period=True)

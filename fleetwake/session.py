@@ -14,7 +14,9 @@ BROADCAST_BYTES = "spark.fleetwake.broadcastBytes"
 BATCH_BYTES = "spark.fleetwake.batchBytes"
 
 _CONCURRENT_STEPS = 10
+_REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
 _DEFAULTS = {
+    _REPEATED_JSON_KEYS: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression makes building a plan several times slower.
@@ -31,6 +33,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("fleetwake").config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Let a session that was built elsewhere read JSON objects that repeat a key, of which the last then counts."""
+    spark.conf.set(_REPEATED_JSON_KEYS, "true")
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """A key with more rows than this is split over several tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS, "50000"))

@@ -38,6 +38,19 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[PurePosixPath]:
     return sorted(PurePosixPath(status.getPath().toUri().getPath()) for status in found)
 
 
+def files_below(spark: SparkSession, folder: str, pattern: str = "*") -> list[PurePosixPath]:
+    """The files that match the glob ``pattern`` in ``folder`` or lie below a match, relative to ``folder``."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    root, found, pending = absolute_path(spark, folder), [], list(file_system.globStatus(location) or [])
+    while pending:
+        status = pending.pop()
+        if status.isDirectory():
+            pending += file_system.listStatus(status.getPath())
+        else:
+            found.append(PurePosixPath(status.getPath().toUri().getPath()).relative_to(root))
+    return sorted(found)
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """``path`` from the root of its file system, without scheme or host."""
     file_system, location = _locate(spark, path)
@@ -57,6 +70,24 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def put_in_place(spark: SparkSession, finished: str, path: str) -> None:
+    """Give a ``finished`` file its final ``path`` on the same file system, so that it is never seen half written."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(_locate(spark, finished)[1], location):
+        raise OSError(f"could not put {finished} in place as {path}")
+
+
+def copy_file(spark: SparkSession, original: str, path: str) -> None:
+    """Copy a file with its modification time. The copy has a hidden name until it is complete."""
+    unfinished = f"{path.rpartition('/')[0]}/.{uuid4().hex}"
+    (source_system, source), (file_system, location) = _locate(spark, original), _locate(spark, unfinished)
+    copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+    copy(source_system, source, file_system, location, False, spark._jsc.hadoopConfiguration())
+    file_system.setTimes(location, source_system.getFileStatus(source).getModificationTime(), -1)
+    put_in_place(spark, unfinished, path)
+
+
 class TemporaryFolder:
     """A folder that this object creates under a new, random name. It goes at the latest when the application ends."""
 

@@ -1,4 +1,4 @@
-"""Partitioned Parquet folders, and the two ways in which a job replaces part of one."""
+"""Partitioned Parquet folders, and the ways in which a job replaces part of one or adds to it."""
 
 from __future__ import annotations
 
@@ -7,39 +7,50 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetwake.operators.frames import no_rows
+from fleetwake.schemas import UNDECLARED
 from fleetwake.sources import files
 
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_DIGEST_PREFIX = "sha256-"
+# A folder name has at most 255 bytes, of which each of the characters that Spark escapes takes three.
+_CANNOT_NAME_FOLDER = rf"""
+    contains(event, char(0)) OR event IN ('', '{_NULL_FOLDER}') OR startswith(event, '{_DIGEST_PREFIX}')
+    OR (octet_length(event) > 80
+        AND octet_length('event=' || event) + 2 * regexp_count(event, r'[\p{{Cntrl}}"#%\x27*/:=?\\{{\[\]^]') > 255)
+"""
+
 
 @dataclass(frozen=True)
 class DatedFolder:
-    """A Parquet folder whose first partition column is a date."""
+    """A Parquet folder whose first partition column is a date or the number of a day."""
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: tuple[str, ...] = ("date",)
 
-    def partition_path(self, *values: date | str) -> str:
+    def partition_path(self, *values: date | int | str) -> str:
         """The folder of the partition with these leading values."""
         return "/".join([self.path, *(f"{name}={value}" for name, value in zip(self.partition_by, values))])
 
-    def holds(self, *values: date | str) -> bool:
+    def holds(self, *values: date | int | str) -> bool:
         """Whether the partition with these leading values was ever written."""
         return files.exists(self.spark, self.partition_path(*values))
 
-    def dates(self, *inner: str) -> list[date]:
-        """The dates that have a folder, oldest first; given ``inner`` values, those that have that partition."""
-        found = files.matching_paths(self.spark, self.partition_path("????-??-??", *inner))
-        return [date.fromisoformat(path.parts[-1 - len(inner)].partition("=")[2]) for path in found]
+    def dates(self) -> list[date]:
+        """The run dates that have a folder, oldest first."""
+        names = [path.name.partition("=")[2] for path in files.matching_paths(self.spark, self.partition_path("*"))]
+        return [date.fromisoformat(name) for name in names if name != _NULL_FOLDER]
 
     def read(self) -> DataFrame:
         """All rows; none if nothing was written yet."""
         return self._read([self.path] if self.holds() else [])
 
-    def read_dates(self, days: Iterable[date]) -> DataFrame:
+    def read_dates(self, days: Iterable[date | int]) -> DataFrame:
         """The rows of some dates. The folders of other dates are not even listed."""
         return self._read([self.partition_path(day) for day in days if self.holds(day)])
 
@@ -47,22 +58,77 @@ class DatedFolder:
         """The partition with these leading values, with the columns that its files really have."""
         return self.spark.read.option("basePath", self.path).parquet(self.partition_path(*values))
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
+    def overwrite_partitions(self, rows: DataFrame, **options: str) -> None:
         """Replace the partitions for which there are ``rows``, and leave the files of all others alone.
 
         Each task writes one file per partition that it holds, so rows that come out of a shuffle should
         be rebalanced by the partition columns first.
         """
-        writer = rows.select(*self.schema.names).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = self._to_stored(rows).write.mode("overwrite").options(partitionOverwriteMode="dynamic", **options)
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
-    def replace_partition(self, rows: DataFrame, *values: date | str) -> None:
+    def replace_partition(self, rows: DataFrame, *values: date | int | str) -> None:
         """Make ``rows`` the whole content of the partition with these values, which empties it if there are none."""
-        stored = [name for name in self.schema.names if name not in self.partition_by]
-        rows.select(*stored).write.mode("overwrite").parquet(self.partition_path(*values))
+        placed = rows.withColumns(dict(zip(self.partition_by, map(F.lit, values))))
+        self._replace(self.partition_path(*values), placed, len(values))
+
+    def append_once(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a stream's batch, once, however often and wherever this is stopped and repeated.
+
+        The files are finished in a hidden folder first. A repeated call only puts in place those that are still there.
+        """
+        outbox = f"{self.path}/_outbox"
+        if not files.exists(self.spark, f"{outbox}/_batch-{batch_id}"):
+            self._replace(outbox, rows, 0)
+            files.touch(self.spark, f"{outbox}/_batch-{batch_id}")
+        for part in files.files_below(self.spark, outbox, "*=*"):
+            files.put_in_place(self.spark, f"{outbox}/{part}", f"{self.path}/{part}")
+
+    @property
+    def stored_schema(self) -> StructType:
+        """The columns of the files and folder names."""
+        return self.schema
+
+    def _replace(self, path: str, rows: DataFrame, depth: int) -> None:
+        writer = self._to_stored(rows).drop(*self.partition_by[:depth]).write.option("partitionOverwriteMode", "static")
+        writer.partitionBy(*self.partition_by[depth:]).parquet(path, mode="overwrite")
+
+    def _to_stored(self, rows: DataFrame) -> DataFrame:
+        if UNDECLARED.name in self.schema.names and UNDECLARED.name not in rows.columns:
+            rows = rows.withColumn(UNDECLARED.name, F.lit(None).cast(UNDECLARED.dataType))
+        return rows.select(*self.schema.names)
 
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+            return no_rows(self.spark, self.stored_schema)
+        reader = self.spark.read.schema(self.stored_schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*self.stored_schema.names)
+
+
+@dataclass(frozen=True)
+class EventFolder(DatedFolder):
+    """Folders by run date and event type, for types of any name.
+
+    A type that cannot name a folder lies under a digest of its name, and has the name in the column ``full_event``.
+    """
+
+    partition_by: tuple[str, ...] = ("date", "event")
+
+    @property
+    def stored_schema(self) -> StructType:
+        return StructType([*self.schema, StructField("full_event", StringType())])
+
+    @staticmethod
+    def with_full_names(stored: DataFrame) -> DataFrame:
+        """Stored rows with their true ``event``."""
+        return stored.withColumn("event", F.coalesce("full_event", "event")).drop("full_event")
+
+    def _to_stored(self, rows: DataFrame) -> DataFrame:
+        full = F.when(F.expr(_CANNOT_NAME_FOLDER), F.col("event"))
+        folder = F.coalesce(F.concat(F.lit(_DIGEST_PREFIX), F.sha2(full, 256)), "event")
+        return super()._to_stored(rows).withColumns({"event": folder, "full_event": full})
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        # Read apart from the digests, ``event`` stays a plain partition column, by which Spark can skip folders.
+        stored, is_digest = super()._read(paths), F.col("event").startswith(_DIGEST_PREFIX).eqNullSafe(True)
+        return stored.where(~is_digest).drop("full_event").union(self.with_full_names(stored.where(is_digest)))

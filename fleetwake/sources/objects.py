@@ -9,11 +9,16 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwake.operators.frames import union_all
+from fleetwake.session import allow_repeated_json_keys
 from fleetwake.sources import files
+from fleetwake.sources.scratch import scratch_folder
 from fleetwake.sources.tables import file_stream, read_table
 
 KEY_PREFIX = "data/"
 
+_MODIFIED = "_metadata.file_modification_time"
+
 
 def is_delivered(run_date: date | None = None) -> Column:
     """Whether a line's object belongs to the delivery of ``run_date``, or by default to any delivery."""
@@ -36,7 +41,10 @@ def landed_late(run_date: Column) -> Column:
 
 
 class Source(Protocol):
-    """Anything that gives a run date's lines as ``object_key``, ``line_no`` and ``line``."""
+    """Anything that gives lines as ``object_key``, ``line_no``, ``landed_at`` and ``line``."""
+
+    def delivered(self) -> DataFrame:
+        """The lines of all deliveries."""
 
     def lines_of(self, run_date: date) -> DataFrame | None:
         """The lines delivered for ``run_date``, or ``None`` if nothing was delivered."""
@@ -48,10 +56,8 @@ class LineTable:
 
     lines: DataFrame
 
-    @classmethod
-    def in_folder(cls, spark: SparkSession, data_dir: str) -> LineTable:
-        """The table ``event_lines`` of a data folder."""
-        return cls(read_table(spark, data_dir, "event_lines"))
+    def delivered(self) -> DataFrame:
+        return self.lines.where(is_delivered())
 
     def lines_of(self, run_date: date) -> DataFrame | None:
         lines = self.lines.where(is_delivered(run_date))
@@ -62,34 +68,73 @@ class LineTable:
 class ObjectFolder:
     """A source that is a bucket or folder of JSON-lines files, plain or compressed.
 
-    Large files are read in parallel from the middle, so their lines have no ``line_no``.
+    Large files are read in parallel from the middle, so their lines have no ``line_no``. An object has landed
+    at its modification time. Spark's readers skip names that begin with ``_`` or ``.``, so such objects are read
+    from copies under other names; only success markers and checksum files are left out.
     """
 
     spark: SparkSession
     path: str
 
-    def lines_of(self, run_date: date) -> DataFrame | None:
-        pattern = f"{self.path}/{KEY_PREFIX}{run_date}*"
-        if not files.any_match(self.spark, pattern):
-            return None
-        return self._lines(self.spark.read.text(pattern, recursiveFileLookup=True))
+    def delivered(self) -> DataFrame:
+        return self._read(KEY_PREFIX)
 
-    def stream(self) -> DataFrame:
-        """The lines of all objects, as they land."""
-        return self._lines(file_stream(self.spark).text(f"{self.path}/{KEY_PREFIX}", recursiveFileLookup=True))
+    def lines_of(self, run_date: date) -> DataFrame | None:
+        pattern = f"{KEY_PREFIX}{run_date}*"
+        return self._read(pattern) if files.any_match(self.spark, f"{self.path}/{pattern}") else None
+
+    def stream(self, copies: str) -> DataFrame:
+        """The lines of all objects as they land; those with hidden names as :meth:`copy_hidden` adds to ``copies``."""
+        files.ensure_folder(self.spark, f"{copies}/{KEY_PREFIX}")
+        return union_all(
+            self._lines(file_stream(self.spark).text(f"{root}/{KEY_PREFIX}", recursiveFileLookup=True), root)
+            for root in (self.path, copies)
+        )
 
-    def _lines(self, text: DataFrame) -> DataFrame:
-        root = files.absolute_path(self.spark, self.path).rstrip("/")
+    def copy_hidden(self, copies: str, pattern: str = KEY_PREFIX) -> None:
+        """Copy the objects with hidden names that ``copies`` lacks. A ``-`` goes before each name below ``data/``."""
+        for key in self._hidden_keys(pattern):
+            copy = f"{copies}/{key.replace('/', '/-')}"
+            if not files.exists(self.spark, copy):
+                files.copy_file(self.spark, f"{self.path}/{key}", copy)
+
+    def _hidden_keys(self, pattern: str) -> list[str]:
+        found = []
+        while files.any_match(self.spark, f"{self.path}/{pattern}"):
+            found += files.files_below(self.spark, self.path, f"{pattern}/[_.]*")
+            pattern += "/[^_.]*"
+        return [str(key) for key in found if key.name != "_SUCCESS" and key.suffix != ".crc"]
+
+    def _read(self, pattern: str) -> DataFrame:
+        parts = [self._lines(self.spark.read.text(f"{self.path}/{pattern}", recursiveFileLookup=True), self.path)]
+        if self._hidden_keys(pattern):
+            copies = scratch_folder(self.spark, "hidden-objects")
+            self.copy_hidden(copies, pattern)
+            parts.append(self._lines(self.spark.read.text(copies, recursiveFileLookup=True), copies))
+        return union_all(parts)
+
+    def _lines(self, text: DataFrame, root: str) -> DataFrame:
         encoded = F.parse_url("_metadata.file_path", F.lit("PATH"))
         file_path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        key = F.substr(file_path, F.lit(len(files.absolute_path(self.spark, root).rstrip("/")) + 2))
+        if root == self.path:
+            # Spark does read a few hidden names, such as those with "=". They come from their copies like all others.
+            text = text.where(~key.rlike("/[_.]"))
+        else:
+            key = F.replace(key, F.lit("/-"), F.lit("/"))
         return text.select(
-            F.substr(file_path, F.lit(len(root) + 2)).alias("object_key"),
+            key.alias("object_key"),
             F.lit(None).cast("bigint").alias("line_no"),
+            F.expr(f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros({_MODIFIED}) AS landed_at"),
             F.col("value").alias("line"),
         )
 
 
 def open_source(spark: SparkSession, data_dir: str) -> Source:
-    """The JSON-lines files in a folder's ``data/`` if it has one, else its table ``event_lines``."""
+    """The JSON-lines files in a folder's ``data/`` if it has one, else its table ``event_lines``.
+
+    This is where a job readies its session for the source's JSON.
+    """
+    allow_repeated_json_keys(spark)
     has_objects = files.exists(spark, f"{data_dir}/{KEY_PREFIX}")
-    return ObjectFolder(spark, data_dir) if has_objects else LineTable.in_folder(spark, data_dir)
+    return ObjectFolder(spark, data_dir) if has_objects else LineTable(read_table(spark, data_dir, "event_lines"))

@@ -42,17 +42,17 @@ def interim_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write ``rows`` to a scratch folder and read them back.
 
     This cuts the lineage in a way that survives the loss of any executor, and lets several readers
-    share one computation, each scanning only the columns that it needs.
+    share one computation, each scanning only the columns and partitions that it needs.
     """
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, _shared_root(spark), "fleetwake-interim")
     if scope := _OPEN_SCOPE.get():
         scope.callback(folder.remove)
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
     table = spark.read.schema(rows.schema).parquet(folder.path)
     _FOLDERS[table] = folder
     return table

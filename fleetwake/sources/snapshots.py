@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,12 +35,19 @@ class SnapshotTable:
         """The ``step`` of the latest complete write."""
         return self._current()[1]
 
-    def replace(self, rows: DataFrame, step: str) -> None:
-        """Make ``rows`` the table's content and record ``step`` with them."""
+    def replace(self, rows: DataFrame, step: str, check: Callable[[DataFrame], None] | None = None) -> None:
+        """Make ``rows`` the table's content and record ``step`` with them, unless ``check`` raises on their files."""
         version = self._current()[0] + 1
         rows.write.mode("overwrite").parquet(self._folder(version))
+        if check:
+            check(self.spark.read.schema(self.columns).parquet(self._folder(version)))
         files.touch(self.spark, f"{self._folder(version)}/_version-{version:012d}-{step}")
 
+    def empty(self, step: str) -> None:
+        """Leave no rows in the table, nor in the version before it."""
+        for _ in range(2):
+            self.replace(no_rows(self.spark, StructType.fromDDL(self.columns)), step)
+
     def _folder(self, version: int) -> str:
         return f"{self.path}/{('even', 'odd')[version % 2]}"
 

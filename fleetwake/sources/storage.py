@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from fleetwake.schemas import RAW_EVENT, REJECTED_EVENT, REJECTED_LINE, UPDATE_OUTLINE, EventType
-from fleetwake.sources.folders import DatedFolder
+from fleetwake.schemas import LAKE_EVENT, REJECTED_EVENT, REJECTED_LINE, UPDATE_OUTLINE, EventType
+from fleetwake.sources.folders import DatedFolder, EventFolder
 from fleetwake.sources.scratch import scratch_folder
 from fleetwake.sources.warehouse import Warehouse
 
@@ -36,10 +36,14 @@ class Storage:
         """Empty layers in a scratch folder, for a run whose files need not outlast the application."""
         return cls.under(spark, scratch_folder(spark, "storage"))
 
+    def with_lakes(self, raw: str | None, staging: str | None) -> Storage:
+        """The same storage with the raw lake or staging, where given, at a location of its own."""
+        return replace(self, raw_path=raw or self.raw_path, staging_path=staging or self.staging_path)
+
     @property
-    def raw(self) -> DatedFolder:
+    def raw(self) -> EventFolder:
         """The raw lake: events as they were delivered, by run date and event type."""
-        return DatedFolder(self.spark, self.raw_path, RAW_EVENT, ("date", "event"))
+        return EventFolder(self.spark, self.raw_path, LAKE_EVENT)
 
     @property
     def warehouse(self) -> Warehouse:
@@ -52,9 +56,9 @@ class Storage:
         return DatedFolder(self.spark, f"{self.quarantine_path}/lines", REJECTED_LINE)
 
     @property
-    def rejected_events(self) -> DatedFolder:
+    def rejected_events(self) -> EventFolder:
         """The quarantine of raw events that reach no table, with the reason."""
-        return DatedFolder(self.spark, f"{self.quarantine_path}/events", REJECTED_EVENT, ("date", "event"))
+        return EventFolder(self.spark, f"{self.quarantine_path}/events", REJECTED_EVENT)
 
     @property
     def update_outline(self) -> DatedFolder:
@@ -62,5 +66,5 @@ class Storage:
         return DatedFolder(self.spark, f"{self.staging_path}/update_outline", UPDATE_OUTLINE)
 
     def staging(self, kind: EventType) -> DatedFolder:
-        """The flat, typed events of one type, with times at full precision."""
-        return DatedFolder(self.spark, f"{self.staging_path}/{kind.table}", kind.schema)
+        """The flat, typed events of one type, with times at full precision and their undeclared fields."""
+        return DatedFolder(self.spark, f"{self.staging_path}/{kind.table}", kind.staged_schema)

@@ -1,26 +1,47 @@
-"""Reading the named Parquet tables of a data folder, as batches or as streams."""
+"""Reading the named Parquet tables of a data folder, as batches or as streams.
+
+A data folder holds its tables as ``<name>.parquet`` or ``<name>/``, as staging does. It can also be the root
+of an installation: the event tables are then those of ``staging/``, and ``raw_events`` is the lake ``raw/``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from fleetwake.schemas import EVENT_TYPES, INPUT_TABLES, EventType
+from fleetwake.operators.frames import no_rows
+from fleetwake.schemas import EVENT_TYPES, INPUT_TABLES, LAKE_EVENT, EventType
 from fleetwake.session import batch_bytes
 from fleetwake.sources import files
+from fleetwake.sources.folders import EventFolder
 
 EventTables = dict[EventType, DataFrame]
 
+_LAKE, _STAGING = "raw", "staging/"
+
 
 def _entry_name(spark: SparkSession, data_dir: str, name: str) -> str:
-    return f"{name}.parquet" if files.exists(spark, f"{data_dir}/{name}.parquet") else name
+    for entry in (f"{name}.parquet", name):
+        if files.exists(spark, f"{data_dir}/{entry}"):
+            return entry
+    if name == "raw_events":
+        return _LAKE
+    return f"{_STAGING}{name}" if files.exists(spark, f"{data_dir}/{_STAGING}") and name != "event_lines" else name
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` in ``data_dir``, or else the folder ``<name>``, as staging lays it out."""
-    schema = INPUT_TABLES[name]
-    return spark.read.schema(schema).parquet(f"{data_dir}/{_entry_name(spark, data_dir, name)}").select(*schema.names)
+def read_table(spark: SparkSession, data_dir: str, name: str, written_at: bool = False) -> DataFrame:
+    """The table ``name`` of a data folder; on request with the microsecond at which a row's file was ``written_at``."""
+    schema, entry = INPUT_TABLES[name], _entry_name(spark, data_dir, name)
+    path = f"{data_dir}/{entry}"
+    if entry == _LAKE and files.exists(spark, path):
+        rows = EventFolder(spark, path, LAKE_EVENT).read()
+    elif entry.startswith(_STAGING) and not files.exists(spark, path):
+        return no_rows(spark, StructType([*schema]).add("written_at", "long") if written_at else schema)
+    else:
+        rows = spark.read.schema(schema).parquet(path).select(*schema.names)
+    return rows.withColumn("written_at", F.unix_micros("_metadata.file_modification_time")) if written_at else rows
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -31,13 +52,15 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table of :func:`read_table` as a stream of its files, present and future."""
-    schema, entry = INPUT_TABLES[name], _entry_name(spark, data_dir, name)
+    entry = _entry_name(spark, data_dir, name)
+    schema = EventFolder(spark, data_dir, LAKE_EVENT).stored_schema if entry == _LAKE else INPUT_TABLES[name]
     if files.is_file(spark, f"{data_dir}/{entry}"):
         # A file stream takes a single file only if it is named by a glob.
         entry = f"{{{entry}}}"
     # Columns that may come from folder names go last, where Spark puts them once such folders appear.
     stored = StructType(sorted(schema, key=lambda field: field.name if field.name in ("date", "event") else ""))
-    return file_stream(spark).schema(stored).parquet(f"{data_dir}/{entry}").select(*schema.names)
+    rows = file_stream(spark).schema(stored).parquet(f"{data_dir}/{entry}").select(*schema.names)
+    return EventFolder.with_full_names(rows) if entry == _LAKE else rows
 
 
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,6 +77,15 @@ class Warehouse:
         """A table's rows, with the columns in their declared order."""
         return self.spark.table(self.full_name(table)).select(*WAREHOUSE_TABLES[table].names)
 
+    def folder(self, table: str) -> DatedFolder:
+        """The files of a table. After changing its existing dates there, call :meth:`refresh`."""
+        return DatedFolder(self.spark, f"{self.path}/{table}", WAREHOUSE_TABLES[table])
+
+    def refresh(self) -> None:
+        """Make the session list the files of all tables anew."""
+        for table in WAREHOUSE_TABLES:
+            self.spark.catalog.refreshTable(self.full_name(table))
+
     def dates(self, table: str) -> list[date]:
         """The dates of a table's partitions, from the catalog."""
         partitions = self.spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": self.full_name(table)})

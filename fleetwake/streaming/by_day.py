@@ -1,7 +1,8 @@
 """Streaming state that is kept as Parquet, in folders by the day of the events.
 
 Reports can be days late and none may be dropped, so no watermark could ever free a state store, which would
-come to hold all history. Filed by day, old state costs only storage, and a batch reads just the days it touches.
+come to hold all history. Filed by day, old state costs only storage. A batch reads the logged rows of the hours
+that it touches, and the result rows of those days. Days and hours are numbered, as a clock can name any year.
 """
 
 from __future__ import annotations
@@ -10,54 +11,124 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from fleetwake.operators.frames import union_all
+from fleetwake.operators.skew import Lookup
 from fleetwake.sources.folders import DatedFolder
+from fleetwake.sources.rewrites import Rewrite
+from fleetwake.sources.scratch import materialize, materialize_with
+from fleetwake.sources.snapshots import SnapshotTable
 
+# Parquet skips the pages of a file that hold no wanted hour, so small pages let a batch read little else.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
-class BatchLog:
-    """Rows with a ``day``, in one folder per day and batch. A batch that comes again overwrites itself."""
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+"""Gives the new rows of some days from their stored rows and the changes."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        with_batch = StructType([*schema, StructField("batch", LongType())])
-        self._folder = DatedFolder(spark, path, with_batch, ("day", "batch"))
 
-    def append(self, rows: DataFrame, batch_id: int) -> list[date]:
-        """Store the rows of one batch and return their days."""
-        self._folder.overwrite_partitions(rows.withColumn("batch", F.lit(batch_id)))
-        return self._folder.dates(str(batch_id))
+def day_of_hour() -> Column:
+    """The number of the day in which the row's ``hour`` lies."""
+    return F.floor(F.col("hour") / 24).cast("int")
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The rows of some days, by default of all, with their ``batch``."""
-        return self._folder.read() if days is None else self._folder.read_dates(days)
+
+def replacing(*keys: str) -> Combine:
+    """Changes take the place of the stored rows that have their ``keys``."""
+    return lambda stored, changes: union_all([stored.join(changes.select(*keys), list(keys), "left_anti"), changes])
+
+
+class HourLog:
+    """Rows with an ``hour``, sorted by it, in one folder per day and batch. A repeated batch overwrites itself."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self._columns = schema.names
+        filed = StructType([*schema]).add("day", "integer").add("batch", "long")
+        self._folder = DatedFolder(spark, path, filed, ("day", "batch"))
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._folder.read().select(*self._columns)
+
+    def add(self, rows: DataFrame, batch_id: int, key: str) -> DataFrame:
+        """Log a batch, and return it together with the earlier rows of the same hours and values of ``key``."""
+        rows, earlier = self._with_earlier(rows, batch_id)
+        self._append(rows, batch_id)
+        if earlier is None:
+            return rows
+        touched = Lookup.of(rows.select(key, "hour").distinct(), [key, "hour"])
+        return rows.unionByName(touched.join(earlier, "left_semi"))
+
+    def add_new(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Log and return the distinct rows of a batch that no earlier batch had."""
+        rows, earlier = self._with_earlier(rows.distinct(), batch_id)
+        new = rows if earlier is None else materialize(rows.subtract(earlier))
+        self._append(new, batch_id)
+        return new
+
+    def _with_earlier(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
+        rows, hours = materialize_with(rows.select(*self._columns), F.collect_set("hour"))
+        if not hours or not self._folder.holds():
+            return rows, None
+        logged = self._folder.read_dates({hour // 24 for hour in hours})
+        earlier = logged.where(f"batch < {batch_id} AND hour IN ({', '.join(map(str, hours))})")
+        return rows, earlier.select(*self._columns)
+
+    def _append(self, rows: DataFrame, batch_id: int) -> None:
+        filed = rows.withColumns({"day": day_of_hour(), "batch": F.lit(batch_id)}).hint("rebalance", "day")
+        self._folder.overwrite_partitions(filed.sortWithinPartitions("day", "batch", "hour"), **_SMALL_PAGES)
 
 
 @dataclass(frozen=True)
-class DailyResult:
-    """A stored result of which every ``day`` follows from the rows filed under that day.
+class DailyTable:
+    """A stored result, in folders by its last column, that each batch changes exactly once.
 
-    A batch is added to a log, and the days that it touches are then summarized again from the log.
-    Both writes can be repeated, so a stop at any point loses and doubles nothing.
+    The new rows of the changed days are first saved aside, under the batch's number, and then copied into place.
+    A batch that comes again after a stop finds them and only repeats the copy.
     """
 
     spark: SparkSession
     path: str
     columns: str
-    summarize: Callable[[DataFrame], DataFrame]
-
-    def absorb(self, rows: DataFrame, batch_id: int) -> list[date]:
-        """Take in the rows of one batch and return the days that were summarized again."""
-        log = BatchLog(self.spark, f"{self.path}/log", rows.schema)
-        days = log.append(rows, batch_id)
-        if days:
-            self._table().overwrite_partitions(self.summarize(log.read(days).drop("batch")).hint("rebalance", "day"))
-        return days
 
-    def read(self) -> DataFrame:
-        """The result, with its ``day``."""
-        return self._table().read()
+    def read(self, days: Iterable[date | int] | None = None) -> DataFrame:
+        """The rows of some days, by default of all."""
+        return self._folder.read() if days is None else self._folder.read_dates(days)
+
+    def change(self, changes: DataFrame, combine: Combine, batch_id: int) -> list[date | int]:
+        """Apply the ``changes`` of one batch to the days that they name, and return these days."""
+        rewrite, (day,) = Rewrite(self._folder), self._folder.partition_by
+        if rewrite.saved_step() != str(batch_id):
+            changes, days = materialize_with(changes, F.collect_set(day))
+            rewrite.save(combine(self.read(days), changes).hint("rebalance", day), changes, str(batch_id))
+        return rewrite.publish()
+
+    @property
+    def _folder(self) -> DatedFolder:
+        schema = StructType.fromDDL(self.columns)
+        return DatedFolder(self.spark, f"{self.path}/result", schema, (schema.names[-1],))
+
+
+class VehicleTable(DailyTable):
+    """A daily table that lists the days on which each vehicle has rows, to find its next rows across any gap."""
+
+    def change(self, changes: DataFrame, combine: Combine, batch_id: int) -> list[date | int]:
+        days = super().change(changes, combine, batch_id)
+        unchanged = self._calendar.read().withColumn("days", F.array_except("days", F.lit(days).cast("array<int>")))
+        changed = Rewrite(self._folder).saved_rows().groupBy("vehicle_id").agg(F.collect_set("day").alias("days"))
+        merged = unchanged.union(changed).groupBy("vehicle_id").agg(F.flatten(F.collect_list("days")).alias("days"))
+        self._calendar.replace(merged, str(batch_id))
+        return days
 
-    def _table(self) -> DatedFolder:
-        return DatedFolder(self.spark, f"{self.path}/result", StructType.fromDDL(f"{self.columns}, day date"), ("day",))
+    def around(self, wanted: DataFrame) -> DataFrame:
+        """The rows of each ``vehicle_id`` and ``day``, and of that vehicle's nearest days before and after."""
+        nearest = "array(array_max(filter(days, d -> d < day)), day, array_min(filter(days, d -> d > day)))"
+        known = wanted.select("vehicle_id", "day").distinct().join(self._calendar.read(), "vehicle_id")
+        places = known.selectExpr("vehicle_id", f"explode({nearest}) AS day").dropna().distinct()
+        places, days = materialize_with(places, F.collect_set("day"))
+        return self.read(days).join(places, places.columns, "left_semi")
+
+    @property
+    def _calendar(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.path}/calendar", "vehicle_id string, days array<int>")

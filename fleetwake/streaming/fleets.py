@@ -6,19 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.analytics.periods import by_organization, live_periods
-from fleetwake.functions.times import day_of
-from fleetwake.sources.scratch import scratch_folder
+from fleetwake.functions.times import hour_number
+from fleetwake.operators.frames import sum_or_zero, union_all
+from fleetwake.sources.scratch import materialize, scratch_folder
 from fleetwake.sources.tables import read_period_events, stream_table
-from fleetwake.streaming.by_day import DailyResult
+from fleetwake.streaming.by_day import DailyTable, HourLog, day_of_hour
 from fleetwake.streaming.running import run_batches
 
-_WINDOWS = "organization_id string, window_start timestamp_ntz, updates bigint, vehicles bigint"
-_PERIODS = "operating_period_id string, updates bigint, vehicles bigint, last_update_at timestamp_ntz"
+_WINDOWS = "organization_id string, window_start timestamp_ntz, updates bigint, vehicles bigint, day int"
+_PERIODS = "operating_period_id string, updates bigint, vehicles bigint, last_update_at timestamp_ntz, day int"
 
 
-def _window_totals(counts: DataFrame) -> DataFrame:
-    windows = counts.groupBy("day", "organization_id", "window_start")
-    return windows.agg(F.sum("count").alias("updates"), F.count_distinct("vehicle_id").alias("vehicles"))
+def _add_to_totals(result: DailyTable, reports: DataFrame, keys: list[str], batch_id: int) -> None:
+    """Count a batch's ``reports`` into the totals per ``keys``, each of which belongs to one ``hour``.
+
+    A vehicle is counted when it first appears in the log of who has reported for these keys.
+    """
+    latest = F.max("last_update_at").alias("last_update_at")
+    per_vehicle = reports.withColumnRenamed("updated_at", "last_update_at").groupBy(*keys, "hour", "vehicle_id")
+    counts = materialize(per_vehicle.agg(F.count("*").alias("updates"), latest))
+    members = counts.select(*keys, "hour", "vehicle_id")
+    newcomers = HourLog(result.spark, f"{result.path}/log", members.schema).add_new(members, batch_id)
+
+    def added_up(*parts: DataFrame) -> DataFrame:
+        totals = [sum_or_zero(name).alias(name) for name in ("updates", "vehicles")]
+        return union_all(parts).groupBy(*keys, "day").agg(*totals, latest)
+
+    gains = [part.withColumn("day", day_of_hour()) for part in (counts, newcomers.withColumn("vehicles", F.lit(1)))]
+    result.change(added_up(*gains), added_up, batch_id)
 
 
 def stream_active_vehicles(
@@ -26,27 +41,18 @@ def stream_active_vehicles(
 ) -> DataFrame:
     """Keep each organization's reports and vehicles per quarter hour, sliding by five minutes, and return them."""
     output = output or scratch_folder(spark, "active-vehicles")
-    result = DailyResult(spark, output, _WINDOWS, _window_totals)
+    result = DailyTable(spark, output, _WINDOWS)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        window = F.window("updated_at", "15 minutes", "5 minutes")
-        counts = batch.groupBy(window, "organization_id", "vehicle_id").count()
-        dated = counts.withColumns({"window_start": F.col("window.start"), "day": day_of("window.start")})
-        result.absorb(dated.drop("window").hint("rebalance", "day"), batch_id)
+        windows = batch.withColumn("window_start", F.window("updated_at", "15 minutes", "5 minutes").start)
+        filed = windows.withColumn("hour", hour_number("window_start"))
+        _add_to_totals(result, filed, ["organization_id", "window_start"], batch_id)
 
     reports = stream_table(spark, data_dir, "update_events").select("organization_id", "vehicle_id", "updated_at")
     run_batches(reports.dropna(), absorb, output, interval)
     return result.read().drop("day")
 
 
-def _period_totals(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("day", "operating_period_id").agg(
-        F.sum("updates").alias("updates"),
-        F.count_distinct("vehicle_id").alias("vehicles"),
-        F.max("last_update_at").alias("last_update_at"),
-    )
-
-
 def stream_period_activity(
     spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
@@ -55,14 +61,12 @@ def stream_period_activity(
     The periods are read once, when the job starts.
     """
     output = output or scratch_folder(spark, "period-activity")
-    result = DailyResult(spark, output, _PERIODS, _period_totals)
+    result = DailyTable(spark, output, _PERIODS)
     periods = by_organization(live_periods(*read_period_events(spark, data_dir)))
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        matched = periods.join(batch, "updated_at")
-        vehicles = matched.groupBy(day_of("start").alias("day"), "operating_period_id", "vehicle_id")
-        counts = vehicles.agg(F.count("*").alias("updates"), F.max("updated_at").alias("last_update_at"))
-        result.absorb(counts.hint("rebalance", "day"), batch_id)
+        matched = periods.join(batch, "updated_at").withColumn("hour", hour_number("start"))
+        _add_to_totals(result, matched, ["operating_period_id"], batch_id)
 
     reports = stream_table(spark, data_dir, "update_events").select("organization_id", "vehicle_id", "updated_at")
     run_batches(reports.dropna(), absorb, output, interval)

@@ -5,54 +5,81 @@ Every job here keeps its progress with its output, and goes on from there when i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from fleetwake.functions.times import day_of
-from fleetwake.operators.frames import distinct_dates
-from fleetwake.plans.ingest import parse_for_lake
-from fleetwake.plans.normalize import rejection_reason, stack_events, table_rows
+from fleetwake.functions.times import hour_number
+from fleetwake.plans.ingest import parse_lines
+from fleetwake.plans.normalize import rejection_reason, stack_events, with_table_columns
 from fleetwake.schemas import EVENT_TYPES
+from fleetwake.session import run_together
 from fleetwake.sources.folders import DatedFolder
-from fleetwake.sources.objects import key_date
-from fleetwake.sources.scratch import scratch_folder
+from fleetwake.sources.objects import ObjectFolder, key_date, open_source
+from fleetwake.sources.scratch import materialize, scratch_folder
 from fleetwake.sources.storage import Storage
 from fleetwake.sources.tables import stream_table
-from fleetwake.streaming.by_day import BatchLog
-from fleetwake.streaming.running import run_batches, run_streams
+from fleetwake.streaming.by_day import HourLog
+from fleetwake.streaming.running import run_batches
+
+_REJECTED = "rejected"
+
 
+def _sorted_out(batch: DataFrame, target: Column) -> Callable[[str], DataFrame]:
+    """Read a batch once, and give the rows of each ``target``; those with a ``reason`` have their own."""
+    filed = materialize(batch.withColumn("target", F.when(F.isnull("reason"), target).otherwise(_REJECTED)), "target")
+    return lambda name: filed.where(F.col("target") == name)
 
-def _appender(rows: DataFrame, folder: DatedFolder) -> DataStreamWriter:
-    """Spark's file sink, which adds each batch exactly once. No other job may write to its folder."""
-    writer = rows.select(*folder.schema.names).writeStream.format("parquet")
-    return writer.partitionBy(*folder.partition_by).option("path", folder.path)
 
+def _append_all(spark: SparkSession, parts: list[tuple[DatedFolder, DataFrame]], batch_id: int) -> None:
+    run_together(spark, [partial(folder.append_once, rows, batch_id) for folder, rows in parts])
 
-def ingest_continuously(lines: DataFrame, storage: Storage, interval: str | None = None) -> None:
+
+def ingest_continuously(
+    lines: DataFrame, storage: Storage, interval: str | None = None, after_batch: Callable[[], None] = lambda: None
+) -> None:
     """Append a stream of source lines to the raw lake, each under its object's run date, and bad ones to quarantine."""
-    parsed = parse_for_lake(lines.withColumn("date", key_date()).dropna(subset="date"))
-    writers = {
-        "raw": _appender(parsed.where(F.col("reason").isNull()), storage.raw),
-        "rejected_lines": _appender(parsed.dropna(subset="reason"), storage.rejected_lines),
-    }
-    run_streams(writers, storage.progress_path, interval)
+
+    def absorb(parsed: DataFrame, batch_id: int) -> None:
+        rows_for = _sorted_out(parsed, F.lit("raw"))
+        parts = [(storage.raw, rows_for("raw")), (storage.rejected_lines, rows_for(_REJECTED))]
+        _append_all(storage.spark, parts, batch_id)
+        after_batch()
+
+    dated = lines.withColumn("date", key_date()).dropna(subset="date")
+    parsed = parse_lines(dated).withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
+    run_batches(parsed, absorb, f"{storage.progress_path}/ingest", interval)
+
+
+def follow_objects(source: ObjectFolder, storage: Storage, interval: str | None = None) -> None:
+    """Ingest a source folder's objects as they land. Hidden names are looked for at the start and after each batch."""
+    copies = f"{storage.progress_path}/hidden-objects"
+    source.copy_hidden(copies)
+    ingest_continuously(source.stream(copies), storage, interval, partial(source.copy_hidden, copies))
 
 
 def route_continuously(raw: DataFrame, storage: Storage, interval: str | None = None) -> None:
     """Append a stream of raw events to the five staging folders; unknown types and unreadable times to quarantine."""
-    writers = {kind.table: _appender(table_rows(raw, kind), storage.staging(kind)) for kind in EVENT_TYPES}
-    rejected = raw.withColumn("reason", rejection_reason()).dropna(subset="reason")
-    writers["rejected_events"] = _appender(rejected, storage.rejected_events)
-    run_streams(writers, storage.progress_path, interval)
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        rows_for = _sorted_out(batch.withColumn("reason", rejection_reason()), F.col("event"))
+        parts = [(storage.staging(kind), with_table_columns(rows_for(kind.name), kind)) for kind in EVENT_TYPES]
+        _append_all(storage.spark, [*parts, (storage.rejected_events, rows_for(_REJECTED))], batch_id)
+
+    run_batches(raw, absorb, f"{storage.progress_path}/routing", interval)
 
 
 def stream_ingest_source_lines(
     spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Ingest ``event_lines`` as its files land, and count the rows and ids in each partition of the lake."""
+    """Ingest the source as its files land, and count the rows and ids in each partition of the lake."""
     storage = Storage.under(spark, output or scratch_folder(spark, "ingest"))
-    ingest_continuously(stream_table(spark, data_dir, "event_lines"), storage, interval)
+    if isinstance(source := open_source(spark, data_dir), ObjectFolder):
+        follow_objects(source, storage, interval)
+    else:
+        ingest_continuously(stream_table(spark, data_dir, "event_lines"), storage, interval)
     partitions = storage.raw.read().groupBy("date", "event")
     return partitions.agg(F.count("*").alias("row_count"), F.count_distinct("data.id").alias("distinct_ids"))
 
@@ -72,17 +99,12 @@ def stream_deduplicate_updates(
 ) -> DataFrame:
     """Append each position report to ``output`` once, however much later it is delivered again.
 
-    The output is the only state: a batch is checked against what was passed on for the same days.
+    The output is the only state: a batch is checked against what was passed on for the same hours.
     """
     output = output or scratch_folder(spark, "distinct-updates")
     columns = ["vehicle_id", "updated_at", "lat", "long"]
     updates = stream_table(spark, data_dir, "update_events").dropna(subset=["vehicle_id", "updated_at"])
-    reports = updates.select(*columns, day_of("updated_at").alias("day"))
-    passed_on = BatchLog(spark, f"{output}/result", reports.schema)
-
-    def pass_on_new(batch: DataFrame, batch_id: int) -> None:
-        seen = passed_on.read(distinct_dates(batch, "day")).where(F.col("batch") < batch_id).drop("batch")
-        passed_on.append(batch.distinct().subtract(seen).hint("rebalance", "day"), batch_id)
-
-    run_batches(reports, pass_on_new, output, interval)
+    reports = updates.select(*columns, hour_number("updated_at").alias("hour"))
+    passed_on = HourLog(spark, f"{output}/result", reports.schema)
+    run_batches(reports, passed_on.add_new, output, interval)
     return passed_on.read().select(*columns)

@@ -1,33 +1,26 @@
-"""Starting streaming queries and waiting for them."""
+"""Starting a streaming query and waiting for it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
+from fleetwake.sources.scratch import interim_scope
 
-def run_streams(writers: Mapping[str, DataStreamWriter], progress_path: str, interval: str | None = None) -> None:
-    """Run the named streams side by side, each going on from the progress that it saved in ``progress_path``.
 
-    They work off what has arrived and end. With an ``interval`` such as ``"5 minutes"`` they keep looking
-    for more. If one fails, the others are stopped and the failure is raised.
+def run_batches(
+    stream: DataFrame, absorb: Callable[[DataFrame, int], object], folder: str, interval: str | None = None
+) -> None:
+    """Hand each batch of new or changed rows to ``absorb``, with its number. After a failure a batch comes again.
+
+    The stream goes on from the progress that it saved in ``folder``, works off what has arrived and ends.
+    With an ``interval`` such as ``"5 minutes"`` it keeps looking for more. A batch's interim tables end with it.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    running = []
+    writer = stream.writeStream.outputMode("update").foreachBatch(interim_scope()(absorb)).trigger(**trigger)
+    query = writer.start(checkpointLocation=f"{folder}/progress")
     try:
-        for name, writer in writers.items():
-            running.append(writer.trigger(**trigger).start(checkpointLocation=f"{progress_path}/{name}"))
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        query.awaitTermination()
     finally:
-        for query in running:
-            query.stop()
-
-
-def run_batches(
-    stream: DataFrame, absorb: Callable[[DataFrame, int], object], folder: str, interval: str | None = None
-) -> None:
-    """Hand each batch of new or changed rows to ``absorb``, with its number. After a failure a batch comes again."""
-    run_streams({"progress": stream.writeStream.outputMode("update").foreachBatch(absorb)}, folder, interval)
+        query.stop()

@@ -2,34 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fleetwake.analytics.movement import SILENCE_SECONDS, valid_reports
-from fleetwake.functions.times import day_of, is_on, seconds, seconds_between, time_of_second
-from fleetwake.operators.frames import sum_or_zero, union_all
+from fleetwake.functions.times import day_number, hour_number, seconds, seconds_between, time_of_second
+from fleetwake.operators.frames import union_all
 from fleetwake.operators.skew import HotKeys
 from fleetwake.operators.timeline import Timeline
 from fleetwake.plans.positions import driven_since, usable_positions
-from fleetwake.sources.folders import DatedFolder
-from fleetwake.sources.scratch import interim_scope, materialize_with, scratch_folder
+from fleetwake.sources.scratch import materialize, scratch_folder
 from fleetwake.sources.snapshots import SnapshotTable
 from fleetwake.sources.tables import stream_table
-from fleetwake.streaming.by_day import DailyResult
+from fleetwake.streaming.by_day import DailyTable, HourLog, VehicleTable, day_of_hour, replacing
 from fleetwake.streaming.running import run_batches
 
 FIRST_POSITION_SECONDS = 300
 
 _LATEST = """vehicle_id string, updated_at timestamp_ntz, lat double, long double,
     organization_id string, fixes_seen bigint"""
-_DISTANCES = "vehicle_id string, date date, positions bigint, driven_meters double"
-_DAY_TRACKS = f"{_DISTANCES}, first_lat double, first_long double, last_lat double, last_long double"
-_SPELLS = "vehicle_id string, first_at timestamp_ntz, last_at timestamp_ntz, updates bigint"
-_FIRST_POSITIONS = "vehicle_id string, registed_at timestamp_ntz, first_update_at timestamp_ntz, silent boolean"
+_DISTANCES = """vehicle_id string, positions bigint, driven_meters double,
+    hours array<struct<hour: int, positions: bigint, driven_meters: double>>, date date"""
+_HOUR_TRACKS = """vehicle_id string, hour int, date date, positions bigint, driven_meters double,
+    first_lat double, first_long double, last_lat double, last_long double, batch bigint, day int"""
+_SPELLS = """vehicle_id string, first_at timestamp_ntz, last_at timestamp_ntz, updates bigint,
+    silence_seconds double, next_at timestamp_ntz, day int"""
+_FIRST_POSITIONS = """vehicle_id string, registed_at timestamp_ntz, first_update_at timestamp_ntz, silent boolean,
+    day int"""
 
 
 def stream_latest_positions(
@@ -54,56 +53,63 @@ def stream_latest_positions(
     return table.read()
 
 
-def _vehicle_day_timeline(rows: DataFrame) -> Timeline:
-    return Timeline.of(rows, HotKeys.find(rows, "vehicle_id", "day"))
+def _vehicle_hour_timeline(rows: DataFrame) -> Timeline:
+    return Timeline.of(rows, HotKeys.find(rows, "vehicle_id", "hour"))
 
 
-def _measure_days(positions: DataFrame) -> DataFrame:
-    """The metres within each vehicle's day, by run date, and where that day's track begins and ends."""
+def _measure_hours(positions: DataFrame) -> DataFrame:
+    """The metres within each vehicle's hour, by run date, and where that hour's track begins and ends."""
     ends = [
         F.max(F.when(F.col(neighbour).isNull(), F.col(axis))).alias(f"{end}_{axis}")
         for end, neighbour in (("first", "previous"), ("last", "next"))
         for axis in ("lat", "long")
     ]
-    tracks = _vehicle_day_timeline(positions).with_neighbours(following=True).groupBy("vehicle_id", "day", "date")
+    tracks = _vehicle_hour_timeline(positions).with_neighbours(following=True).groupBy("vehicle_id", "hour", "date")
     return tracks.agg(F.sum("copies").alias("positions"), F.sum(driven_since("previous")).alias("driven_meters"), *ends)
 
 
-def _join_days(tracks: DataFrame, touched: Sequence[date]) -> DataFrame:
-    """Distances per vehicle and run date, legs between days included, and whether they rest on ``touched`` days."""
-    end = F.when(F.col("last_lat").isNotNull(), F.expr("struct(last_lat AS lat, last_long AS long, day)"))
-    # A vehicle has one row per day and run date here, so the calendar bounds this window.
-    earlier = Window.partitionBy("vehicle_id").orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1)
+def _join_hours(tracks: DataFrame, batch_id: int) -> DataFrame:
+    """The hours that a batch measured and those that follow them, each with the leg that leads into it."""
+    end = F.when(F.col("last_lat").isNotNull(), F.expr("struct(last_lat AS lat, last_long AS long, batch)"))
+    # A vehicle has one row per hour and run date here, so the calendar bounds this window.
+    earlier = Window.partitionBy("vehicle_id").orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
     linked = tracks.withColumn("previous", F.last(end, ignorenulls=True).over(earlier))
-    dates = linked.withColumnsRenamed({"first_lat": "lat", "first_long": "long"}).groupBy("vehicle_id", "date")
-    return dates.agg(
-        F.sum("positions").alias("positions"),
-        (F.sum("driven_meters") + sum_or_zero(driven_since("previous"))).alias("driven_meters"),
-        F.bool_or(is_on("day", touched) | is_on("previous.day", touched)).alias("touched"),
+    changed = linked.where(f"{batch_id} IN (batch, previous.batch)")
+    entry = F.coalesce(driven_since("previous"), F.lit(0.0))
+    return changed.withColumnsRenamed({"first_lat": "lat", "first_long": "long"}).select(
+        "vehicle_id", "date", "hour", "positions", (F.col("driven_meters") + entry).alias("driven_meters")
     )
 
 
+def _with_hours_replaced(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    hours = replacing("vehicle_id", "date", "hour")(stored.select("vehicle_id", "date", F.inline("hours")), changed)
+    totals = ("positions", "driven_meters")
+    parts = F.collect_list(F.struct("hour", *totals)).alias("hours")
+    return hours.groupBy("vehicle_id", "date").agg(*[F.sum(name).alias(name) for name in totals], parts)
+
+
 def stream_driven_distance(
     spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the distance per vehicle and run date current, also when positions arrive out of order, and return it.
 
-    Only the days that a batch touches are measured again. All other days take part through their end points.
+    Only a vehicle's hours that a batch touches are measured again. The hours beside them take part through their
+    end points, and all others through their stored share of the total.
     """
     output = output or scratch_folder(spark, "driven-distance")
-    tracks = DailyResult(spark, f"{output}/tracks", _DAY_TRACKS, _measure_days)
-    table = DatedFolder(spark, f"{output}/result", StructType.fromDDL(_DISTANCES))
+    positions = usable_positions(stream_table(spark, data_dir, "update_events"))
+    positions = positions.withColumn("hour", hour_number("updated_at"))
+    log = HourLog(spark, f"{output}/log", positions.schema)
+    tracks, result = VehicleTable(spark, f"{output}/tracks", _HOUR_TRACKS), DailyTable(spark, output, _DISTANCES)
 
-    @interim_scope()
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        touched = tracks.absorb(batch, batch_id)
-        changed_dates = F.collect_set(F.when(F.col("touched"), F.col("date")))
-        distances, dates = materialize_with(_join_days(tracks.read(), touched), changed_dates)
-        table.overwrite_partitions(distances.where(is_on("date", dates)).hint("rebalance", "date"))
+        measured = _measure_hours(log.add(batch, batch_id, "vehicle_id"))
+        measured = materialize(measured.withColumns({"batch": F.lit(batch_id), "day": day_of_hour()}))
+        tracks.change(measured, replacing("vehicle_id", "hour"), batch_id)
+        result.change(_join_hours(tracks.around(measured), batch_id), _with_hours_replaced, batch_id)
 
-    positions = usable_positions(stream_table(spark, data_dir, "update_events"))
-    run_batches(positions.withColumn("day", day_of("updated_at")), absorb, output, interval)
-    return table.read()
+    run_batches(positions, absorb, output, interval)
+    return result.read().select("vehicle_id", "date", "positions", "driven_meters")
 
 
 def _is_close_after(time: str, earlier: str) -> Column:
@@ -116,13 +122,19 @@ def _spells_of(reports: DataFrame) -> DataFrame:
     return timeline.runs(_is_close_after("updated_at", "previous.updated_at"), totals).rows()
 
 
-def _merge_spells(spells: DataFrame, *keys: str) -> Timeline:
-    """Join the spells that overlap or follow each other closely."""
-    # The spells of one batch lie ten minutes apart, so no vehicle can have many and none needs slicing.
-    ordered = Timeline(keys, spells.select(*keys, "first_at", "last_at", "updates"))
+def _merge_spells(spells: DataFrame) -> DataFrame:
+    """Join the spells that overlap or follow each other closely, and measure the silence after each.
+
+    A stored spell knows when the next one begins, so that one need not be among ``spells``.
+    """
+    # Stored spells lie ten minutes apart, as do those of a batch, so no vehicle can have many and none needs slicing.
+    ordered = Timeline(["vehicle_id"], spells.select("vehicle_id", "first_at", "last_at", "updates", "next_at"))
     totals = {"first_at": (F.min, "first_at"), "last_at": (F.max, "last_at"), "updates": (F.sum, "updates")}
     covered = ordered.with_running("reached", F.max, F.col("last_at"))
-    return covered.runs(_is_close_after("first_at", "previous.reached"), totals)
+    merged = covered.runs(_is_close_after("first_at", "previous.reached"), totals | {"next_at": (F.max, "next_at")})
+    next_at = F.expr("least(next.first_at, if(next_at > last_at, next_at, NULL))")
+    linked = merged.with_neighbours(following=True).withColumn("next_at", next_at).drop("previous", "next")
+    return linked.withColumns({"silence_seconds": seconds_between("last_at", "next_at"), "day": day_number("first_at")})
 
 
 def stream_reporting_sessions(
@@ -130,28 +142,33 @@ def stream_reporting_sessions(
 ) -> DataFrame:
     """Keep each vehicle's spells of reports at most ten minutes apart, and return them with the silence after each.
 
-    Only spells are stored, under the day on which they begin. Those that a batch extends or joins are withdrawn
-    and replaced. The parts of a spell on both sides of midnight are joined on reading, so a batch changes
-    no day but its own.
+    Only spells are stored, whole, under the day on which they begin. Those that a batch extends or joins are
+    withdrawn and replaced, also across midnight, so the stored result is final after every batch.
     """
     output = output or scratch_folder(spark, "reporting-sessions")
-    result = DailyResult(spark, output, _SPELLS, lambda spells: _merge_spells(spells, "vehicle_id", "day").rows())
+    result = VehicleTable(spark, output, _SPELLS)
+
+    def replaced(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return replacing("vehicle_id", "day")(stored, changes).dropna(subset="first_at")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        result.absorb(_spells_of(batch).withColumn("day", day_of("first_at")).hint("rebalance", "day"), batch_id)
+        spells = materialize(_spells_of(batch))
+        days = F.sequence(day_number("first_at"), day_number(f"last_at + INTERVAL {SILENCE_SECONDS} SECOND"))
+        nearby = result.around(spells.withColumn("day", F.explode(days)))
+        withdrawn = nearby.select("vehicle_id", "day")
+        result.change(union_all([_merge_spells(union_all([nearby, spells])), withdrawn]), replaced, batch_id)
 
     reports = stream_table(spark, data_dir, "update_events").select("vehicle_id", "updated_at").dropna()
     run_batches(reports, absorb, output, interval)
-    spells = _merge_spells(result.read(), "vehicle_id").with_neighbours(following=True)
-    return spells.withColumn("silence_seconds", seconds_between("last_at", "next.first_at")).drop("previous", "next")
+    return result.read().drop("next_at", "day")
 
 
 def _first_positions(events: DataFrame) -> DataFrame:
-    registers = _vehicle_day_timeline(events).with_upcoming(report=F.col("is_report")).where("NOT is_report")
+    registers = _vehicle_hour_timeline(events).with_upcoming(report=F.col("is_report")).where("NOT is_report")
     in_time = F.col("report.event_at") <= F.col("event_at") + seconds(FIRST_POSITION_SECONDS)
     first = F.when(in_time, F.col("report.event_at"))
     outcome = [F.col("event_at").alias("registed_at"), first.alias("first_update_at"), first.isNull().alias("silent")]
-    return registers.select("vehicle_id", "day", *outcome).distinct()
+    return registers.select("vehicle_id", *outcome, day_of_hour().alias("day")).distinct()
 
 
 def stream_first_position_after_register(
@@ -165,10 +182,15 @@ def stream_first_position_after_register(
     reports = stream_table(spark, data_dir, "update_events").selectExpr(
         "vehicle_id", "updated_at AS event_at", "true AS is_report"
     )
-    # A report just after midnight can answer a registration of the day before, so it is filed there too.
-    own_day, earliest_day = day_of("event_at"), day_of(f"event_at - INTERVAL {FIRST_POSITION_SECONDS} SECOND")
-    served_days = F.explode(F.array(own_day, F.nullif(earliest_day, own_day)))
-    events = union_all([registers.withColumn("day", own_day), reports.withColumn("day", served_days)]).dropna()
-    result = DailyResult(spark, output, _FIRST_POSITIONS, _first_positions)
-    run_batches(events, result.absorb, output, interval)
+    # A report early in an hour can answer a registration of the hour before, so it is filed there too.
+    own, earliest = hour_number("event_at"), hour_number(f"event_at - INTERVAL {FIRST_POSITION_SECONDS} SECOND")
+    served = F.explode(F.array(own, F.nullif(earliest, own)))
+    events = union_all([registers.withColumn("hour", own), reports.withColumn("hour", served)]).dropna()
+    log, result = HourLog(spark, f"{output}/log", events.schema), DailyTable(spark, output, _FIRST_POSITIONS)
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        outcomes = _first_positions(log.add(batch, batch_id, "vehicle_id"))
+        result.change(outcomes, replacing("vehicle_id", "registed_at"), batch_id)
+
+    run_batches(events, absorb, output, interval)
     return result.read().drop("day")

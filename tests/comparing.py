@@ -33,11 +33,16 @@ def _is_close(one, other) -> bool:
     return one == other
 
 
+def _values(column: pa.ChunkedArray) -> list:
+    """Times are compared as text, since Python has none in the years 0 and 10000."""
+    return (column.cast(pa.string()) if pa.types.is_temporal(column.type) else column).to_pylist()
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Rows ordered by their exact columns first, so that rounding cannot change the order."""
     sortable = sorted((field for field in table.schema if not pa.types.is_nested(field.type)), key=_is_inexact)
     ordered = table.sort_by([(field.name, "ascending") for field in sortable])
-    return list(zip(*(column.to_pylist() for column in ordered.columns)))
+    return list(zip(*map(_values, ordered.columns)))
 
 
 def _is_inexact(field: pa.Field) -> bool:

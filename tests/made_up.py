@@ -98,7 +98,7 @@ class _Fleet(random.Random):
             location = {"lat": self.sometimes(self.uniform(52, 53), 0, None), "lng": self.uniform(13, 14), "at": "?"}
             data["location"] = self.sometimes(location, None)
         return {
-            "event": self.sometimes(name, "Update", "007", "a/b=c %41", "é", "", chance=0.03),
+            "event": self.sometimes(name, "Update", "007", "a/b=c %41", "é", "", "long" * 75, chance=0.05),
             "on": "vehicle",
             "at": self.written(self.moment()),
             "organization_id": self.choice(_ORGANIZATIONS),

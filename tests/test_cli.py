@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -50,6 +52,45 @@ def test_single_steps_and_a_report_on_staging(spark, source, tmp_path, capsys):
 
 
 def test_following_a_source_folder_takes_each_object_once(spark, source, tmp_path):
+    Path(source, "data/2019-06-02").mkdir()
+    Path(source, "data/2019-06-02/_hidden.json").write_text('{"event": "register", "data": {"id": "van"}}')
+    locations = ["--root", str(tmp_path / "root"), "--raw", str(tmp_path / "lake")]
     for _ in range(2):
-        main(["follow", "--source", source, "--root", str(tmp_path / "root"), "--database", "followed"], spark)
-    assert rows_of(spark.read.parquet(str(tmp_path / "root/raw")), "event", "data.id") == {("update", "van"): 2}
+        main(["follow", "--source", source, *locations, "--database", "followed"], spark)
+    events = rows_of(spark.read.parquet(str(tmp_path / "lake")), "event", "data.id")
+    assert events == {("update", "van"): 2, ("register", "van"): 1}
+
+
+def test_staging_can_lie_apart_from_the_root(spark, source, tmp_path):
+    locations = ["--root", str(tmp_path / "root"), "--staging", str(tmp_path / "flat"), "--database", "apart"]
+    main(["ingest", "2019-06-01", "--source", source, *locations], spark)
+    main(["normalize", "update", "2019-06-01", *locations], spark)
+    assert spark.read.parquet(str(tmp_path / "flat/update_events")).count() == 2
+    assert not (tmp_path / "root/staging").exists()
+
+
+def test_jobs_run_on_the_source_and_the_root_of_an_installation(spark, source, tmp_path):
+    root, objects = str(tmp_path / "root"), Path(source, "data")
+    (objects / "2019-06-02.jsonl").write_text((objects / "2019-06-01.jsonl").read_text())
+    (objects / "2019-06-04.jsonl").write_text("not JSON")
+    main(["run-day", "2019-06-01", "--source", source, "--root", root, "--database", "installed"], spark)
+    rows = {
+        ("source_delivery_report", source): 6,
+        ("quarantine_bad_lines", source): 1,
+        ("discover_event_schema", source): 7,
+        ("redelivered_objects", source): 1,
+        ("ingest_all_or_nothing", source): 4,
+        ("stream_ingest_source_lines", source): 2,
+        ("reconcile_raw_with_tables", root): 5,
+        ("deduplicate_raw_events", root): 2,
+        ("catalog_raw_lake", root): 1,
+        ("stream_route_events", root): 2,
+        ("merge_vehicle_state", root): 1,
+    }
+
+    def run(job: str, data: str) -> int:
+        main(["job", job, "--data", data, "--save", str(tmp_path / job)], spark)
+        return spark.read.parquet(str(tmp_path / job)).count()
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        assert dict(zip(rows, pool.map(run, *zip(*rows)))) == rows

@@ -203,12 +203,34 @@ def test_a_strict_load_with_an_unreadable_time_writes_nothing(source, storage):
     assert not storage.staging(UPDATE).holds()
 
 
-def test_only_event_types_that_cannot_name_a_folder_are_set_aside(spark, storage, tmp_path):
-    storable, unstorable = ["x" * 249, "/" * 83, "..", " "], ["x" * 250, "/" * 84, "é" * 125, "a\0"]
-    _deliver(tmp_path, "data/2019-06-01.jsonl", [json.dumps({"event": name}) for name in storable + unstorable])
+def test_event_types_that_cannot_name_a_folder_stay_in_the_lake(spark, storage, tmp_path):
+    names = ["x" * 249, "/" * 83, "..", " "]
+    names += ["x" * 250, "/" * 84, "é" * 125, "a\0", "__HIVE_DEFAULT_PARTITION__", "sha256-"]
+    _deliver(tmp_path, "data/2019-06-01.jsonl", [json.dumps({"event": name}) for name in names])
     ingest_day(ObjectFolder(spark, str(tmp_path)), storage, FIRST)
-    assert rows_of(storage.raw.read(), "event") == Counter(zip(storable))
-    assert rows_of(storage.rejected_lines.read(), "reason") == {("unstorable_event",): len(unstorable)}
+    assert rows_of(storage.raw.read(), "event") == Counter(zip(names))
+    assert storage.rejected_lines.read().isEmpty()
+
+
+def test_objects_with_hidden_names_are_read_but_markers_and_checksums_are_not(spark, tmp_path):
+    keys = [f"data/2019-06-01/{name}" for name in ("a.json", "_b.json", ".c.json.gz", "_in/-d", "e/.f/g", "_h=1")]
+    for key in [*keys, "data/2019-06-01/_SUCCESS", "data/2019-06-01/.old.crc", "data/2019-06-02/_only.json"]:
+        _deliver(tmp_path, key, [key])
+    source = ObjectFolder(spark, str(tmp_path))
+    assert rows_of(source.lines_of(FIRST), "object_key", "line") == Counter(zip(keys, keys))
+    assert source.lines_of(SECOND).count() == 1 and source.delivered().count() == len(keys) + 1
+
+
+def test_undeclared_fields_reach_the_lake_and_staging_but_not_the_warehouse(spark, storage, tmp_path):
+    drifted = _event("update", "van", "01T08:00:00Z", battery=87, location={"a/b": [True]})
+    lines, undeclared = [drifted, _position("01T09:00:00Z", 1, 1)], '{"/data/battery":87,"/data/location/a~1b":[true]}'
+    _deliver(tmp_path, "data/2019-06-01.jsonl", lines)
+    storage.warehouse.create_tables([UPDATE.table])
+    ingest_day(ObjectFolder(spark, str(tmp_path)), storage, FIRST)
+    normalize_events(storage, "update", FIRST)
+    for folder in (storage.raw, storage.staging(UPDATE)):
+        assert rows_of(folder.read(), "undeclared") == {(undeclared,): 1, (None,): 1}
+    assert "undeclared" not in spark.table(storage.warehouse.full_name(UPDATE.table)).columns
 
 
 def test_a_delivery_without_usable_events_of_a_type_leaves_that_type_alone(spark, source, storage, tmp_path):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
@@ -47,3 +49,27 @@ def test_a_standby_point_that_loses_all_fixes_stays_where_it_is(spark, tmp_path)
     points = standby_points(spark, data_dir).toArrow().sort_by("point_no")
     assert points["fixes"].to_pylist() == [85, 0, 65]
     assert_same_rows(points, expected(data_dir, "standby_points"))
+
+
+def test_clocks_beyond_the_years_1_to_9999_stop_no_job_and_lose_no_row(spark, tmp_path):
+    written = ["0001-01-01T00:00:00+01:00", "0001-01-01T00:00:00Z", "9999-12-31T23:59:59-05:00", "2019-06-01T08:00:00Z"]
+    epoch = datetime.fromisoformat("1970-01-01T00:00:00Z")
+    micros = [round((datetime.fromisoformat(text) - epoch).total_seconds()) * 10**6 for text in written]
+    events = [
+        {"event": "update", "at": at, "data": {"id": "van", "location": {"lat": 52, "lng": 13 + nth}}}
+        for nth, at in enumerate(written)
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        event_lines=[("data/2019-06-01", nth, datetime(2019, 6, 1), json.dumps(e)) for nth, e in enumerate(events)],
+        update_events=[("van", at, 52.0, 13.5 + nth, date(2019, 5, 22), "north") for nth, at in enumerate(micros)],
+        register_events=[("van", at, date(2019, 5, 22), "north") for at in micros],
+    )
+    jobs = [
+        *("daily_run", "backfill_days", "resume_stopped_backfill", "rerun_day_after_late_objects"),
+        *("vehicle_position_day", "stream_deduplicate_updates", "stream_driven_distance", "stream_active_vehicles"),
+        *("stream_reporting_sessions", "stream_first_position_after_register"),
+    ]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        for job, found in zip(jobs, pool.map(lambda job: JOBS[job](spark, data_dir).toArrow(), jobs)):
+            assert_same_rows(found, expected(data_dir, job))

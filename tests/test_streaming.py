@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -12,9 +13,11 @@ from pyspark.errors import StreamingQueryException
 from fleetwake import streaming
 from fleetwake.jobs import JOBS
 from fleetwake.session import BATCH_BYTES
+from fleetwake.sources import files
+from fleetwake.sources.folders import DatedFolder
 from fleetwake.sources.tables import stream_table
-from fleetwake.streaming.running import run_streams
-from tests.comparing import assert_same_rows, expected
+from fleetwake.streaming.running import run_batches
+from tests.comparing import assert_same_rows, expected, rows_of
 from tests.made_up import odd_tables, write_table, write_tables
 
 STREAMED_TABLES = ("event_lines", "raw_events", "register_events", "update_events")
@@ -66,13 +69,43 @@ def test_arrival_order_batches_and_a_crash_change_nothing(name, interrupted_runs
     assert_same_rows(interrupted_runs[name].result(), expected(write_tables(tmp_path, **TABLES), name))
 
 
-def test_a_failing_stream_stops_its_siblings(spark, odd_dir, tmp_path):
+def test_a_failing_batch_ends_its_stream(spark, odd_dir, tmp_path):
     session = spark.newSession()
-    updates = stream_table(session, odd_dir, "update_events")
-    writers = {
-        "sound": updates.writeStream.format("noop"),
-        "broken": updates.where("raise_error(vehicle_id) IS NULL").writeStream.format("noop"),
-    }
+    broken = stream_table(session, odd_dir, "update_events").where("raise_error(vehicle_id) IS NULL")
     with pytest.raises(StreamingQueryException):
-        run_streams(writers, str(tmp_path), interval="1 second")
+        run_batches(broken, lambda batch, batch_id: batch.count(), str(tmp_path), interval="1 second")
     assert not session.streams.active
+
+
+def test_the_stored_spells_are_final_after_each_batch_also_across_midnight(spark, tmp_path):
+    def at(minute: int) -> datetime:
+        return datetime(2019, 5, 2) + timedelta(minutes=minute)
+
+    def stored_after(*minutes: int) -> list[tuple]:
+        reports = [("van", at(minute), None, None, date(2019, 5, 2), None) for minute in minutes]
+        write_table(tmp_path / f"update_events/from{minutes[0]}.parquet", "update_events", reports)
+        streaming.stream_reporting_sessions(spark, str(tmp_path), str(tmp_path / "output"))
+        stored = spark.read.parquet(str(tmp_path / "output/result"))
+        return sorted(rows_of(stored, "first_at", "last_at", "updates", "silence_seconds").elements())
+
+    assert stored_after(-8, 8) == [(at(-8), at(-8), 1, 960), (at(8), at(8), 1, None)]
+    assert stored_after(1) == [(at(-8), at(8), 3, None)]
+    assert stored_after(9008, 18) == [(at(-8), at(18), 4, 8990 * 60), (at(9008), at(9008), 1, None)]
+
+
+def test_a_batch_that_stopped_while_its_files_were_put_in_place_is_added_once(spark, tmp_path, monkeypatch):
+    rows = spark.range(6, numPartitions=3).selectExpr("id", "DATE '2019-05-01' AS date")
+    folder, put_in_place = DatedFolder(spark, str(tmp_path), rows.schema), files.put_in_place
+
+    def stop_after_one(session, finished: str, path: str) -> None:
+        put_in_place(session, finished, path)
+        # The jobs of other tests run in the background and come through here too.
+        if path.startswith(str(tmp_path)):
+            raise OSError("storage is away")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "put_in_place", stop_after_one)
+        folder.append_once(rows, 0)
+    for batch_id in (0, 0, 1):
+        folder.append_once(rows, batch_id)
+    assert rows_of(folder.read(), "id") == {(number,): 2 for number in range(6)}

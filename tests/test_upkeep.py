@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -20,14 +20,14 @@ from fleetwake.plans import (
     vehicle_position_data,
     vehicle_position_day,
 )
-from fleetwake.plans.positions import write_outline, write_staged_positions
+from fleetwake.plans.positions import outline_of, reports_needed_for, write_outline, write_staged_positions
 from fleetwake.plans.restatement import restate_distances
 from fleetwake.plans.stored_queries import write_query_result
-from fleetwake.quality.drift import read_update_payloads, stage_update_payloads
-from fleetwake.schemas import POSITION_TABLE, UPDATE, WAREHOUSE_TABLES
+from fleetwake.quality.drift import flatten_drifting_payloads, read_update_payloads, stage_update_payloads
+from fleetwake.schemas import DEREGISTER, POSITION_TABLE, REGISTER, UPDATE, WAREHOUSE_TABLES
 from fleetwake.sources.folders import DatedFolder
 from fleetwake.sources.objects import LineTable
-from fleetwake.sources.scratch import interim_scope, materialize, scratch_folder
+from fleetwake.sources.scratch import interim_scope, materialize, release, scratch_folder
 from fleetwake.sources.snapshots import SnapshotTable
 from fleetwake.sources.storage import Storage
 from fleetwake.sources.tables import read_period_events, read_updates
@@ -58,6 +58,14 @@ def test_a_scope_removes_only_what_was_materialized_inside(spark):
     assert [folder.exists() for folder in (before, inside, after)] == [True, False, True]
 
 
+def test_releasing_removes_only_a_materialized_table(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "given"))
+    tables = [materialize(spark.range(1)), spark.read.parquet(str(tmp_path / "given"))]
+    paths = [Path(urlparse(table.inputFiles()[0]).path) for table in tables]
+    release(*tables)
+    assert [path.exists() for path in paths] == [False, True]
+
+
 def test_a_failed_write_leaves_a_snapshot_table_as_it_was(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), "id bigint")
     for step in range(3):
@@ -67,14 +75,31 @@ def test_a_failed_write_leaves_a_snapshot_table_as_it_was(spark, tmp_path):
     assert (table.last_step(), sorted(rows_of(table.read()))) == ("step-2", [(0,), (1,), (2,)])
 
 
-def test_merging_goes_on_after_the_last_merged_date(spark, tmp_path):
-    output = tmp_path / "state"
-    merge_vehicle_state(spark, write_tables(tmp_path / "early", update_events=REPORTS[:4]), str(output))
+def _stage(storage: Storage, kind, rows: list[tuple]) -> None:
+    storage.staging(kind).overwrite_partitions(local_rows(storage.spark, rows, kind.schema.toDDL()))
+
+
+def test_merging_goes_on_after_the_last_merged_date(spark, storage, tmp_path):
+    output, root = tmp_path / "state", str(tmp_path / "storage")
+    _stage(storage, UPDATE, REPORTS[:4])
+    merge_vehicle_state(spark, root, str(output))
+    _stage(storage, UPDATE, REPORTS[4:])
     data_dir = write_tables(tmp_path / "all", update_events=REPORTS)
-    assert_same_rows(merge_vehicle_state(spark, data_dir, str(output)), expected(data_dir, "merge_vehicle_state"))
+    assert_same_rows(merge_vehicle_state(spark, root, str(output)), expected(data_dir, "merge_vehicle_state"))
     assert max(marker.name for marker in output.rglob("_version-*")) == f"_version-{3:012d}-{THIRD}"
 
 
+def test_a_date_that_was_run_again_is_merged_again(spark, storage, tmp_path):
+    def status() -> str:
+        return merge_vehicle_state(spark, str(tmp_path / "storage"), str(tmp_path / "state")).first().status
+
+    _stage(storage, REGISTER, [("van", datetime(2019, 5, 1, 8), FIRST, None)])
+    _stage(storage, UPDATE, REPORTS[2:4])
+    assert status() == "registered"
+    _stage(storage, DEREGISTER, [("van", datetime(2019, 5, 1, 9), FIRST, None)])
+    assert status() == "deregistered"
+
+
 def test_merging_late_or_repeated_dates_never_undoes_a_newer_change(spark, tmp_path):
     creates = [
         ("p", datetime(2019, 5, 1, 9), None, None, FIRST, "new"),
@@ -121,6 +146,19 @@ def test_a_night_needs_only_the_outline_of_distant_dates(spark, odd_dir, storage
     assert_same_rows(storage.warehouse.read(POSITION_TABLE), from_all_history)
 
 
+def test_a_late_report_pulls_in_only_its_own_surroundings(spark):
+    def report(vehicle: str, day: int, minute: int, run_date: date) -> tuple:
+        return vehicle, datetime(2019, 5, day, 8) + timedelta(minutes=minute), 52.0, 13.0, run_date, None
+
+    history = [report(name, day.day, minute, day) for name in "ab" for day in (FIRST, SECOND) for minute in range(120)]
+    updates = local_rows(spark, [*history, report("a", 1, 30, THIRD), report("b", 3, 0, THIRD)], UPDATE.schema.toDDL())
+    needed = reports_needed_for(updates, THIRD, outline_of(updates), [FIRST, SECOND, THIRD]).where(f"date < '{THIRD}'")
+    assert sorted((name, f"{time:%d %H:%M}") for name, time in rows_of(needed, "vehicle_id", "updated_at")) == [
+        *(("a", time) for time in ("01 08:29", "01 08:30", "01 08:59", "01 09:59", "02 09:59")),
+        ("b", "02 09:59"),
+    ]
+
+
 def test_tables_under_a_relative_path_lie_there_and_are_found_again(spark, tmp_path):
     root = os.path.relpath(tmp_path / "root")
     vehicle_position_data(spark, write_tables(tmp_path, update_events=REPORTS), Storage.under(spark, root))
@@ -178,9 +216,23 @@ def test_dates_with_different_payload_columns_read_as_one_table(spark, tmp_path)
     source = LineTable(local_rows(spark, lines, "object_key string, line string"))
     for run_date in (FIRST, SECOND, THIRD):
         stage_update_payloads(source, str(tmp_path), run_date)
-    staged = read_update_payloads(spark, str(tmp_path)).drop("event_at", "organization_id")
+    staged = read_update_payloads(spark, str(tmp_path)).drop("event_at", "organization_id", "other_values")
     assert staged.columns == ["date", "Speed", "fuel.left", "seats", "speed#2", "tags"]
     assert sorted(staged.collect()) == [
         (FIRST, None, None, 4.0, "3.0", '["a"]'),
         (SECOND, True, 0.5, None, "fast", None),
     ]
+
+
+def test_thousands_of_payload_paths_are_all_kept_in_a_bounded_number_of_columns(spark, tmp_path):
+    payloads = [{"id": "van", "seen": {f"beacon{number}": number}} for number in range(3000)]
+    lines = [
+        (f"data/2019-06-0{1 + number % 2}", number, datetime(2019, 6, 1), json.dumps({"event": "update", "data": data}))
+        for number, data in enumerate(payloads)
+    ]
+    data_dir, output = write_tables(tmp_path, event_lines=lines), str(tmp_path / "flat")
+    report = flatten_drifting_payloads(spark, data_dir, output=output)
+    assert_same_rows(report, expected(data_dir, "flatten_drifting_payloads"))
+    staged = spark.read.parquet(f"{output}/date=2019-06-02")
+    assert len(staged.columns) == 203
+    assert staged.where("other_values['seen.beacon999'] = '999'").count() == 1
