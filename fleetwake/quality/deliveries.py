@@ -17,16 +17,16 @@ from fleetwake.plans.operations import never_deleted
 from fleetwake.plans.positions import position_timeline
 from fleetwake.schemas import CREATE, DELETE, DEREGISTER, REGISTER, REJECTED_LINE, UPDATE
 from fleetwake.sources.folders import DatedFolder
-from fleetwake.sources.objects import is_delivered, key_date, landed_late
+from fleetwake.sources.objects import key_date, landed_late, open_source
 from fleetwake.sources.scratch import materialize, scratch_folder
-from fleetwake.sources.tables import read_event_tables, read_table
+from fleetwake.sources.tables import EventTables, read_event_tables
 
 
 def source_delivery_report(
     spark: SparkSession, data_dir: str, first: date = date(2019, 5, 31), last: date = date(2019, 6, 5)
 ) -> DataFrame:
     """The objects, lines and bytes delivered for each run date, showing gaps and objects that missed their run."""
-    lines = read_table(spark, data_dir, "event_lines").where(is_delivered())
+    lines = open_source(spark, data_dir).delivered()
     objects = lines.groupBy("object_key").agg(
         F.count("*").alias("lines"), F.sum(F.octet_length("line")).alias("bytes"), F.max("landed_at").alias("landed_at")
     )
@@ -46,10 +46,11 @@ def source_delivery_report(
 def redelivered_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source objects that repeat an earlier one line for line under another key, and so double its events.
 
-    Objects are compared by a 128-bit fingerprint of their numbered lines. The original is the first to land.
+    Objects are compared by a 128-bit fingerprint of their numbered lines; where lines have no numbers,
+    their order plays no part. The original is the first to land.
     """
-    lines = read_table(spark, data_dir, "event_lines").where(is_delivered())
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), "line_no", "line")) for half in (0, 1)]
+    lines = open_source(spark, data_dir).delivered()
+    halves = [F.sum(F.xxhash64(F.lit(half), "line_no", "line").cast("decimal(28)")) for half in (0, 1)]
     content = [F.count("*").alias("line_count"), F.struct(*halves).alias("fingerprint")]
     objects = materialize(lines.groupBy("object_key").agg(F.max("landed_at").alias("landed_at"), *content))
     same = ["line_count", "fingerprint"]
@@ -64,7 +65,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, output: str | None
 
     The reason is the first that applies of not_json, wrong_type, no_event, unknown_event and bad_time.
     """
-    parsed = parse_lines(on_all_cores(read_table(spark, data_dir, "event_lines").where(is_delivered())))
+    parsed = parse_lines(on_all_cores(open_source(spark, data_dir).delivered()))
     judged = with_column_once(parsed, "verdict", F.coalesce("reason", rejection_reason()))
     rejected = judged.dropna(subset="verdict").withColumns({"reason": F.col("verdict"), "date": key_date()})
     quarantine = DatedFolder(spark, output or scratch_folder(spark, "quarantine"), REJECTED_LINE)
@@ -84,26 +85,38 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return lags.withColumn("cumulative_share", share)
 
 
+def _late_duty_events(tables: EventTables) -> DataFrame:
+    """Per ``date``, a ``count`` of later duty events that can form a pair which matches one of its periods."""
+    periods = whole_seconds(never_deleted(tables[CREATE], tables[DELETE]).select("date", "start", "finish")).distinct()
+    duty = whole_seconds(stack_events({kind: tables[kind] for kind in (REGISTER, DEREGISTER)}))
+    side = ["id", (F.col("table_name") == REGISTER.table).alias("is_register")]
+    moments = duty.groupBy(*side, "event_at", F.col("date").alias("delivered")).count()
+    inside = IntervalIndex(periods, "start", "finish").join(moments, "event_at").drop("start", "finish")
+    inside = materialize(inside.distinct())
+    # An event inside a period is paired with every opposite event of its vehicle, whatever that one's time.
+    paired = inside.selectExpr("date", "id", "NOT is_register AS is_register").distinct()
+    deliveries = moments.groupBy("id", "is_register", "delivered").agg(F.sum("count").alias("count"))
+    alone = inside.groupBy(*paired.columns, "delivered").agg(F.sum("count").alias("count"))
+    alone = alone.join(paired, paired.columns, "left_anti")
+    events = union_all([paired.join(deliveries, ["id", "is_register"]), alone])
+    return events.where("delivered > date")
+
+
 def stale_run_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run dates whose analytics later deliveries have overtaken, so that they are worth running again.
 
-    A date's ``withdrawn_periods`` were first deleted on a later date. ``late_duty_events`` came later but
-    fall into one of its periods. Its ``displaced_positions`` now follow a position that came later.
+    A date's ``withdrawn_periods`` were first deleted on a later date. ``late_duty_events`` came later and
+    fall into one of its periods, or their vehicle has an opposite event that does, as after an overnight shift.
+    Its ``displaced_positions`` now follow a position that came later.
     """
     tables = read_event_tables(spark, data_dir)
     withdrawals = tables[DELETE].groupBy("operating_period_id").agg(F.min("date").alias("delivered"))
     withdrawn = tables[CREATE].select("operating_period_id", "date").distinct().join(withdrawals, "operating_period_id")
-
-    periods = whole_seconds(never_deleted(tables[CREATE], tables[DELETE]).select("date", "start", "finish")).distinct()
-    duty = whole_seconds(stack_events({kind: tables[kind] for kind in (REGISTER, DEREGISTER)}))
-    moments = duty.groupBy("event_at", F.col("date").alias("delivered")).count()
-    inside = IntervalIndex(periods, "start", "finish").join(moments, "event_at").drop("start", "finish").distinct()
-
     displaced = position_timeline(tables[UPDATE]).with_neighbours().where("previous.date > date")
     findings = union_all(
         [
             withdrawn.where("delivered > date").selectExpr("date", "1 AS withdrawn_periods"),
-            inside.where("delivered > date").selectExpr("date", "count AS late_duty_events"),
+            _late_duty_events(tables).selectExpr("date", "count AS late_duty_events"),
             displaced.selectExpr("date", "1 AS displaced_positions"),
         ]
     )
