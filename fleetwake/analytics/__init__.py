@@ -19,6 +19,7 @@ from fleetwake.analytics.estimates import (
     approx_daily_speed_quantiles,
     approx_weekly_active_vehicles,
 )
+from fleetwake.analytics.lines import recurring_stop_sequences
 from fleetwake.analytics.movement import (
     origin_destination_flows,
     speed_by_hour,
@@ -72,6 +73,7 @@ __all__ = [
     "position_heatmap",
     "positions_by_duty_status",
     "positions_outside_periods",
+    "recurring_stop_sequences",
     "resample_tracks_per_minute",
     "session_period_overlap",
     "similar_daily_routes",
