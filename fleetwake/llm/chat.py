@@ -112,7 +112,8 @@ def _whole_conversations(turns: DataFrame) -> DataFrame:
     """Number the turns of conversations that fit one section."""
     spread = turns.repartition(shuffle_partitions(turns.sparkSession), "conv_id")
     end = F.row_number().over(Window.partitionBy("conv_id").orderBy(*_ORDER))
-    return spread.withColumn("end", end).selectExpr("conv_id", "0 AS section", "end - 1 AS start", "end", "role", "text")
+    numbered = spread.withColumn("end", end)
+    return numbered.selectExpr("conv_id", "0 AS section", "end - 1 AS start", "end", "role", "text")
 
 
 def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
@@ -125,7 +126,8 @@ def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
     texts = settle(turns.select("key", "text").dropDuplicates(["key"]))
     rows = numbered.rows().join(texts, "key").withColumn("start", F.expr("end - copies"))
     reach = f"if(start = 0 AND role = '{SYSTEM}', length, least(length, end + {budget.history_turns}))"
-    section = f"explode(sequence(start DIV {budget.section_turns}, ({reach} - 1) DIV {budget.section_turns})) AS section"
+    size = budget.section_turns
+    section = f"explode(sequence(start DIV {size}, ({reach} - 1) DIV {size})) AS section"
     dealt = rows.selectExpr("conversation.conv_id", section, "start", "end", "role", "text")
     return dealt.repartition(shuffle_partitions(turns.sparkSession), "conv_id", "section")
 
@@ -154,7 +156,8 @@ def chat_windows(turns: DataFrame, model_path: str, budget: Budget = Budget(), l
         section = []
         for row in rows:
             first = row["section"] * budget.section_turns
-            wanted = range(max(row["start"], first - budget.history_turns), min(row["end"], first + budget.section_turns))
+            beyond = min(row["end"], first + budget.section_turns)
+            wanted = range(max(row["start"], first - budget.history_turns), beyond)
             pinned = [0] if row["start"] == 0 and row["role"] == SYSTEM and 0 not in wanted else []
             section += [_Turn(position, row["role"], row["text"], loaded[0]) for position in [*pinned, *wanted]]
         for repeated, new in _spans(section, sum(turn.position < first for turn in section), budget):

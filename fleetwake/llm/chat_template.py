@@ -37,4 +37,5 @@ def render(role: str, text: str) -> tuple[str, str, str]:
 
 def parse(formatted: str) -> list[tuple[str, str]]:
     """The role and text of each turn in a formatted window."""
-    return [(_ROLES.get(marker) or unescape(role), unescape(text)) for marker, role, text in re.findall(_TURN, formatted)]
+    turns = re.findall(_TURN, formatted)
+    return [(_ROLES.get(marker) or unescape(role), unescape(text)) for marker, role, text in turns]

@@ -117,14 +117,15 @@ def _verified(aligned: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     closing = f"get(equal, n + {seeds.window - seeds.substitutions - 1})"
     overlaps = f"transform(equal, (i, n) -> if({closing} - i < {seeds.window}, sequence(i, {closing}), array()))"
     compared = with_column_once(aligned, "equal", equal)
-    return with_column_once(compared, "covered", F.expr(f"array_distinct(flatten({overlaps}))")).where("size(covered) > 0")
+    covered = F.expr(f"array_distinct(flatten({overlaps}))")
+    return with_column_once(compared, "covered", covered).where("size(covered) > 0")
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """For each contaminated text its ``key``, the smallest ``item_id`` it overlaps with, and the ``words`` that do."""
     texts = benchmark.groupBy(text_key().alias("key"), text_of().alias("text")).agg(F.min("item_id").alias("item_id"))
-    parts = _by_content(texts.select("key", "text").mapInArrow(lambda batches: seeds.stretches(batches, None), _STRETCH))
-    items = parts.join(texts.drop("text"), "key").groupBy(F.col("stretch").alias("item_stretch"))
+    parts = texts.select("key", "text").mapInArrow(lambda batches: seeds.stretches(batches, None), _STRETCH)
+    items = _by_content(parts).join(texts.drop("text"), "key").groupBy(F.col("stretch").alias("item_stretch"))
     items = settle(items.agg(*map(F.expr, ["min(item_id) item_id", "first(words) item_words", "first(seeds) seeds"])))
     tested, count = settle_counted(items.select("item_stretch", F.inline("seeds").alias("seed", "item_at")))
     wanted = docs.sparkSession.sparkContext.broadcast(_bit_filter(tested, count))

@@ -98,7 +98,8 @@ def _visitors(members: DataFrame, regions: DataFrame, points: DataFrame, space:
     index = postings.groupBy("mark", F.col("home").alias("pivot"))
     index = index.agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
     size = F.col("size")
-    sizes_fit = (smallest_partner(size, space) <= F.col("largest")) & (smallest_partner(F.col("smallest"), space) <= size)
+    not_too_large = smallest_partner(size, space) <= F.col("largest")
+    sizes_fit = not_too_large & (smallest_partner(F.col("smallest"), space) <= size)
     contacts = postings.join(index, "mark").where((F.col("pivot") < F.col("home")) & sizes_fit)
     contacts = contacts.groupBy("node", "size", "copies", "pivot").count()
     neighbours = contacts.where(F.col("count") >= marks_needed(size, space)).drop("count")
@@ -114,7 +115,8 @@ def _joined_in_tiles(entries: DataFrame, points: DataFrame, space: ShingleSpace,
     def blocks(side: Column) -> Column:
         return F.ceil(sum_or_zero(F.when(side, F.col("size") + _SHINGLES_PER_SET)) / tile_shingles)
 
-    grids = entries.groupBy("pivot").agg(blocks(F.col("is_member")).alias("high"), blocks(~F.col("is_core")).alias("wide"))
+    high, wide = blocks(F.col("is_member")), blocks(~F.col("is_core"))
+    grids = entries.groupBy("pivot").agg(high.alias("high"), wide.alias("wide"))
     grids = settle(grids.where("wide > 0"))
     placed = entries.join(grids, "pivot").join(points.select("node", "text"), "node")
     placed = placed.selectExpr("*", "pmod(xxhash64(node), high) AS y", "pmod(xxhash64(node), wide) AS x")
@@ -141,7 +143,8 @@ def _links(points: DataFrame, space: ShingleSpace, tile_shingles: int) -> DataFr
     visitors = _visitors(members, regions, points, space)
     entries = [members.selectExpr("*", "true is_member"), visitors.selectExpr("*", "false is_member", "false is_core")]
     compared = _joined_in_tiles(union_all(entries), points, space, tile_shingles)
-    cores = members.where("is_core").join(regions, "pivot").selectExpr("node", "pivot root", "core_copies - copies links")
+    cores = members.where("is_core").join(regions, "pivot")
+    cores = cores.selectExpr("node", "pivot AS root", "core_copies - copies AS links")
     links = settle(compared.unionByName(cores))
     release(placed, regions, visitors, compared)
     return links
@@ -187,7 +190,8 @@ def with_similarity_class(
     joined, found = with_findings(docs, _classes(docs, width, similarity, tile_shingles, cell_bits))
     size = F.col(found)["size"]
     component = F.when(size > 0, F.col(found)["first"]["doc_id"]).otherwise(F.col("doc_id"))
-    return joined.withColumns({"n_shingles": size, "component_id": component, "n_links": F.col(found)["links"]}).drop(found)
+    columns = {"n_shingles": size, "component_id": component, "n_links": F.col(found)["links"]}
+    return joined.withColumns(columns).drop(found)
 
 
 def drop_near_duplicates(

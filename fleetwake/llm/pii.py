@@ -37,8 +37,9 @@ _NAME_END = rf"(?![\p{{L}}\p{{N}}_]|{_MAILBOX}{{0,63}}+@)"
 _NAME_WORD = r"(?:\p{Lu}')?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++){0,3}+" + _NAME_END
 _TITLED = rf"(?:{'|'.join(GENDER_OF_TITLE)})\.? "
 _GIVEN = rf"(?:{'|'.join(GENDER_OF_GIVEN_NAME)}) "
+_BEFORE_FAMILY_NAME = rf"(?:{_TITLED}){{1,3}}+(?:{_NAME_WORD} )?|(?:{_GIVEN}){{1,3}}"
 # The look ahead for a following capital spares nearly all words the comparison with both lists.
-_PERSON = rf"(?=[\p{{L}}-]{{2,12}}+\.? \p{{Lu}})(?:(?:{_TITLED}){{1,3}}+(?:{_NAME_WORD} )?|(?:{_GIVEN}){{1,3}}){_NAME_WORD}"
+_PERSON = rf"(?=[\p{{L}}-]{{2,12}}+\.? \p{{Lu}})(?:{_BEFORE_FAMILY_NAME}){_NAME_WORD}"
 
 # What every text with a mention has. These patterns are much faster than the whole one, and most texts fail them.
 _SIGNS_OF_MENTION = (r"[@0-9]", rf"(?=[^a-z ])(?:{_TITLED}|{_GIVEN})\p{{Lu}}")
@@ -93,7 +94,8 @@ def _replacements(docs: DataFrame, secret: str) -> DataFrame:
     pair = F.struct(surface, _in_format(surface, F.col("kind"), F.col("surrogate")))
     pairs = mentions.join(table, ["kind", "value"]).select("key", _shelf(surface).alias("shelf"), pair.alias("pair"))
     shelves = pairs.groupBy("key", "shelf").agg(F.map_from_entries(F.collect_set("pair")).alias("pairs"))
-    replacements = settle(shelves.groupBy("key").agg(F.expr("map_from_entries(collect_list((shelf, pairs))) AS shelves")))
+    per_text = shelves.groupBy("key").agg(F.expr("map_from_entries(collect_list((shelf, pairs))) AS shelves"))
+    replacements = settle(per_text)
     release(mentions, table)
     return replacements
 

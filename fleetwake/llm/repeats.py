@@ -15,7 +15,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -142,7 +141,8 @@ def _repeated_spans(texts: DataFrame, min_words: int, seed_words: int) -> DataFr
 
     excerpts = settle(_excerpts(texts, chains))
     leader_side = ["leader", "leader_start", "leader_end"]
-    paired = chains.join(excerpts, ["key", "start", "end"]).join(excerpts.toDF(*leader_side, "leader_words"), leader_side)
+    leader_excerpts = excerpts.toDF(*leader_side, "leader_words")
+    paired = chains.join(excerpts, ["key", "start", "end"]).join(leader_excerpts, leader_side)
     extend = partial(_extend_all, min_words=min_words)
     extended = settle(paired.mapInArrow(extend, "key binary, start bigint, end bigint, fingerprint binary"))
     release(chains, excerpts)
@@ -173,7 +173,8 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
             starts = words.starts[own] - base
             kept.append(_without(text, starts, starts + words.lengths[own], cuts) if cuts else text)
             base += len(text) + 1
-    return pc.make_struct(pa.array(counts, pa.int64()), pa.array(kept, pa.string()), field_names=["n_words", "kept_text"])
+    columns = [pa.array(counts, pa.int64()), pa.array(kept, pa.string())]
+    return pa.StructArray.from_arrays(columns, ["n_words", "kept_text"])
 
 
 def with_repeats_removed(docs: DataFrame, min_words: int = 35, seed_words: int = 12) -> DataFrame:

@@ -22,6 +22,7 @@ WITH RECURSIVE split AS (
     UNION
     SELECT doc_id, other FROM reached JOIN links ON target = one
 )
-SELECT doc_id, size AS n_shingles, min(target) AS component_id, (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+SELECT doc_id, size AS n_shingles, min(target) AS component_id,
+    (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
 FROM sizes JOIN reached USING (doc_id)
 GROUP BY doc_id, size

@@ -70,7 +70,8 @@ class _Draw:
             def letters(script: Script) -> Column:
                 return F.when(F.lit(script.vowels).contains(symbol), script.vowels).otherwise(script.consonants)
 
-            alphabet = F.when(symbol.rlike(r"\p{N}"), "0123456789").when(symbol.rlike(r"\p{L}"), _of_script(symbol, letters))
+            alphabet = F.when(symbol.rlike(r"\p{N}"), "0123456789")
+            alphabet = alphabet.when(symbol.rlike(r"\p{L}"), _of_script(symbol, letters))
             return F.coalesce(self._symbol(alphabet, subject, place), symbol)
 
         return F.array_join(F.transform(F.split(F.concat(text, F.lit("0" * self._extra)), ""), replaced), "")
@@ -89,7 +90,8 @@ class _Draw:
     def _card(self, value: Column) -> Column:
         """The first digit, which names the network, stays. The check digit is right if the original's was."""
         body = F.concat(F.substring(value, 1, 1), self._digits(value, kept=2))
-        return F.concat(body, F.pmod(_luhn_sum(value) - _luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string"))
+        check_digit = F.pmod(_luhn_sum(value) - _luhn_sum(F.concat(body, F.lit("0"))), F.lit(10))
+        return F.concat(body, check_digit.cast("string"))
 
     def _address(self, value: Column) -> Column:
         """Each part of an IP address keeps its number of digits."""
@@ -147,7 +149,8 @@ def surrogate_table(entities: DataFrame, secret: str) -> DataFrame:
         draws = with_column_once(pending, "surrogate", _Draw(key, attempt).surrogate())
         # What is taken joins the draws as a claim without a value, which no draw can beat.
         claims = union_all([draws, real, *[earlier.drop("value") for earlier in granted]])
-        verdicts = claims.groupBy("kind", "surrogate").agg(F.expr("min(value) value"), F.expr("any(value IS NULL) taken"))
+        verdict = [F.min("value").alias("value"), F.bool_or(F.isnull("value")).alias("taken")]
+        verdicts = claims.groupBy("kind", "surrogate").agg(*verdict)
         winners, won = settle_counted(verdicts.where("NOT taken").select("kind", "value", "surrogate"))
         granted.append(winners)
         if not (missing := missing - won):

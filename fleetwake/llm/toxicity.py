@@ -46,7 +46,8 @@ def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _distinct_terms(texts: pa.Array) -> pa.Array:
     lists = []
     for piece in pieces(texts):
-        pairs = np.sort(np.concatenate([text << _TERM_BITS | term for text, term in _terms(Words.normalized(texts[piece]))]))
+        occurrences = _terms(Words.normalized(texts[piece]))
+        pairs = np.sort(np.concatenate([text << _TERM_BITS | term for text, term in occurrences]))
         pairs = pairs[run_starts(pairs)]
         bounds = np.searchsorted(pairs >> _TERM_BITS, np.arange(piece.stop - piece.start + 1))
         lists.append(pa.ListArray.from_arrays(bounds, (pairs % 2**_TERM_BITS).astype(np.int32)))
@@ -118,7 +119,8 @@ def _descend(
         lengths = np.linalg.norm(model.factors, axis=1, keepdims=True)
         pulls = [0, penalty * np.sign(model.weights), 4 * penalty * model.factors / (lengths + 0.01)]
         rate = 0.1 * min(step / 50, 1 - step / steps)
-        for parameter, mean, square, slope, pull in zip(parameters, means, squares, model.gradients(presence, errors), pulls):
+        slopes = model.gradients(presence, errors)
+        for parameter, mean, square, slope, pull in zip(parameters, means, squares, slopes, pulls):
             mean += 0.1 * (slope + pull - mean)
             square += 0.01 * ((slope + pull) ** 2 - square)
             parameter -= rate * mean / (np.sqrt(square) + 1e-8)

@@ -19,7 +19,7 @@ from tests.llm.corpus import Prose
 
 TURN = "conv_id bigint, turn bigint, role string, text string"
 BUDGET = Budget(tokens=200, history_turns=2, history_tokens=80, section_turns=25)
-CONTROLS = ["<s>", "</s>", "[INST]", "[/INST]", "[REPLY]", "[ROLE]", "[/ROLE]", "[/SYS]", "<", "[", "\\", "/s>", "INST]"]
+CONTROLS = "<s> </s> [INST] [/INST] [REPLY] [ROLE] [/ROLE] [/SYS] < [ \\ /s> INST]".split()
 HOSTILE = st.lists(st.sampled_from([*CONTROLS, "user", "\n", "\U0001f690"]), max_size=8).map("".join)
 
 

@@ -42,7 +42,8 @@ def test_every_overlap_is_found_and_nothing_else(request, session):
 
     texts = [replaced(short, places) for places in combinations(range(13), 3)]
     texts += [f"{prose.text(70)} {replaced(short, prose.sample(range(13), 4))}" for _ in range(20)]
-    texts += [f"{prose.text(n)} {replaced(long, prose.sample(range(200), 70))} {prose.text(9)}" for n in range(0, 99, 7)]
+    for lead in range(0, 99, 7):
+        texts.append(f"{prose.text(lead)} {replaced(long, prose.sample(range(200), 70))} {prose.text(9)}")
     texts += [text for _, text in items if text] + ["!! ".join(long[:15]).upper(), "«ÇA» va — " * 6]
     texts += [f"{prose.text(100_000)} {' '.join(long[-12:])}", " ".join(short[:7]), " ".join(short[7:])]
     rows = with_odd_rows(texts)

@@ -35,7 +35,8 @@ def test_query_matches_its_sql(spark, sample_dir, name):
 
 def test_held_out_languages_are_recognized(spark, sample_dir):
     accuracy = "SELECT avg((lang_pred = lang)::INT) FROM found JOIN documents USING (doc_id) WHERE held_out"
-    assert _sql(sample_dir, accuracy, found=queries.document_languages(spark, sample_dir).toArrow())[0][0].as_py() > 0.97
+    found = queries.document_languages(spark, sample_dir).toArrow()
+    assert _sql(sample_dir, accuracy, found=found)[0][0].as_py() > 0.97
 
 
 def test_held_out_toxic_documents_are_recognized(spark, sample_dir):

@@ -28,7 +28,9 @@ def _brute_force(queries, vectors, k: int) -> Counter:
     return found
 
 
-@pytest.mark.parametrize("weights", [range(-100, 100), [0] * 12 + [1, 2, 90], [-3, -1]], ids=["dense", "sparse", "ties"])
+@pytest.mark.parametrize(
+    "weights", [range(-100, 100), [0] * 12 + [1, 2, 90], [-3, -1]], ids=["dense", "sparse", "ties"]
+)
 def test_shards_and_pruning_give_the_exact_result(spark, weights):
     draw = random.Random(1)
     rows = [(key, draw.choices(weights, k=12)) for key in range(900)]

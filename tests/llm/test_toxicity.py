@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import product
-
 import numpy as np
 import pytest
 
@@ -13,7 +11,7 @@ from tests.llm.corpus import Prose, documents, results, with_odd_rows
 
 LABEL = "doc_id bigint, toxic int"
 # Each word is in as many toxic texts as harmless ones, so only pairs tell them apart.
-PAIRS = {(jibe, group): int((jibe == "blarg") == (group == "zuns")) for jibe, group in product(("blarg", "frob"), ("zuns", "quix"))}
+PAIRS = {("blarg", "zuns"): 1, ("blarg", "quix"): 0, ("frob", "zuns"): 0, ("frob", "quix"): 1}
 
 
 def _labelled(prose: Prose, count: int) -> dict[str, int]:
