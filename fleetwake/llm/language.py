@@ -47,10 +47,9 @@ def fit_dictionaries(docs: DataFrame, snippets: int = 1000, total_snippets: int
     languages = docs.select("lang").dropna().distinct().count()
     if languages > total_snippets:
         raise ValueError(f"{languages} languages cannot share {total_snippets} snippets")
-    # Ranking before the distinct lets each task pass on only its own first snippets.
-    rank = F.dense_rank().over(Window.partitionBy("lang").orderBy(F.xxhash64("snippet")))
-    ranked = labelled.select(F.col("lang").cast("string"), middle.alias("snippet")).withColumn("rank", rank)
-    sample = ranked.where(F.col("rank") <= min(snippets, total_snippets // max(languages, 1))).distinct().toArrow()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("snippet")))
+    ranked = labelled.select(F.col("lang").cast("string"), middle.alias("snippet")).distinct().withColumn("rank", rank)
+    sample = ranked.where(F.col("rank") <= min(snippets, total_snippets // max(languages, 1))).toArrow()
     sample = sample.sort_by([("lang", "ascending"), ("rank", "ascending")])
     parts: dict[str, list[bytes]] = {}
     for language, snippet in zip(sample["lang"].to_pylist(), _normalized(sample["snippet"].combine_chunks())):
