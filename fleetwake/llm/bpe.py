@@ -1,8 +1,9 @@
 """BPE encoding and decoding through a table of the corpus's distinct words.
 
-Spark splits the texts into words and counts them, and the tokenizer sees each distinct word once.
-The most frequent words of that table, as many as fit a broadcast, are joined to the texts in place; this
+Spark's tasks split the texts into words and count them, and the tokenizer sees each distinct word once.
+The most frequent words of that table, as many as fit a broadcast, are joined to the texts on the map side; this
 takes all hot words out of the shuffles. The others are joined by a shuffle and put back by position.
+Splitting and map-side joins work on Arrow arrays: as a Spark row each, words and tokens cost several times more.
 """
 
 from __future__ import annotations
@@ -16,21 +17,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from fleetwake.llm.hashing import pieces
 from fleetwake.llm.steps import settle
 from fleetwake.llm.texts import text_key, text_of, unused_name, with_findings
-from fleetwake.operators.frames import local_rows
 from fleetwake.session import broadcast_bytes
 from fleetwake.sources.scratch import release
 
-# The characters with Unicode's White_Space property.
-_SPACE = r"\x20\t-\r\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-# A word takes the white space before it along, since some vocabularies have tokens that begin with a space.
-_WORD = rf"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++"
+_IS_SPACE = bytes(bytes([byte]).isspace() for byte in range(256))
+# The last two bytes of each white space character beyond ASCII.
+_WIDE_SPACE_ENDS = [int.from_bytes(chr(point).encode()[-2:]) for point in range(128, 0x3001) if chr(point).isspace()]
 _PROBE_WORDS = ("It's", " a", "  Probe,", "\n\n12", " of", " the", "\tcuts.", " ")
-_OUTPUT_BYTES = 2**22
+_DECODED_ROWS = 256
 
 
 def _load(definition: str) -> Tokenizer:
@@ -44,8 +43,32 @@ def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(text_of(), F.lit(_WORD), 0)
+def _split(texts: pa.Array) -> pa.ListArray:
+    """Each text as a list of words over the same bytes. A word takes the white space before it along.
+
+    A run of white space is never cut, since some vocabularies have tokens for such runs and for a space with a word.
+    """
+    texts = texts.cast(pa.string())
+    bounds = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
+    data, starts = np.frombuffer(texts.buffers()[2], np.uint8), []
+    for piece in pieces(texts):
+        first, last = bounds[piece.start], bounds[piece.stop]
+        is_space = np.frombuffer(data[first:last].tobytes().translate(_IS_SPACE), dtype=bool)
+        is_start = np.zeros(last - first + 1, dtype=bool)
+        is_start[1:-1] = is_space[1:] > is_space[:-1]
+        wide = np.flatnonzero(is_start[1:] & (data[first:last] > 127))
+        ends = 256 * data[first + wide - 1].astype(int) + data[first + wide]
+        is_start[wide[np.isin(ends, _WIDE_SPACE_ENDS)] + 1] = False
+        is_start[bounds[piece] - first] = True
+        starts.append((first + np.flatnonzero(is_start[:-1])).astype(np.int32))
+    offsets = np.concatenate([*starts, bounds[-1:]])
+    words = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), texts.buffers()[2])
+    return pa.ListArray.from_arrays(np.searchsorted(offsets, bounds), words)
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch(pc.value_counts(_split(batch["text"]).values).flatten(), names=["word", "count"])
 
 
 def _offsets(lists: pa.Array) -> np.ndarray:
@@ -70,8 +93,8 @@ def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         for words in batches:
             yield pa.array([_ids(tokenizer, word) for word in words.to_pylist()], pa.list_(pa.int32()))
 
-    counts = docs.select(F.explode(_words()).alias("word")).groupBy("word").count()
-    return counts.withColumn("ids", encode_words("word"))
+    counts = docs.select(text_of().alias("text")).mapInArrow(_counted, "word string, count bigint")
+    return counts.groupBy("word").agg(F.sum("count").alias("count")).withColumn("ids", encode_words("word"))
 
 
 def _fits_broadcast(table: DataFrame) -> Column:
@@ -125,32 +148,33 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     known_words, known_ids = (context.broadcast(frequent[name].combine_chunks()) for name in ("word", "ids"))
 
     @F.arrow_udf("array<struct<position: int, word: string>>")
-    def rare_words(words: pa.Array) -> pa.Array:
-        return _rare_words(words, known_words.value)
+    def rare_words(texts: pa.Array) -> pa.Array:
+        return _rare_words(_split(texts), known_words.value)
 
     @F.arrow_udf("array<int>")
-    def table_rows(words: pa.Array) -> pa.Array:
-        return _table_rows(words, known_words.value)
+    def table_rows(texts: pa.Array) -> pa.Array:
+        return _table_rows(_split(texts), known_words.value)
 
     @F.arrow_udf("array<int>")
     def assembled(rows: pa.Array, rare: pa.Array) -> pa.Array:
         return _assembled(rows, rare, known_ids.value)
 
-    occurrences = docs.select(text_key().alias("key"), "text").select("key", F.inline(rare_words(_words())))
-    placed = occurrences.join(table.where(~is_frequent), "word")
-    rare = settle(placed.groupBy("key").agg(F.collect_set(F.struct("position", "ids")).alias("rare")))
+    occurrences = docs.select(text_key().alias("key"), "text").select("key", F.inline(rare_words(text_of())))
+    placed = settle(occurrences.join(table.where(~is_frequent), "word").select("key", "position", "ids"))
     release(table)
+    rare = settle(placed.groupBy("key").agg(F.collect_set(F.struct("position", "ids")).alias("rare")))
+    release(placed)
     rows = unused_name(docs, "rows")
-    joined, found = with_findings(docs.withColumn(rows, table_rows(_words())), rare)
+    joined, found = with_findings(docs.withColumn(rows, table_rows(text_of())), rare)
     return joined.withColumn("ids", assembled(rows, F.col(found)["rare"])).drop(rows, found)
 
 
-def _vocabulary(tokenizer_path: str) -> tuple[list[tuple[int, bytes]], bytes]:
+def _piece_table(tokenizer_path: str) -> tuple[dict[int, bytes], bytes]:
     """Each id with the bytes that it decodes to, and what the decoder puts between two of them."""
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     tokens, decoder = _load(definition).get_vocab(), json.loads(definition)["decoder"]
     if decoder is None:
-        return [(number, token.encode()) for token, number in tokens.items()], b" "
+        return {number: token.encode() for token, number in tokens.items()}, b" "
     if decoder["type"] != "ByteLevel":
         raise ValueError(f"a decoder of type {decoder['type']} is not supported")
     # Byte-level vocabularies write a visible Latin-1 byte as itself, and the others in order from U+0100 on.
@@ -161,48 +185,30 @@ def _vocabulary(tokenizer_path: str) -> tuple[list[tuple[int, bytes]], bytes]:
     def piece(token: str) -> bytes:
         return bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
 
-    return [(number, piece(token)) for token, number in tokens.items()], b""
+    return {number: piece(token) for token, number in tokens.items()}, b""
 
 
-def _concatenated(batches: Iterator[pa.RecordBatch], skip: int) -> Iterator[pa.RecordBatch]:
-    """Join each run of pieces into a text. A run begins where ``row`` is not null, and may span batches."""
-
-    def finished(rows: pa.Array, texts: list[bytearray]) -> pa.RecordBatch:
-        decoded = pa.array([text[skip:].decode(errors="replace") for text in texts], pa.string())
-        return pa.record_batch([rows, decoded], names=["row", "decoded"])
-
-    rows, texts, size = [], [], 0
-    for batch in batches:
-        starts = pc.indices_nonzero(batch["row"].is_valid()).to_pylist()
-        runs = pa.ListArray.from_arrays([0, *starts, len(batch)], batch["piece"].cast(pa.binary()))
-        rest, *begun = pc.binary_join(runs, b"").to_pylist()
-        if rest:
-            texts[-1] += rest
-        if begun:
-            rows.append(batch["row"].take(starts))
-            texts += map(bytearray, begun)
-        size += batch["piece"].nbytes
-        if size > _OUTPUT_BYTES:
-            all_rows = pa.concat_arrays(rows)
-            yield finished(all_rows[:-1], texts[:-1])
-            rows, texts, size = [all_rows[-1:]], texts[-1:], 0
-    if texts:
-        yield finished(pa.concat_arrays(rows), texts)
+def _joined_pieces(ids: pa.Array, by_id: pa.Array, separator: bytes) -> pa.Array:
+    """Join each id with its row of ``by_id``, whose last row is empty and matches all other ids, and concatenate."""
+    flat = ids.flatten().fill_null(-1).to_numpy()
+    matched = by_id.take(np.where(flat < 0, len(by_id) - 1, np.minimum(flat, len(by_id) - 1)))
+    texts = pc.binary_join(pa.ListArray.from_arrays(_offsets(ids), matched), b"").to_pylist()
+    return pa.array([text[len(separator) :].decode(errors="replace") for text in texts], pa.string())
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Replace ``ids`` by ``decoded``: their text as the tokenizer's decoder gives it, special tokens included.
+    """Add ``decoded``: the text of ``ids`` as the tokenizer's decoder gives it, special tokens included.
 
-    Each id is joined to its piece. The vocabulary is broadcast, so the pieces of a row stay together and in
-    order, and no token is shuffled. Null and unknown ids are skipped; a null or empty list gives an empty text.
+    The ids are joined with the id-to-piece table. The vocabulary bounds that table, so it is broadcast and no
+    token is shuffled. Null and unknown ids are skipped; a null or empty list gives an empty text.
     """
-    vocabulary, separator = _vocabulary(tokenizer_path)
-    spaced = [(number, separator + piece) for number, piece in vocabulary]
-    id_to_piece = F.broadcast(local_rows(encoded.sparkSession, spaced, "id int, piece binary"))
-    others = [encoded[f"`{name}`"] for name in encoded.drop("ids", "decoded").columns]
-    rows = encoded.select(F.struct(*others or [F.lit(True)]).alias("row"), "ids")
-    tokens = rows.select("row", F.posexplode_outer("ids").alias("position", "id")).join(id_to_piece, "id", "left")
-    pieces = tokens.selectExpr("if(position > 0, null, row) AS row", "coalesce(piece, X'') AS piece")
-    layout = StructType([pieces.schema["row"]]).add("decoded", "string")
-    texts = pieces.mapInArrow(lambda batches: _concatenated(batches, len(separator)), layout)
-    return texts.select("row.*", "decoded") if others else texts.select("decoded")
+    table, separator = _piece_table(tokenizer_path)
+    rows = [separator + table[number] if number in table else b"" for number in range(max(table) + 2)]
+    by_id = encoded.sparkSession.sparkContext.broadcast(pa.array(rows, pa.binary()))
+
+    @F.arrow_udf("string")
+    def decoded(ids: pa.Array) -> pa.Array:
+        parts = (ids[start : start + _DECODED_ROWS] for start in range(0, len(ids), _DECODED_ROWS))
+        return pa.concat_arrays([_joined_pieces(part, by_id.value, separator) for part in parts])
+
+    return encoded.withColumn("decoded", decoded("ids"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,14 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def _digests_of_ids(ids: pa.Array) -> pa.Array:
+    """The SHA-256 of each list's decimal numbers, joined by spaces."""
+    # A cast of a slice would work through the whole batch, so each slice is copied out first.
+    slices = (pa.concat_arrays([ids[start : start + 256]]) for start in range(0, len(ids), 256))
+    parts = (pc.binary_join(lists.cast(pa.list_(pa.string())), " ") for lists in slices)
+    return pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for part in parts for text in part])
+
+
 def _digests_of_words(texts: pa.Array) -> pa.Array:
     """The SHA-256 of each text's words, joined by spaces."""
     return pa.array([hashlib.sha256(b" ".join(text.as_py().split())).hexdigest() for text in texts.cast(pa.binary())])
@@ -61,10 +70,12 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's number of tokens, and digests of its ids and of the text that they decode to."""
     path = tokenizer_file(WORD_TOKENIZER)
-    encoded = bpe.encode(corpus_table(spark, data_dir), path).selectExpr(
-        "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(array_join(ids, ' '), 256) AS ids_sha256"
+    return bpe.decode(bpe.encode(corpus_table(spark, data_dir), path), path).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.arrow_udf(_digests_of_ids, "string")("ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    return bpe.decode(encoded, path).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
