@@ -42,8 +42,8 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each ``doc_id`` with its token ``ids``, their number, and the text that they decode to."""
     path = tokenizer_file(WORD_TOKENIZER)
-    encoded = bpe.encode(docs, path).selectExpr("doc_id", "ids", "ids AS tokens", "bigint(size(ids)) AS n_tokens")
-    return bpe.decode(encoded, path).withColumnRenamed("tokens", "ids")
+    round_trip = bpe.decode(bpe.encode(docs, path), path)
+    return round_trip.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "decoded")
 
 
 STAGES = [
