@@ -35,7 +35,7 @@ def _normalized(texts: pa.Array) -> Iterator[bytes]:
 
 
 def fit_dictionaries(docs: DataFrame, snippets: int = 1000, total_snippets: int = 100_000) -> dict[str, bytes]:
-    """One dictionary for each non-null ``lang`` that has a ``text`` with a letter.
+    """One dictionary for each non-null ``lang`` that has a ``text`` with a letter, the commonest first.
 
     It is made of a bounded sample: the middles of at most ``snippets`` documents of the language, chosen
     by hash, and of fewer if all languages together would otherwise have more than ``total_snippets``.
@@ -44,17 +44,18 @@ def fit_dictionaries(docs: DataFrame, snippets: int = 1000, total_snippets: int
     text = text_of()
     middle = F.substring(text, F.greatest((F.length(text) - _SNIPPET_CHARS) / 2, F.lit(1)).cast("int"), _SNIPPET_CHARS)
     labelled = docs.where(F.col("lang").isNotNull() & text.rlike(r"\p{L}"))
-    languages = docs.select("lang").dropna().distinct().count()
-    if languages > total_snippets:
-        raise ValueError(f"{languages} languages cannot share {total_snippets} snippets")
+    commonest = docs.select(F.col("lang").cast("string")).dropna().groupBy("lang").count()
+    languages = [name for name, _ in commonest.orderBy(F.desc("count"), "lang").limit(total_snippets + 1).collect()]
+    if len(languages) > total_snippets:
+        raise ValueError(f"there are more languages than the {total_snippets} snippets that they are to share")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("snippet")))
     ranked = labelled.select(F.col("lang").cast("string"), middle.alias("snippet")).distinct().withColumn("rank", rank)
-    sample = ranked.where(F.col("rank") <= min(snippets, total_snippets // max(languages, 1))).toArrow()
+    sample = ranked.where(F.col("rank") <= min(snippets, total_snippets // max(len(languages), 1))).toArrow()
     sample = sample.sort_by([("lang", "ascending"), ("rank", "ascending")])
-    parts: dict[str, list[bytes]] = {}
+    parts: dict[str, list[bytes]] = {language: [] for language in languages}
     for language, snippet in zip(sample["lang"].to_pylist(), _normalized(sample["snippet"].combine_chunks())):
-        parts.setdefault(language, []).append(snippet)
-    return {language: b" ".join(snippets) for language, snippets in parts.items()}
+        parts[language].append(snippet)
+    return {language: b" ".join(found) for language, found in parts.items() if found}
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -89,14 +90,14 @@ def _verdicts(sizes: np.ndarray, languages: list[str], decidable: np.ndarray, mi
 def with_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02) -> DataFrame:
     """Add the language of each whole text, without a shuffle.
 
-    - ``best_language``: the one whose dictionary gives the smallest size; of equals, the first by name.
+    - ``best_language``: the one whose dictionary gives the smallest size; of equals, the first.
     - ``margin``: the share of the runner-up's size that the best one saves; 1 if there is no runner-up.
     - ``language``: the best one, or ``und`` if the margin is below ``min_margin``.
     - ``confidence``: the best one's share, from 0 to 1, in a softmax over the sizes in bytes.
 
     A text that is null or has no letter, and any text if there are no dictionaries, gets ``und`` and zeros.
     """
-    languages = sorted(dictionaries) or [UNDETERMINED]
+    languages = list(dictionaries) or [UNDETERMINED]
     contents = docs.sparkSession.sparkContext.broadcast([dictionaries.get(language, b"") for language in languages])
     is_trained = bool(dictionaries)
 

@@ -25,7 +25,7 @@ def _text(language: str, words: int) -> str:
 @pytest.fixture(scope="module")
 def dictionaries(spark):
     rows = [(language, _text(language, 60)) for language in SYLLABLES for _ in range(80)]
-    rows += [rows[0]] * 200 + [(None, "no language"), ("dd", None), ("ee", "123")]
+    rows += [rows[100]] * 200 + [(None, "no language"), ("dd", None), ("ee", "123")]
     return fit_dictionaries(local_rows(spark, rows, "lang string, text string"), snippets=50)
 
 
@@ -44,9 +44,9 @@ def test_new_texts_get_their_language_whatever_their_case_and_length(spark, dict
         assert 0.9 < row["confidence"] <= 1 if row["text"] in truth else row["confidence"] == row["margin"] == 0
 
 
-def test_a_narrow_margin_is_rejected_and_a_tie_goes_to_the_first_name(spark, dictionaries):
+def test_a_narrow_margin_is_rejected_and_a_tie_goes_to_the_commonest_language(spark, dictionaries):
     (row,) = results(with_language(documents(spark, [(1, "ελληνικά που κανένα λεξικό δεν ξέρει")]), dictionaries))
-    assert (row["language"], row["best_language"], row["margin"]) == ("und", "aa", 0)
+    assert (row["language"], row["best_language"], row["margin"]) == ("und", "bb", 0)
     assert row["confidence"] == pytest.approx(1 / 3)
 
 
