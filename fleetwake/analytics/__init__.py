@@ -19,6 +19,7 @@ from fleetwake.analytics.estimates import (
     approx_daily_speed_quantiles,
     approx_weekly_active_vehicles,
 )
+from fleetwake.analytics.fleet_size import plan_minimum_fleet
 from fleetwake.analytics.lines import recurring_stop_sequences
 from fleetwake.analytics.movement import (
     origin_destination_flows,
@@ -70,6 +71,7 @@ __all__ = [
     "organization_distance_rollup",
     "origin_destination_flows",
     "period_staffing",
+    "plan_minimum_fleet",
     "position_heatmap",
     "positions_by_duty_status",
     "positions_outside_periods",

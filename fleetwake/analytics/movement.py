@@ -16,7 +16,7 @@ from fleetwake.functions.times import day_of, is_weekend, seconds_between
 from fleetwake.operators.frames import sum_or_zero, with_column_once
 from fleetwake.operators.quantiles import exact_quantiles
 from fleetwake.operators.skew import HotKeys
-from fleetwake.operators.timeline import Timeline, at_run_start
+from fleetwake.operators.timeline import Aggregate, Timeline, at_run_start
 from fleetwake.sources.scratch import materialize
 from fleetwake.sources.tables import read_updates
 
@@ -68,8 +68,8 @@ def is_moving() -> Column:
     return (F.col("seconds") <= SILENCE_SECONDS) & F.col("speed_mps").between(MIN_MOVING_MPS, MAX_PLAUSIBLE_MPS)
 
 
-def stop_timeline(updates: DataFrame) -> Timeline:
-    """Each vehicle's stops in time order, placed at their first fix."""
+def stop_timeline(updates: DataFrame, **further: tuple[Aggregate, Column]) -> Timeline:
+    """Each vehicle's stops in time order, placed at their first fix, with any ``further`` totals of their fixes."""
     stands_still = (leg_seconds() <= SILENCE_SECONDS) & (meters_to("previous") / leg_seconds() < MIN_MOVING_MPS)
     totals = {
         "arrived_at": (F.min, "updated_at"),
@@ -79,7 +79,7 @@ def stop_timeline(updates: DataFrame) -> Timeline:
         "long": at_run_start("long"),
     }
     is_long_enough = seconds_between("arrived_at", "left_at") >= MIN_STOP_SECONDS
-    return fix_timeline(updates).runs(stands_still, totals, keep=is_long_enough)
+    return fix_timeline(updates).runs(stands_still, totals | further, keep=is_long_enough)
 
 
 def journeys(updates: DataFrame) -> DataFrame:

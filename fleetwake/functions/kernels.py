@@ -11,6 +11,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from fleetwake.functions.geo import EARTH_RADIUS_METERS
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
@@ -128,3 +130,48 @@ def shape_points(lines: pa.Array) -> pa.Array:
         keep[undecided[farthest[np.unique(stretch[farthest], return_index=True)[1]]]] = True
         undecided = undecided[(greatest > 1) & ~keep[undecided]]
     return pa.ListArray.from_arrays(offsets, keep)
+
+
+def _augment(options: list[int], end_of: list[int]) -> None:
+    """Grow a matching to its maximum. ``options`` has each end's starts as bits, ``end_of`` each start's end or -1."""
+    free, has_grown = sum(1 << start for start, end in enumerate(end_of) if end < 0), True
+    while has_grown:
+        unseen, has_grown = (1 << len(end_of)) - 1, False
+        for root in sorted(set(range(len(options))).difference(end_of)):
+            path = []
+            while (open_starts := options[end_of[path[-1]] if path else root] & unseen) or path:
+                if not open_starts:
+                    path.pop()
+                    continue
+                choice = open_starts & free or open_starts
+                unseen ^= choice & -choice
+                path.append((choice & -choice).bit_length() - 1)
+                if end_of[path[-1]] < 0:
+                    for start, end in zip(path, [root, *(end_of[start] for start in path)]):
+                        end_of[start] = end
+                    free, has_grown = free ^ 1 << path[-1], True
+                    break
+
+
+def most_handovers(rows: pa.Table, meters: float, mps: float) -> pa.Table:
+    """Pair as many of one area's ``end`` and ``start`` points as possible. A row that has both is a pair already.
+
+    A start suits an end if it is at most ``meters`` away and can be reached in time at ``mps``.
+    """
+    records = rows.to_pylist()
+    ends = sorted((row["end"] for row in records if row["end"]), key=lambda point: -point["second"])
+    starting = sorted((row for row in records if row["start"]), key=lambda row: row["start"]["second"])
+    second, lat, long = (np.array([row["start"][name] for row in starting]) for name in ("second", "lat", "long"))
+    options, cosine = [], np.cos(np.radians(lat))
+    for end in ends:
+        north, east = np.sin(np.radians(lat - end["lat"]) / 2), np.sin(np.radians(long - end["long"]) / 2)
+        share = north**2 + np.cos(np.radians(end["lat"])) * cosine * east**2
+        way = 2 * EARTH_RADIUS_METERS * np.arcsin(np.sqrt(share.clip(0, 1)))
+        suits = (way <= meters) & (second >= end["second"] + way / mps)
+        options.append(int.from_bytes(np.packbits(suits, bitorder="little").tobytes(), "little"))
+    number = {end["journey"]: nth for nth, end in enumerate(ends)}
+    end_of = [number[row["end"]["journey"]] if row["end"] else -1 for row in starting]
+    _augment(options, end_of)
+    paired = [row | {"end": ends[end] if end >= 0 else None} for row, end in zip(starting, end_of)]
+    left = [records[0] | {"end": ends[end], "start": None} for end in set(number.values()).difference(end_of)]
+    return pa.Table.from_pylist(paired + left, rows.schema)

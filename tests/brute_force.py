@@ -45,3 +45,19 @@ def greatest_gap(line: Sequence[Point], is_kept: Sequence[bool]) -> float:
     kept = [index for index, keep in enumerate(is_kept) if keep]
     gaps = [distance_to_segment(point, line[a], line[b]) for a, b in zip(kept, kept[1:]) for point in line[a + 1 : b]]
     return max(gaps, default=0.0)
+
+
+def largest_matching(options: Sequence[Sequence[int]]) -> int:
+    """The most pairs that can be formed if each left item takes one of its ``options``."""
+    partner: dict[int, int] = {}
+
+    def place(item: int, seen: set[int]) -> bool:
+        for option in sorted(options[item], key=partner.__contains__):
+            if option not in seen:
+                seen.add(option)
+                if option not in partner or place(partner[option], seen):
+                    partner[option] = item
+                    return True
+        return False
+
+    return sum(place(item, set()) for item in range(len(options)))

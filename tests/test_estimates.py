@@ -6,11 +6,12 @@ import math
 import random
 from collections import defaultdict
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 
 import pytest
 
-from fleetwake.analytics import approx_weekly_active_vehicles, similar_daily_routes
-from tests.brute_force import douglas_peucker_count, greatest_gap
+from fleetwake.analytics import approx_weekly_active_vehicles, plan_minimum_fleet, similar_daily_routes
+from tests.brute_force import douglas_peucker_count, greatest_gap, haversine, largest_matching
 from tests.comparing import assert_same_rows, by_key, expected, rows_of
 from tests.made_up import write_tables
 
@@ -97,6 +98,49 @@ def test_simplified_tracks_keep_their_shape_with_few_fixes(result, data_dir):
     assert len(kept) <= 1.25 * needed
 
 
+def _planned_and_fewest(plan, data_dir: str) -> list[tuple[int, int]]:
+    """For each day of a plan, which must be drivable and hold every journey, its vehicles and the fewest possible."""
+    fixes, days = by_key(expected(data_dir, "vehicle_fixes"), "vehicle_id", "updated_at"), defaultdict(list)
+    planned, driven = (by_key(rows, "vehicle_id", "left_at") for rows in (plan, expected(data_dir, "vehicle_journeys")))
+    durations = {key: (row["arrived_at"] - row["left_at"]).total_seconds() for key, row in planned.items()}
+    assert durations == {key: row["seconds"] for key, row in driven.items()}
+
+    def can_follow(one: dict, other: dict) -> bool:
+        end, start = fixes[one["vehicle_id"], one["arrived_at"]], fixes[other["vehicle_id"], other["left_at"]]
+        meters = haversine((end["lat"], end["long"]), (start["lat"], start["long"]))
+        return meters <= 10_000 and (other["left_at"] - one["arrived_at"]).total_seconds() >= meters / 5
+
+    for journey in plan.sort_by([("planned_vehicle", "ascending"), ("left_at", "ascending")]).to_pylist():
+        assert journey["event_day"] == journey["left_at"].date()
+        days[journey["event_day"]].append(journey)
+    sizes = []
+    for journeys in days.values():
+        assert all(can_follow(a, b) for a, b in pairwise(journeys) if a["planned_vehicle"] == b["planned_vehicle"])
+        options = [[nth for nth, other in enumerate(journeys) if can_follow(one, other)] for one in journeys]
+        sizes.append((len({row["planned_vehicle"] for row in journeys}), len(journeys) - largest_matching(options)))
+    return sizes
+
+
+@on_both_data_sets
+@pytest.mark.parametrize("job", ["plan_minimum_fleet"])
+def test_a_fleet_plan_needs_the_fewest_vehicles(result, data_dir):
+    sizes = _planned_and_fewest(result, data_dir)
+    assert sizes and all(planned == fewest for planned, fewest in sizes)
+
+
+def test_a_town_that_is_planned_in_pieces_comes_close_to_the_fewest(spark, tmp_path):
+    chance, reports = random.Random(1), []
+    for vehicle in range(900):
+        began, length = datetime(2019, 5, 1, 6) + timedelta(hours=chance.uniform(0, 8)), chance.uniform(10, 50)
+        lat, long = 52 + chance.random() / 20, 13 + chance.random() / 20
+        stays = [(0, lat), (3, lat), (3 + length, lat + 0.03), (6 + length, lat + 0.03)]
+        reports += [(str(vehicle), began + timedelta(minutes=at), y, long, began.date(), None) for at, y in stays]
+    data_dir = write_tables(tmp_path, update_events=reports)
+    plan = plan_minimum_fleet(spark, data_dir, rows_per_task=600).toArrow()
+    ((planned, fewest),) = _planned_and_fewest(plan, data_dir)
+    assert fewest <= planned <= math.ceil(1.05 * fewest)
+
+
 def test_weekly_vehicles_come_from_summaries_stored_by_earlier_runs(spark, tmp_path):
     def run(day: int, *vehicles: str):
         reports = [(vehicle, None, None, None, date(2019, 5, day), "north") for vehicle in vehicles]
