@@ -98,7 +98,10 @@ def _within_crowds(specks: DataFrame, others: DataFrame, keys: Sequence[str], cr
     filed = others.select(*keys, *space.own_cube(_SPECK_METERS), F.col("point").alias("other"))
     rivals = Lookup.of(around, crowds.keys).join(filed, where=F.expr("other.id <= bound"))
     crowded = crowds.join(specks.select(*crowds.keys, "point"), "left_semi")
-    return salted_join(crowded, rivals.select(*keys, "speck.*", "other"), HotKeys.for_pairing(crowded, *crowds.keys))
+    # Each row meets many others, so the tasks must not be merged by their bytes.
+    spread = crowded.repartition(shuffle_partitions(specks.sparkSession), *crowds.keys)
+    hot, is_near = HotKeys.for_pairing(crowded, *crowds.keys), space.chord_between("point", "other") < 0.5
+    return salted_join(spread, rivals.select(*keys, "speck.*", "other"), hot, where=is_near)
 
 
 def nearest_neighbours(points: DataFrame, keys: Sequence[str], id_column: str, count: int, meters: float) -> DataFrame:

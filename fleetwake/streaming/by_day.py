@@ -58,7 +58,7 @@ class HourLog:
         if earlier is None:
             return rows
         touched = Lookup.of(rows.select(key, "hour").distinct(), [key, "hour"])
-        return rows.unionByName(touched.join(earlier, "left_semi"))
+        return rows.unionByName(materialize(touched.join(earlier, "left_semi")))
 
     def add_new(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Log and return the distinct rows of a batch that no earlier batch had."""
