@@ -11,16 +11,18 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetwake.llm.hashing import pieces
-from fleetwake.llm.steps import settle
+from fleetwake.llm.hashing import PADDING, byte_hashes, pieces
+from fleetwake.llm.steps import piecewise_udf, settle
 from fleetwake.llm.texts import text_key, text_of, unused_name, with_findings
 from fleetwake.session import broadcast_bytes
 from fleetwake.sources.scratch import release
@@ -28,8 +30,8 @@ from fleetwake.sources.scratch import release
 _IS_SPACE = bytes(bytes([byte]).isspace() for byte in range(256))
 # The last two bytes of each white space character beyond ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(point).encode()[-2:]) for point in range(128, 0x3001) if chr(point).isspace()]
+_RARE_WORDS = "array<struct<position: int, word: string>>"
 _PROBE_WORDS = ("It's", " a", "  Probe,", "\n\n12", " of", " the", "\tcuts.", " ")
-_DECODED_ROWS = 256
 
 
 def _load(definition: str) -> Tokenizer:
@@ -43,32 +45,34 @@ def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def _bytes_of(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The texts' bytes end to end, and where each text begins and the last one ends."""
+    texts = texts.cast(pa.string())
+    bounds = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
+    return texts.buffers()[2][bounds[0] : bounds[-1]].to_pybytes(), bounds - bounds[0]
+
+
 def _split(texts: pa.Array) -> pa.ListArray:
-    """Each text as a list of words over the same bytes. A word takes the white space before it along.
+    """Each text as a list of words. A word takes the white space before it along.
 
     A run of white space is never cut, since some vocabularies have tokens for such runs and for a space with a word.
     """
-    texts = texts.cast(pa.string())
-    bounds = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
-    data, starts = np.frombuffer(texts.buffers()[2], np.uint8), []
-    for piece in pieces(texts):
-        first, last = bounds[piece.start], bounds[piece.stop]
-        is_space = np.frombuffer(data[first:last].tobytes().translate(_IS_SPACE), dtype=bool)
-        is_start = np.zeros(last - first + 1, dtype=bool)
-        is_start[1:-1] = is_space[1:] > is_space[:-1]
-        wide = np.flatnonzero(is_start[1:] & (data[first:last] > 127))
-        ends = 256 * data[first + wide - 1].astype(int) + data[first + wide]
-        is_start[wide[np.isin(ends, _WIDE_SPACE_ENDS)] + 1] = False
-        is_start[bounds[piece] - first] = True
-        starts.append((first + np.flatnonzero(is_start[:-1])).astype(np.int32))
-    offsets = np.concatenate([*starts, bounds[-1:]])
-    words = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), texts.buffers()[2])
-    return pa.ListArray.from_arrays(np.searchsorted(offsets, bounds), words)
+    data, bounds = _bytes_of(texts)
+    values, is_space = np.frombuffer(data, np.uint8), np.frombuffer(data.translate(_IS_SPACE), bool)
+    is_cut = np.zeros(len(data) + 1, dtype=bool)
+    is_cut[1:-1] = is_space[1:] > is_space[:-1]
+    wide = np.flatnonzero(is_cut[1:] & (values > 127))
+    is_cut[wide[np.isin(256 * values[wide - 1].astype(int) + values[wide], _WIDE_SPACE_ENDS)] + 1] = False
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), words)
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.record_batch(pc.value_counts(_split(batch["text"]).values).flatten(), names=["word", "count"])
+        words = pa.chunked_array([_split(batch["text"][piece]).values for piece in pieces(batch["text"])])
+        yield pa.record_batch(pc.value_counts(words).flatten(), names=["word", "count"])
 
 
 def _offsets(lists: pa.Array) -> np.ndarray:
@@ -109,28 +113,69 @@ def _fits_broadcast(table: DataFrame) -> Column:
     return F.lit(True)
 
 
-def _table_rows(words: pa.Array, frequent: pa.Array) -> pa.Array:
-    """For each word of each text its row among the ``frequent`` words, or -1."""
-    return pa.ListArray.from_arrays(_offsets(words), pc.index_in(words.flatten(), frequent).fill_null(-1))
+def _hashes(words: pa.Array) -> np.ndarray:
+    data, bounds = _bytes_of(words)
+    return byte_hashes(data + PADDING, bounds[:-1], np.diff(bounds))
+
+
+class _WordIndex(NamedTuple):
+    """The broadcast side of the map-side join: ``words``, found by their hash and confirmed by their bytes."""
+
+    words: pa.Array
+    ascending: np.ndarray
+    rows: np.ndarray
+
+    @classmethod
+    def of(cls, words: pa.Array) -> _WordIndex:
+        hashes = _hashes(words)
+        return cls(words, np.sort(hashes), np.argsort(hashes).astype(np.int32))
+
+    def rows_of(self, words: pa.Array) -> np.ndarray:
+        """The row of each word, or -1."""
+        coded = words.dictionary_encode()
+        hashes, rows = _hashes(coded.dictionary), np.full(len(coded.dictionary), -1, dtype=np.int32)
+        asking = np.argsort(hashes)
+        places = np.searchsorted(self.ascending, hashes[asking])
+        while len(asking := asking[places < len(self.rows)]):
+            places = places[: len(asking)]
+            is_equal = pc.equal(self.words.take(self.rows[places]), coded.dictionary.take(asking))
+            is_equal = is_equal.to_numpy(zero_copy_only=False)
+            rows[asking[is_equal]] = self.rows[places[is_equal]]
+            collides = ~is_equal & (self.ascending[places] == hashes[asking])
+            asking, places = asking[collides], places[collides] + 1
+        return rows[coded.indices.to_numpy()]
 
 
-def _rare_words(words: pa.Array, frequent: pa.Array) -> pa.Array:
+def _table_rows(texts: pa.Array, frequent: _WordIndex) -> pa.Array:
+    """For each text the rows of its words among the ``frequent`` ones, compressed for the shuffle.
+
+    The commonest words have the smallest rows, so the bytes are grouped by their significance.
+    """
+    words, compressor = _split(texts), zstandard.ZstdCompressor(level=1)
+    rows = np.split(frequent.rows_of(words.values).view(np.uint8).reshape(-1, 4), _offsets(words)[1:-1])
+    return pa.array([compressor.compress(of_text.tobytes(order="F")) for of_text in rows], pa.binary())
+
+
+def _rare_words(texts: pa.Array, frequent: _WordIndex) -> pa.Array:
     """For each text the words that are not ``frequent``, with their positions."""
-    offsets, flat = _offsets(words), words.flatten()
-    places = np.flatnonzero(~pc.is_in(flat, frequent).to_numpy(zero_copy_only=False))
+    words = _split(texts)
+    offsets, places = _offsets(words), np.flatnonzero(frequent.rows_of(words.values) < 0)
     bounds = np.searchsorted(places, offsets)
     positions = (places - np.repeat(offsets[:-1], np.diff(bounds))).astype(np.int32)
-    rare = pa.StructArray.from_arrays([positions, flat.take(places)], ["position", "word"])
+    rare = pa.StructArray.from_arrays([positions, words.values.take(places)], ["position", "word"])
     return pa.ListArray.from_arrays(bounds, rare)
 
 
 def _assembled(rows: pa.Array, rare: pa.Array, frequent_ids: pa.Array) -> pa.Array:
     """The ids of whole texts, from the table rows of their frequent words and the placed ids of their rare ones."""
-    offsets, flat = _offsets(rows), rows.flatten().to_numpy().copy()
+    decompress = zstandard.ZstdDecompressor().decompress
+    planes = [np.frombuffer(decompress(packed), np.uint8).reshape(4, -1) for packed in rows.to_pylist()]
+    offsets = np.cumsum([0, *(of_text.shape[1] for of_text in planes)])
+    flat = np.frombuffer(np.hstack(planes).tobytes(order="F"), np.int32)
     positions, rare_ids = rare.flatten().flatten()
-    places = offsets[pc.list_parent_indices(rare).to_numpy()] + positions.to_numpy()
-    flat[places] = len(frequent_ids) + np.arange(len(places))
-    per_word = pa.concat_arrays([frequent_ids, rare_ids.cast(frequent_ids.type)]).take(flat)
+    source = np.arange(len(flat))
+    source[np.repeat(offsets[:-1], np.diff(_offsets(rare))) + positions] = len(flat) + np.arange(len(positions))
+    per_word = pa.concat_arrays([frequent_ids.take(pa.array(flat, mask=flat < 0)), rare_ids]).take(source)
     return pa.ListArray.from_arrays(per_word.offsets.take(offsets), per_word.values)
 
 
@@ -142,22 +187,13 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     table = settle(word_table(docs, tokenizer_path))
     is_frequent = _fits_broadcast(table)
-    # With the commonest words first, most row numbers are small and compress well in a shuffle.
     frequent = table.where(is_frequent).toArrow().sort_by([("count", "descending")])
-    context = docs.sparkSession.sparkContext
-    known_words, known_ids = (context.broadcast(frequent[name].combine_chunks()) for name in ("word", "ids"))
-
-    @F.arrow_udf("array<struct<position: int, word: string>>")
-    def rare_words(texts: pa.Array) -> pa.Array:
-        return _rare_words(_split(texts), known_words.value)
-
-    @F.arrow_udf("array<int>")
-    def table_rows(texts: pa.Array) -> pa.Array:
-        return _table_rows(_split(texts), known_words.value)
-
-    @F.arrow_udf("array<int>")
-    def assembled(rows: pa.Array, rare: pa.Array) -> pa.Array:
-        return _assembled(rows, rare, known_ids.value)
+    # A broadcast carries no classes of this package, so the index travels as a plain tuple.
+    index = docs.sparkSession.sparkContext.broadcast(tuple(_WordIndex.of(frequent["word"].combine_chunks())))
+    known_ids = docs.sparkSession.sparkContext.broadcast(frequent["ids"].combine_chunks())
+    rare_words = piecewise_udf(lambda texts: _rare_words(texts, _WordIndex(*index.value)), _RARE_WORDS)
+    table_rows = piecewise_udf(lambda texts: _table_rows(texts, _WordIndex(*index.value)), "binary")
+    assembled = piecewise_udf(lambda rows, rare: _assembled(rows, rare, known_ids.value), "array<int>")
 
     occurrences = docs.select(text_key().alias("key"), "text").select("key", F.inline(rare_words(text_of())))
     placed = settle(occurrences.join(table.where(~is_frequent), "word").select("key", "position", "ids"))
@@ -205,10 +241,5 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     table, separator = _piece_table(tokenizer_path)
     rows = [separator + table[number] if number in table else b"" for number in range(max(table) + 2)]
     by_id = encoded.sparkSession.sparkContext.broadcast(pa.array(rows, pa.binary()))
-
-    @F.arrow_udf("string")
-    def decoded(ids: pa.Array) -> pa.Array:
-        parts = (ids[start : start + _DECODED_ROWS] for start in range(0, len(ids), _DECODED_ROWS))
-        return pa.concat_arrays([_joined_pieces(part, by_id.value, separator) for part in parts])
-
+    decoded = piecewise_udf(lambda ids: _joined_pieces(ids, by_id.value, separator), "string")
     return encoded.withColumn("decoded", decoded("ids"))

@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+PADDING = b" " * 8
+
 _PIECE_BYTES = 2**19
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([256**length - 1 for length in range(9)], dtype=np.uint64)
@@ -27,8 +29,9 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def pieces(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts of about half a megabyte, which bounds the working arrays of a task."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
+    """Runs of whole texts or lists of about half a million bytes or items, which bounds a task's working arrays."""
+    length = pc.list_value_length if pa.types.is_nested(texts.type) else pc.binary_length
+    sizes = length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
     firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _PIECE_BYTES, prepend=-1))
     return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(texts)]))
 
@@ -40,6 +43,24 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def packed_bytes(data: bytes, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    """The bytes of ``data`` at ``starts``, at most eight each, as integers. ``data`` ends in ``PADDING``."""
+    at_every_byte = np.ndarray(len(data) - 7, dtype="<u8", buffer=data, strides=1)
+    return at_every_byte[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+
+
+def byte_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of all the bytes of each run in ``data``, which ends in ``PADDING``."""
+    hashes = mix(packed_bytes(data, starts, lengths) + lengths.astype(np.uint64) * _GOLDEN)
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    run = np.repeat(long, further)
+    offset = 8 * (1 + np.arange(len(run)) - np.repeat(np.cumsum(further) - further, further))
+    block = packed_bytes(data, starts[run] + offset, lengths[run] - offset)
+    np.add.at(hashes, run, mix(block ^ mix(offset.astype(np.uint64))))
+    return hashes
+
+
 def window_hashes(words: np.ndarray, offsets: Sequence[int]) -> np.ndarray:
     """For every place at which the ascending ``offsets`` fit, a hash of the words that lie at them."""
     places = max(0, len(words) - offsets[-1])
@@ -59,7 +80,7 @@ class Words:
     def __init__(self, texts: pa.Array, word_bytes: bytes = _NOT_SPACE):
         spaced = pc.binary_join_element_wise("", texts.cast(pa.string()), " ")
         offsets = np.frombuffer(spaced.buffers()[1], dtype=np.int32, count=len(texts) + 1)
-        self.data = spaced.buffers()[2][: offsets[-1]].to_pybytes() + b" " * 8
+        self.data = spaced.buffers()[2][: offsets[-1]].to_pybytes() + PADDING
         inside = np.frombuffer(self.data.translate(word_bytes), dtype=bool)
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         self.starts, self.lengths = edges[::2].copy(), edges[1::2] - edges[::2]
@@ -74,18 +95,6 @@ class Words:
         """For each word, the index of its text."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
-    def packed(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-        """The bytes of ``data`` at ``starts``, at most eight each, as integers."""
-        at_every_byte = np.ndarray(len(self.data) - 7, dtype="<u8", buffer=self.data, strides=1)
-        return at_every_byte[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
-
     def hashes(self) -> np.ndarray:
-        """A hash of all the bytes of each word."""
-        hashes = mix(self.packed(self.starts, self.lengths) + self.lengths.astype(np.uint64) * _GOLDEN)
-        long = np.flatnonzero(self.lengths > 8)
-        further = (self.lengths[long] - 1) // 8
-        word = np.repeat(long, further)
-        offset = 8 * (1 + np.arange(len(word)) - np.repeat(np.cumsum(further) - further, further))
-        block = self.packed(self.starts[word] + offset, self.lengths[word] - offset)
-        np.add.at(hashes, word, mix(block ^ mix(offset.astype(np.uint64))))
-        return hashes
+        """A hash of each word."""
+        return byte_hashes(self.data, self.starts, self.lengths)

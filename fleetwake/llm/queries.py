@@ -20,6 +20,7 @@ from fleetwake.llm.pii import replace_personal_data
 from fleetwake.llm.repeats import with_repeats_removed
 from fleetwake.llm.search import quantized, top_k_search
 from fleetwake.llm.secret_scan import RANDOM, with_secrets
+from fleetwake.llm.steps import piecewise_udf
 from fleetwake.llm.texts import tokenizer_file
 from fleetwake.llm.toxicity import THRESHOLD, fit_toxicity, toxicity
 
@@ -41,12 +42,16 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def _digests_of_ids(ids: pa.Array) -> pa.Array:
-    """The SHA-256 of each list's decimal numbers, joined by spaces."""
-    # A cast of a slice would work through the whole batch, so each slice is copied out first.
-    slices = (pa.concat_arrays([ids[start : start + 256]]) for start in range(0, len(ids), 256))
-    parts = (pc.binary_join(lists.cast(pa.list_(pa.string())), " ") for lists in slices)
-    return pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for part in parts for text in part])
+def _digests(texts: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in texts])
+
+
+def _summaries_of_ids(ids: pa.Array) -> pa.Array:
+    """Each list's length, and the SHA-256 of its decimal numbers joined by spaces."""
+    # A cast of a slice would work through the whole batch, so the slice is copied out first.
+    numbers = pc.binary_join(pa.concat_arrays([ids]).cast(pa.list_(pa.string())), " ")
+    columns = [pc.list_value_length(ids).cast(pa.int64()), _digests(numbers)]
+    return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256"])
 
 
 def _digests_of_words(texts: pa.Array) -> pa.Array:
@@ -54,6 +59,18 @@ def _digests_of_words(texts: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(b" ".join(text.as_py().split())).hexdigest() for text in texts.cast(pa.binary())])
 
 
+def with_token_digests(docs: DataFrame) -> DataFrame:
+    """Encode and decode ``docs``: ``doc_id``, ``ids``, their number, and digests of them and of their decoded text."""
+    path = tokenizer_file(WORD_TOKENIZER)
+    summed = bpe.decode(bpe.encode(docs, path), path).select(
+        "doc_id",
+        piecewise_udf(_summaries_of_ids, "n_tokens bigint, ids_sha256 string")("ids").alias("summary"),
+        piecewise_udf(_digests, "string")("decoded").alias("decoded_sha256"),
+        "ids",
+    )
+    return summed.select("doc_id", "summary.*", "decoded_sha256", "ids")
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best other vectors, in steps of 1/256, for each vector whose id is divisible by 50."""
     embeddings = corpus_table(spark, data_dir, "embeddings")
@@ -69,13 +86,7 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's number of tokens, and digests of its ids and of the text that they decode to."""
-    path = tokenizer_file(WORD_TOKENIZER)
-    return bpe.decode(bpe.encode(corpus_table(spark, data_dir), path), path).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_digests_of_ids, "string")("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return with_token_digests(corpus_table(spark, data_dir)).drop("ids")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

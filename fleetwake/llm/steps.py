@@ -1,14 +1,16 @@
-"""Ending a step of a long job, so that it needs the disk of its largest step and not that of all steps."""
+"""Keeping a long job within the disk and memory of its largest step, and not that of all steps together."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwake.llm.hashing import pieces
 from fleetwake.sources.scratch import materialize, materialize_with
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -39,3 +41,18 @@ def settle_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`settle`, and also the number of rows."""
     with _shuffles_freed(rows.sparkSession):
         return materialize_with(rows, F.count("*"))
+
+
+def piecewise_udf(work: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
+    """An Arrow UDF that hands ``work`` small pieces of a batch, sized by its first column.
+
+    Workers live on from step to step, so the memory that they no longer use goes back to the system after each batch.
+    """
+
+    def run(*columns: pa.Array) -> pa.Array:
+        result = pa.concat_arrays([work(*(column[piece] for column in columns)) for piece in pieces(columns[0])])
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return result
+
+    return F.arrow_udf(run, return_type)

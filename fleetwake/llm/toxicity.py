@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.llm.hashing import Words, mix, pieces, run_starts
+from fleetwake.llm.hashing import Words, mix, packed_bytes, pieces, run_starts
 from fleetwake.llm.steps import settle
 from fleetwake.llm.texts import text_key, text_of
 from fleetwake.operators.frames import union_all
@@ -40,7 +40,8 @@ def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     yield owners, (words.hashes() >> 64 - _TERM_BITS).view(np.int64)
     for length in _STEM_BYTES:
         long = np.flatnonzero(words.lengths >= length)
-        yield owners[long], (mix(words.packed(words.starts[long], length)) >> 64 - _TERM_BITS).view(np.int64)
+        stems = packed_bytes(words.data, words.starts[long], length)
+        yield owners[long], (mix(stems) >> 64 - _TERM_BITS).view(np.int64)
 
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import duckdb
@@ -33,6 +34,16 @@ def test_query_matches_its_sql(spark, sample_dir, name):
     assert_same_rows(getattr(queries, name)(spark, sample_dir), _sql(sample_dir, expected_sql(name)))
 
 
+def test_token_digests_are_those_of_the_library(spark, sample_dir):
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER))
+    wanted = []
+    for doc in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist():
+        ids = tokenizer.encode(doc["text"] or "", add_special_tokens=False).ids
+        texts = " ".join(map(str, ids)), tokenizer.decode(ids, skip_special_tokens=False)
+        wanted.append((doc["doc_id"], len(ids), *(hashlib.sha256(text.encode()).hexdigest() for text in texts)))
+    assert sorted(queries.token_round_trip(spark, sample_dir).collect()) == sorted(wanted)
+
+
 def test_held_out_languages_are_recognized(spark, sample_dir):
     accuracy = "SELECT avg((lang_pred = lang)::INT) FROM found JOIN documents USING (doc_id) WHERE held_out"
     found = queries.document_languages(spark, sample_dir).toArrow()
@@ -64,8 +75,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}.parquet")
     encoded = {row.doc_id: row for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert sorted(encoded) == [number for number in range(200) if number % 5] + [204, 206]
-    assert "@" in encoded[206].decoded and not re.search("someone|example", encoded.pop(206).decoded)
     tokenizer = Tokenizer.from_file(path)
+    rewritten = tokenizer.decode(encoded.pop(206).ids)
+    assert "@" in rewritten and not re.search("someone|example", rewritten)
     assert all(row.ids == tokenizer.encode(texts[key] or "").ids for key, row in encoded.items())
 
 
