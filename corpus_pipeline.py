@@ -8,13 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwake.llm import bpe
 from fleetwake.llm.decontamination import drop_contaminated
 from fleetwake.llm.jaccard import drop_near_duplicates
 from fleetwake.llm.pii import replace_personal_data
-from fleetwake.llm.queries import WORD_TOKENIZER, corpus_table, surrogate_secret
+from fleetwake.llm.queries import corpus_table, surrogate_secret, with_token_digests
 from fleetwake.llm.steps import settle
-from fleetwake.llm.texts import tokenizer_file
 from fleetwake.llm.toxicity import drop_toxic, fit_toxicity
 from fleetwake.sources.scratch import release
 
@@ -40,10 +38,8 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each ``doc_id`` with its token ``ids``, their number, and the text that they decode to."""
-    path = tokenizer_file(WORD_TOKENIZER)
-    round_trip = bpe.decode(bpe.encode(docs, path), path)
-    return round_trip.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "decoded")
+    """Each ``doc_id`` with its token ``ids``, their number, and digests of them and of the text they decode to."""
+    return with_token_digests(docs)
 
 
 STAGES = [
