@@ -17,12 +17,9 @@ from fleetwake.schemas import UPDATE
 from fleetwake.sources import files
 from fleetwake.sources.folders import DatedFolder
 from fleetwake.sources.rewrites import Rewrite
-from fleetwake.sources.scratch import scratch_folder
-from fleetwake.sources.tables import read_updates
 
 _ORDER = ("vehicle_id", "updated_at")
 _DATES_AT_ONCE = 32
-_SCATTERED_FILES = 8
 
 
 def _placed(rows: DataFrame) -> DataFrame:
@@ -95,18 +92,9 @@ def compact_updates(table: DatedFolder, rows_per_file: int = 100_000) -> list[da
     return loose
 
 
-def compact_update_files(
-    spark: SparkSession, data_dir: str, table: str | None = None, rows_per_file: int = 100_000
-) -> DataFrame:
-    """Compact the update table in the folder ``table`` and describe each of its files.
-
-    Without a ``table`` this is a trial on a copy of ``update_events`` that is scattered over small files.
-    """
-    folder = DatedFolder(spark, table or scratch_folder(spark, "updates"), UPDATE.staged_schema)
-    if not table:
-        scattered = read_updates(spark, data_dir).sortWithinPartitions("date")
-        share = (F.monotonically_increasing_id() % _SCATTERED_FILES).cast("int")
-        folder.overwrite_partitions(scattered.withColumn("share", share).repartitionById(_SCATTERED_FILES, "share"))
+def compact_update_files(spark: SparkSession, data_dir: str, rows_per_file: int = 100_000) -> DataFrame:
+    """Compact the folder ``update_events`` of staging in place, and describe each of its files."""
+    folder = DatedFolder(spark, f"{data_dir}/{UPDATE.table}", UPDATE.staged_schema)
     compact_updates(folder, rows_per_file)
     stored = spark.read.schema(folder.schema).parquet(folder.path)
     return file_extents(stored).selectExpr(

@@ -51,11 +51,11 @@ def updates(spark, odd_dir, storage) -> DatedFolder:
     return storage.staging(UPDATE)
 
 
-def test_compaction_keeps_every_row_in_few_ordered_files_and_is_done_once(spark, updates, monkeypatch):
+def test_compaction_keeps_every_row_in_few_ordered_files_and_is_done_once(spark, storage, updates, monkeypatch):
     before = updates.read().toArrow()
     with _stopping_while_rewriting(monkeypatch, updates):
         compact_updates(updates, rows_per_file=100)
-    extents = compact_update_files(spark, "", updates.path, rows_per_file=100).collect()
+    extents = compact_update_files(spark, storage.staging_path, rows_per_file=100).collect()
     assert_same_rows(updates.read(), before)
     for day in updates.dates():
         parts = [pq.read_table(path).to_pylist() for path in sorted(data_files(updates.partition_path(day)))]
@@ -72,6 +72,11 @@ def test_compaction_keeps_every_row_in_few_ordered_files_and_is_done_once(spark,
     assert compact_updates(updates, rows_per_file=100) == [] and data_files(updates.path) == compact
 
 
+def test_an_empty_table_has_no_files_to_compact(spark, tmp_path):
+    (tmp_path / UPDATE.table).mkdir()
+    assert compact_update_files(spark, str(tmp_path)).isEmpty()
+
+
 def test_a_compaction_that_would_lose_rows_keeps_the_old_files(spark, updates, monkeypatch):
     old = data_files(updates.path)
     monkeypatch.setattr(compaction, "_arranged", lambda rows, rows_per_file: rows.distinct())

@@ -24,7 +24,7 @@ def test_job_matches_its_sql(job, result, data_dir):
     assert_same_rows(result, expected(data_dir, job))
 
 
-@pytest.mark.parametrize("job", sorted(JOBS.keys() - EXACT_JOBS))
+@pytest.mark.parametrize("job", sorted(JOBS.keys() - EXACT_JOBS - {"compact_update_files"}))
 @pytest.mark.parametrize("data", ["empty"])
 def test_estimates_and_models_give_no_rows_without_input(result):
     assert result.num_rows == 0
