@@ -41,12 +41,12 @@ def unused_name(rows: DataFrame, stem: str) -> str:
 def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
     """Join ``findings``, one row per ``key``, to ``docs`` as one struct column, and give that column's name.
 
-    The struct is null for a text without findings. ``findings`` should be a settled table:
-    adaptive execution can then split a large group of copies over many tasks.
+    The struct is null for a text without findings. Findings grow with the corpus, so they are never broadcast.
+    They should be a settled table: adaptive execution can then split a large group of copies over many tasks.
     """
     key, found = unused_name(docs, "key"), unused_name(docs, "found")
     packed = findings.select(F.col("key").alias(key), F.struct(*findings.drop("key").columns).alias(found))
-    return docs.withColumn(key, text_key()).join(packed, key, "left").drop(key), found
+    return docs.withColumn(key, text_key()).join(packed.hint("merge"), key, "left").drop(key), found
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
