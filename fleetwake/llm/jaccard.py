@@ -13,15 +13,15 @@ Every pair is met in exactly one region. Pairs never leave a task: it returns co
 from __future__ import annotations
 
 from fractions import Fraction
+from math import isqrt
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwake.llm.components import connected_components
 from fleetwake.llm.rare_shingles import frequency_ranks, marks, marks_needed, smallest_partner
 from fleetwake.llm.shingles import SLACK, ShingleSpace
-from fleetwake.llm.steps import settle
+from fleetwake.llm.steps import piecewise_udf, settle
 from fleetwake.llm.texts import WORD, keyed_texts, text_key, text_of, unused_name, with_findings
 from fleetwake.operators.frames import sum_or_zero, union_all
 from fleetwake.session import shuffle_partitions
@@ -31,19 +31,17 @@ _PIVOTS_PER_NODE = 3
 _FARTHEST_PIVOT = 0.5
 # In a tile, the rows of the comparison matrix make a set take as much room as this many further shingles.
 _SHINGLES_PER_SET = 1000
+_SMALLEST_TILE = 150_000
 
 
 def _nodes(docs: DataFrame, space: ShingleSpace, cell_bits: int) -> DataFrame:
-    """Each distinct text's ``node`` number, ``key``, ``size`` and ``marks``, its ``copies`` and their ``first_id``."""
+    """Each distinct text's ``node`` number and ``key``, its ``copies`` and their ``first_id``, and its marks."""
     ranks = docs.sparkSession.sparkContext.broadcast(frequency_ranks(keyed_texts(docs), space, cell_bits))
-
-    @F.arrow_udf("size bigint, marks array<bigint>")
-    def marked(texts: pa.Array) -> pa.Array:
-        return marks(texts, space, ranks.value)
-
+    layout = "size bigint, marks array<bigint>, commonness double"
+    marked = piecewise_udf(lambda texts: marks(texts, space, ranks.value), layout)
     rows = docs.select("doc_id", text_key().alias("key"), marked(text_of()).alias("set"))
-    totals = ["min(doc_id) first_id", "count(*) copies", "first(set.size) size", "first(set.marks) marks"]
-    return settle(rows.groupBy("key").agg(*map(F.expr, totals)).withColumn("node", F.monotonically_increasing_id()))
+    nodes = rows.groupBy("key").agg(*map(F.expr, ["min(doc_id) first_id", "count(*) copies", "first(set) set"]))
+    return settle(nodes.select("*", "set.*", F.monotonically_increasing_id().alias("node")).drop("set"))
 
 
 def _in_company(nodes: DataFrame, docs: DataFrame, space: ShingleSpace) -> DataFrame:
@@ -52,7 +50,7 @@ def _in_company(nodes: DataFrame, docs: DataFrame, space: ShingleSpace) -> DataF
     shared = settle(postings.groupBy("mark").count().where("count > 1").select("mark"))
     kept = postings.join(shared, "mark", "left_semi").groupBy("node").agg(F.collect_list("mark").alias("marks"))
     enough = F.size("marks") >= marks_needed(F.col("size"), space)
-    hopeful = settle(nodes.select("node", "key", "size", "copies").join(kept, "node").where(enough))
+    hopeful = settle(nodes.drop("first_id", "marks").join(kept, "node").where(enough))
     points = settle(hopeful.join(keyed_texts(docs).dropDuplicates(["key"]), "key").drop("key"))
     release(shared, hopeful)
     return points
@@ -60,25 +58,22 @@ def _in_company(nodes: DataFrame, docs: DataFrame, space: ShingleSpace) -> DataF
 
 def _measured(pairs: DataFrame, points: DataFrame, space: ShingleSpace) -> DataFrame:
     """Add the ``distance`` between each row's ``node`` and ``pivot``."""
-
-    @F.arrow_udf("double")
-    def distance(texts: pa.Array, others: pa.Array) -> pa.Array:
-        return space.distances(texts, others)
-
     texts = points.select("node", "text")
     both = pairs.join(texts, "node").join(texts.toDF("pivot", "pivot_text"), "pivot")
     # Marked as not deterministic, the distance is not computed once more for a filter on it.
-    return both.select(*pairs.columns, distance.asNondeterministic()("text", "pivot_text").alias("distance"))
+    distance = piecewise_udf(space.distances, "double").asNondeterministic()
+    return both.select(*pairs.columns, distance("text", "pivot_text").alias("distance"))
 
 
 def _members(points: DataFrame, space: ShingleSpace) -> DataFrame:
     """Each point with its nearest ``pivot`` and the ``distance`` to it. A point far from all is its own pivot.
 
-    The first holder of a mark, among the sets of about one size, is a pivot for the others. A point looks at the
-    pivots of its most crowded marks, so that a large group of near copies gathers in few regions.
+    The most common holder of a mark, among the sets of about one size, is a pivot for the others. A point looks at
+    the pivots of its most crowded marks, so a large group of near copies gathers around its centre, mostly as core.
     """
-    postings = points.selectExpr("node", "floor(log(1.5, size)) AS scale", "explode(marks) AS mark")
-    leaders = settle(postings.groupBy("mark", "scale").agg(F.count("*").alias("crowd"), F.min("node").alias("pivot")))
+    postings = points.selectExpr("node", "commonness", "floor(log(1.5, size)) AS scale", "explode(marks) AS mark")
+    leading = ["count(*) AS crowd", "max_by(node, (commonness, -node)) AS pivot"]
+    leaders = settle(postings.groupBy("mark", "scale").agg(*map(F.expr, leading)))
     offers = postings.join(leaders, ["mark", "scale"]).groupBy("node")
     offers = offers.agg(F.expr("sort_array(collect_set(struct(crowd, -pivot AS order, pivot)), false) AS offers"))
     crowded = "array_distinct(filter(offers, offer -> 2 * offer.crowd > offers[0].crowd).pivot)"
@@ -93,14 +88,20 @@ def _members(points: DataFrame, space: ShingleSpace) -> DataFrame:
 
 
 def _visitors(members: DataFrame, regions: DataFrame, points: DataFrame, space: ShingleSpace) -> DataFrame:
-    """The members that lie in the window of a region with a lower ``pivot`` than their own, once for each."""
-    postings = members.selectExpr("node", "size", "copies", "pivot AS home", "explode(marks) AS mark")
-    index = postings.groupBy("mark", F.col("home").alias("pivot"))
+    """The members that lie in the window of an earlier region than their own, once for each, with its ``pivot``.
+
+    Regions are in the order of their ``first`` nodes. That of a large one tends to be low, so its members stay home.
+    """
+    # Each join on the pivot is followed by a shuffle, without which a large region could not be split in it.
+    ordered = members.join(regions.select("pivot", "first"), "pivot").hint("rebalance")
+    postings = ordered.withColumn("mark", F.explode("marks"))
+    index = postings.groupBy("mark", "pivot", "first")
     index = index.agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
     size = F.col("size")
     not_too_large = smallest_partner(size, space) <= F.col("largest")
     sizes_fit = not_too_large & (smallest_partner(F.col("smallest"), space) <= size)
-    contacts = postings.join(index, "mark").where((F.col("pivot") < F.col("home")) & sizes_fit)
+    contacts = postings.selectExpr("node", "size", "copies", "mark", "first AS home").join(index, "mark")
+    contacts = contacts.where((F.col("first") < F.col("home")) & sizes_fit)
     contacts = contacts.groupBy("node", "size", "copies", "pivot").count()
     neighbours = contacts.where(F.col("count") >= marks_needed(size, space)).drop("count")
     reach = space.radius + SLACK
@@ -110,10 +111,15 @@ def _visitors(members: DataFrame, regions: DataFrame, points: DataFrame, space:
 
 
 def _joined_in_tiles(entries: DataFrame, points: DataFrame, space: ShingleSpace, tile_shingles: int) -> DataFrame:
-    """Compare, per ``pivot``, the rows that are ``is_member`` with those that are not ``is_core``."""
+    """Compare, per ``pivot``, the rows that are ``is_member`` with those that are not ``is_core``.
+
+    A large region is cut into a tile for every task, and into more if these would exceed ``tile_shingles`` a side.
+    """
+    tasks = shuffle_partitions(entries.sparkSession)
 
     def blocks(side: Column) -> Column:
-        return F.ceil(sum_or_zero(F.when(side, F.col("size") + _SHINGLES_PER_SET)) / tile_shingles)
+        load = sum_or_zero(F.when(side, F.col("size") + _SHINGLES_PER_SET))
+        return F.greatest(F.ceil(load / tile_shingles), F.least(F.ceil(load / _SMALLEST_TILE), F.lit(isqrt(tasks))))
 
     high, wide = blocks(F.col("is_member")), blocks(~F.col("is_core"))
     grids = entries.groupBy("pivot").agg(high.alias("high"), wide.alias("wide"))
@@ -128,7 +134,8 @@ def _joined_in_tiles(entries: DataFrame, points: DataFrame, space: ShingleSpace,
         "NOT is_core AND tile % wide = x AS is_right",
         "is_member AND NOT is_core AS is_rim",
     )
-    tiles = tiled.repartition(shuffle_partitions(entries.sparkSession), "pivot", "tile").groupBy("pivot", "tile")
+    dealt = tiled.withColumn("task", F.expr(f"int(pmod(hash(pivot) + tile, {tasks}))")).repartitionById(tasks, "task")
+    tiles = dealt.groupBy("task", "pivot", "tile")
     linked = settle(tiles.applyInArrow(lambda tile: space.join_tile(tile), "node bigint, root bigint, links bigint"))
     release(grids)
     return linked
@@ -139,7 +146,7 @@ def _links(points: DataFrame, space: ShingleSpace, tile_shingles: int) -> DataFr
     placed = _members(points, space)
     members = placed.withColumn("is_core", F.col("distance") <= space.radius / 2 - SLACK)
     extent = ["min(distance) nearest", "max(distance) farthest", "sum(if(is_core, copies, 0)) core_copies"]
-    regions = settle(members.groupBy("pivot").agg(*map(F.expr, extent)))
+    regions = settle(members.groupBy("pivot").agg(F.min("node").alias("first"), *map(F.expr, extent)))
     visitors = _visitors(members, regions, points, space)
     entries = [members.selectExpr("*", "true is_member"), visitors.selectExpr("*", "false is_member", "false is_core")]
     compared = _joined_in_tiles(union_all(entries), points, space, tile_shingles)

@@ -61,16 +61,19 @@ def marks(texts: pa.Array, space: ShingleSpace, ranks: np.ndarray) -> pa.Array:
     """The ``size`` of each text's set and its ``marks``: its first shingles by the rank of their cell, then by hash.
 
     Any order keeps the join exact. This one keeps boilerplate out of the marks wherever a text has enough else.
+    ``commonness`` is the marks' mean rank. Among near copies it is highest for the one that has least of its own.
     """
-    sizes, chosen = [], []
+    sizes, chosen, commonness = [], [], []
     for shingles in space.sets(texts):
         size = len(shingles)
         places = ranks[_cells(shingles, len(ranks))].astype(np.uint64) << 48 | shingles >> 16
         wanted = size - math.ceil(size * space.similarity) + _EXTRA_MARKS + size // _SHINGLES_PER_EXTRA_MARK
         sizes.append(size)
-        chosen.append((np.partition(places, wanted)[:wanted] if wanted < size else places).astype(np.int64))
-    columns = [pa.array(sizes, pa.int64()), pa.array(chosen, pa.list_(pa.int64()))]
-    return pa.StructArray.from_arrays(columns, ["size", "marks"])
+        first = np.partition(places, wanted)[:wanted] if wanted < size else places
+        chosen.append(first.astype(np.int64))
+        commonness.append((first >> 48).sum() / max(len(first), 1))
+    columns = [pa.array(sizes, pa.int64()), pa.array(chosen, pa.list_(pa.int64())), pa.array(commonness, pa.float64())]
+    return pa.StructArray.from_arrays(columns, ["size", "marks", "commonness"])
 
 
 def smallest_partner(size: Column, space: ShingleSpace) -> Column:
