@@ -17,6 +17,12 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SWITCHING = Lock()
 
 
+def _return_memory() -> None:
+    """Python processes live on from step to step, and their allocators keep what has been freed unless told not to."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 @contextmanager
 def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """Spark offers this only as a setting of the session. The thread that turns it on turns it off again."""
@@ -33,6 +39,7 @@ def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared scratch folder, where they outlive any executor, and free their shuffle files."""
+    _return_memory()
     with _shuffles_freed(rows.sparkSession):
         return materialize(rows)
 
@@ -44,15 +51,11 @@ def settle_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def piecewise_udf(work: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
-    """An Arrow UDF that hands ``work`` small pieces of a batch, sized by its first column.
-
-    Workers live on from step to step, so the memory that they no longer use goes back to the system after each batch.
-    """
+    """An Arrow UDF that hands ``work`` small pieces of a batch, sized by its first column."""
 
     def run(*columns: pa.Array) -> pa.Array:
         result = pa.concat_arrays([work(*(column[piece] for column in columns)) for piece in pieces(columns[0])])
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        _return_memory()
         return result
 
     return F.arrow_udf(run, return_type)

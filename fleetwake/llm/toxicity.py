@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -176,9 +177,10 @@ def fit_toxicity(
 
     sample = examples.select(text_key().alias("key"), "toxic", packed("text").alias("features")).toArrow()
     release(labels, examples)
-    sample = sample.sort_by([("key", "ascending"), ("toxic", "ascending")])
-    features = np.frombuffer(b"".join(sample["features"].to_pylist()), np.uint8).reshape(len(sample), len(terms))
-    toxic = sample["toxic"].to_numpy()
+    order = pc.sort_indices(sample, [("key", "ascending"), ("toxic", "ascending")]).to_numpy()
+    features, toxic = np.empty((len(order), len(terms)), dtype=np.uint8), sample["toxic"].to_numpy()[order]
+    for row, packed_row in zip(np.argsort(order), sample["features"]):
+        features[row] = np.frombuffer(packed_row.as_py(), np.uint8)
     shares = np.array([totals[kind] / sizes[kind] for kind in toxic]) / max(sum(totals.values()), 1)
     return _descend(terms, features, toxic, shares, rank, steps)
 
