@@ -84,10 +84,23 @@ def _undeclared_entries(kind: StructType, keys: tuple[str, ...] = ()) -> Iterato
             yield from _undeclared_entries(field.dataType, (*keys, field.name))
 
 
+def _declared_quotes(kind: StructType, prefix: str = "") -> Iterator[str]:
+    for field in kind:
+        yield f"if({prefix}`{field.name}` IS NULL, 0, {4 if isinstance(field.dataType, StringType) else 2})"
+        if isinstance(field.dataType, StructType):
+            yield from _declared_quotes(field.dataType, f"{prefix}`{field.name}`.")
+
+
 def undeclared_members(schema: StructType) -> Column:
-    """The members of ``document`` that ``schema`` lacks, as a JSON object keyed by their JSON Pointers, or null."""
+    """After :func:`with_fields`, the members that ``schema`` lacks, as a JSON object keyed by JSON Pointers, or null.
+
+    Most lines have no quotation marks beyond those of their declared fields, and need not be taken apart again.
+    """
+    quotes = """octet_length(line) - octet_length(replace(line, '"'))"""
+    may_have_more = F.expr(f"{quotes} > {' + '.join(_declared_quotes(schema))}")
     members = F.expr(f"array(concat({', '.join(_undeclared_entries(schema))}))")
-    return F.transform(members, lambda found: F.when(F.size(found) > 0, F.to_json(F.map_from_entries(found))))[0]
+    as_json = F.transform(members, lambda found: F.when(F.size(found) > 0, F.to_json(F.map_from_entries(found))))
+    return F.when(may_have_more, as_json[0])
 
 
 def is_object(value: Column) -> Column:
