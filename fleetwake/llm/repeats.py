@@ -1,11 +1,13 @@
 """Finding and removing repeated passages by seed and extend.
 
-Every window of ``min_words`` words picks an *anchor*: its seed, a shorter run of words, with the least
-hash. Equal windows pick equal anchors, and neighbouring windows mostly share one, so few are shuffled.
-The first occurrence of a seed is its *leader*. Every other occurrence is joined to the leader alone, which
-keeps a passage in a million documents at a million matches, and each match is extended both ways on the
-words themselves. A window that differs from the leader's may still equal that of another occurrence;
-these few are compared with each other through 128-bit fingerprints, so no repeat is missed.
+Every window of ``min_words`` words picks an *anchor*: its seed, a shorter run of words, with the least hash.
+Equal windows pick equal anchors, and neighbouring windows mostly share one, so few are shuffled. An anchor that
+*echoes* an earlier one of its own text, as in a loop, is extended on the spot and not shuffled at all.
+
+Of the others, the first occurrence of a seed is its *leader*. Every further one is joined to the leader alone,
+which keeps a passage in a million documents at a million matches, and each match is extended both ways on the
+words themselves. A window that differs from the leader's may still equal that of another occurrence; these
+are compared with each other through 128-bit fingerprints, so no repeat is missed.
 """
 
 from __future__ import annotations
@@ -39,19 +41,55 @@ def _least_of_next(values: np.ndarray, count: int) -> np.ndarray:
     return (least & 0xFFFFFFFF).astype(np.int64)
 
 
+def _echoes(hashes: np.ndarray, anchors: dict[str, np.ndarray], base: np.ndarray, min_words: int) -> np.ndarray:
+    """For each anchor, how many words back its text has the same seed amid all the same windows; else 0."""
+    order, back = np.lexsort((anchors["seed"], base)), np.zeros_like(base)
+    is_same = (np.diff(anchors["seed"][order]) == 0) & (np.diff(base[order]) == 0)
+    back[order[1:][is_same]] = np.diff(anchors["at"][order])[is_same]
+    back[anchors["first"] - back < base] = 0
+    extending = np.flatnonzero(back)
+    word = anchors["first"][extending]
+    while len(extending):
+        agrees = hashes[word] == hashes[word - back[extending]]
+        back[extending[~agrees]] = 0
+        goes_on = agrees & (word + 1 < anchors["last"][extending] + min_words)
+        extending, word = extending[goes_on], word[goes_on] + 1
+    return back
+
+
+def _anchors(words: Words, min_words: int, seed_words: int) -> Iterator[dict[str, np.ndarray]]:
+    """The anchors that are no echo, then the runs of windows that echoes show to be repeats."""
+    hashes, owners = words.hashes(), words.owners()
+    seeds = window_hashes(hashes, range(seed_words))
+    windows = np.flatnonzero(np.arange(len(owners)) + min_words <= words.bounds[1:][owners])
+    picked = _least_of_next(seeds, min_words - seed_words + 1)[windows]
+    runs = run_starts(picked)
+    at, first, last = picked[runs], windows[runs], windows[runs] + np.diff(runs, append=len(picked)) - 1
+    anchors = {"seed": seeds[at].view(np.int64), "at": at, "first": first, "last": last}
+    back = _echoes(hashes, anchors, words.bounds[owners[at]], min_words)
+    yield {name: values[back == 0] for name, values in anchors.items()}
+
+    depth = np.zeros(len(hashes) + 1, dtype=np.int64)
+    for edge, step in ((first, 1), (first - back, 1), (last + 1, -1), (last + 1 - back, -1)):
+        np.add.at(depth, edge[back > 0], step)
+    repeated = np.flatnonzero(np.cumsum(depth))
+    runs = run_starts(repeated + owners[repeated] - np.arange(len(repeated)))
+    yield {"first": repeated[runs], "last": repeated[runs] + np.diff(runs, append=len(repeated)) - 1}
+
+
 def _winnowed(batches: Iterator[pa.RecordBatch], min_words: int, seed_words: int) -> Iterator[pa.RecordBatch]:
-    """Each anchor's ``seed``, the word it is ``at``, and the ``first`` and ``last`` window that pick it."""
+    """Each anchor's ``seed``, the word it is ``at``, and the ``first`` and ``last`` window that pick it.
+
+    A row without a seed stands for windows that are repeated within their own text.
+    """
     for batch in batches:
         for piece in pieces(batch["text"]):
             words = Words(batch["text"][piece])
-            seeds, owners = window_hashes(words.hashes(), range(seed_words)), words.owners()
-            windows = np.flatnonzero(np.arange(len(owners)) + min_words <= words.bounds[1:][owners])
-            picked = _least_of_next(seeds, min_words - seed_words + 1)[windows]
-            runs = run_starts(picked)
-            at, first = picked[runs], windows[runs]
-            last, base = first + np.diff(runs, append=len(picked)) - 1, words.bounds[owners[at]]
-            anchors = {"seed": seeds[at].view(np.int64), "at": at - base, "first": first - base, "last": last - base}
-            yield pa.record_batch({"key": batch["key"][piece].take(owners[at]), **anchors})
+            for found in _anchors(words, min_words, seed_words):
+                owners = np.searchsorted(words.bounds, found["first"], side="right") - 1
+                columns = dict.fromkeys(("seed", "at"), pa.nulls(len(owners), pa.int64())) | found
+                columns |= {name: found[name] - words.bounds[owners] for name in found.keys() - {"seed"}}
+                yield pa.record_batch({"key": batch["key"][piece].take(owners), **columns})
 
 
 def _chains(anchors: DataFrame, min_words: int) -> DataFrame:
@@ -133,10 +171,12 @@ def _maximal(spans: DataFrame) -> DataFrame:
 def _repeated_spans(texts: DataFrame, min_words: int, seed_words: int) -> DataFrame:
     winnow = partial(_winnowed, min_words=min_words, seed_words=seed_words)
     anchors = settle(texts.mapInArrow(winnow, "key binary, seed bigint, at bigint, first bigint, last bigint"))
-    chains = _chains(anchors, min_words)
-    # Copies have one key, so they are not joined to each other. They show as a first window that occurs twice.
-    extent = [F.lit(0).alias("start"), (F.max("last") + min_words).alias("end")]
-    copied = settle(anchors.groupBy("key").agg(*extent, F.expr("count_if(first = 0) AS copies")).where("copies > 1"))
+    chains = _chains(anchors.dropna(subset="seed"), min_words)
+    # Copies have one key, so they are not joined to each other. They show as a first anchor that occurs twice.
+    copies = F.expr("count_if(first = 0 AND seed IS NOT NULL) AS copies")
+    copied = anchors.groupBy("key").agg(F.min("first").alias("first"), F.max("last").alias("last"), copies)
+    known = union_all([copied.where("copies > 1"), anchors.where("seed IS NULL")])
+    known = settle(known.selectExpr("key", "first AS start", f"last + {min_words} AS end"))
     release(anchors)
 
     excerpts = settle(_excerpts(texts, chains))
@@ -148,9 +188,9 @@ def _repeated_spans(texts: DataFrame, min_words: int, seed_words: int) -> DataFr
     release(chains, excerpts)
 
     recurring = settle(extended.dropna().groupBy("fingerprint").count().where("count > 1"))
-    spans = [copied, extended.where("fingerprint IS NULL"), extended.join(recurring, "fingerprint", "left_semi")]
+    spans = [known, extended.where("fingerprint IS NULL"), extended.join(recurring, "fingerprint", "left_semi")]
     repeats = settle(_maximal(union_all(spans)))
-    release(copied, extended, recurring)
+    release(known, extended, recurring)
     return repeats
 
 
