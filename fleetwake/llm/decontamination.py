@@ -3,10 +3,15 @@
 A *spaced seed* hashes the words under the ones of a mask and ignores those under its zeros. The masks
 are chosen so that, wherever the replaced words lie in a window, some seed inside it avoids them all.
 Seeds of documents are joined with those of the benchmark, and the words around each hit are compared.
+
+A seed that many items hold, such as one in the wording of a task, is *crowded*: its hits would pair every document
+that has it with every such item. Around it both sides are hashed under *full* masks instead, which read all the words
+that an overlap needs. Their hits need no comparison, so the items can be summed up before the join.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -19,8 +24,8 @@ from pyspark.sql import functions as F
 from fleetwake.llm.hashing import Words, pieces, run_starts, window_hashes
 from fleetwake.llm.steps import settle, settle_counted
 from fleetwake.llm.texts import keyed_texts, text_key, text_of, with_findings
-from fleetwake.operators.frames import with_column_once
-from fleetwake.session import broadcast_bytes
+from fleetwake.operators.frames import union_all, with_column_once
+from fleetwake.session import broadcast_bytes, shuffle_partitions
 from fleetwake.sources.scratch import release
 
 # Seeds that start within this many words of a text travel with one copy of the words around them.
@@ -33,12 +38,14 @@ _STRETCH = "key binary, start bigint, words array<bigint>, seeds array<struct<se
 class SpacedSeeds:
     """What counts as an overlap, ``window`` aligned words of which at most ``substitutions`` differ, and its masks.
 
-    Masks that could miss such an overlap are refused.
+    Masks that could miss such an overlap are refused. A seed with more than ``crowd`` places in the benchmark is
+    crowded, which changes how its overlaps are found and never which.
     """
 
     window: int = 13
     substitutions: int = 3
     masks: tuple[str, ...] = ("1110111", "10110111", "11101101", "1101000111", "1110001011")
+    crowd: int = 64
 
     def __post_init__(self) -> None:
         if not all(mask.startswith("1") for mask in self.masks):
@@ -52,6 +59,10 @@ class SpacedSeeds:
         """For each mask, the positions that it reads."""
         return [[offset for offset, digit in enumerate(mask) if digit == "1"] for mask in self.masks]
 
+    def full_offsets(self) -> list[list[int]]:
+        """Every way in which the fewest equal words of an overlap can lie, counted from the first of them."""
+        return [[0, *rest] for rest in combinations(range(1, self.window), self.window - self.substitutions - 1)]
+
     def seeds(self, words: Words, hashes: np.ndarray, wanted: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """The seeds that lie within one text and pass the bit filter ``wanted``, and their places, ascending."""
         found, places = [], []
@@ -121,30 +132,75 @@ def _verified(aligned: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     return with_column_once(compared, "covered", covered).where("size(covered) > 0")
 
 
+def _compared(texts: DataFrame, items: DataFrame, tested: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The ``covered`` words of each ``stretch`` of ``texts`` with an ``item_id``, around the ``tested`` seeds."""
+    hits = texts.select("stretch", F.inline("seeds")).join(tested, "seed")
+    diagonals = hits.selectExpr("stretch", "item_stretch", "item_at - at AS shift").distinct()
+    item_words = items.selectExpr("stretch AS item_stretch", "item_id", "words AS item_words")
+    aligned = diagonals.join(texts.drop("seeds"), "stretch").join(item_words, "item_stretch")
+    return _verified(aligned, seeds).select("stretch", "item_id", "covered")
+
+
+def _windows_around(stretches: DataFrame, crowded: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Each ``window`` of words, from the ``first`` on, that can hold one of the ``crowded`` seeds."""
+    slack = seeds.window - 1 - min(offsets[-1] for offsets in seeds.offsets())
+    places = stretches.select("stretch", F.inline("seeds")).join(crowded, "seed", "left_semi")
+    firsts = places.selectExpr("stretch", f"explode(sequence(int(greatest(at - {slack}, 0)), int(at))) AS first")
+    placed = firsts.distinct().join(stretches.drop("seeds"), "stretch")
+    return placed.withColumn("window", F.slice("words", F.col("first") + 1, seeds.window)).drop("words")
+
+
+def _under_full_masks(windows: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Each ``window`` once per full mask that fits it, with that mask's ``last`` position and its ``seed``."""
+    masks = F.from_json(F.lit(json.dumps(seeds.full_offsets())), "array<array<int>>")
+    # The rows multiply here, so the tasks must not be merged by their bytes.
+    spread = windows.repartition(shuffle_partitions(windows.sparkSession), F.xxhash64("window"))
+    masked = spread.withColumn("mask", F.explode(masks)).withColumn("last", F.array_max("mask"))
+    read = masked.where("last < size(window)").withColumn("read", F.expr("transform(mask, i -> window[i])"))
+    return read.select(*windows.columns, "last", F.struct(F.xxhash64("mask", "read"), F.hash("read")).alias("seed"))
+
+
+def _in_crowds(texts: DataFrame, items: DataFrame, crowded: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """What :func:`_compared` would find around the ``crowded`` seeds, by joins that are all many to one."""
+    smallest = F.min("item_id").alias("item_id")
+    item_windows = _windows_around(items, crowded, seeds).groupBy("window").agg(smallest)
+    tested = _under_full_masks(item_windows, seeds).groupBy("seed").agg(smallest)
+    windows = _windows_around(texts, crowded, seeds)
+    hits = _under_full_masks(windows.select("window").distinct(), seeds).join(tested, "seed")
+    matched = settle(hits.groupBy("window").agg(smallest, F.max("last").alias("last")))
+    covered = F.expr("sequence(first, first + last) AS covered")
+    found = settle(windows.join(matched, "window").select("stretch", "item_id", covered))
+    release(matched)
+    return found
+
+
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """For each contaminated text its ``key``, the smallest ``item_id`` it overlaps with, and the ``words`` that do."""
     texts = benchmark.groupBy(text_key().alias("key"), text_of().alias("text")).agg(F.min("item_id").alias("item_id"))
     parts = texts.select("key", "text").mapInArrow(lambda batches: seeds.stretches(batches, None), _STRETCH)
-    items = _by_content(parts).join(texts.drop("text"), "key").groupBy(F.col("stretch").alias("item_stretch"))
-    items = settle(items.agg(*map(F.expr, ["min(item_id) item_id", "first(words) item_words", "first(seeds) seeds"])))
-    tested, count = settle_counted(items.select("item_stretch", F.inline("seeds").alias("seed", "item_at")))
+    items = _by_content(parts).join(texts.drop("text"), "key").groupBy("stretch")
+    items = settle(items.agg(*map(F.expr, ["min(item_id) item_id", "first(words) words", "first(seeds) seeds"])))
+    tested, count = settle_counted(items.select("stretch", F.inline("seeds")).toDF("item_stretch", "seed", "item_at"))
+    crowded, any_crowded = settle_counted(tested.groupBy("seed").count().where(F.col("count") > seeds.crowd))
     wanted = docs.sparkSession.sparkContext.broadcast(_bit_filter(tested, count))
 
     suspect = keyed_texts(docs).mapInArrow(lambda batches: seeds.stretches(batches, wanted.value), _STRETCH)
     suspect = settle(_by_content(suspect))
     distinct = settle(suspect.select("stretch", "words", "seeds").dropDuplicates(["stretch"]))
-    hits = distinct.select("stretch", F.inline("seeds")).join(tested, "seed")
-    diagonals = hits.selectExpr("stretch", "item_stretch", "item_at - at AS shift").distinct()
-    aligned = diagonals.join(distinct.drop("seeds"), "stretch").join(items.drop("seeds"), "item_stretch")
+    if any_crowded:
+        quiet = tested.join(crowded, "seed", "left_anti")
+        found = [_compared(distinct, items, quiet, seeds), _in_crowds(distinct, items, crowded, seeds)]
+    else:
+        found = [_compared(distinct, items, tested, seeds)]
 
     def gathered(rows: DataFrame, group: str, word: str) -> DataFrame:
         return rows.groupBy(group).agg(F.min("item_id").alias("item_id"), F.expr(f"collect_set({word}) AS words"))
 
-    covered = _verified(aligned, seeds).selectExpr("stretch", "item_id", "explode(covered) AS word")
+    covered = union_all(found).selectExpr("stretch", "item_id", "explode(covered) AS word")
     confirmed = settle(gathered(covered, "stretch", "word"))
     located = suspect.select("key", "start", "stretch").join(confirmed, "stretch")
     overlaps = settle(gathered(located.withColumn("word", F.explode("words")), "key", "int(start + word)"))
-    release(items, tested, suspect, distinct, confirmed)
+    release(items, tested, crowded, suspect, distinct, *found, confirmed)
     return overlaps
 
 

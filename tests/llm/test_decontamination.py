@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from fleetwake.llm import decontamination
 from fleetwake.llm.decontamination import SpacedSeeds, drop_contaminated, with_contamination
 from fleetwake.operators.frames import local_rows
 from tests.llm.corpus import Prose, documents, results, with_odd_rows
@@ -30,8 +31,18 @@ def _overlap(text: str | None, item: str | None) -> set[int]:
     return {place for first, last in spans if last - first < 13 for place in range(first, last + 1)}
 
 
-@pytest.mark.parametrize("session", ["spark", "strained_spark"])
-def test_every_overlap_is_found_and_nothing_else(request, session):
+def _assert_marked_as_by_brute_force(spark, texts: list[str], items: list[tuple], seeds: SpacedSeeds) -> None:
+    rows = with_odd_rows(texts)
+    marked = with_contamination(documents(spark, rows, "contaminated"), local_rows(spark, items, ITEM), seeds)
+    for row in results(marked, rows):
+        overlaps = [(item_id, words) for item_id, item in items if (words := _overlap(row["text"], item))]
+        assert row["contaminated"] == bool(overlaps)
+        assert row["overlap_words"] == sorted(set().union(*(words for _, words in overlaps)))
+        assert row["benchmark_item"] == min({item_id for item_id, _ in overlaps} - {None}, default=None)
+
+
+@pytest.mark.parametrize(("session", "crowd"), [("spark", 64), ("strained_spark", 64), ("strained_spark", 0)])
+def test_every_overlap_is_found_and_nothing_else(request, session, crowd):
     spark, prose = request.getfixturevalue(session), Prose(1)
     long, short = prose.words(200), prose.words(13)
     items = [(5, " ".join(long)), (3, " ".join(long[50:90])), (8, " ".join(short)), (7, " ".join(short))]
@@ -46,13 +57,24 @@ def test_every_overlap_is_found_and_nothing_else(request, session):
         texts.append(f"{prose.text(lead)} {replaced(long, prose.sample(range(200), 70))} {prose.text(9)}")
     texts += [text for _, text in items if text] + ["!! ".join(long[:15]).upper(), "«ÇA» va — " * 6]
     texts += [f"{prose.text(100_000)} {' '.join(long[-12:])}", " ".join(short[:7]), " ".join(short[7:])]
-    rows = with_odd_rows(texts)
-    marked = with_contamination(documents(spark, rows, "contaminated"), local_rows(spark, items, ITEM))
-    for row in results(marked, rows):
-        overlaps = [(item_id, words) for item_id, item in items if (words := _overlap(row["text"], item))]
-        assert row["contaminated"] == bool(overlaps)
-        assert row["overlap_words"] == sorted(set().union(*(words for _, words in overlaps)))
-        assert row["benchmark_item"] == min({item_id for item_id, _ in overlaps} - {None}, default=None)
+    _assert_marked_as_by_brute_force(spark, texts, items, SpacedSeeds(crowd=crowd))
+
+
+def test_a_wording_that_all_items_share_does_not_pair_them_with_all_texts(spark, monkeypatch):
+    prose, wording = Prose(2), "which of these is the best answer to"
+    items = [(number, f"{prose.text(5)} {wording} {prose.text(5)}") for number in range(100)]
+    texts = [f"{prose.text(9)} {wording} {prose.text(9)}" for _ in range(100)]
+    texts += [f"{prose.text(9)} {wording} {prose.text(3)} {' '.join(item.split()[-2:])}" for _, item in items[:5]]
+    texts += [f"{' '.join(item.split()[:2])} {prose.text(3)} {wording}" for _, item in items[5:10]] + [items[10][1]]
+    comparisons, verified = [], decontamination._verified
+
+    def counted(aligned, seeds):
+        comparisons.append(aligned.count())
+        return verified(aligned, seeds)
+
+    monkeypatch.setattr(decontamination, "_verified", counted)
+    _assert_marked_as_by_brute_force(spark, texts, items, SpacedSeeds())
+    assert 0 < sum(comparisons) < len(texts)
 
 
 def test_only_contaminated_rows_go_also_in_a_script_without_spaces(spark):
