@@ -24,14 +24,37 @@ _WORD_START = r"(?<![\p{L}\p{N}_])"
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
 _EMAIL = rf"[\p{{L}}\p{{N}}_]{_MAILBOX}{{0,63}}+@[\p{{L}}\p{{N}}-]++(?:\.[\p{{L}}\p{{N}}-]++){{1,8}}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_GROUP = r"(?::\p{XDigit}{1,4})"
 _NUMBERS = {
+    "ipv6": rf"[23]\p{{XDigit}}{{3}}(?:{_GROUP}{{7}}|{_GROUP}{{1,5}}:{_GROUP}{{1,5}})",
     "ip": rf"(?:{_OCTET}\.){{3}}{_OCTET}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "card": r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){7,12}",
 }
 _COUNTRY_CODE = r"^(?:\+(?:\d{1,3}(?=\D)|[17]|\d\d))?"
-_STRUCTURED = rf"{_EMAIL}|(?=[\d+(])(?<!\d\.)(?:{'|'.join(_NUMBERS.values())})(?![\p{{L}}\p{{N}}_]|\.\d)"
+# The lengths of international bank account numbers, each with the European countries that use it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE|RS",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC",
+    28: "CY|HU|PL",
+    29: "UA",
+    31: "MT",
+}
+_IBAN = "|".join(rf"(?:{codes})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items())
+_CODE = rf"(?=[\d+(])(?<!\d\.)(?:{'|'.join(_NUMBERS.values())})|(?=[A-Z]{{2}}\d)(?:{_IBAN})"
+_STRUCTURED = rf"{_EMAIL}|(?:{_CODE})(?![\p{{L}}\p{{N}}_]|\.\d)"
+# For the kinds that can be written in several ways, the parts of a mention that are replaced. The rest is its format.
+_SYMBOLS = {"phone": r"\d", "card": r"\d", "ssn": r"\d", "iban": r"\p{Alnum}", "ipv6": r"(?!0)\p{XDigit}+"}
 
 _NAME_END = rf"(?![\p{{L}}\p{{N}}_]|{_MAILBOX}{{0,63}}+@)"
 _NAME_WORD = r"(?:\p{Lu}')?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++){0,3}+" + _NAME_END
@@ -53,12 +76,20 @@ def _entity(surface: Column, kind: Column, value: Column, gender: Column) -> Col
     return F.struct(surface.alias("surface"), kind.alias("kind"), value.alias("value"), gender.alias("gender"))
 
 
+def _all_groups(address: Column) -> Column:
+    """An IPv6 address with all its eight groups, in lower case and without leading zeros."""
+    zeros = F.repeat(F.lit("0:"), 8 - F.regexp_count(address, F.lit("[^:]+")))
+    spelled_out = F.replace(F.lower(address), F.lit("::"), F.concat(F.lit(":"), zeros))
+    return F.regexp_replace(spelled_out, r":0+(?=[^:])", ":")
+
+
 def _entities(mention: Column) -> Column:
     """The entities of a mention: the ``surface`` to replace, its ``kind`` and ``value``, and a given name's gender."""
-    numbers = [F.when(mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in _NUMBERS.items()]
-    kind = F.coalesce(F.when(mention.contains("@"), "email"), *numbers)
+    codes = [F.when(mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in {**_NUMBERS, "iban": _IBAN}.items()]
+    kind = F.coalesce(F.when(mention.contains("@"), "email"), *codes)
     digits = F.regexp_replace(F.regexp_replace(mention, _COUNTRY_CODE, ""), r"\D", "")
-    value = F.when(kind.isin("email", "ip"), F.lower(mention)).otherwise(digits)
+    value = F.when(kind.isin("email", "ip", "iban"), F.replace(F.lower(mention), F.lit(" ")))
+    value = value.when(kind == "ipv6", _all_groups(mention)).otherwise(digits)
 
     words = F.split(F.regexp_replace(mention, f"^(?:{_TITLED})+", ""), " ")
     addressed_as = lookup(GENDER_OF_TITLE, F.regexp_extract(mention, r"^[^. ]+", 0))
@@ -72,12 +103,13 @@ def _entities(mention: Column) -> Column:
 
 
 def _in_format(surface: Column, kind: Column, surrogate: Column) -> Column:
-    """The surrogate with the mention's country code and separators, or in its capitals."""
-    separators = F.split(F.regexp_replace(surface, _COUNTRY_CODE, ""), r"\d")
-    digits = F.zip_with(separators, F.split(surrogate, ""), lambda before, digit: F.concat_ws("", before, digit))
-    number = F.concat(F.regexp_extract(surface, _COUNTRY_CODE, 0), F.array_join(digits, ""))
-    cased = F.when(surface == F.upper(surface), F.upper(surrogate)).otherwise(surrogate)
-    return F.when(kind.isin("phone", "card", "ssn"), number).otherwise(cased)
+    """The surrogate with the mention's country code, separators and capitals."""
+    in_capitals = (surface == F.upper(surface)) & (surface != F.lower(surface))
+    cased, symbol = F.when(in_capitals, F.upper(surrogate)).otherwise(surrogate), lookup(_SYMBOLS, kind)
+    separators = F.split(F.regexp_replace(surface, _COUNTRY_CODE, ""), symbol)
+    parts = F.zip_with(separators, F.regexp_extract_all(cased, symbol, 0), lambda gap, new: F.concat_ws("", gap, new))
+    code = F.concat(F.regexp_extract(surface, _COUNTRY_CODE, 0), F.array_join(parts, ""))
+    return F.when(kind.isin(*_SYMBOLS), code).otherwise(cased)
 
 
 def _shelf(surface: Column) -> Column:
@@ -107,10 +139,11 @@ def replace_personal_data(
 
     If there is a column ``length_in``, it is set to the new length of each rewritten text.
 
-    Found are e-mail addresses, phone, payment card and social security numbers, IPv4 addresses, and names that
-    begin with a title or a common given name. A word of such a name is replaced throughout that text, also where it
-    stands alone. Surrogates keep the kind, format, script and gender of what they replace. Equal entities get equal
-    surrogates and different ones different surrogates, across all texts; these depend on ``secret``.
+    Found are e-mail addresses, phone, payment card and social security numbers, European IBANs, IPv4 and public IPv6
+    addresses, and names that begin with a title or a common given name. A word of such a name is replaced throughout
+    that text, also where it stands alone. Surrogates keep the kind, format, script and gender of what they replace.
+    Equal entities get equal surrogates and different ones different surrogates, across all texts; these depend on
+    ``secret``.
 
     A text without personal data, null and empty ones included, stays as it is. Repeated rows are rewritten alike.
     A key derived from ``secret`` is part of the query plans, and original values pass through the scratch folder,

@@ -45,6 +45,12 @@ def _luhn_sum(number: Column) -> Column:
     return F.aggregate(weighted, F.lit(0), lambda total, digit: total + digit.cast("int"))
 
 
+def _modulo_97(symbols: Column) -> Column:
+    """The remainder that checks an IBAN, in which the letters stand for the numbers from 10 to 35."""
+    numbers = F.transform(F.split(symbols, ""), lambda symbol: F.conv(symbol, 36, 10).cast("int"))
+    return F.aggregate(numbers, F.lit(0), lambda rest, new: (rest * F.when(new < 10, 10).otherwise(100) + new) % 97)
+
+
 @dataclass(frozen=True)
 class _Draw:
     """One attempt at a surrogate for each entity, under a secret key."""
@@ -93,6 +99,22 @@ class _Draw:
         check_digit = F.pmod(_luhn_sum(value) - _luhn_sum(F.concat(body, F.lit("0"))), F.lit(10))
         return F.concat(body, check_digit.cast("string"))
 
+    def _account(self, value: Column) -> Column:
+        """The country of an IBAN stays, and its check digits are right."""
+        country, body = F.substring(value, 1, 2), self._scrambled(F.substr(value, F.lit(5)), value)
+        check_digits = 98 - _modulo_97(F.concat(body, country, F.lit("00")))
+        return F.concat(country, F.lpad(check_digits.cast("string"), 2, "0"), body)
+
+    def _long_address(self, value: Column) -> Column:
+        """An IPv6 address stays a public one. Its groups of zero stay, and the others keep their number of digits."""
+
+        def group(old: Column, place: Column) -> Column:
+            least = F.when(place == 0, 0x2000).otherwise(F.pow(16, F.length(old) - 1).cast("int"))
+            choices = F.when(place == 0, 0x2000).otherwise(15 * least) * 16**self._extra
+            return F.when(old == "0", old).otherwise(F.lower(F.hex(least + self._number(value, place, choices))))
+
+        return F.array_join(F.transform(F.split(value, ":"), group), ":")
+
     def _address(self, value: Column) -> Column:
         """Each part of an IP address keeps its number of digits."""
 
@@ -129,7 +151,9 @@ class _Draw:
             F.when(kind == "name", self._name(value, F.col("gender")))
             .when(kind == "email", self._email(value))
             .when(kind == "card", self._card(value))
+            .when(kind == "iban", self._account(value))
             .when(kind == "ip", self._address(value))
+            .when(kind == "ipv6", self._long_address(value))
             .otherwise(self._digits(value))
         )
 

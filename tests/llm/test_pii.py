@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from ipaddress import IPv6Address, IPv6Network
 
 import pytest
 
@@ -12,10 +13,13 @@ from tests.llm.corpus import BLANK_TEXTS, Prose, documents, results
 
 FILLER = Prose(1).text(100_000)
 CLEAN = ["Mark the date: version 2.0.1 of 2019-06-01 costs 1,299.00 at The Hague.", "v1.2.3.4.5 and 999.1.1.1 @home"]
+CLEAN += ["rows[2000::2] at 20:15:30 in 2019:06:01, flight DE12 3456 and model FR90 TURBO"]
 TEXTS = {
     "email": "jo.ann42@mail.example.com|JO.ANN42@MAIL.EXAMPLE.COM|bob@mail.example.com",
     "phone": "+1 (017) 555-7713|017.555.7713|+49 30 5550 1234|+445550123456",
     "numbers": "4111 1111 1111 1111|4111111111111111|4111111111111112|078-05-1120|192.0.2.17###",
+    "accounts": "GB82 WEST 1234 5698 7654 32|GB82WEST12345698765432|DE89 3704 0044 0532 0130 00 EUR|NO9386011117947",
+    "hosts": "2001:db8::8a2e:370:7334|2001:0DB8:0000:0000:0000:8A2E:0370:7334|2001:db8::1|2001:db8:0:0:1::1",
     "latin": "Maria Quendt met John Quendt. Later Ms. Quendt and Maria wrote to Mrs. Oriel Vantongeren.",
     "cyrillic": "Ольга Зябликова и Иван Зябликов",
     "greek": "Νίκος Φανταστικός",
@@ -47,7 +51,7 @@ def new(rewritten) -> dict[str, str]:
     return {name: texts[number] for number, name in enumerate(TEXTS)}
 
 
-@pytest.mark.parametrize("name", ["email", "phone", "numbers", "many", "neighbours"])
+@pytest.mark.parametrize("name", ["email", "phone", "numbers", "accounts", "many", "neighbours"])
 def test_every_value_changes_and_keeps_its_format(new, name):
     assert _shape(new[name]) == _shape(TEXTS[name])
     assert not set(new[name].split("|")) & set(TEXTS[name].split("|"))
@@ -71,6 +75,22 @@ def test_cards_keep_their_network_and_validity_and_addresses_stay_addresses(new)
     assert all(int(part) < 256 for part in address.rstrip("#").split("."))
 
 
+def test_accounts_keep_their_country_and_have_right_check_digits(new):
+    spaced, british, german, norwegian = new["accounts"].replace(" EUR", "").replace(" ", "").split("|")
+    assert spaced == british and [account[:2] for account in (british, german, norwegian)] == ["GB", "DE", "NO"]
+    for account in (british, german, norwegian):
+        assert int("".join(str(int(symbol, 36)) for symbol in account[4:] + account[:4])) % 97 == 1
+
+
+def test_an_ipv6_address_is_one_entity_however_it_is_written(new):
+    old, written = (hosts.split("|") for hosts in (TEXTS["hosts"], new["hosts"]))
+    short, full, *others = map(IPv6Address, written)
+    assert short == full and len({short, *others, *map(IPv6Address, old)}) == 6
+    assert all(address in IPv6Network("2000::/3") for address in (short, *others))
+    assert re.sub(r"\w", "x", new["hosts"]) == re.sub(r"\w", "x", TEXTS["hosts"])
+    assert written[:2] == [short.compressed, short.exploded.upper()]
+
+
 def test_names_keep_gender_script_and_coreference(new):
     latin = re.fullmatch(r"(\w+) (\w+) met (\w+) \2\. Later Ms\. \2 and \1 wrote to Mrs\. (\w+a) (\w+)\.", new["latin"])
     assert len({*latin.groups(), "Maria", "John", "Quendt", "Oriel", "Vantongeren"}) == 10
