@@ -2,19 +2,26 @@
 
 A *handover* lets the vehicle that ends one journey start another. Each saves a vehicle, so the smallest fleet
 is a maximum matching of ends with starts. Handovers are short, so each connected area is matched on its own.
+An area that is too large for one task is matched in pieces first, and then completed along *augmenting paths*, which
+are searched for by joins. A matching without such a path is a maximum one, so the size of a task changes no count.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.analytics.movement import MAX_JOURNEY_SECONDS, stop_timeline
+from fleetwake.functions.geo import meters_to
 from fleetwake.functions.kernels import most_handovers
+from fleetwake.functions.space import CUBE, MARGIN_METERS, earth_centred, in_cubes_within, own_cube
 from fleetwake.functions.times import day_of, seconds_between
 from fleetwake.operators.clusters import with_cluster
 from fleetwake.operators.frames import union_all
-from fleetwake.operators.skew import Lookup
+from fleetwake.operators.skew import HotKeys, Lookup, salted_join
 from fleetwake.sources.scratch import materialize, materialize_with, release
 from fleetwake.sources.tables import read_updates
 
@@ -45,11 +52,68 @@ def _unmatched(journeys: DataFrame, meters: float) -> DataFrame:
     return located.select(*_AREA, point("end"), point("start"))
 
 
+def _starts_by_cube(rows: DataFrame, meters: float) -> DataFrame:
+    starts = rows.dropna(subset="start").select("day", "start.*")
+    return starts.withColumns(earth_centred()).select(*starts.columns, *own_cube(2 * (meters + MARGIN_METERS)))
+
+
+def _offers(frontier: DataFrame, waiting: DataFrame, crowded: HotKeys, meters: float, mps: float) -> DataFrame:
+    """For each ``journey`` that starts in ``waiting``, one ``earlier`` one whose end in ``frontier`` suits it."""
+    ends = frontier.select("day", "end", "end.lat", "end.long").withColumns(earth_centred())
+    reach, way, wait = meters + MARGIN_METERS, meters_to("end"), F.col("second") - F.col("end.second")
+    nearby = in_cubes_within(ends, reach, 2 * reach).select("day", *CUBE, "end")
+    suits = (wait >= 0) & (way <= F.least(F.lit(meters), wait * mps))
+    suitable = salted_join(_starts_by_cube(waiting, meters), nearby, crowded, where=suits)
+    # Chosen by hash, the ends share the starts evenly, so that one search finds many paths.
+    return suitable.groupBy("journey").agg(F.expr("min_by(end.journey, xxhash64(journey, end.journey)) AS earlier"))
+
+
+def _better_handovers(rows: DataFrame, offers: Callable[[DataFrame, DataFrame], DataFrame]) -> tuple[DataFrame, int]:
+    """The new pairs of ``end`` and ``start`` along augmenting paths that share no row, and their number.
+
+    A breadth-first search begins at all free ends. An end takes over a start, whose former end then looks for
+    another, until a free start is reached. Each row is reached once, so paths from different ends never meet.
+    """
+    step, is_reached = F.struct("end", "start"), F.isnotnull("path")
+    is_looking, has_arrived = is_reached & F.isnotnull("end"), is_reached & F.isnull("end")
+    search, looking = rows.withColumn("path", F.when(F.isnull("start"), F.array_repeat(step, 0))), True
+    while looking:
+        frontier, waiting = search.where(is_looking), search.where(~is_reached)
+        sources = frontier.selectExpr("end.journey AS earlier", "end AS taker", "path AS before")
+        taken = offers(frontier, waiting).join(sources, "earlier")
+        longer = F.array_append("before", F.struct(F.col("taker").alias("end"), "start"))
+        advanced = waiting.join(taken, F.col("start.journey") == F.col("journey"), "left").withColumn("path", longer)
+        remaining = advanced.select(*search.columns).union(search.where(has_arrived))
+        spent, (search, looking) = search, materialize_with(remaining, F.count_if(is_looking))
+        release(spent)
+    by_root = search.where(has_arrived).groupBy("day", F.expr("path[0].end.journey"))
+    shortest = by_root.agg(F.expr("min_by(path, (size(path), start.journey)) AS path"))
+    better = materialize_with(shortest.select("day", F.inline("path")), F.count("*"))
+    release(search)
+    return better
+
+
+def _completed(rows: DataFrame, meters: float, mps: float, rows_per_task: int) -> DataFrame:
+    """The matching in ``rows``, grown until no augmenting path is left."""
+    crowded = HotKeys.above(rows_per_task, _starts_by_cube(rows, meters), "day", *CUBE)
+    while True:
+        better, any_better = _better_handovers(rows, partial(_offers, crowded=crowded, meters=meters, mps=mps))
+        if not any_better:
+            return rows
+        kept = rows
+        for edge in ("end", "start"):
+            moved = better.selectExpr(f"{edge}.journey AS moved")
+            kept = kept.join(moved, F.col(f"{edge}.journey") == F.col("moved"), "left_anti")
+        spent, rows = rows, materialize(kept.unionByName(better))
+        release(spent, better)
+
+
 def _handovers(rows: DataFrame, meters: float, mps: float, rows_per_task: int) -> DataFrame:
     """The rows that have both an ``end`` and a ``start`` when each area's matching is as large as it gets.
 
     An area that is too large for one task is dealt into pieces, matched pairs staying together. Each piece improves
-    its part, and the area is dealt anew until a pass saves less than a thousandth of its vehicles.
+    its part, and the area is dealt anew until a pass saves less than a thousandth of its vehicles. That is cheap,
+    and leaves few paths to be searched for.
     """
     sizes = rows.groupBy(*_AREA).agg(F.ceil(F.count("*") / rows_per_task).alias("pieces")).where("pieces > 1")
     rows = Lookup.of(sizes, _AREA).join(rows, "left").fillna({"pieces": 1})
@@ -67,7 +131,10 @@ def _handovers(rows: DataFrame, meters: float, mps: float, rows_per_task: int) -
         saved = before - vehicles
         if spent is not first:
             release(spent)
-    return first.where("pieces = 1").union(latest.where("pieces > 1")).dropna(subset=["end", "start"])
+    small, large = first.where("pieces = 1"), latest.where("pieces > 1").select("day", "end", "start")
+    if vehicles:
+        large = _completed(large, meters, mps, rows_per_task)
+    return union_all([small, large]).dropna(subset=["end", "start"])
 
 
 def _first_of_chain(links: DataFrame) -> DataFrame:
@@ -86,8 +153,8 @@ def plan_minimum_fleet(
 ) -> DataFrame:
     """Each journey with a ``planned_vehicle``, so that its UTC day needs as few vehicles as possible.
 
-    Between two journeys a vehicle drives at most ``meters``, at ``mps``. The plan is the best possible one for an area
-    with up to ``rows_per_task`` starts and ends a day, and close to it, without a proven bound, for a larger one.
+    Between two journeys a vehicle drives at most ``meters``, at ``mps``. No plan has fewer vehicles.
+    ``rows_per_task`` bounds the starts and ends that one task matches; it can only choose among equally good plans.
     """
     journeys = materialize(_journeys(read_updates(spark, data_dir)))
     handovers = _handovers(materialize(_unmatched(journeys, meters)), meters, mps, rows_per_task)

@@ -128,17 +128,18 @@ def test_a_fleet_plan_needs_the_fewest_vehicles(result, data_dir):
     assert sizes and all(planned == fewest for planned, fewest in sizes)
 
 
-def test_a_town_that_is_planned_in_pieces_comes_close_to_the_fewest(spark, tmp_path):
+@pytest.mark.parametrize(("journeys", "rows_per_task"), [(900, 600), (120, 8)])
+def test_a_town_that_is_planned_in_pieces_needs_the_fewest_vehicles_too(spark, tmp_path, journeys, rows_per_task):
     chance, reports = random.Random(1), []
-    for vehicle in range(900):
+    for vehicle in range(journeys):
         began, length = datetime(2019, 5, 1, 6) + timedelta(hours=chance.uniform(0, 8)), chance.uniform(10, 50)
         lat, long = 52 + chance.random() / 20, 13 + chance.random() / 20
         stays = [(0, lat), (3, lat), (3 + length, lat + 0.03), (6 + length, lat + 0.03)]
         reports += [(str(vehicle), began + timedelta(minutes=at), y, long, began.date(), None) for at, y in stays]
     data_dir = write_tables(tmp_path, update_events=reports)
-    plan = plan_minimum_fleet(spark, data_dir, rows_per_task=600).toArrow()
+    plan = plan_minimum_fleet(spark, data_dir, rows_per_task=rows_per_task).toArrow()
     ((planned, fewest),) = _planned_and_fewest(plan, data_dir)
-    assert fewest <= planned <= math.ceil(1.05 * fewest)
+    assert planned == fewest
 
 
 def test_weekly_vehicles_come_from_summaries_stored_by_earlier_runs(spark, tmp_path):
