@@ -9,10 +9,11 @@ from fleetwake.analytics.movement import STOP_CELLS_PER_DEGREE, stop_timeline
 from fleetwake.functions.geo import map_cell
 from fleetwake.functions.times import day_of
 from fleetwake.operators.skew import Lookup
+from fleetwake.session import shuffle_partitions
 from fleetwake.sources.scratch import materialize
 from fleetwake.sources.tables import read_updates
 
-_ITINERARY = ["vehicle_id", "event_day"]
+_FINGERPRINT = ["high", "low"]
 
 
 def _itineraries(updates: DataFrame) -> DataFrame:
@@ -20,31 +21,47 @@ def _itineraries(updates: DataFrame) -> DataFrame:
     stop = F.struct("arrived_at", F.concat_ws(":", *map_cell(STOP_CELLS_PER_DEGREE)).alias("cell"))
     days = stop_timeline(updates).rows().groupBy("vehicle_id", day_of("arrived_at").alias("event_day"))
     listed = days.agg(F.sort_array(F.collect_list(stop))["cell"].alias("stops"))
-    return listed.selectExpr(*_ITINERARY, "filter(stops, (cell, i) -> i = 0 OR cell != stops[i - 1]) AS cells")
+    merged = listed.selectExpr("vehicle_id", "filter(stops, (cell, i) -> i = 0 OR cell != stops[i - 1]) AS cells")
+    codes = F.transform("cells", lambda cell: F.xxhash64(cell))
+    return merged.withColumns({"itinerary": F.monotonically_increasing_id(), "codes": codes})
+
+
+def _occurrences(stretches: DataFrame) -> DataFrame:
+    """The ``length`` cells from ``start`` on as a 128-bit fingerprint, so a long route shuffles like a short one."""
+    halves = [f"xxhash64('{half}', slice(codes, start, length)) AS {half}" for half in _FINGERPRINT]
+    return stretches.selectExpr("vehicle_id", "itinerary", "start", "length", *halves)
 
 
 def _recurring(occurrences: DataFrame, min_days: int) -> DataFrame:
-    per_vehicle = occurrences.groupBy("route", "vehicle_id").agg(F.count_distinct("event_day").alias("days"))
-    routes = per_vehicle.groupBy("route").agg(F.sum("days").alias("vehicle_days"), F.count("*").alias("vehicles"))
-    return routes.where(F.col("vehicle_days") >= min_days)
+    """The fingerprints that enough vehicle-days have, each with one ``itinerary`` and ``start`` to spell it from."""
+    route = [*_FINGERPRINT, "length"]
+    example = [F.min("itinerary").alias("itinerary"), F.min_by("start", "itinerary").alias("start")]
+    per_day = occurrences.groupBy(*route, "vehicle_id", "itinerary").agg(F.min("start").alias("start"))
+    per_vehicle = per_day.groupBy(*route, "vehicle_id").agg(F.count("*").alias("days"), *example)
+    totals = [F.sum("days").alias("vehicle_days"), F.count("*").alias("vehicles")]
+    return per_vehicle.groupBy(*route).agg(*totals, *example).where(F.col("vehicle_days") >= min_days)
 
 
 def recurring_stop_sequences(spark: SparkSession, data_dir: str, min_cells: int = 3, min_days: int = 5) -> DataFrame:
     """The sequences of stop cells that many vehicle-days contain, unless a longer one around them is just as common.
 
     Every part of a recurring sequence recurs too. The shortest sequences are therefore counted first, and longer
-    ones, of any length, are formed only within unbroken stretches of those that recur.
+    ones, of any length, are formed only within unbroken stretches of those that recur. A sequence is spelled out only
+    once it is known to recur.
     """
     itineraries = materialize(_itineraries(read_updates(spark, data_dir)).where(F.size("cells") >= min_cells))
-    route = "array_join(slice(cells, start, length), '>') AS route"
     starts = itineraries.selectExpr("*", f"explode(sequence(1, size(cells) - {min_cells - 1})) AS start")
-    shortest = starts.withColumn("length", F.lit(min_cells)).selectExpr(*_ITINERARY, "start", route)
-    seeds = Lookup.of(_recurring(shortest, min_days).select("route"), ["route"]).join(shortest, "left_semi")
-    seeded = seeds.groupBy(*_ITINERARY).agg(F.collect_list("start").alias("seeds")).join(itineraries, _ITINERARY)
+    shortest = _occurrences(starts.withColumn("length", F.lit(min_cells)))
+    seeds = Lookup.of(_recurring(shortest, min_days).select(*_FINGERPRINT), _FINGERPRINT).join(shortest, "left_semi")
+    # Each itinerary is about to become many rows, so the tasks must not be merged by their bytes.
+    spread = seeds.select("itinerary", "start").repartition(shuffle_partitions(spark), "itinerary")
+    seeded = spread.groupBy("itinerary").agg(F.collect_list("start").alias("seeds")).join(itineraries, "itinerary")
     stretch = "array_min(array_except(sequence(start, size(cells) + 1), seeds)) - start"
     grown = seeded.selectExpr("*", "explode(seeds) AS start")
     grown = grown.selectExpr("*", f"explode(sequence({min_cells}, {min_cells - 1} + {stretch})) AS length")
-    routes = materialize(_recurring(grown.selectExpr(*_ITINERARY, route), min_days))
+    found = _recurring(_occurrences(grown), min_days).join(itineraries, "itinerary")
+    route = "array_join(slice(cells, start, length), '>') AS route"
+    routes = materialize(found.selectExpr(route, "vehicle_days", "vehicles"))
     trimmed = F.explode(F.array(*[F.regexp_replace("route", end, "") for end in ("^[^>]*>", ">[^>]*$")]))
     absorbed = routes.where(F.col("route").contains(">")).select(trimmed.alias("route"), "vehicle_days")
     closed = routes.join(absorbed, absorbed.columns, "left_anti")
