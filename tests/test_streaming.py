@@ -16,6 +16,7 @@ from fleetwake.session import BATCH_BYTES
 from fleetwake.sources import files
 from fleetwake.sources.folders import DatedFolder
 from fleetwake.sources.tables import stream_table
+from fleetwake.streaming.loading import ingest_continuously, route_continuously
 from fleetwake.streaming.running import run_batches
 from tests.comparing import assert_same_rows, expected, rows_of
 from tests.made_up import odd_tables, write_table, write_tables
@@ -77,6 +78,38 @@ def test_a_failing_batch_ends_its_stream(spark, odd_dir, tmp_path):
     assert not session.streams.active
 
 
+@pytest.mark.parametrize(("load", "name"), [(ingest_continuously, "event_lines"), (route_continuously, "raw_events")])
+def test_a_loading_stream_reads_each_delivered_row_once(spark, storage, tmp_path, load, name):
+    write_table(tmp_path / f"{name}.parquet", name, TABLES[name])
+    source, rows_read = stream_table(spark, str(tmp_path), name), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    load(source.mapInArrow(counted, source.schema), storage)
+    assert rows_read.value == len(TABLES[name])
+
+
+def test_a_batch_opens_no_file_of_a_distant_day(spark, tmp_path):
+    def deliver(name: str, *times: datetime) -> None:
+        reports = [("van", at, 52 + at.day / 100, 13.0, at.date(), None) for at in times]
+        write_table(tmp_path / f"update_events/{name}.parquet", "update_events", reports)
+        streaming.stream_driven_distance(spark, str(tmp_path), str(tmp_path / "output"))
+
+    deliver("history", *(datetime(2019, 5, day, 8) for day in (1, 2, 3)))
+    distant = date(2019, 5, 1)
+    for folder in (f"day={(distant - date(1970, 1, 1)).days}", f"date={distant}"):
+        stored = list((tmp_path / "output").rglob(f"{folder}/**/*.parquet"))
+        assert stored
+        for path in stored:
+            # Corrupted on purpose: a batch that opened one of these files would fail.
+            path.write_bytes(b"not Parquet")
+    deliver("late", datetime(2019, 5, 3, 8, 30))
+    assert spark.read.parquet(str(tmp_path / "output/result/date=2019-05-03")).first().positions == 2
+
+
 def test_the_stored_spells_are_final_after_each_batch_also_across_midnight(spark, tmp_path):
     def at(minute: int) -> datetime:
         return datetime(2019, 5, 2) + timedelta(minutes=minute)
