@@ -4,22 +4,22 @@ Besides a weight, each term has a short vector, and two terms in one text add th
 vectors to its score. The model can so learn that an insult and the mention of a group are harmless
 apart and toxic together, which no sum of single weights can say.
 
-Terms are words and their first few bytes, which stand in for stems in any language.
+Terms are words and their first few bytes, which stand in for stems in any language. They are hashed into a fixed
+space in which every place has a weight and a vector, because a term that says nothing alone may matter in a pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.llm.hashing import Words, mix, packed_bytes, pieces, run_starts
-from fleetwake.llm.steps import settle
+from fleetwake.llm.hashing import Words, mix, packed_bytes, pieces
+from fleetwake.llm.steps import piecewise_udf, settle
 from fleetwake.llm.texts import text_key, text_of
 from fleetwake.operators.frames import union_all
 from fleetwake.sources.scratch import release
@@ -27,12 +27,19 @@ from fleetwake.sources.scratch import release
 THRESHOLD = 0.3
 """The score from which a text counts as toxic."""
 
-_TERM_BITS = 24
+_TERM_BITS = 18
 _STEM_BYTES = (4, 5, 6, 7)
-_FEATURE_LEVELS = 255
+_LEVEL_BITS = 8
+_FEATURE_LEVELS = 2**_LEVEL_BITS - 1
 # A term counts as half present if it occurs about once in this many words.
 _WORDS_PER_MENTION = 400
 _BATCH_ROWS = 256
+# The length of a vector costs this many times as much as a weight of that size.
+_FACTOR_PENALTY = 4
+# Without this floor under Adam's divisor, a rare term's faint slope would move it as fast as a well attested one.
+_SLOPE_FLOOR = 0.25 / _BATCH_ROWS
+# The steps of all vectors in a text add up, so they are shortened where the presences of a text sum to more than this.
+_UNCROWDED_PRESENCE = 25
 
 
 def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -45,88 +52,138 @@ def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield owners[long], (mix(stems) >> 64 - _TERM_BITS).view(np.int64)
 
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
-    lists = []
-    for piece in pieces(texts):
-        occurrences = _terms(Words.normalized(texts[piece]))
-        pairs = np.sort(np.concatenate([text << _TERM_BITS | term for text, term in occurrences]))
-        pairs = pairs[run_starts(pairs)]
-        bounds = np.searchsorted(pairs >> _TERM_BITS, np.arange(piece.stop - piece.start + 1))
-        lists.append(pa.ListArray.from_arrays(bounds, (pairs % 2**_TERM_BITS).astype(np.int32)))
-    return pa.concat_arrays(lists)
-
-
-def _features(texts: pa.Array, terms: np.ndarray) -> Iterator[np.ndarray]:
-    """For a few texts at a time, how present each of the ascending ``terms`` is, from 0 to 255.
+def _features(texts: pa.Array) -> list[np.ndarray]:
+    """For each text all its terms, each in 32 bits whose lowest byte says how present it is, from 1 to 255.
 
     Presence saturates with the count and falls with the length, so that chance words do not add up in a long text.
     """
-    is_known = np.zeros(2**_TERM_BITS, dtype=bool)
-    is_known[terms] = True
-    for piece in pieces(texts):
-        for start in range(piece.start, piece.stop, _BATCH_ROWS):
-            words = Words.normalized(texts[start : min(start + _BATCH_ROWS, piece.stop)])
-            cells = []
-            for text, term in _terms(words):
-                known = np.flatnonzero(is_known[term])
-                cells.append(text[known] * len(terms) + np.searchsorted(terms, term[known]))
-            cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-            lengths = np.diff(words.bounds)
-            features = np.zeros((len(lengths), len(terms)), dtype=np.uint8)
-            half = 0.5 + lengths[cells // max(len(terms), 1)] / _WORDS_PER_MENTION
-            features.flat[cells] = np.ceil(_FEATURE_LEVELS * counts / (counts + half))
-            yield features
+    words = Words.normalized(texts)
+    occurrences = np.concatenate([text << _TERM_BITS | term for text, term in _terms(words)])
+    cells, counts = np.unique(occurrences, return_counts=True)
+    owners = cells >> _TERM_BITS
+    half = 0.5 + np.diff(words.bounds)[owners] / _WORDS_PER_MENTION
+    levels = np.ceil(_FEATURE_LEVELS * counts / (counts + half)).astype(np.uint32)
+    packed = (cells % 2**_TERM_BITS).astype(np.uint32) << _LEVEL_BITS | levels
+    return np.split(packed, np.searchsorted(owners, np.arange(1, len(texts))))
 
 
 @dataclass(frozen=True)
-class FactorizationMachine:
-    """The hashed ``terms`` that a model knows, ascending, with a weight and a row of ``factors`` for each."""
+class SparseRows:
+    """The ``terms`` of several texts end to end, ``sizes`` of them for each text, with their ``presence`` up to 1."""
 
+    sizes: np.ndarray
     terms: np.ndarray
+    presence: np.ndarray
+
+    @classmethod
+    def unpacked(cls, features: Sequence[np.ndarray]) -> SparseRows:
+        """The rows of one or more texts' packed ``features``."""
+        packed = np.concatenate(features)
+        presence = (packed & _FEATURE_LEVELS).astype(np.float32) / _FEATURE_LEVELS
+        return cls(np.array([len(row) for row in features]), (packed >> _LEVEL_BITS).astype(np.intp), presence)
+
+    def times(self, columns: np.ndarray) -> np.ndarray:
+        """For each of the ``columns``, which have a value for every term, each text's sum weighted by presence."""
+        filled = np.flatnonzero(self.sizes)
+        starts = (np.cumsum(self.sizes) - self.sizes)[filled]
+        sums = np.zeros((len(columns), len(self.sizes)), np.float32)
+        for total, column in zip(sums, columns):
+            total[filled] = np.add.reduceat(column.take(self.terms) * self.presence, starts)
+        return sums
+
+    def transposed_times(self, columns: np.ndarray, terms: int) -> np.ndarray:
+        """For each of the ``columns``, which have a value for every text, each term's sum weighted by presence."""
+        sums = np.zeros((len(columns), terms), np.float32)
+        for total, column in zip(sums, columns):
+            np.add.at(total, self.terms, np.repeat(column, self.sizes) * self.presence)
+        return sums
+
+    def narrowed(self, is_kept: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+        """The rows with only the marked terms, numbered anew from 0, and the old numbers of these terms."""
+        kept, cells = np.flatnonzero(is_kept), np.flatnonzero(is_kept.take(self.terms))
+        numbers = np.empty(len(is_kept), np.intp)
+        numbers[kept] = np.arange(len(kept))
+        sizes = np.diff(np.searchsorted(cells, np.cumsum(self.sizes)), prepend=0)
+        return SparseRows(sizes, numbers.take(self.terms.take(cells)), self.presence.take(cells)), kept
+
+    def squared(self) -> SparseRows:
+        """The same rows with the square of each presence."""
+        return replace(self, presence=self.presence**2)
+
+
+@dataclass(frozen=True)
+class FactorizationMachine:
+    """A ``bias``, and for every hashed term one of the ``weights`` and a column of the ``factors``."""
+
     bias: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, presence: np.ndarray) -> np.ndarray:
-        """The score of each row. The sum over all pairs of terms is taken in time linear in the terms."""
-        pairs = ((presence @ self.factors) ** 2).sum(axis=1) - presence**2 @ (self.factors**2).sum(axis=1)
-        logits = (self.bias + presence @ self.weights + pairs / 2).astype(np.float64)
-        return (1 + np.tanh(logits / 2)) / 2
+    def forward(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+        """The score of each row, and the sum of its terms' vectors, which gives all their pairs in linear time."""
+        sums = rows.times(self.factors)
+        pairs = sum(sums**2) - rows.squared().times((self.factors**2).sum(axis=0, keepdims=True))[0]
+        logits = (self.bias + rows.times(self.weights[None])[0] + pairs / 2).astype(np.float64)
+        return (1 + np.tanh(logits / 2)) / 2, sums
 
-    def gradients(self, presence: np.ndarray, errors: np.ndarray) -> list[np.ndarray]:
-        """The gradients of bias, weights and factors, given the derivative of the loss by each row's logit."""
-        own_share = (errors @ presence**2)[:, None] * self.factors
-        return [errors.sum(), errors @ presence, presence.T @ (errors[:, None] * (presence @ self.factors)) - own_share]
+
+def _proximal_step(state: np.ndarray, slopes: np.ndarray, rate: float, penalty: float) -> None:
+    """A step of Adam on each column of values, after which the ``penalty`` shortens it, at most to zero.
+
+    ``state`` holds the values, and the running means of their slopes and of the squares of these.
+    """
+    values, means, squares = state
+    means += 0.1 * (slopes - means)
+    squares += 0.01 * (slopes**2 - squares)
+    stride = rate / (np.sqrt(squares.sum(axis=0) / max(len(values), 1)) + _SLOPE_FLOOR)
+    values -= stride * means
+    values *= np.maximum(0, 1 - stride * penalty / (np.linalg.norm(values, axis=0) + 1e-20))
 
 
 def _descend(
-    terms: np.ndarray, features: np.ndarray, toxic: np.ndarray, shares: np.ndarray, rank: int, steps: int
+    features: Sequence[np.ndarray], toxic: np.ndarray, shares: np.ndarray, rank: int, steps: int
 ) -> FactorizationMachine:
-    """Minimize the log loss by Adam on batches drawn by ``shares``.
+    """Minimize the log loss by proximal Adam on batches drawn by ``shares``.
 
-    The penalty is on absolute weights and on the lengths of factor rows. It favours a few terms that explain many
-    texts over the many rare terms by which each training text could be told from the others.
+    The penalty is on absolute weights and on the lengths of the vectors. It favours a few terms that explain many
+    texts over the many rare terms by which each training text could be told from the others. Most terms so rest at
+    zero, and a step skips those whose slope cannot outweigh the penalty. Any term can wake at any step.
     """
     random = np.random.default_rng(0)
     prior = (shares @ toxic * len(toxic) + 0.1) / (len(toxic) + 1)
-    bias, weights = np.array(np.log(prior / (1 - prior)), np.float32), np.zeros(len(terms), np.float32)
-    model = FactorizationMachine(terms, bias, weights, random.normal(0, 0.02, (len(terms), rank)).astype(np.float32))
-    parameters = [model.bias, model.weights, model.factors]
-    means, squares = ([np.zeros_like(parameter) for parameter in parameters] for _ in range(2))
-    penalty = 0.004 / np.sqrt(max(len(toxic), 1))
-    for step in range(1, steps + 1 if len(terms) else 0):
-        batch = random.choice(len(toxic), _BATCH_ROWS, p=shares)
-        presence = features[batch] / np.float32(_FEATURE_LEVELS)
-        errors = ((model.probabilities(presence) - toxic[batch]) / _BATCH_ROWS).astype(np.float32)
-        lengths = np.linalg.norm(model.factors, axis=1, keepdims=True)
-        pulls = [0, penalty * np.sign(model.weights), 4 * penalty * model.factors / (lengths + 0.01)]
+    bias, state = np.zeros((3, 1, 1), np.float32), np.zeros((2**_TERM_BITS, 3, 1 + rank), np.float32)
+    bias[0] = np.log(prior / (1 - prior))
+    sparks = random.normal(0, 0.02, (2**_TERM_BITS, rank)).astype(np.float32)
+    is_awake = np.zeros(len(state), dtype=bool)
+    penalty = 0.004 / max(len(toxic), 1) ** 0.5
+    for step in range(1, steps + 1 if len(toxic) else 0):
+        batch, draws = np.unique(random.choice(len(toxic), _BATCH_ROWS, p=shares), return_counts=True)
+        whole = SparseRows.unpacked([features[row] for row in batch])
+        rows, terms = whole.narrowed(is_awake)
+        scores, sums = _machine(bias, state[terms, 0]).forward(rows)
+        errors = ((scores - toxic[batch]) * draws / _BATCH_ROWS).astype(np.float32)[None]
+
+        steepest = np.abs(errors) * np.maximum(1, np.linalg.norm(sums, axis=0) / _FACTOR_PENALTY)
+        rows, terms = whole.narrowed(is_awake | (whole.transposed_times(steepest, len(state))[0] > penalty))
+        moving = state.take(terms, axis=0).transpose(1, 2, 0).copy()
+        weights, factors = moving[:, :1], moving[:, 1:]
+        own_share = rows.squared().transposed_times(errors, len(terms)) * factors[0]
+        by_factors = rows.transposed_times(errors * sums, len(terms)) - own_share
         rate = 0.1 * min(step / 50, 1 - step / steps)
-        slopes = model.gradients(presence, errors)
-        for parameter, mean, square, slope, pull in zip(parameters, means, squares, slopes, pulls):
-            mean += 0.1 * (slope + pull - mean)
-            square += 0.01 * ((slope + pull) ** 2 - square)
-            parameter -= rate * mean / (np.sqrt(square) + 1e-8)
-    return model
+        _proximal_step(bias, errors.sum(), rate, 0)
+        _proximal_step(weights, rows.transposed_times(errors, len(terms)), rate, penalty)
+        crowding = max(1, whole.presence.sum() / len(batch) / _UNCROWDED_PRESENCE)
+        _proximal_step(factors, by_factors, rate / crowding, _FACTOR_PENALTY * penalty)
+        if step < steps / 2:
+            # Two vectors at zero give each other no slope, so without a spark their pair could never be learned.
+            spent = np.flatnonzero(~factors[0].any(axis=0) & (weights[0, 0] != 0))
+            factors[0][:, spent] = sparks[terms[spent]].T
+        state[terms], is_awake[terms] = moving.transpose(2, 0, 1), moving[0].any(axis=0)
+    return _machine(bias, state[:, 0])
+
+
+def _machine(bias: np.ndarray, values: np.ndarray) -> FactorizationMachine:
+    return FactorizationMachine(bias[0, 0], values[:, 0].copy(), values[:, 1:].T.copy())
 
 
 def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
@@ -137,31 +194,22 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     return one_per_id.select("text", "toxic").distinct()
 
 
-def _telling_terms(examples: DataFrame, sizes: dict[int, int], count: int) -> np.ndarray:
-    """The ``count`` terms in more than one example whose spread over the classes is least likely to be chance."""
-    terms = examples.select("toxic", F.explode(F.arrow_udf(_distinct_terms, "array<int>")("text")).alias("term"))
-
-    def surprise(kind: int) -> Column:
-        seen, expected = F.count_if(F.col("toxic") == kind), F.count("*") * sizes[kind] / sum(sizes.values())
-        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
-
-    tested = terms.groupBy("term").agg(F.count("*").alias("texts"), sum(map(surprise, sizes), F.lit(0.0)).alias("g"))
-    return np.sort(tested.where("texts > 1").orderBy(F.desc("g"), "term").limit(count).toArrow()["term"].to_numpy())
+def _packed_features(texts: pa.Array) -> pa.Array:
+    return pa.array([row.tobytes() for row in _features(texts)], pa.binary())
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_terms: int = 2048,
     rank: int = 8,
     steps: int = 1500,
 ) -> FactorizationMachine:
     """Train on the ``docs`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     The sample is bounded: at most ``max_examples`` documents, half for each class, weighted back to the classes'
-    true shares. Spark chooses ``max_terms`` terms and reduces each whole text to that many bytes; only these are
-    gathered for the descent. Rows with a null id or label are ignored, and an id labelled both ways counts as toxic.
+    true shares. Spark reduces each whole text to four bytes for each of its distinct terms; only these are gathered
+    for the descent. Rows with a null id or label are ignored, and an id labelled both ways counts as toxic.
     Without examples every score is 0.1. The same input gives the same model, however it is partitioned.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
@@ -169,20 +217,14 @@ def fit_toxicity(
     labels = settle(labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
     examples = settle(_examples(docs, labels, max_examples // 2))
     totals, sizes = (dict(rows.groupBy("toxic").count().collect()) for rows in (labels, examples))
-    terms = _telling_terms(examples, sizes, max_terms)
-
-    @F.arrow_udf("binary")
-    def packed(texts: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for rows in _features(texts, terms) for row in rows], pa.binary())
-
-    sample = examples.select(text_key().alias("key"), "toxic", packed("text").alias("features")).toArrow()
-    release(labels, examples)
-    order = pc.sort_indices(sample, [("key", "ascending"), ("toxic", "ascending")]).to_numpy()
-    features, toxic = np.empty((len(order), len(terms)), dtype=np.uint8), sample["toxic"].to_numpy()[order]
-    for row, packed_row in zip(np.argsort(order), sample["features"]):
-        features[row] = np.frombuffer(packed_row.as_py(), np.uint8)
+    packed = piecewise_udf(_packed_features, "binary")("text").alias("features")
+    reduced = settle(examples.select(text_key().alias("key"), "toxic", packed))
+    sample = sorted(reduced.toLocalIterator(), key=lambda row: (row.key, row.toxic))
+    release(labels, examples, reduced)
+    features = [np.frombuffer(row.features, np.uint32) for row in sample]
+    toxic = np.array([row.toxic for row in sample])
     shares = np.array([totals[kind] / sizes[kind] for kind in toxic]) / max(sum(totals.values()), 1)
-    return _descend(terms, features, toxic, shares, rank, steps)
+    return _descend(features, toxic, shares, rank, steps)
 
 
 def toxicity(model: FactorizationMachine) -> Column:
@@ -190,7 +232,7 @@ def toxicity(model: FactorizationMachine) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        scores = [model.probabilities(rows / _FEATURE_LEVELS) for rows in _features(texts, model.terms)]
+        scores = [model.forward(SparseRows.unpacked(_features(texts[piece])))[0] for piece in pieces(texts)]
         return pa.array(np.concatenate(scores).round(12))
 
     return score(text_of())

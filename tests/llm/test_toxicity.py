@@ -14,16 +14,16 @@ LABEL = "doc_id bigint, toxic int"
 PAIRS = {("blarg", "zuns"): 1, ("blarg", "quix"): 0, ("frob", "zuns"): 0, ("frob", "quix"): 1}
 
 
-def _labelled(prose: Prose, count: int) -> dict[str, int]:
+def _labelled(prose: Prose, count: int, vocabulary: int) -> dict[str, int]:
     return {
-        " ".join(prose.sample([*pair, *prose.words(20, vocabulary=150)], 22)): toxic
+        " ".join(prose.sample([*pair, *prose.words(20, vocabulary)], 22)): toxic
         for pair, toxic in PAIRS.items()
         for _ in range(count)
     }
 
 
-def _fit(spark, partitions: int = 3, **settings):
-    examples = _labelled(Prose(1), 200)
+def _fit(spark, partitions: int = 3, vocabulary: int = 150, **settings):
+    examples = _labelled(Prose(1), 200, vocabulary)
     labels = [*enumerate(examples.values()), (0, 0), (None, 1), (1, None), (2, 7), (10**6, 1)]
     docs = documents(spark, list(enumerate(examples)), "toxic").repartition(partitions)
     return fit_toxicity(docs, local_rows(spark, labels, LABEL), steps=500, **settings)
@@ -34,8 +34,8 @@ def model(spark):
     return _fit(spark)
 
 
-def _accuracy(spark, model) -> float:
-    held_out = _labelled(Prose(2), 50)
+def _accuracy(spark, model, vocabulary: int = 150) -> float:
+    held_out = _labelled(Prose(2), 50, vocabulary)
     scored = results(documents(spark, list(enumerate(held_out))).withColumn("score", toxicity(model)))
     return np.mean([(row["score"] >= 0.5) == held_out[row["text"]] for row in scored])
 
@@ -45,6 +45,10 @@ def test_factors_learn_the_pairs_that_weights_alone_cannot(spark, model):
     assert _accuracy(spark, _fit(spark, rank=0)) < 0.65
 
 
+def test_pairs_are_learned_among_many_thousands_of_other_words(spark):
+    assert _accuracy(spark, _fit(spark, vocabulary=20_000), vocabulary=20_000) > 0.97
+
+
 def test_partitioning_does_not_change_the_model(spark, model):
     assert np.array_equal(_fit(spark, partitions=5).factors, model.factors)
 
