@@ -7,11 +7,14 @@ Seeds of documents are joined with those of the benchmark, and the words around
 A seed that many items hold, such as one in the wording of a task, is *crowded*: its hits would pair every document
 that has it with every such item. Around it both sides are hashed under *full* masks instead, which read all the words
 that an overlap needs. Their hits need no comparison, so the items can be summed up before the join.
+
+An item with fewer words than an overlap needs is hashed whole, and found where a document quotes all of it.
 """
 
 from __future__ import annotations
 
 import json
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -32,6 +35,8 @@ from fleetwake.sources.scratch import release
 _STRETCH_WORDS = 64
 _FILTER_BITS_PER_SEED = 2048
 _STRETCH = "key binary, start bigint, words array<bigint>, seeds array<struct<seed: bigint, at: bigint>>"
+_SHORT_ITEM = "key binary, length bigint, seed bigint"
+_PHRASE = f"{_SHORT_ITEM}, start bigint"
 
 
 @dataclass(frozen=True)
@@ -39,13 +44,15 @@ class SpacedSeeds:
     """What counts as an overlap, ``window`` aligned words of which at most ``substitutions`` differ, and its masks.
 
     Masks that could miss such an overlap are refused. A seed with more than ``crowd`` places in the benchmark is
-    crowded, which changes how its overlaps are found and never which.
+    crowded, which changes how its overlaps are found and never which. An item too short for such an overlap must
+    be quoted whole, and have ``shortest_item`` words or more: fewer occur in many texts by chance.
     """
 
     window: int = 13
     substitutions: int = 3
     masks: tuple[str, ...] = ("1110111", "10110111", "11101101", "1101000111", "1110001011")
     crowd: int = 64
+    shortest_item: int = 4
 
     def __post_init__(self) -> None:
         if not all(mask.startswith("1") for mask in self.masks):
@@ -174,9 +181,62 @@ def _in_crowds(texts: DataFrame, items: DataFrame, crowded: DataFrame, seeds: Sp
     return found
 
 
+def _short_items(batches: Iterator[pa.RecordBatch], below: int) -> Iterator[pa.RecordBatch]:
+    """The ``length`` of each keyed text that has fewer than ``below`` words, and a ``seed`` of all of them."""
+    for batch in batches:
+        for piece in pieces(batch["text"]):
+            words = Words.normalized(batch["text"][piece])
+            hashes, lengths = words.hashes(), np.diff(words.bounds)
+            seeds = np.zeros(len(lengths), np.int64)
+            for length in range(1, below):
+                owners = np.flatnonzero(lengths == length)
+                seeds[owners] = window_hashes(hashes, range(length)).view(np.int64)[words.bounds[owners]]
+            measured = pa.record_batch({"key": batch["key"][piece], "length": lengths, "seed": seeds})
+            yield measured.filter(lengths < below)
+
+
+def _phrases(batches: Iterator[pa.RecordBatch], lengths: list[int], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The runs of words in keyed texts that have one of the ``lengths`` and pass the bit filter ``wanted``."""
+    for batch in batches:
+        for piece in pieces(batch["text"]):
+            words = Words.normalized(batch["text"][piece])
+            hashes, owners = words.hashes(), words.owners()
+            for length in lengths:
+                seeds = window_hashes(hashes, range(length)).view(np.int64)
+                at = _passing(seeds, wanted)
+                at = at[owners[at] == owners[at + length - 1]]
+                yield pa.record_batch(
+                    {
+                        "key": batch["key"][piece].take(owners[at]),
+                        "length": np.full(len(at), length),
+                        "seed": seeds[at],
+                        "start": at - words.bounds[owners[at]],
+                    }
+                )
+
+
+def _quotations(docs: DataFrame, short: DataFrame, shortest: int) -> list[DataFrame]:
+    """The ``words``, counted from ``start``, in which texts quote the ``short`` items; no table if none is tested."""
+    counts = dict(short.groupBy("length").agg(F.sum("copies")).collect())
+    if untested := sum(count for length, count in counts.items() if 0 < length < shortest):
+        warnings.warn(f"benchmark items of fewer than {shortest} words, too short to test: {untested}", stacklevel=4)
+    lengths = [length for length in counts if length >= max(shortest, 1)]
+    if not lengths:
+        return []
+    tested = short.where(F.col("length").isin(lengths)).groupBy("length", "seed").agg(F.min("item_id").alias("item_id"))
+    wanted = docs.sparkSession.sparkContext.broadcast(_bit_filter(tested, sum(map(counts.get, lengths))))
+    phrases = keyed_texts(docs).mapInArrow(lambda batches: _phrases(batches, lengths, wanted.value), _PHRASE)
+    quoted = phrases.distinct().join(tested, ["length", "seed"])
+    return [quoted.selectExpr("key", "start", "item_id", "sequence(0, int(length) - 1) AS words")]
+
+
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """For each contaminated text its ``key``, the smallest ``item_id`` it overlaps with, and the ``words`` that do."""
-    texts = benchmark.groupBy(text_key().alias("key"), text_of().alias("text")).agg(F.min("item_id").alias("item_id"))
+    texts = benchmark.groupBy(text_key().alias("key"), text_of().alias("text"))
+    texts = texts.agg(F.min("item_id").alias("item_id"), F.count("*").alias("copies"))
+    fewest = seeds.window - seeds.substitutions
+    short = texts.select("key", "text").mapInArrow(lambda batches: _short_items(batches, fewest), _SHORT_ITEM)
+    short = settle(short.join(texts.drop("text"), "key"))
     parts = texts.select("key", "text").mapInArrow(lambda batches: seeds.stretches(batches, None), _STRETCH)
     items = _by_content(parts).join(texts.drop("text"), "key").groupBy("stretch")
     items = settle(items.agg(*map(F.expr, ["min(item_id) item_id", "first(words) words", "first(seeds) seeds"])))
@@ -198,9 +258,10 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
 
     covered = union_all(found).selectExpr("stretch", "item_id", "explode(covered) AS word")
     confirmed = settle(gathered(covered, "stretch", "word"))
-    located = suspect.select("key", "start", "stretch").join(confirmed, "stretch")
+    located = suspect.select("key", "start", "stretch").join(confirmed, "stretch").drop("stretch")
+    located = union_all([located, *_quotations(docs, short, seeds.shortest_item)])
     overlaps = settle(gathered(located.withColumn("word", F.explode("words")), "key", "int(start + word)"))
-    release(items, tested, crowded, suspect, distinct, *found, confirmed)
+    release(short, items, tested, crowded, suspect, distinct, *found, confirmed)
     return overlaps
 
 
@@ -208,8 +269,9 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     """Mark the texts that overlap with an item of ``benchmark``, which has ``item_id`` and ``text``.
 
     By default an overlap is 13 aligned words of which at least 10 are equal, case and punctuation aside.
-    A word beyond the end of a text counts as different, so texts and items that are null or have fewer than
-    10 words overlap with nothing. No overlap is missed, and repeated rows get the same answer. Adds:
+    A word beyond the end of a text counts as different. An item of 4 to 9 words overlaps where it is quoted whole.
+    Still shorter items are not tested, and a warning gives their number; texts and items without words overlap with
+    nothing. No overlap is missed, and repeated rows get the same answer. Adds:
 
     - ``contaminated``: whether the text has an overlap.
     - ``benchmark_item``: the smallest non-null id among the items that it overlaps with, else null.

@@ -21,6 +21,10 @@ def _words(text: str | None) -> list[str]:
 
 
 def _overlap(text: str | None, item: str | None) -> set[int]:
+    if 4 <= len(quote := _words(item)) < 10:
+        words = _words(text)
+        starts = [start for start in range(len(words)) if words[start : start + len(quote)] == quote]
+        return {start + offset for start in starts for offset in range(len(quote))}
     places, diagonals = defaultdict(list), defaultdict(list)
     for place, word in enumerate(_words(item)):
         places[word].append(place)
@@ -77,6 +81,15 @@ def test_a_wording_that_all_items_share_does_not_pair_them_with_all_texts(spark,
     assert 0 < sum(comparisons) < len(texts)
 
 
+def test_short_items_are_found_where_they_are_quoted_whole_and_untested_ones_are_counted(spark):
+    prose = Prose(3)
+    items = [(length, prose.text(length)) for length in range(12)]
+    texts = [f"{prose.text(20)} {item.upper()}! {prose.text(5)} {item}" for _, item in items]
+    texts += [item.partition(" ")[2] for _, item in items] + [f"{items[11][1]} {items[5][1]}"]
+    with pytest.warns(UserWarning, match="too short to test: 3"):
+        _assert_marked_as_by_brute_force(spark, texts, items, SpacedSeeds())
+
+
 def test_only_contaminated_rows_go_also_in_a_script_without_spaces(spark):
     question = "下列哪一个城市是法国的首都并且位于塞纳河畔"
     docs = documents(spark, [(1, f"练习：{question.replace('法', '德')}？"), (2, "今天天气很好"), (3, None)])
