@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from fleetwake.llm.hashing import pieces
 from fleetwake.llm.texts import text_of, with_fields
+from fleetwake.operators.frames import local_rows
 
 UNDETERMINED = "und"
 
 _LEVEL = 3
-_SNIPPET_CHARS = 256
 # A text is compressed in chunks, or its own history would soon count for more than any dictionary.
 _CHUNK_BYTES = 4096
 _ONLY_LETTERS = bytes(byte if byte > 127 or bytes([byte]).isalpha() else ord(" ") for byte in range(256))
@@ -34,28 +34,48 @@ def _normalized(texts: pa.Array) -> Iterator[bytes]:
             yield b" ".join(text.translate(_ONLY_LETTERS).split())
 
 
-def fit_dictionaries(docs: DataFrame, snippets: int = 1000, total_snippets: int = 100_000) -> dict[str, bytes]:
+def _first_snippets(labelled: DataFrame, shares: Mapping[str, float], snippet_chars: int, budget: int) -> pa.Table:
+    """Each language's distinct snippets in order of their hash, as far as they and a space each fit the ``budget``.
+
+    Only the lowest of the hashes, by the language's one of ``shares``, are shuffled. They make ``drawn`` characters.
+    """
+    wanted = F.broadcast(local_rows(labelled.sparkSession, list(shares.items()), "lang string, share double"))
+    cut = F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{snippet_chars}}}"), 0))
+    every = labelled.join(wanted, "lang").select("lang", "share", cut.alias("snippet"))
+    is_drawn = (F.xxhash64("snippet") / 2.0**64 + 0.5 <= F.col("share")) & F.col("snippet").rlike(r"\p{L}")
+    chars, language = F.sum(F.length("snippet") + 1), Window.partitionBy("lang")
+    sizes = {"filled": chars.over(language.orderBy(F.xxhash64("snippet"), "snippet")), "drawn": chars.over(language)}
+    drawn = every.where(is_drawn).drop("share").distinct().withColumns(sizes)
+    return drawn.where(F.col("filled") <= budget).toArrow().sort_by("filled")
+
+
+def fit_dictionaries(
+    docs: DataFrame, snippets: int = 1000, total_snippets: int = 100_000, snippet_chars: int = 256
+) -> dict[str, bytes]:
     """One dictionary for each non-null ``lang`` that has a ``text`` with a letter, the commonest first.
 
-    It is made of a bounded sample: the middles of at most ``snippets`` documents of the language, chosen
-    by hash, and of fewer if all languages together would otherwise have more than ``total_snippets``.
-    Copies of a text count once.
+    Each language has a budget of characters, of at most four bytes each: room for ``snippets`` snippets of
+    ``snippet_chars``, or for fewer if all languages together would otherwise have more than ``total_snippets``.
+    Whole texts are cut into snippets, and those with a letter are chosen by hash until the budget is full, so a
+    language with less text than that learns from all of it. Copies of a snippet count once.
     """
-    text = text_of()
-    middle = F.substring(text, F.greatest((F.length(text) - _SNIPPET_CHARS) / 2, F.lit(1)).cast("int"), _SNIPPET_CHARS)
-    labelled = docs.where(F.col("lang").isNotNull() & text.rlike(r"\p{L}"))
-    commonest = docs.select(F.col("lang").cast("string")).dropna().groupBy("lang").count()
-    languages = [name for name, _ in commonest.orderBy(F.desc("count"), "lang").limit(total_snippets + 1).collect()]
-    if len(languages) > total_snippets:
+    labelled = docs.select(F.col("lang").cast("string"), text_of().alias("text")).dropna()
+    commonest = labelled.groupBy("lang").agg(F.count("*").alias("count"), F.sum(F.length("text")))
+    chars = dict(commonest.orderBy(F.desc("count"), "lang").limit(total_snippets + 1).drop("count").collect())
+    if len(chars) > total_snippets:
         raise ValueError(f"there are more languages than the {total_snippets} snippets that they are to share")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("snippet")))
-    ranked = labelled.select(F.col("lang").cast("string"), middle.alias("snippet")).distinct().withColumn("rank", rank)
-    sample = ranked.where(F.col("rank") <= min(snippets, total_snippets // max(len(languages), 1))).toArrow()
-    sample = sample.sort_by([("lang", "ascending"), ("rank", "ascending")])
-    parts: dict[str, list[bytes]] = {language: [] for language in languages}
-    for language, snippet in zip(sample["lang"].to_pylist(), _normalized(sample["snippet"].combine_chunks())):
-        parts[language].append(snippet)
-    return {language: b" ".join(found) for language, found in parts.items() if found}
+    budget = min(snippets, total_snippets // max(len(chars), 1)) * (snippet_chars + 1)
+    parts: dict[str, dict[int, bytes]] = {language: {} for language in chars}
+    shares = {language: 2 * budget / size for language, size in chars.items() if size and budget}
+    while shares:
+        sample = _first_snippets(labelled, shares, snippet_chars, budget)
+        languages, texts = sample["lang"].to_pylist(), _normalized(sample["snippet"].combine_chunks())
+        for language, filled, snippet in zip(languages, sample["filled"].to_pylist(), texts):
+            parts[language][filled] = snippet
+        # Copies and text without letters can leave a draw short of the budget. It is then widened.
+        drawn = dict(zip(languages, sample["drawn"].to_pylist()))
+        shares = {name: 16 * share for name, share in shares.items() if share < 1 and drawn.get(name, 0) < budget}
+    return {language: b" ".join(found.values()) for language, found in parts.items() if found}
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:

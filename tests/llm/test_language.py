@@ -34,6 +34,14 @@ def test_dictionaries_are_bounded_and_need_letters(dictionaries):
     assert all(40 * 256 < len(content.decode()) <= 50 * 257 for content in dictionaries.values())
 
 
+def test_a_rare_language_learns_from_all_its_text_and_one_long_text_fills_the_budget(spark):
+    rare = _text("aa", 500)
+    rows = [("aa", rare)] + [("bb", _text("bb", 5000))] * 30
+    learned = fit_dictionaries(local_rows(spark, rows, "lang string, text string"), snippets=50)
+    assert sorted(learned["aa"].decode().replace(" ", "")) == sorted(rare.replace(" ", ""))
+    assert 48 * 256 < len(learned["bb"]) <= 50 * 257
+
+
 def test_new_texts_get_their_language_whatever_their_case_and_length(spark, dictionaries):
     truth = {_text(language, words): language for language in SYLLABLES for words in (8, 30, 300)}
     truth |= {text.upper().replace(" ", "!! "): language for text, language in truth.items()}
