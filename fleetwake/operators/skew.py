@@ -6,12 +6,13 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from fleetwake.operators.frames import local_rows, sum_or_zero
-from fleetwake.session import broadcast_bytes, hot_key_rows, shuffle_partitions
+from fleetwake.session import broadcast_bytes, hot_key_rows, shuffle_partitions, task_rows
 from fleetwake.sources.scratch import materialize_with
 
 SALT = "_salt"
@@ -22,8 +23,18 @@ MAX_PIECES = 16_384
 _QUICK_TASK_ROWS = 1_000_000
 
 
-def _largest(key_counts: DataFrame, threshold: int) -> dict[int, int]:
-    return dict(key_counts.where(f"count > {threshold}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
+def _count_keys(rows: DataFrame, columns: Sequence[str], threshold: int) -> tuple[dict[int, int], int]:
+    """The row counts of the largest keys above ``threshold`` by hash, and the number of all rows."""
+    observation = Observation()
+    key_counts = rows.groupBy(F.xxhash64(*columns)).count().observe(observation, sum_or_zero("count").alias("total"))
+    largest = key_counts.where(f"count > {threshold}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+    try:
+        return dict(largest), observation.get["total"]
+    except Py4JJavaError:
+        if largest:
+            raise
+        # For a table that it knows to be tiny, Spark drops a stage without output together with its observation.
+        return {}, 0
 
 
 @dataclass(frozen=True)
@@ -32,31 +43,30 @@ class HotKeys:
 
     The list only chooses between two exact ways of handling a key, so neither its bounded length
     nor a hash collision can change a result. An unlisted key holds at most 1/MAX_HOT_KEYS of the rows.
+    ``table_rows`` counts the rows of all keys, hot or not.
     """
 
     columns: tuple[str, ...]
     counts: dict[int, int]
     threshold: int
+    table_rows: int
 
     @classmethod
     def above(cls, threshold: int, rows: DataFrame, *columns: str) -> HotKeys:
         """The keys with more than ``threshold`` rows, from a pass that reads only the keys and shuffles only counts."""
-        return cls(columns, _largest(rows.groupBy(F.xxhash64(*columns)).count(), threshold), threshold)
+        large, total = _count_keys(rows, columns, threshold)
+        return cls(columns, large, threshold, total)
 
     @classmethod
     def find(cls, rows: DataFrame, *columns: str) -> HotKeys:
-        """The keys that would hold up a stage: large, and above the share of ``rows`` that every task gets anyway.
+        """The keys that would hold up a stage: those too large for one task, however many other ``rows`` there are.
 
         A key that one task handles quickly is split only if it holds more than an eighth of the rows.
         """
-        spark, observation = rows.sparkSession, Observation()
-        key_counts = rows.groupBy(F.xxhash64(*columns)).count().observe(observation, F.expr("sum(count) AS total"))
-        threshold = hot_key_rows(spark)
-        if large := _largest(key_counts, threshold):
-            total = observation.get["total"]
-            bearable = max(total // shuffle_partitions(spark), _QUICK_TASK_ROWS)
-            threshold = max(threshold, min(bearable, total // 8))
-        return cls(columns, {key: count for key, count in large.items() if count > threshold}, threshold)
+        smallest = hot_key_rows(rows.sparkSession)
+        large, total = _count_keys(rows, columns, smallest)
+        threshold = max(smallest, min(_QUICK_TASK_ROWS, total // 8))
+        return cls(columns, {key: count for key, count in large.items() if count > threshold}, threshold, total)
 
     @classmethod
     def for_pairing(cls, rows: DataFrame, *columns: str) -> HotKeys:
@@ -82,6 +92,18 @@ class HotKeys:
         """Into how many pieces this many rows are split, so that each stays well below the threshold."""
         return min(math.ceil(4 * row_count / self.threshold), MAX_PIECES)
 
+    def spread(self, part: DataFrame, row_count: int, *groups: str) -> DataFrame:
+        """Shuffle ``row_count`` of the table's rows by ``groups``, over as many tasks as keep each one's rows bounded.
+
+        Adaptive execution merges tasks by their compressed bytes, which sorts and aggregates hold many times over.
+        It is left to do so only while the table is so small that one task per core keeps within the bound.
+        """
+        spark = part.sparkSession
+        cores, bound = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)), task_rows(spark)
+        if self.table_rows <= cores * bound:
+            return part
+        return part.repartition(max(cores, math.ceil(row_count / bound)), *groups)
+
     def deal_out(self, rows: DataFrame) -> DataFrame:
         """Add a salt that divides the rows of each hot key between its pieces, and is 0 for other keys.
 

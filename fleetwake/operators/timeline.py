@@ -3,6 +3,8 @@
 An ordinary key gets a plain window: one shuffle and one sort. The rows of a hot key are cut into
 consecutive *slices* of about equal size, and get the same window per slice. What a slice needs from
 beyond its edges is carried over through a table with one row per slice.
+
+A larger table gets more tasks and not larger ones, so the memory of a task does not grow with it.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from fleetwake.operators.frames import union_all, with_column_once
-from fleetwake.operators.skew import HotKeys
+from fleetwake.operators.skew import MAX_PIECES, HotKeys
+from fleetwake.session import hot_key_rows
 
 SLICE = "_slice"
 _SAMPLES_PER_SLICE = 16
@@ -64,7 +67,9 @@ class Cuts:
     @classmethod
     def sample(cls, rows: DataFrame, hot: HotKeys, leading: Sequence[str]) -> Cuts:
         """Choose the cuts among the values of the ``leading`` order columns in the hot keys' ``rows``."""
-        wanted = hot.pieces(hot.total_rows) * _SAMPLES_PER_SLICE
+        # Slices go to tasks by hash, so they have to be small for the tasks to come out even.
+        small_slices = min(hot.total_rows // hot_key_rows(rows.sparkSession), MAX_PIECES)
+        wanted = max(hot.pieces(hot.total_rows), small_slices) * _SAMPLES_PER_SLICE
         places = rows.select(_place(hot.columns, leading).alias("place"))
         drawn = places.sample(min(1.0, wanted / hot.total_rows), seed=1).limit(2 * wanted)
         ordered = drawn.sortWithinPartitions("place").select(F.to_json("place", _FULL_PRECISION)).collect()
@@ -137,15 +142,21 @@ class Timeline:
             firsts = part.groupBy(*distinct_on, *keys).agg(F.min(F.struct(*order)).alias("_first"))
             return firsts.select(*keys, "_first.*")
 
+        def by_key(part: DataFrame) -> DataFrame:
+            return hot_keys.spread(part, hot_keys.table_rows - hot_keys.total_rows, *keys)
+
+        def by_slice(part: DataFrame) -> DataFrame:
+            return hot_keys.spread(cuts.with_slice(part, keys, leading), hot_keys.total_rows, SLICE, *keys)
+
         if not hot_keys:
-            return cls(keys, thinned(rows, *keys))
+            return cls(keys, thinned(by_key(rows), *keys))
         hot, leading = rows.where(hot_keys.matches()), distinct_on or order
         cuts = Cuts.sample(hot, hot_keys, leading)
         if cuts.coincide:
-            sliced = cuts.with_slice(pre_aggregated(hot), keys, leading)
+            sliced = by_slice(pre_aggregated(hot))
         else:
-            sliced = thinned(cuts.with_slice(hot, keys, leading), SLICE, *keys)
-        return cls(keys, thinned(rows.where(~hot_keys.matches()), *keys), sliced, cuts)
+            sliced = thinned(by_slice(hot), SLICE, *keys)
+        return cls(keys, thinned(by_key(rows.where(~hot_keys.matches())), *keys), sliced, cuts)
 
     def rows(self) -> DataFrame:
         """All rows, in no particular order."""
