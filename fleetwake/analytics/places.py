@@ -11,7 +11,7 @@ from fleetwake.analytics.movement import SILENCE_SECONDS, fix_timeline, fixes, s
 from fleetwake.functions.geo import map_cell
 from fleetwake.functions.times import day_of, seconds_between
 from fleetwake.operators.clusters import with_cluster
-from fleetwake.operators.frames import local_rows
+from fleetwake.operators.frames import local_rows, sum_or_zero
 from fleetwake.operators.graphs import grid_coordinates, grid_node, shortest_distances, with_component
 from fleetwake.operators.skew import HotKeys, salted_join
 from fleetwake.sources.scratch import materialize
@@ -23,28 +23,35 @@ AREA_CELLS_PER_DEGREE = 200
 MIN_SIGHTINGS = 3
 MIN_REGION_FIXES = 100
 
+_ZOOMED_CELL = ["cells_per_degree", "cell_row", "cell_col"]
 _REGION = ["region_lat", "region_long"]
 
 # From a standby point's region and number to its lat, long and number of fixes.
 _Centres = dict[tuple[int, int, int], tuple[float, float, int]]
 
 
-def position_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fixes, vehicles and days with activity per map cell, at three zoom levels."""
-    cell = ["cells_per_degree", "cell_row", "cell_col"]
-    sightings = (
-        fix_timeline(read_updates(spark, data_dir))
-        .rows()
-        .withColumn("day", day_of("updated_at"))
+def _sightings(positions: DataFrame) -> DataFrame:
+    """For each cell of each zoom level, one row per vehicle and one per ``block`` of 64 days, with its ``fixes``.
+
+    The ``days`` of a block are the bits of one number, so a cell that is visited daily does not take a row a day.
+    """
+    return (
+        positions.withColumn("day", F.unix_date(day_of("updated_at")))
+        .selectExpr("*", "shiftright(day, 6) AS block", "shiftleft(1L, pmod(day, 64)) AS day_bit")
         .withColumn("cells_per_degree", F.explode(F.lit(ZOOM_LEVELS)))
         .select("*", *map_cell("cells_per_degree"))
-        .groupingSets([(*cell, "vehicle_id"), (*cell, "day")], *cell, "vehicle_id", "day")
-        .agg(F.count("*").alias("fixes"))
+        .groupingSets([(*_ZOOMED_CELL, "vehicle_id"), (*_ZOOMED_CELL, "block")], *_ZOOMED_CELL, "vehicle_id", "block")
+        .agg(F.count("*").alias("fixes"), F.bit_or("day_bit").alias("days"))
     )
-    return sightings.groupBy(*cell).agg(
-        F.sum(F.when(F.col("day").isNotNull(), F.col("fixes"))).alias("fixes"),
+
+
+def position_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixes, vehicles and days with activity per map cell, at three zoom levels."""
+    sightings, is_block = _sightings(fix_timeline(read_updates(spark, data_dir)).rows()), F.col("block").isNotNull()
+    return sightings.groupBy(*_ZOOMED_CELL).agg(
+        F.sum(F.when(is_block, F.col("fixes"))).alias("fixes"),
         F.count("vehicle_id").alias("vehicles"),
-        F.count("day").alias("active_days"),
+        sum_or_zero(F.when(is_block, F.bit_count("days"))).alias("active_days"),
     )
 
 

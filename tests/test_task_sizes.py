@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, timedelta
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake import analytics
+from fleetwake.analytics.places import ZOOM_LEVELS, _sightings
 from fleetwake.operators.skew import HotKeys
 from fleetwake.operators.timeline import Timeline
 from fleetwake.session import HOT_KEY_ROWS, TASK_ROWS
+from fleetwake.sources.tables import read_updates
 from tests.comparing import assert_same_rows, expected
 from tests.made_up import odd_tables, write_tables
 
@@ -46,3 +50,12 @@ def test_travel_times_are_the_same_from_many_small_tasks(narrow_spark, tmp_path)
     data_dir = write_tables(tmp_path, update_events=odd_tables(seed=2)["update_events"])
     found = analytics.travel_time_from_depots(narrow_spark, data_dir)
     assert_same_rows(found, expected(data_dir, "travel_time_from_depots"))
+
+
+def test_a_cell_that_is_visited_daily_takes_few_rows_and_loses_no_day(spark, tmp_path):
+    times = [datetime(1970, 1, 1) + timedelta(days=day, hours=hour) for day in range(-64, 128) for hour in (0, 23)]
+    data_dir = write_tables(tmp_path, update_events=[("van", at, 52.5, 13.4, date(2019, 5, 1), None) for at in times])
+    assert _sightings(read_updates(spark, data_dir)).count() == len(ZOOM_LEVELS) * (1 + 3)
+    found = analytics.position_heatmap(spark, data_dir).toArrow()
+    assert found["active_days"].to_pylist() == [192] * len(ZOOM_LEVELS)
+    assert_same_rows(found, expected(data_dir, "position_heatmap"))
