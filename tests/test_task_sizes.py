@@ -59,3 +59,22 @@ def test_a_cell_that_is_visited_daily_takes_few_rows_and_loses_no_day(spark, tmp
     found = analytics.position_heatmap(spark, data_dir).toArrow()
     assert found["active_days"].to_pylist() == [192] * len(ZOOM_LEVELS)
     assert_same_rows(found, expected(data_dir, "position_heatmap"))
+
+
+@pytest.fixture(scope="module")
+def fleet_dir(tmp_path_factory) -> str:
+    """600 vehicles on three lines, each with four stops of three fixes."""
+    start = datetime(2019, 5, 1, 8)
+    reports = [
+        (f"van{van}", start + timedelta(minutes=10 * stop + 2 * fix), 52 + stop / 8, 13.0 + van % 3, start.date(), None)
+        for van in range(600)
+        for stop in range(4)
+        for fix in range(3)
+    ]
+    return write_tables(tmp_path_factory.mktemp("fleet"), update_events=reports)
+
+
+def test_stops_are_found_by_tasks_of_bounded_size(narrow_spark, fleet_dir):
+    stops = analytics.vehicle_stops(narrow_spark, fleet_dir)
+    assert _most_in_a_task(stops, "sum(fixes)") < 2 * ROWS_PER_TASK
+    assert_same_rows(stops, expected(fleet_dir, "vehicle_stops"))
