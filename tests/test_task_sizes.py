@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake import analytics
+from fleetwake.analytics.lines import _itineraries
 from fleetwake.analytics.places import ZOOM_LEVELS, _sightings
 from fleetwake.operators.skew import HotKeys
 from fleetwake.operators.timeline import Timeline
@@ -78,3 +79,11 @@ def test_stops_are_found_by_tasks_of_bounded_size(narrow_spark, fleet_dir):
     stops = analytics.vehicle_stops(narrow_spark, fleet_dir)
     assert _most_in_a_task(stops, "sum(fixes)") < 2 * ROWS_PER_TASK
     assert_same_rows(stops, expected(fleet_dir, "vehicle_stops"))
+
+
+def test_itineraries_are_listed_by_tasks_of_bounded_size(narrow_spark, fleet_dir):
+    itineraries = _itineraries(read_updates(narrow_spark, fleet_dir))
+    assert _most_in_a_task(itineraries, "sum(3 * size(cells))") < 2 * ROWS_PER_TASK
+    lines = analytics.recurring_stop_sequences(narrow_spark, fleet_dir).toArrow()
+    assert lines["vehicle_days"].to_pylist() == [200] * 3
+    assert_same_rows(lines, expected(fleet_dir, "recurring_stop_sequences"))
