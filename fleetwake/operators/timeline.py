@@ -193,16 +193,22 @@ class Timeline:
         A row joins the run of the row before it where ``continues`` is true. That condition and the
         totals' inputs can use the columns of :meth:`with_neighbours`, the latter also ``starts_run``.
         The first total must be the run's first value of the leading order column.
-        ``keep`` is a condition on the totals that a run must meet.
+        ``keep`` is a condition on the totals that a run must meet. A run of one row is its own total,
+        so it is judged before the aggregate, and takes no memory there unless it is kept.
         """
         keep = F.lit(True) if keep is None else keep
         starts = ~F.coalesce(F.col("previous").isNotNull() & continues, F.lit(False))
-        aggregates = [aggregate(value).alias(name) for name, (aggregate, value) in totals.items()]
+        values = [value for _, value in totals.values()]
+        aggregates = [aggregate(name).alias(name) for name, (aggregate, _) in totals.items()]
 
         def pieces(rows: DataFrame, window: WindowSpec, *groups: str) -> DataFrame:
             number = F.sum(F.col("starts_run").cast("int")).over(_so_far(window))
-            numbered = rows.withColumn("starts_run", starts).withColumn("_run", number)
-            return numbered.groupBy(*groups, *self.keys, "_run").agg(*aggregates)
+            # The last row of a slice never counts as alone, as its run may go on in the next slice.
+            is_alone = F.col("starts_run") & F.lead("starts_run", default=False).over(window)
+            numbered = rows.withColumn("starts_run", starts).withColumns({"_run": number, "_alone": is_alone})
+            piece = [*groups, *self.keys, "_run"]
+            inputs = numbered.select(*piece, "_alone", *values).toDF(*piece, "_alone", *totals)
+            return inputs.where(~F.col("_alone") | keep).groupBy(*piece).agg(*aggregates)
 
         ordinary, *sliced = self._neighbours(following)
         runs = replace(self, ordinary=pieces(ordinary, self._per_key).where(keep).drop("_run"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake import analytics
 from fleetwake.analytics.lines import _itineraries
+from fleetwake.analytics.movement import stop_timeline
 from fleetwake.analytics.places import ZOOM_LEVELS, _sightings
 from fleetwake.operators.skew import HotKeys
 from fleetwake.operators.timeline import Timeline
@@ -81,6 +82,18 @@ def test_stops_are_found_by_tasks_of_bounded_size(narrow_spark, fleet_dir):
     assert_same_rows(stops, expected(fleet_dir, "vehicle_stops"))
 
 
+def test_fixes_on_the_road_take_no_room_among_the_stops(spark, tmp_path):
+    start, lats = datetime(2019, 5, 1, 8), [52.0] * 4 + [52 + step / 100 for step in range(1, 100)] + [53.0] * 5
+    reports = [("van", start + timedelta(minutes=at), lat, 13.0, start.date(), None) for at, lat in enumerate(lats)]
+
+    def refusing_the_road(lat: Column | str) -> Column:
+        return F.max(F.assert_true(F.floor(lat) == F.ceil(lat), "a fix on the road was aggregated").isNull())
+
+    updates = read_updates(spark, write_tables(tmp_path, update_events=reports))
+    stops = stop_timeline(updates, parked=(refusing_the_road, F.col("lat"))).rows()
+    assert sorted(stops.select("lat", "fixes", "parked").collect()) == [(52.0, 4, True), (53.0, 5, True)]
+
+
 def test_itineraries_are_listed_by_tasks_of_bounded_size(narrow_spark, fleet_dir):
     itineraries = _itineraries(read_updates(narrow_spark, fleet_dir))
     assert _most_in_a_task(itineraries, "sum(3 * size(cells))") < 2 * ROWS_PER_TASK

@@ -75,6 +75,16 @@ def test_runs_are_joined_across_slices_and_can_be_ordered_again(timeline):
     assert rows_of(runs.with_running("number", F.sum, F.lit(1)).rows()) == wanted
 
 
+def test_runs_of_one_row_are_kept_or_dropped_like_any_other(timeline):
+    totals = {"begin": (F.min, "time"), "size": (F.sum, F.lit(1))}
+    runs = timeline.runs(F.expr("time DIV 6 = previous.time DIV 6"), totals, keep=F.expr("size > 1 OR begin % 3 = 0"))
+    wanted = Counter()
+    for key, track in TRACKS.items():
+        whole = [list(run) for _, run in groupby(track, lambda row: row[0] // 6)]
+        wanted.update((key, run[0][0], len(run)) for run in whole if len(run) > 1 or run[0][0] % 3 == 0)
+    assert rows_of(runs.rows()) == wanted
+
+
 def test_slices_stay_small_despite_copies_and_a_stuck_clock(spark):
     rows = spark.range(90_000).selectExpr(
         "'hot' AS key", "if(id % 3 = 0, id, 500) AS time", "if(id % 3 = 1, 0, id) AS value"
