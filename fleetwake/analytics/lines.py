@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from fleetwake.analytics.movement import STOP_CELLS_PER_DEGREE, stop_timeline
 from fleetwake.functions.geo import map_cell
 from fleetwake.functions.times import day_of
-from fleetwake.operators.skew import Lookup
-from fleetwake.session import shuffle_partitions
-from fleetwake.sources.scratch import materialize
+from fleetwake.operators.frames import sum_or_zero
+from fleetwake.operators.skew import Lookup, in_bounded_tasks
+from fleetwake.sources.scratch import materialize, materialize_with
 from fleetwake.sources.tables import read_updates
 
 _FINGERPRINT = ["high", "low"]
+_VEHICLE_DAY = ["vehicle_id", "itinerary"]
 
 
 def _itineraries(updates: DataFrame) -> DataFrame:
@@ -32,16 +33,24 @@ def _occurrences(stretches: DataFrame) -> DataFrame:
     return stretches.selectExpr("vehicle_id", "itinerary", "start", "length", *halves)
 
 
-def _recurring(occurrences: DataFrame, min_days: int) -> DataFrame:
+def _recurring(occurrences: DataFrame, row_count: int, min_days: int) -> DataFrame:
     """The fingerprints that enough vehicle-days have, each with one ``itinerary`` and ``start`` to spell it from."""
     route = [*_FINGERPRINT, "length"]
     example = [F.min("itinerary").alias("itinerary"), F.min_by("start", "itinerary").alias("start")]
-    per_day = occurrences.groupBy(*route, "vehicle_id", "itinerary").agg(F.min("start").alias("start"))
-    per_vehicle = per_day.groupBy(*route, "vehicle_id").agg(F.count("*").alias("days"), *example)
+    per_day = occurrences.groupBy(*route, *_VEHICLE_DAY).agg(F.min("start").alias("start"))
+    spread = in_bounded_tasks(per_day, row_count, *route, "vehicle_id")
+    per_vehicle = spread.groupBy(*route, "vehicle_id").agg(F.count("*").alias("days"), *example)
     totals = [F.sum("days").alias("vehicle_days"), F.count("*").alias("vehicles")]
     return per_vehicle.groupBy(*route).agg(*totals, *example).where(F.col("vehicle_days") >= min_days)
 
 
+def _reaches(seeds: DataFrame) -> DataFrame:
+    """Each itinerary's ``seeds``, with the ``reach`` of each: how many lie in an unbroken row from its ``start`` on."""
+    listed = seeds.groupBy(*_VEHICLE_DAY).agg(F.collect_list("start").alias("starts"))
+    reach = "array_min(array_except(sequence(start, array_max(starts) + 1), starts)) - start"
+    return listed.selectExpr(*_VEHICLE_DAY, f"transform(starts, start -> struct(start, {reach} AS reach)) AS seeds")
+
+
 def recurring_stop_sequences(spark: SparkSession, data_dir: str, min_cells: int = 3, min_days: int = 5) -> DataFrame:
     """The sequences of stop cells that many vehicle-days contain, unless a longer one around them is just as common.
 
@@ -49,20 +58,25 @@ def recurring_stop_sequences(spark: SparkSession, data_dir: str, min_cells: int
     ones, of any length, are formed only within unbroken stretches of those that recur. A sequence is spelled out only
     once it is known to recur.
     """
-    itineraries = materialize(_itineraries(read_updates(spark, data_dir)).where(F.size("cells") >= min_cells))
-    starts = itineraries.selectExpr("*", f"explode(sequence(1, size(cells) - {min_cells - 1})) AS start")
+    long_enough = _itineraries(read_updates(spark, data_dir)).where(F.size("cells") >= min_cells)
+    last_start = F.size("cells") - (min_cells - 1)
+    itineraries, start_count = materialize_with(long_enough, sum_or_zero(last_start))
+    days = in_bounded_tasks(itineraries, start_count, *_VEHICLE_DAY)
+    # Itineraries and routes that repeat are small as files and large in memory, so they must not be broadcast.
+    codes, cells = days.drop("cells").hint("merge"), itineraries.select("itinerary", "cells").hint("merge")
+    starts = days.withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
     shortest = _occurrences(starts.withColumn("length", F.lit(min_cells)))
-    seeds = Lookup.of(_recurring(shortest, min_days).select(*_FINGERPRINT), _FINGERPRINT).join(shortest, "left_semi")
-    # Each itinerary is about to become many rows, so the tasks must not be merged by their bytes.
-    spread = seeds.select("itinerary", "start").repartition(shuffle_partitions(spark), "itinerary")
-    seeded = spread.groupBy("itinerary").agg(F.collect_list("start").alias("seeds")).join(itineraries, "itinerary")
-    stretch = "array_min(array_except(sequence(start, size(cells) + 1), seeds)) - start"
-    grown = seeded.selectExpr("*", "explode(seeds) AS start")
-    grown = grown.selectExpr("*", f"explode(sequence({min_cells}, {min_cells - 1} + {stretch})) AS length")
-    found = _recurring(_occurrences(grown), min_days).join(itineraries, "itinerary")
+    common = Lookup.of(_recurring(shortest, start_count, min_days).select(*_FINGERPRINT), _FINGERPRINT)
+    seeds = in_bounded_tasks(common.join(shortest, "left_semi"), start_count, *_VEHICLE_DAY)
+    # Each itinerary is about to become many rows, so these are counted first and decide the number of tasks.
+    sequences = sum_or_zero(F.expr("aggregate(seeds, 0L, (total, seed) -> total + seed.reach)"))
+    seeded, sequence_count = materialize_with(_reaches(seeds).join(codes, _VEHICLE_DAY), sequences)
+    grown = in_bounded_tasks(seeded, sequence_count, *_VEHICLE_DAY).selectExpr("*", "inline(seeds)")
+    grown = grown.selectExpr("*", f"explode(sequence({min_cells}, {min_cells - 1} + reach)) AS length")
+    found = _recurring(_occurrences(grown), sequence_count, min_days).join(cells, "itinerary")
     route = "array_join(slice(cells, start, length), '>') AS route"
     routes = materialize(found.selectExpr(route, "vehicle_days", "vehicles"))
     trimmed = F.explode(F.array(*[F.regexp_replace("route", end, "") for end in ("^[^>]*>", ">[^>]*$")]))
     absorbed = routes.where(F.col("route").contains(">")).select(trimmed.alias("route"), "vehicle_days")
-    closed = routes.join(absorbed, absorbed.columns, "left_anti")
+    closed = routes.join(absorbed.hint("merge"), absorbed.columns, "left_anti")
     return closed.select("route", F.size(F.split("route", ">")).alias("cells"), "vehicle_days", "vehicles")

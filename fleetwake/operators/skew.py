@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
@@ -37,6 +37,16 @@ def _count_keys(rows: DataFrame, columns: Sequence[str], threshold: int) -> tupl
         return {}, 0
 
 
+def _least_tasks(spark: SparkSession) -> int:
+    return min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
+def in_bounded_tasks(rows: DataFrame, row_count: int, *groups: str) -> DataFrame:
+    """Shuffle ``rows`` by ``groups`` over enough tasks for ``row_count``: the rows that they are, or will become."""
+    spark = rows.sparkSession
+    return rows.repartition(max(_least_tasks(spark), math.ceil(row_count / task_rows(spark))), *groups)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that hold too many rows for one task, identified by hash, with their row counts.
@@ -99,10 +109,9 @@ class HotKeys:
         It is left to do so only while the table is so small that one task per core keeps within the bound.
         """
         spark = part.sparkSession
-        cores, bound = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)), task_rows(spark)
-        if self.table_rows <= cores * bound:
+        if self.table_rows <= _least_tasks(spark) * task_rows(spark):
             return part
-        return part.repartition(max(cores, math.ceil(row_count / bound)), *groups)
+        return in_bounded_tasks(part, row_count, *groups)
 
     def deal_out(self, rows: DataFrame) -> DataFrame:
         """Add a salt that divides the rows of each hot key between its pieces, and is 0 for other keys.

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake import analytics
-from fleetwake.analytics.lines import _itineraries
+from fleetwake.analytics.lines import _itineraries, _occurrences
 from fleetwake.analytics.movement import stop_timeline
 from fleetwake.analytics.places import ZOOM_LEVELS, _sightings
 from fleetwake.operators.skew import HotKeys
@@ -100,3 +100,26 @@ def test_itineraries_are_listed_by_tasks_of_bounded_size(narrow_spark, fleet_dir
     lines = analytics.recurring_stop_sequences(narrow_spark, fleet_dir).toArrow()
     assert lines["vehicle_days"].to_pylist() == [200] * 3
     assert_same_rows(lines, expected(fleet_dir, "recurring_stop_sequences"))
+
+
+@pytest.mark.parametrize("buses", [60, 240])
+def test_the_sequences_that_a_task_forms_do_not_grow_with_the_fleet(narrow_spark, tmp_path, monkeypatch, buses):
+    start, formed = datetime(2019, 5, 1, 8), []
+    reports = [
+        (f"bus{bus}", start + timedelta(minutes=10 * stop + 4 * fix), 52 + stop / 8, 13.0 + bus % 3, start.date(), None)
+        for bus in range(buses)
+        for stop in range(12)
+        for fix in range(2)
+    ]
+
+    def recorded(stretches: DataFrame) -> DataFrame:
+        formed.append(stretches)
+        return _occurrences(stretches)
+
+    monkeypatch.setattr("fleetwake.analytics.lines._occurrences", recorded)
+    data_dir = write_tables(tmp_path, update_events=reports)
+    lines = analytics.recurring_stop_sequences(narrow_spark, data_dir).toArrow()
+    assert [stretches.count() for stretches in formed] == [10 * buses, 55 * buses]
+    assert max(map(_most_in_a_task, formed)) < 3 * ROWS_PER_TASK
+    assert lines["cells"].to_pylist() == [12] * 3
+    assert_same_rows(lines, expected(data_dir, "recurring_stop_sequences"))
