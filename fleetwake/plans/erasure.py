@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.times import is_on
-from fleetwake.operators.frames import distinct_dates, union_all
+from fleetwake.operators.frames import distinct_dates, local_rows, union_all
 from fleetwake.operators.skew import Lookup
 from fleetwake.plans.normalize import load_history
 from fleetwake.plans.operations import write_operations
@@ -21,22 +21,38 @@ from fleetwake.schemas import CREATE, DELETE, DEREGISTER, EVENT_TYPES, OPERATION
 from fleetwake.session import run_together
 from fleetwake.sources.folders import DatedFolder
 from fleetwake.sources.rewrites import Rewrite
-from fleetwake.sources.scratch import interim_scope, materialize
+from fleetwake.sources.scratch import interim_scope, materialize, materialize_with
 from fleetwake.sources.snapshots import SnapshotTable
 from fleetwake.sources.storage import Storage
 from fleetwake.sources.tables import EventTables, read_event_tables, read_table
 
+_PLACE = ("folder", "date", "event")
+
 
 def _names(organization: str, text: Column) -> Column:
     one, other = (F.translate(F.trim(name), ascii_uppercase, ascii_lowercase) for name in (text, F.lit(organization)))
     return one == other
 
 
-def _own_ids(organization: str, tables: Iterable[tuple[DatedFolder, str]]) -> DataFrame:
+def _id_uses(organization: str, tables: Iterable[tuple[DatedFolder, str]]) -> DataFrame:
+    """Each row's ``id`` and ``organization_id``, with its folder and partition if it may have to go.
+
+    A row of another organization stays wherever it lies. It gets no place, so all such rows of an id are equal.
+    """
+    uses = union_all(
+        folder.read().select(
+            F.col(id_column).alias("id"), "organization_id", F.lit(folder.path).alias("folder"), *folder.partition_by
+        )
+        for folder, id_column in tables
+    )
+    judged = uses.withColumn("may_go", F.coalesce(_names(organization, F.col("organization_id")), F.lit(True)))
+    return judged.withColumns({name: F.when(F.col("may_go"), F.col(name)) for name in _PLACE}).drop("may_go")
+
+
+def _own_ids(organization: str, uses: DataFrame) -> DataFrame:
     """The ids that occur with the organization and with no other."""
-    is_named = _names(organization, F.col("organization_id")).alias("is_named")
-    uses = union_all(folder.read().select(F.col(id_column).alias("own_id"), is_named) for folder, id_column in tables)
-    return uses.dropna().groupBy("own_id").agg(F.every("is_named").alias("is_own")).where("is_own")
+    named = uses.select(F.col("id").alias("own_id"), _names(organization, F.col("organization_id")).alias("is_named"))
+    return named.dropna().groupBy("own_id").agg(F.every("is_named").alias("is_own")).where("is_own")
 
 
 @dataclass(frozen=True)
@@ -51,22 +67,39 @@ class _Erasure:
         return looked_up.select(*rows.columns, erased.alias("erased"))
 
 
-def _remove_marked(folder: DatedFolder, marked: DataFrame) -> None:
-    if days := distinct_dates(marked.where("erased")):
-        Rewrite(folder).run(marked.where(is_on("date", days)).where("NOT erased"), folder.read_dates(days))
+def _rewrite(folder: DatedFolder, rows: DataFrame, partitions: Iterable[Sequence]) -> None:
+    """Make ``rows`` the content of ``partitions``, which are given by their values so that no scan has to find them."""
+    columns = ", ".join(folder.schema[name].simpleString() for name in folder.partition_by)
+    Rewrite(folder).run(rows, local_rows(folder.spark, partitions, columns).coalesce(1))
+
 
+def _remove_marked(folder: DatedFolder, mark: Callable[[DataFrame], DataFrame], places: Sequence[Row]) -> None:
+    """Write the dates of ``places``, the partitions that lose rows, again without those that ``mark`` calls erased."""
+    if days := sorted({place.date for place in places}):
+        partitions = [[place[name] for name in folder.partition_by] for place in places]
+        _rewrite(folder, mark(folder.read_dates(days)).where("NOT erased"), partitions)
 
-def _restate_positions(storage: Storage, updates: DataFrame) -> None:
-    """Measure the vehicles that lose reports again, on the dates of these reports and of their successors."""
-    vehicles = Lookup.of(updates.where("erased").select("vehicle_id").distinct(), ["vehicle_id"])
-    theirs, table = materialize(vehicles.join(updates, "left_semi")), storage.warehouse.folder(POSITION_TABLE)
+
+def _remove_lines(folder: DatedFolder, organization: str) -> None:
+    def mark(lines: DataFrame) -> DataFrame:
+        written_as = F.regexp_extract("line", r'"organization_id"\s*:\s*"([^"]+)"', 1)
+        return lines.withColumn("erased", (written_as != "") & _names(organization, written_as))
+
+    _remove_marked(folder, mark, mark(folder.read()).where("erased").select("date").distinct().collect())
+
+
+def _restate_positions(storage: Storage, updates: DataFrame, losing: DataFrame) -> None:
+    """Measure the vehicles that are ``losing`` reports again, on the dates of these reports and of their successors."""
+    vehicles, table = Lookup.of(losing, ["vehicle_id"]), storage.warehouse.folder(POSITION_TABLE)
+    erased_on = F.collect_set(F.when(F.col("erased"), F.col("date")))
+    theirs, thinned_days = materialize_with(vehicles.join(updates, "left_semi"), erased_on)
     changed = distinct_dates(position_timeline(theirs, "erased").with_neighbours().where("erased OR previous.erased"))
     days = sorted(set(changed).intersection(table.dates()))
     restated, stored = position_rows(theirs.where("NOT erased")).where(is_on("date", days)), table.read_dates(days)
-    Rewrite(table).run(union_all([vehicles.join(stored, "left_anti"), restated]), stored)
+    _rewrite(table, union_all([vehicles.join(stored, "left_anti"), restated]), zip(days))
 
-    thinned = updates.where(is_on("date", distinct_dates(theirs.where("erased"))))
-    Rewrite(storage.update_outline).run(outline_of(thinned.where("NOT erased")), thinned)
+    thinned = updates.where(is_on("date", thinned_days))
+    _rewrite(storage.update_outline, outline_of(thinned.where("NOT erased")), zip(thinned_days))
 
 
 def _rebuild_operations(storage: Storage, marked: EventTables) -> None:
@@ -104,19 +137,26 @@ def erase(storage: Storage, organization: str) -> None:
 
     step = hashlib.sha256(organization.encode()).hexdigest()
     saved = SnapshotTable(spark, f"{storage.progress_path}/erasure-{step}", "own_id string, is_own boolean")
+    # The copies have no say in whose an id is, so they keep it only where it has to be looked up.
+    copied = _id_uses(organization, copies).withColumn("id", F.when(F.isnull("organization_id"), F.col("id")))
+    uses = materialize(union_all([_id_uses(organization, evidence), copied]).distinct())
     if saved.last_step() != "begun":
-        saved.replace(_own_ids(organization, evidence), "begun")
+        saved.replace(_own_ids(organization, uses), "begun")
     erasure = _Erasure(organization, Lookup.of(saved.read(), ["own_id"]))
     staged = {kind: erasure.marked(storage.staging(kind).read(), kind.id_column) for kind in EVENT_TYPES}
-    _restate_positions(storage, staged[UPDATE])
+    reporting = erasure.marked(uses.where(F.col("folder") == storage.staging(UPDATE).path), "id")
+    _restate_positions(storage, staged[UPDATE], reporting.where("erased").selectExpr("id AS vehicle_id").distinct())
     _rebuild_operations(storage, staged)
 
-    written_as = F.regexp_extract("line", r'"organization_id"\s*:\s*"([^"]+)"', 1)
-    lines = storage.rejected_lines.read().withColumn("erased", (written_as != "") & _names(organization, written_as))
-    _remove_marked(storage.rejected_lines, lines)
+    places = erasure.marked(uses, "id").where("erased").select(*_PLACE).distinct().collect()
+
+    def remove(folder: DatedFolder, id_column: str) -> None:
+        own_places = [place for place in places if place.folder == folder.path]
+        _remove_marked(folder, partial(erasure.marked, id_column=id_column), own_places)
+
+    _remove_lines(storage.rejected_lines, organization)
     for layer in (copies, evidence):
-        removals = [partial(_remove_marked, folder, erasure.marked(folder.read(), key)) for folder, key in layer]
-        run_together(spark, removals)
+        run_together(spark, [partial(remove, folder, key) for folder, key in layer])
     warehouse.refresh()
     saved.empty("finished")
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetwake.operators.frames import union_all
@@ -45,14 +45,19 @@ class Rewrite:
 
     def publish(self) -> list[date | int]:
         """Write the saved rows over their partitions, empty those that have none, and return the days of all."""
-        keys, rows = self.folder.partition_by, self.saved_rows()
-        partitions = self._saved.read().groupBy(*keys).agg(F.expr("every(only_names_partition IS NOT NULL) emptied"))
-        days = dict(partitions.groupBy(keys[0]).agg(F.bool_or("emptied")).collect())
-        if days:
-            self.folder.overwrite_partitions(self.arrange(rows), maxRecordsPerFile=str(self.rows_per_file))
-        for day in (day for day, has_emptied in days.items() if has_emptied):
+        keys, rows, written = self.folder.partition_by, self.saved_rows(), Observation()
+        # Parquet's statistics let this skip all files but those of the names.
+        named = set(self._saved.read().where("only_names_partition").select(*keys).collect())
+        if not named and rows.isEmpty():
+            return []
+        # A struct would be built and hashed for every row, which a single key does not need.
+        partition = F.struct(*keys) if len(keys) > 1 else F.col(keys[0])
+        arranged = self.arrange(rows).observe(written, F.collect_set(partition).alias("partitions"))
+        self.folder.overwrite_partitions(arranged, maxRecordsPerFile=str(self.rows_per_file))
+        filled = {values if len(keys) > 1 else (values,) for values in written.get["partitions"]}
+        for day in {day for day, *_ in named - filled}:
             self.folder.replace_partition(rows.where(F.col(keys[0]) == day), day)
-        return list(days)
+        return list({day for day, *_ in named | filled})
 
     def run(self, rows: DataFrame, partitions: DataFrame, check: Check = lambda rows: None) -> None:
         """Make ``rows`` the content of ``partitions``. Call :meth:`finish` before reading the folder for them."""

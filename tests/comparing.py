@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from fleetwake.expected import expected_sql
@@ -70,6 +71,17 @@ def rows_of(frame: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, frame.select(*columns or "*").collect()))
 
 
+def counting(frame: DataFrame, rows_read: Accumulator) -> DataFrame:
+    """The same rows, which add to ``rows_read`` each time that a job reads them."""
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(counted, frame.schema)
+
+
 def data_files(folder: str | Path) -> set[Path]:
     """The Parquet files below a folder. Their names change whenever they are written."""
     return set(Path(folder).rglob("part-*.parquet"))

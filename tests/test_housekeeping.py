@@ -9,19 +9,22 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from fleetwake.operators.frames import local_rows
 from fleetwake.plans import compact_update_files, compaction
 from fleetwake.plans.compaction import compact_updates
 from fleetwake.plans.daily import write_analytics
-from fleetwake.plans.erasure import erase
+from fleetwake.plans.erasure import erase, erase_organization
 from fleetwake.plans.normalize import load_history
+from fleetwake.plans.positions import vehicle_position_data
 from fleetwake.plans.retention import expire_old_positions
 from fleetwake.quality import infer_missing_duty_events
 from fleetwake.schemas import OPERATION_TABLE, POSITION_TABLE, UPDATE
 from fleetwake.sources.folders import DatedFolder
 from fleetwake.sources.rewrites import Rewrite
+from fleetwake.sources.storage import Storage
 from fleetwake.sources.tables import read_event_tables, read_table, read_updates
 from tests.brute_force import haversine
-from tests.comparing import assert_same_rows, data_files, expected, rows_of
+from tests.comparing import assert_same_rows, counting, data_files, expected, rows_of
 from tests.made_up import write_tables
 
 FIRST, SECOND, THIRD = (date(2019, 5, day) for day in (1, 2, 3))
@@ -136,6 +139,75 @@ def test_erasure_reaches_every_layer_and_repairs_the_analytics(spark, storage, t
     assert metres == pytest.approx([0, haversine((52, 14), (52, 16))])
 
 
+def _fill(storage: Storage, data_dir: str) -> None:
+    storage.warehouse.create_tables()
+    storage.raw.overwrite_partitions(read_table(storage.spark, data_dir, "raw_events"))
+    load_history(storage, read_event_tables(storage.spark, data_dir))
+    vehicle_position_data(storage.spark, data_dir, storage)
+
+
+def test_erasure_reads_no_table_again_to_list_the_dates_that_it_rewrites(spark, storage, tmp_path, monkeypatch):
+    owners = ("leaver", "north")
+    reports = [(f"{owner}-van", datetime(2019, 5, 1, 8), 52.0, 13.0, FIRST, owner) for owner in owners]
+    events = [("update", None, None, owner, {"id": f"{owner}-van"}, FIRST) for owner in owners]
+    _fill(storage, write_tables(tmp_path, update_events=reports, raw_events=events))
+    folders = [storage.raw, storage.staging(UPDATE), *map(storage.warehouse.folder, (UPDATE.table, POSITION_TABLE))]
+    rows_read, read = {folder.path: spark.sparkContext.accumulator(0) for folder in folders}, DatedFolder._read
+
+    def counted(folder: DatedFolder, paths: list[str]):
+        rows = read(folder, paths)
+        return counting(rows, rows_read[folder.path]) if folder.path in rows_read else rows
+
+    monkeypatch.setattr(DatedFolder, "_read", counted)
+    erase(storage, "leaver")
+    raw, staged, warehoused, positions = (rows.value / len(owners) for rows in rows_read.values())
+    # A read of the lake has two branches, and the counter keeps each from skipping the other's folders.
+    assert (raw / 2, staged, warehoused, positions) == (2, 4, 2, 1)
+
+
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_erasure_of_repeats_missing_ids_and_whole_partitions(request, session, tmp_path):
+    leaver, long_name = "org-quillbeck", "x" * 300
+    uses = [("own", leaver, FIRST), (None, leaver, FIRST), (None, None, FIRST), ("", leaver, FIRST)]
+    uses += [("shared", owner, FIRST) for owner in (leaver, "", None)]
+    uses += [("own", None, SECOND), ("", None, SECOND), (None, " ORG-Quillbeck ", THIRD), ("unowned", None, THIRD)]
+    reports = [(vehicle, datetime(2019, 5, day.day), 52.0, 13.0, day, owner) for vehicle, owner, day in 2 * uses]
+    events = [("update", None, None, owner, {"id": vehicle}, day) for vehicle, owner, day in 2 * uses]
+    events += [(name, None, None, leaver, None, THIRD) for name in ("ping", long_name)]
+    events += [(long_name, None, None, owner, None, FIRST) for owner in (leaver, "north")]
+    data_dir = write_tables(tmp_path, update_events=reports, raw_events=events)
+    storage = Storage.under(request.getfixturevalue(session), str(tmp_path / "storage"))
+    _fill(storage, data_dir)
+
+    sizes = erase_organization(storage.spark, data_dir, leaver, storage)
+    assert_same_rows(sizes, expected(data_dir, "erase_organization"))
+    assert rows_of(storage.staging(UPDATE).read(), "vehicle_id") == {(None,): 2, ("shared",): 4, ("unowned",): 2}
+    assert rows_of(storage.raw.read(), "event") == {("update",): 8, (long_name,): 1}
+
+    erased_once = {path for path in data_files(tmp_path / "storage") if "date=" in str(path)}
+    erase(storage, leaver)
+    assert {path for path in data_files(tmp_path / "storage") if "date=" in str(path)} == erased_once
+
+
+def test_erasure_finds_rows_that_only_the_warehouse_or_the_quarantine_holds(spark, storage, tmp_path):
+    uses = [("van", "leaver", FIRST), ("van", None, SECOND), ("van", "north", SECOND)]
+    reports = [(vehicle, None, None, None, day, owner) for vehicle, owner, day in uses]
+    events = [("ping", None, None, owner, {"id": vehicle}, day) for vehicle, owner, day in uses]
+    data_dir = write_tables(tmp_path, update_events=reports, raw_events=events)
+    # Made up for the test: lines that break off in the middle.
+    lines = [("key", 1, f'{{"organization_id": "{owner}", "da', "malformed", THIRD) for owner in ("leaver", "north")]
+    storage.warehouse.create_tables()
+    storage.staging(UPDATE).overwrite_partitions(read_updates(spark, data_dir).where(f"date = '{FIRST}'"))
+    storage.warehouse.overwrite_dates(UPDATE.table, read_updates(spark, data_dir))
+    storage.rejected_events.overwrite_partitions(read_table(spark, data_dir, "raw_events").selectExpr("*", "'' reason"))
+    storage.rejected_lines.overwrite_partitions(local_rows(spark, lines, storage.rejected_lines.schema.toDDL()))
+
+    erase(storage, "leaver")
+    for rows in (storage.warehouse.read(UPDATE.table), storage.rejected_events.read()):
+        assert rows_of(rows, "organization_id") == {("north",): 1}
+    assert rows_of(storage.rejected_lines.read()) == {lines[1]: 1}
+
+
 def test_completed_duty_tables_hold_only_the_latest_inferences(spark, tmp_path):
     shift = [("van", datetime(2019, 5, 1, 8, minute), None, None, SECOND, "north") for minute in (0, 10)]
     late = [("van", datetime(2019, 5, 1, 7), THIRD, "north")]
