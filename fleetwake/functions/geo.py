vehicle_encounters: shuffle fewer and narrower copies of a position

Symptom: Finding encounters in 60 MB of position reports shuffled 587 MB.
Evidence: Each position went to 1.9 cubes with derived columns (328 MB), uncrowded places were counted through two shuffles (100 MB), and a minute's last position was carried twice (158 MB).
Fix: Shuffle only what the search needs: a pair is found in the cube of its midpoint (1.4 copies) and in one tile, coordinates are derived after the shuffle, only crowded places reach the second count, and the last position is carried once. Nothing new is broadcast.
Effect: at 1 GB of input CPU 988 -> 771 s, shuffle 6.89 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 4748 -> 3206 s, shuffle 44.58 -> 26.71 GB, spill 0.00 -> 0.00 GB, read 13.26 -> 13.26 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 671 -> 571 MB; with hot keys, at 1 GB of input CPU 884 -> 682 s, shuffle 5.82 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.70 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -35,7 +35,9 @@ def is_on_map() -> Column:
 
 def latest_position() -> Column:
     """The aggregate that picks ``updated_at``, ``lat`` and ``long`` of the latest row; on a tie, the smallest."""
-    return F.expr("max_by(struct(updated_at, lat, long), struct(updated_at, -lat, -long))")
+    # The order holds the whole position, so a partial result need not carry it a second time, as ``max_by`` would.
+    last = "max(struct(updated_at, -lat AS south, -long AS west))"
+    return F.expr(f"struct({last}.updated_at AS updated_at, -{last}.south AS lat, -{last}.west AS long)")
 
 
 def map_cell(cells_per_degree: int | str) -> list[Column]:

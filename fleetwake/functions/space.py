@@ -50,6 +50,12 @@ def own_cube(side: str | float) -> list[Column]:
     return [F.expr(f"floor({axis} / {side}) AS {name}") for axis, name in zip(AXES, CUBE)]
 
 
+def holds_midpoint(one: str, other: str, side: str | float) -> Column:
+    """Whether the row's cube holds the point halfway between two structs that have ``x``, ``y`` and ``z``."""
+    halfway = [f"floor(({one}.{axis} + {other}.{axis}) / 2 / {side}) = {name}" for axis, name in zip(AXES, CUBE)]
+    return F.expr(" AND ".join(halfway))
+
+
 def in_cubes_within(points: DataFrame, reach: str | float, side: str | float) -> DataFrame:
     """Each point once for every cube that comes within ``reach`` of it."""
     for axis, name in zip(AXES, CUBE):

@@ -22,11 +22,15 @@ from fleetwake.sources.scratch import materialize
 _SPECK_METERS = 0.28
 
 
-def _located(points: DataFrame, id_column: str) -> DataFrame:
-    placed = materialize(points).withColumns(space.earth_centred())
+def _with_point(points: DataFrame, id_column: str) -> DataFrame:
+    placed = points.withColumns(space.earth_centred())
     return placed.withColumn("point", F.struct(F.col(id_column).alias("id"), *AXES))
 
 
+def _located(points: DataFrame, id_column: str) -> DataFrame:
+    return _with_point(materialize(points), id_column)
+
+
 def _measured(pairs: DataFrame, *keys: str) -> DataFrame:
     meters = space.meters_of(space.chord_between("point", "other"))
     return pairs.select(*keys, "point.id", F.col("other.id").alias("other_id"), meters.alias("meters"))
@@ -35,28 +39,35 @@ def _measured(pairs: DataFrame, *keys: str) -> DataFrame:
 def near_pairs(points: DataFrame, keys: Sequence[str], id_column: str, meters: float, *inner_keys: str) -> DataFrame:
     """The pairs of points with equal keys within ``meters``: ``id``, the greater ``other_id`` and their ``meters``.
 
+    A pair is found in the cube that holds its midpoint, so a point goes only to the cubes within half the distance.
     ``inner_keys`` must be equal too, but do not choose the task. All meetings of a pair in one cube so come from
-    one task, and an aggregate per pair combines them before its shuffle. A crowded cube is cut into square tiles
-    by a hash of both ids, so no task holds more than a bounded number of points with equal keys.
+    one task, and an aggregate per pair combines them before its shuffle. A crowded cube is cut into lanes by a hash
+    of the id, with a tile for every two lanes, so no task holds more than a bounded number of points with equal keys.
     """
     spark, side, place = points.sparkSession, 8 * meters, [*keys, *CUBE]
-    near = space.in_cubes_within(_located(points, id_column), meters + MARGIN_METERS, side)
-    is_home = F.struct(*CUBE) == F.struct(*space.own_cube(side))
-    near = near.select(*place, *inner_keys, "point", is_home.alias("is_home"))
-    width = F.ceil(F.max("count") / math.isqrt(hot_key_rows(spark))).alias("width")
-    crowds = near.groupBy(*place, *inner_keys).count().groupBy(*place).agg(width).where("width > 1")
-    lanes = Lookup.of(crowds, place).join(near, "left").fillna({"width": 1})
-    row, column = "sequence(lane * width, lane * width + width - 1)", "sequence(lane, width * width - 1, width)"
-    tiled = lanes.selectExpr("*", "pmod(hash(point.id), width) AS lane")
-    tiled = tiled.selectExpr("*", f"explode(array_union({row}, if(is_home, {column}, array()))) AS tile")
-    groups = tiled.repartition(shuffle_partitions(spark), *place, "tile").groupBy(*place, "tile", *inner_keys)
-    sides = groups.agg(
+    near = space.in_cubes_within(_located(points, id_column), meters / 2 + MARGIN_METERS, side)
+    near = near.select(*place, *inner_keys, id_column, "lat", "long")
+    # Crowds are counted by a hash of their place. A collision can only give a cube more lanes than it needs.
+    hashed, lane_size = near.withColumn("place_hash", F.hash(*place)), math.isqrt(hot_key_rows(spark))
+    crowded = hashed.groupBy("place_hash", *inner_keys).count().where(F.col("count") > lane_size)
+    crowds = crowded.groupBy("place_hash").agg(F.ceil(F.max("count") / lane_size).alias("width"))
+    lanes = Lookup.of(crowds, ["place_hash"]).join(hashed, "left").fillna({"width": 1})
+    lane = F.pmod(F.hash(id_column), F.col("width"))
+    tile = F.least(lane, "other_lane") * F.col("width") + F.greatest(lane, "other_lane")
+    tiled = lanes.selectExpr("*", "explode(sequence(0, width - 1)) AS other_lane")
+    tiled = tiled.select("width", tile.alias("tile"), *near.columns)
+    # What follows from a point's id, latitude and longitude is worked out after the shuffle and not sent through it.
+    dealt = _with_point(tiled.repartition(shuffle_partitions(spark), *place, "tile"), id_column)
+    sides = dealt.withColumn("lane", lane).groupBy(*place, "width", "tile", *inner_keys).agg(
         F.expr("collect_list(point) FILTER (WHERE tile DIV width = lane) AS points"),
-        F.expr("collect_list(point) FILTER (WHERE is_home AND tile % width = lane) AS others"),
+        F.expr("collect_list(point) FILTER (WHERE tile % width = lane) AS others"),
     )
+    sides = sides.withColumn("has_both_orders", F.expr("tile DIV width = tile % width"))
     pairs = sides.withColumn("point", F.explode("points")).withColumn("other", F.explode("others"))
-    is_pair = (space.chord_between("point", "other") <= space.chord_of(meters)) & F.expr("point.id < other.id")
-    return _measured(pairs.where(is_pair), *keys, *inner_keys)
+    is_once = F.expr("if(has_both_orders, point.id < other.id, point.id != other.id)")
+    is_near = space.chord_between("point", "other") <= space.chord_of(meters)
+    found = _measured(pairs.where(is_near & is_once & space.holds_midpoint("point", "other", side)), *keys, *inner_keys)
+    return found.withColumns({"id": F.least("id", "other_id"), "other_id": F.greatest("id", "other_id")})
 
 
 def _with_search_reach(points: DataFrame, keys: Sequence[str], count: int, meters: float) -> DataFrame:

@@ -12,6 +12,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from fleetwake.functions.geo import latest_position
 from fleetwake.operators.clusters import with_cluster
 from fleetwake.operators.frames import local_rows
 from fleetwake.operators.graphs import grid_coordinates, grid_node, shortest_distances, with_component
@@ -164,6 +165,29 @@ def test_near_pairs(strained_spark, points):
     assert found == Counter((a, b) for a, b in pairs if haversine(points[a], points[b]) <= 100)
 
 
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_near_pairs_of_repeated_ids_and_missing_values(request, session):
+    # Around (0, 0), where four cubes meet.
+    spots = [(lat * 3e-4, long * 3e-4) for lat in range(-2, 3) for long in range(-2, 3)]
+    rows = [(key, number % 20, *spot) for key in (0, None) for number, spot in enumerate(spots)]
+    rows += rows[:3]
+    blanks = [(0, None, 0.0, 0.0), (0, 98, None, 0.0), (0, 99, 0.0, math.nan)]
+    frame = local_rows(request.getfixturevalue(session), rows + blanks, "key int, id int, lat double, long double")
+    near = [(a, b) for a in rows for b in rows if a[0] == b[0] and a[1] < b[1] and haversine(a[2:], b[2:]) <= 100]
+    found = rows_of(near_pairs(frame, ["key"], "id", 100.0), "key", "id", "other_id")
+    assert found == Counter((a[0], a[1], b[1]) for a, b in near)
+
+
+def test_the_latest_position_among_ties_and_missing_values(spark):
+    early, late = datetime(2019, 5, 1, 8), datetime(2019, 5, 1, 9)
+    wanted = [(0, late, -1.0, 2.0), (1, None, None, None), (2, late, 1.0, None), (None, early, 0.0, 3.0)]
+    losing = [(0, early, -9.0, -9.0), (0, late, -1.0, 3.0), (0, late, 1.0, -2.0), (2, late, None, 0.0)]
+    rows = [*losing, *wanted, *wanted, (None, None, -1.0, -1.0)]
+    frame = local_rows(spark, rows, "key int, updated_at timestamp_ntz, lat double, long double")
+    latest = frame.groupBy("key").agg(latest_position().alias("fix"))
+    assert rows_of(latest, "key", "fix.updated_at", "fix.lat", "fix.long") == Counter(wanted)
+
+
 def test_nearest_neighbours(strained_spark, points):
     wanted = Counter()
     for number, point in enumerate(points):

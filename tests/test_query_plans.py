@@ -8,6 +8,8 @@ from datetime import date
 import pytest
 
 from fleetwake import analytics
+from fleetwake.functions.geo import latest_position
+from fleetwake.operators.proximity import near_pairs
 from fleetwake.plans.normalize import table_rows
 from fleetwake.plans.operations import count_operations
 from fleetwake.schemas import REGISTER
@@ -27,6 +29,36 @@ def _count(plan: str, operator: str) -> int:
     return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
 
 
+@pytest.fixture(scope="module")
+def scattered(spark):
+    """3000 positions all over the globe, in a session whose plans stay as they are while they run."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    place = ["pmod(hash(id), 160000) / 1e3 - 80 AS lat", "pmod(hash(id, 1), 360000) / 1e3 - 180 AS long"]
+    return session.range(3000).selectExpr("id", "TIMESTAMP_NTZ '2019-05-01 08:00' AS updated_at", *place)
+
+
+def _last_shuffle(frame) -> tuple[int, float]:
+    """Run ``frame``, and return the rows of its last shuffle and their mean size in bytes."""
+    frame.collect()
+    node = frame._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "Exchange":
+        node = node.children().head()
+    rows, size = (node.metrics().apply(name).value() for name in ("shuffleRecordsWritten", "dataSize"))
+    return rows, size / rows
+
+
+def test_the_search_for_pairs_shuffles_few_and_narrow_copies_of_a_point(scattered):
+    rows, row_bytes = _last_shuffle(near_pairs(scattered, [], "id", 100.0))
+    assert rows < 1.5 * scattered.count()
+    assert row_bytes <= 72
+
+
+def test_a_latest_position_goes_through_the_shuffle_once(scattered):
+    _, row_bytes = _last_shuffle(scattered.groupBy(scattered.id % 100).agg(latest_position()))
+    assert row_bytes <= 56
+
+
 @pytest.mark.parametrize(
     "name",
     ["daily_driven_distance", "vehicle_odometer", "vehicle_legs", "vehicle_trips", "speed_gated_daily_distance"],
