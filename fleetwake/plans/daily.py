@@ -36,7 +36,7 @@ EVENT_LOAD_RETRIES = 2
 log = logging.getLogger(__name__)
 
 
-def _load_with_retries(storage: Storage, event_name: str, run_date: date, strict: bool) -> bool:
+def _load_with_retries(storage: Storage, event_name: str, run_date: date, strict: bool) -> list[date]:
     load = partial(normalize_events, storage, event_name, run_date, strict=strict)
     for _ in range(EVENT_LOAD_RETRIES):
         try:

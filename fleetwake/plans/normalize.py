@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -16,6 +16,7 @@ from fleetwake.operators.frames import distinct_dates, union_all
 from fleetwake.plans.positions import write_outline
 from fleetwake.schemas import EVENT_TYPES, LAKE_EVENT, UPDATE, EventType, event_type
 from fleetwake.session import run_together
+from fleetwake.sources.scratch import interim_scope, materialize
 from fleetwake.sources.storage import Storage
 from fleetwake.sources.tables import EventTables, read_event_tables, read_table
 from fleetwake.sources.warehouse import Warehouse
@@ -75,40 +76,69 @@ def _require_columns(raw: DataFrame, kind: EventType) -> None:
         raise ValueError(f"the raw {kind.name} events lack the columns {sorted(missing)}")
 
 
+def _copy_to_warehouse(warehouse: Warehouse, kind: EventType, staged: DataFrame, days: Sequence[date]) -> None:
+    """Replace ``days`` by their ``staged`` rows in one write. Naming a single date spares sorting the rows by date."""
+    if len(days) == 1:
+        warehouse.replace_date(kind.table, days[0], whole_seconds(staged))
+    else:
+        warehouse.overwrite_dates(kind.table, whole_seconds(staged))
+
+
+def _quarantine(
+    storage: Storage, kind: EventType, events: DataFrame, days: Sequence[date], flawed: Sequence[date]
+) -> None:
+    """Quarantine the unreadable ``events`` of the ``flawed`` dates in one write, and clear the other ``days``."""
+    folder = storage.rejected_events
+    unreadable = events.where(F.col("date").isin(flawed)).where("NOT readable")
+    rejected = unreadable.withColumn("reason", F.lit(BAD_TIME))
+    if len(flawed) == 1:
+        folder.replace_partition(rejected.hint("rebalance"), flawed[0], kind.name)
+    elif flawed:
+        folder.overwrite_partitions(rejected.hint("rebalance", "date"))
+    for day in days:
+        if day not in flawed and folder.holds(day, kind.name):
+            folder.replace_partition(rejected.limit(0), day, kind.name)
+
+
 def normalize_events(
-    storage: Storage, event_name: str, run_date: date, raw: DataFrame | None = None, strict: bool = False
-) -> bool:
-    """Replace one run date of one event type in staging and the warehouse, and tell whether there were rows.
+    storage: Storage, event_name: str, run_date: date | list[date], raw: DataFrame | None = None, strict: bool = False
+) -> list[date]:
+    """Replace one run date, or several, of one event type in staging and the warehouse, and return those with rows.
 
-    The events come from their one folder in the storage's raw lake, or from the table ``raw``. Rows with
-    unreadable times are quarantined. If no others are left, staging and the warehouse keep what they hold.
+    The events come from their own folders in the storage's raw lake, or from the table ``raw``, which is read no more
+    often for many dates than for one. Rows with unreadable times are quarantined. If a date has no others, staging and
+    the warehouse keep what they hold of it.
     Raises ``ValueError`` for an unknown event type, a missing column and, with ``strict``, an unreadable time.
     """
-    kind = event_type(event_name)
+    kind, days, sources = event_type(event_name), run_date if isinstance(run_date, list) else [run_date], [raw]
     if raw is None:
-        if not storage.raw.holds(run_date, kind.name):
-            return False
-        raw = storage.raw.read_as_stored(run_date, kind.name)
-    _require_columns(raw, kind)
-    events = with_table_columns(raw.to(LAKE_EVENT).where(F.col("date") == run_date), kind)
+        days = [day for day in days if storage.raw.holds(day, kind.name)]
+        sources = [storage.raw.read_as_stored(day, kind.name) for day in set(days)]
+    if not days:
+        return []
+    for source in sources:
+        _require_columns(source, kind)
+    delivered = union_all(source.to(LAKE_EVENT) for source in sources)
+    events = with_table_columns(delivered.where(F.col("date").isin(days)), kind)
     if strict and (unreadable := events.where("NOT readable").count()):
-        raise ValueError(f"{unreadable} {kind.name} events of {run_date} have unreadable times")
+        raise ValueError(f"{unreadable} {kind.name} events of {', '.join(map(str, days))} have unreadable times")
 
-    counts = Observation()
-    counted = events.observe(counts, F.count("*").alias("all"), F.count_if("readable").alias("readable"))
-    staging = storage.staging(kind)
-    staging.overwrite_partitions(counted.where("readable"))
-    loaded, writes = counts.get["readable"], []
+    dates, staging = Observation(), storage.staging(kind)
+    observed = events.observe(
+        dates,
+        F.expr("collect_set(if(readable, date, NULL)) AS readable"),
+        F.expr("collect_set(if(readable, NULL, date)) AS unreadable"),
+    )
+    staging.overwrite_partitions(observed.where("readable"))
+    loaded, writes = sorted(dates.get["readable"]), []
     if loaded:
-        staged = staging.read_dates([run_date])
-        writes.append(partial(storage.warehouse.replace_date, kind.table, run_date, whole_seconds(staged)))
+        staged = staging.read_dates(loaded)
+        writes.append(partial(_copy_to_warehouse, storage.warehouse, kind, staged, loaded))
         if kind is UPDATE:
             writes.append(partial(write_outline, storage, staged))
-    if loaded < counts.get["all"] or storage.rejected_events.holds(run_date, kind.name):
-        rejected = events.where("NOT readable").withColumn("reason", F.lit(BAD_TIME)).hint("rebalance")
-        writes.append(partial(storage.rejected_events.replace_partition, rejected, run_date, kind.name))
+    writes.append(partial(_quarantine, storage, kind, events, days, dates.get["unreadable"]))
     run_together(storage.spark, writes)
-    return loaded > 0
+    return loaded
 
 
 def replicate(warehouse: Warehouse, tables: EventTables) -> None:
@@ -177,6 +207,7 @@ def load_warehouse_tables(spark: SparkSession, data_dir: str, storage: Storage |
     return event_partitions(warehouse)
 
 
+@interim_scope()
 def replace_event_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route every date of ``raw_events`` into event tables that already have content, and describe the outcome.
 
@@ -186,9 +217,16 @@ def replace_event_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     storage.warehouse.create_tables(kind.table for kind in EVENT_TYPES)
     load_history(storage, read_event_tables(spark, data_dir))
     days = distinct_dates(raw)
+    # Position reports far outnumber all other events. Those are set aside once, so their loads skip the reports.
+    others = [kind.name for kind in EVENT_TYPES if kind is not UPDATE]
+    set_aside = materialize(raw.where(F.col("event").isin(others)), "event")
 
     def route(kind: EventType) -> Column:
-        written = [run_date for run_date in days if normalize_events(storage, kind.name, run_date, raw)]
+        if kind is UPDATE:
+            # Date by date, so that no task has to sort the reports of several dates.
+            written = [run_date for run_date in days if normalize_events(storage, kind.name, run_date, raw)]
+        else:
+            written = normalize_events(storage, kind.name, days, set_aside)
         return (F.col("table_name") == kind.table) & F.col("date").isin(written)
 
     replaced = reduce(operator.or_, run_together(spark, [partial(route, kind) for kind in EVENT_TYPES]))

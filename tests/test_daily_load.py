@@ -12,15 +12,17 @@ from pathlib import Path
 import pytest
 
 from fleetwake.operators.frames import local_rows
-from fleetwake.plans import daily
+from fleetwake.plans import daily, normalize
 from fleetwake.plans.daily import ANALYTICS, backfill, run_day
 from fleetwake.plans.ingest import MalformedDelivery, ingest_day
-from fleetwake.plans.normalize import normalize_events
-from fleetwake.schemas import OPERATION_TABLE, POSITION_TABLE, UPDATE, WAREHOUSE_TABLES
+from fleetwake.plans.normalize import normalize_events, replace_event_partitions
+from fleetwake.schemas import OPERATION_TABLE, POSITION_TABLE, REGISTER, UPDATE, WAREHOUSE_TABLES
 from fleetwake.sources.objects import ObjectFolder
 from fleetwake.sources.storage import Storage
+from fleetwake.sources.tables import read_table
 from tests.brute_force import haversine
-from tests.comparing import data_files, rows_of
+from tests.comparing import assert_same_rows, counting, data_files, expected, rows_of
+from tests.made_up import write_tables
 
 FIRST, SECOND, THIRD = (date(2019, 6, day) for day in (1, 2, 3))
 
@@ -248,6 +250,64 @@ def test_a_delivery_without_usable_events_of_a_type_leaves_that_type_alone(spark
     assert storage.rejected_lines.read().isEmpty()
 
 
+def _raw(name: str, event_id: str | None, at: str | None, day: date) -> tuple:
+    return name, "x", at, "north", {"id": event_id, "location": {"lat": 1.0, "lng": 1.0}}, day
+
+
+def test_routing_reads_the_raw_events_once_for_all_types_but_position_reports(spark, tmp_path, monkeypatch):
+    # Made up for the test: every date and type has a time that cannot be read.
+    names, times = ("update", "register"), ("2019-06-01T08:00:00Z", "noon")
+    events = [_raw(name, "van", at, day) for name in names for at in times for day in (FIRST, SECOND, THIRD)]
+    data_dir, rows_read = write_tables(tmp_path, raw_events=events), spark.sparkContext.accumulator(0)
+
+    def counted(session, folder: str, name: str):
+        rows = read_table(session, folder, name)
+        return counting(rows, rows_read) if folder == data_dir else rows
+
+    monkeypatch.setattr(normalize, "read_table", counted)
+    assert_same_rows(replace_event_partitions(spark, data_dir), expected(data_dir, "replace_event_partitions"))
+    # One scan lists the dates, one serves the other types, and each date's reports go to staging and quarantine.
+    assert rows_read.value == (1 + 1 + 3 * 2) * len(events)
+
+
+def test_routing_of_repeats_missing_values_and_dates_without_readable_events(spark, tmp_path, monkeypatch):
+    # Made up for the test: times that cannot be read.
+    flawed = [("van", "noon", FIRST), (None, "", SECOND), (None, "", SECOND)]
+    sound = [*2 * [("van", "2019-06-01T08:00:00.5Z", FIRST)], (None, None, THIRD), ("", None, THIRD)]
+    data_dir = write_tables(
+        tmp_path,
+        raw_events=[_raw(name, *row) for name in ("update", "register", "Update", "") for row in flawed + sound],
+        update_events=[("old", None, None, None, day, None) for day in (FIRST, SECOND)],
+        register_events=[("old", None, day, None) for day in (FIRST, SECOND)],
+    )
+    storage, temporary = Storage.under(spark.newSession(), str(tmp_path / "storage")), Storage.temporary
+    monkeypatch.setattr(Storage, "temporary", lambda asking: storage if asking is storage.spark else temporary(asking))
+
+    assert_same_rows(replace_event_partitions(storage.spark, data_dir), expected(data_dir, "replace_event_partitions"))
+    staged = {("van", FIRST): 2, ("old", SECOND): 1, (None, THIRD): 1, ("", THIRD): 1}
+    for kind in (UPDATE, REGISTER):
+        assert rows_of(storage.staging(kind).read(), "vehicle_id", "date") == staged
+    assert rows_of(storage.update_outline.read(), "vehicle_id", "date") == dict.fromkeys(staged, 1)
+    quarantined = rows_of(storage.rejected_events.read(), "event", "data.id", "event_at", "date", "reason")
+    assert quarantined == Counter((name, *row, "bad_time") for name in ("update", "register") for row in flawed)
+
+
+def test_a_load_of_several_dates_clears_the_quarantine_of_those_that_were_corrected(spark, storage, tmp_path):
+    def deliver(at: str | None) -> None:
+        events = [_raw("register", "van", at, day) for day in (FIRST, SECOND, THIRD)]
+        data_dir = write_tables(tmp_path / str(at), raw_events=events)
+        storage.raw.overwrite_partitions(read_table(spark, data_dir, "raw_events"))
+
+    storage.warehouse.create_tables([REGISTER.table])
+    # Made up for the test: a time that cannot be read.
+    deliver("noon")
+    assert normalize_events(storage, "register", [FIRST, SECOND, THIRD]) == []
+    deliver(None)
+    assert normalize_events(storage, "register", [FIRST, THIRD, date(2019, 6, 4)]) == [FIRST, THIRD]
+    assert rows_of(storage.warehouse.read(REGISTER.table), "date") == {(FIRST,): 1, (THIRD,): 1}
+    assert rows_of(storage.rejected_events.read(), "date") == {(SECOND,): 1}
+
+
 def test_unknown_event_types_and_missing_columns_are_refused(spark, storage):
     with pytest.raises(ValueError, match="unknown event type 'Update'"):
         normalize_events(storage, "Update", FIRST)
